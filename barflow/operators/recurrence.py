@@ -1,0 +1,87 @@
+"""First-order recurrences, such as exponential averages, as window sums.
+
+The recurrence ``y[t] = exp(-decay[t]) * y[t-1] + drive[t]`` has the closed form
+``y[t] = sum(drive[i] * exp(D[i])) / exp(D[t])``, where D is the running sum of decay. Since ``exp(D)`` would overflow
+on a long series, D is cut into eras of equal decay and measured from the start of its era. A row then needs the
+running sum of its own era and the total of the era before. Older rows weigh less than ``exp(-200)``, some seventy
+orders of magnitude below what a double can tell apart.
+"""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from barflow.functions.windows import so_far
+
+_ERA_DECAY = 200.0
+
+# After this much decay a weight has fallen below the precision of a double.
+_NEGLIGIBLE_DECAY = 53 * math.log(2)
+
+
+class Recurrence(NamedTuple):
+    """The terms of one step. A row with no decay and a null drive repeats the value before it."""
+
+    decay: Column
+    drive: Column
+
+
+def ema_step(value: Column, rows_since_value: Column, span: float) -> Recurrence:
+    """One step of an exponential moving average that carries on through missing values.
+
+    With ``a = 2 / (span + 1)`` and ``b = (1 - a) ** rows_since_value``, the average becomes
+    ``(b * y + a * value) / (b + a)``. ``rows_since_value`` is null at the first value, which starts the average.
+    """
+    alpha, rate = _ema_rates(span)
+    weights = alpha + F.exp(-rate * rows_since_value)
+    starts, follows = rows_since_value.isNull(), rows_since_value == 1
+    decay = F.when(value.isNull() | starts, 0.0).when(follows, rate).otherwise(F.log(weights) + rate * rows_since_value)
+    return Recurrence(decay, value * F.when(starts, 1.0).when(follows, alpha).otherwise(alpha / weights))
+
+
+def ema_memory(span: float) -> int:
+    """How many rows back a value can still change the average in double precision, wherever values are missing."""
+    alpha, rate = _ema_rates(span)
+    strides = range(1, math.ceil(10 * span))
+    slowest = min(math.log1p(alpha * math.exp(rate * stride)) / stride for stride in strides)
+    return math.ceil(_NEGLIGIBLE_DECAY / slowest)
+
+
+def decay_column(name: str) -> str:
+    """The helper column in which ``solve`` leaves the total decay so far."""
+    return f"_{name}_decay"
+
+
+def solve(rows: DataFrame, partition: Sequence[str], order: str, name: str, step: Recurrence) -> DataFrame:
+    """Add the solution of a recurrence that starts afresh in each partition. It is null until the first drive."""
+    whole = Window.partitionBy(*partition)
+    this_era = so_far(Window.partitionBy(*partition, "_era").orderBy(order))
+    last_era = whole.orderBy("_era").rangeBetween(-1, -1)
+    decayed = F.col(decay_column(name))
+    # One step never needs to skip more than two eras, and capping it keeps the running sum precise.
+    decay = F.least(step.decay, F.lit(2 * _ERA_DECAY))
+    return (
+        rows.withColumn(decay_column(name), F.sum(decay).over(so_far(whole.orderBy(order))))
+        .withColumn("_era", F.floor(decayed / _ERA_DECAY))
+        .withColumn("_growth", F.exp(decayed - F.col("_era") * _ERA_DECAY))
+        .withColumn("_term", step.drive * F.col("_growth"))
+        .withColumn("_recent", F.sum("_term").over(this_era))
+        .withColumn("_older", F.max_by("_recent", order).over(last_era) * math.exp(-_ERA_DECAY))
+        .withColumn(name, add_present(F.col("_older"), F.col("_recent")) / F.col("_growth"))
+        .drop("_era", "_growth", "_term", "_recent", "_older")
+    )
+
+
+def add_present(first: Column, second: Column) -> Column:
+    """The sum of those of two values that are present; null if neither is."""
+    return F.coalesce(first + second, first, second)
+
+
+def _ema_rates(span: float) -> tuple[float, float]:
+    if span <= 1:
+        raise ValueError("The span of an exponential average must be above 1.")
+    alpha = 2 / (span + 1)
+    return alpha, -math.log1p(-alpha)
