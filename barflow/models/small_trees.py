@@ -1,0 +1,103 @@
+"""Boosted trees for one short series, fitted inside a task.
+
+MLlib runs a Spark job for every level of every tree, which is right for one large model and hopeless for thousands of
+small ones. This is the usual second-order histogram method (Chen and Guestrin, 2016) for the small ones.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from barflow.functions.scalar import CONSTANT_TOLERANCE
+from barflow.models.boosting import Boosting
+from barflow.models.ensemble import Ensemble, Input, Node, sigmoid, summed_log_loss, tree_output
+
+_LEAF_PENALTY = 1.0
+_LEAST_LEAF_CURVATURE = 1.0
+_LEAST_GAIN = 1e-6
+
+
+def fit_small(
+    values: np.ndarray, label: np.ndarray, is_train: np.ndarray, names: Sequence[str], settings: Boosting
+) -> Ensemble:
+    """Fit a scaler and trees on the training rows, and stop early by the others. ``values`` has a row per input."""
+    mean, deviation = values[:, is_train].mean(axis=1), values[:, is_train].std(axis=1)
+    scale = np.where(deviation <= CONSTANT_TOLERANCE * abs(mean), 1.0, deviation)
+    scaled = (values - mean[:, None]) / scale[:, None]
+    train, val = scaled[:, is_train], dict(zip(names, np.ascontiguousarray(scaled[:, ~is_train])))
+    edges = np.quantile(train, np.arange(1, settings.bins) / settings.bins, axis=1, method="higher").T
+    bins = np.array([each.searchsorted(column, "right") for each, column in zip(edges, train)])
+
+    nodes: list[Node] = []
+    margin, val_margin = np.zeros(is_train.sum()), np.zeros((~is_train).sum())
+    best_loss, best_round = np.inf, 0
+    for number in range(1, settings.rounds + 1):
+        probability = sigmoid(margin)
+        residual, curvature = label[is_train] - probability, probability * (1 - probability)
+        tree, step = _grow(number, bins, edges, names, residual, curvature, settings)
+        nodes += tree.values()
+        margin += step
+        val_margin += tree_output(tree, val)
+        loss = summed_log_loss(val_margin, label[~is_train])
+        if loss < best_loss or not len(val_margin):
+            best_loss, best_round = loss, number
+        elif number - best_round >= settings.patience:
+            break
+    return Ensemble(0.0, list(map(Input, names, mean, scale)), nodes).first_trees(best_round)
+
+
+def _grow(
+    tree: int,
+    bins: np.ndarray,
+    edges: np.ndarray,
+    names: Sequence[str],
+    residual: np.ndarray,
+    curvature: np.ndarray,
+    settings: Boosting,
+) -> tuple[dict[int, Node], np.ndarray]:
+    """Grow one tree level by level. Returns its nodes, and the leaf value of each training row."""
+    nodes = {}
+    place = np.zeros(len(residual), dtype=int)
+    leaves = np.zeros(2 ** (settings.max_depth + 1))
+    level = [0]
+    for depth in range(settings.max_depth + 1):
+        # Rows that have already reached a leaf are counted in one spare slot.
+        slot_of = np.full(len(leaves), len(level))
+        slot_of[level] = range(len(level))
+        slot = slot_of[place]
+        can_split = depth < settings.max_depth
+        pull, weight = _running_totals(bins if can_split else bins[:1], slot, len(level), residual, curvature, settings)
+        gains = _split_gains(pull, weight).reshape(len(level), -1)
+        feature, cut = np.divmod(np.append(gains.argmax(axis=1), 0), settings.bins)
+        splits = np.append((gains.max(axis=1) > _LEAST_GAIN) & can_split, False)
+
+        for at, number in enumerate(level):
+            if splits[at]:
+                nodes[number] = Node(tree, number, names[feature[at]], edges[feature[at], cut[at]], gains[at].max())
+            else:
+                leaves[number] = settings.learning_rate * pull[at, 0, -1] / (weight[at, 0, -1] + _LEAF_PENALTY)
+                nodes[number] = Node(tree, number, leaf=leaves[number])
+        level = [2 * number + side for at, number in enumerate(level) if splits[at] for side in (1, 2)]
+        if not level:
+            break
+        goes_right = bins[feature[slot], np.arange(len(place))] > cut[slot]
+        place = np.where(splits[slot], 2 * place + 1 + goes_right, place)
+    return nodes, leaves[place]
+
+
+def _running_totals(
+    bins: np.ndarray, slot: np.ndarray, slots: int, residual: np.ndarray, curvature: np.ndarray, settings: Boosting
+) -> np.ndarray:
+    """Residual and curvature summed up to each bin, by node, input and bin."""
+    offset, size = slot * settings.bins, (slots + 1) * settings.bins
+    sums = [[np.bincount(cell, values, size) for values in (residual, curvature)] for cell in bins + offset]
+    return np.reshape(sums, (len(bins), 2, slots + 1, settings.bins)).transpose(1, 2, 0, 3)[:, :slots].cumsum(axis=-1)
+
+
+def _split_gains(pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    def worth(summed_pull: np.ndarray, summed_weight: np.ndarray) -> np.ndarray:
+        return summed_pull * summed_pull / (summed_weight + _LEAF_PENALTY)
+
+    all_pull, all_weight = pull[..., -1:], weight[..., -1:]
+    gains = worth(pull, weight) + worth(all_pull - pull, all_weight - weight) - worth(all_pull, all_weight)
+    return gains * (np.minimum(weight, all_weight - weight) >= _LEAST_LEAF_CURVATURE)
