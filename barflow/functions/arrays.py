@@ -34,6 +34,6 @@ def sample_std(trailing: np.ndarray) -> np.ndarray:
     return np.sqrt(product_sum(gaps, gaps) / (len(trailing) - 1))
 
 
-def ema(values: np.ndarray, span: float) -> np.ndarray:
+def ema(values: np.ndarray, alpha: float) -> np.ndarray:
     """The exponential average that starts at the first value and lets old values fade across missing ones."""
-    return pd.Series(values).ewm(span=span, adjust=False).mean().to_numpy()
+    return pd.Series(values).ewm(alpha=alpha, adjust=False).mean().to_numpy()

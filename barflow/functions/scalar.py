@@ -29,6 +29,11 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def is_present(*names: str) -> Column:
+    """True if none of the columns is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def is_finite(*names: str) -> Column:
     """True if none of the columns is null, NaN or infinite. Spark orders NaN above infinity."""
     return F.expr(" AND ".join(f"abs({quoted(name)}) < double('inf')" for name in names))

@@ -55,4 +55,6 @@ def day_of(time: Column | str) -> Column:
 
 def period_start(time: Column | str, timeframe: str) -> Column:
     """The start of the period that holds ``time``. Periods are aligned to UTC midnight of 1 January 1970."""
-    return F.window(time, f"{timeframe_length(timeframe).total_seconds():.0f} seconds")["start"]
+    start = F.window(time, f"{timeframe_length(timeframe).total_seconds():.0f} seconds")["start"]
+    # The window has dropped null times already. Declaring that lets stacked roll-ups share their first shuffle.
+    return F.coalesce(start, time_literal(EPOCH))

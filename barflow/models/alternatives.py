@@ -33,9 +33,11 @@ def fit_forest(
     max_depth: int = 7,
     seed: int = 42,
     series: Series = BY_SYMBOL,
-) -> PipelineModel:
-    """A random forest for price direction."""
-    rows = _training_rows(train)
+) -> PipelineModel | None:
+    """A random forest for price direction; none without training rows."""
+    rows = train.count()
+    if rows == 0:
+        return None
     forest = RandomForestClassifier(
         labelCol=LABEL, numTrees=trees, maxDepth=max_depth, seed=seed, minInstancesPerNode=least_leaf_rows(rows)
     )
@@ -57,10 +59,15 @@ def forest_importances(spark: SparkSession, forest: PipelineModel) -> DataFrame:
 
 def fit_return_regression(
     split_rows: DataFrame, inputs: Sequence[str], settings: Boosting = Boosting(max_depth=4), series: Series = BY_SYMBOL
-) -> PipelineModel:
-    """Boosted trees for the percentage return, stopped at the first round that does not lower the validation error."""
+) -> PipelineModel | None:
+    """Boosted trees for the percentage return; none without training rows.
+
+    Boosting stops at the first round that does not lower the validation error.
+    """
     train = only(split_rows, TRAIN)
-    rows = _training_rows(train)
+    rows = train.count()
+    if rows == 0:
+        return None
     low, high = exact_quantiles(train, [], RETURN_LABEL, {"low": _TAIL, "high": 1 - _TAIL}).first()
     prepared = only(split_rows, TRAIN, VAL).withColumns(
         {"label": clamp(F.col(RETURN_LABEL), low, high), "validates": F.col("split") == VAL}
@@ -73,10 +80,3 @@ def fit_return_regression(
 
 def _assembler(inputs: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol="features")
-
-
-def _training_rows(train: DataFrame) -> int:
-    rows = train.count()
-    if rows == 0:
-        raise ValueError("There are no training rows; the bar history is too short to fit a model.")
-    return rows

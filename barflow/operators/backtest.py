@@ -50,10 +50,9 @@ def signal_returns(signals: DataFrame, threshold: float = 0.5, series: Series =
 
 def equity_curve(signals: DataFrame, threshold: float = 0.5, series: Series = BY_STRATEGY) -> DataFrame:
     """``signal_returns`` with their running totals, and the fractional ``drawdown`` from the best total so far."""
-    totals = {"log_equity": F.col("net_return"), "log_buy_hold": F.col("market_return")}
     return (
         _returns(signals, threshold, series)
-        .running_sum(totals)
+        .running_sum({"log_equity": "net_return", "log_buy_hold": "market_return"})
         .running_max({"_peak": F.greatest("log_equity", F.lit(0.0))})
         .merge()
         .withColumn("drawdown", 1 - F.exp(F.col("log_equity") - F.col("_peak")))
@@ -132,7 +131,7 @@ def with_worst_dip(trips: DataFrame, bars: DataFrame, series: Series = BY_STRATE
     timeline = Blocks.by_calendar(lows.unionByName(entries, allowMissingColumns=True), series)
     dip = F.least(relative_change("low", "_trip.entry_close"), F.lit(0.0))
     return (
-        timeline.forward_fill({"_trip": F.col("_trip")})
+        timeline.forward_fill({"_trip": "_trip"})
         .merge()
         .where(time <= F.col("_trip.exit_time"))
         .groupBy(*series.keys, "_trip")
@@ -141,6 +140,31 @@ def with_worst_dip(trips: DataFrame, bars: DataFrame, series: Series = BY_STRATE
     )
 
 
+def stop_loss_sweep(
+    trips: DataFrame, stops: Sequence[float] = (0.001, 0.0025, 0.005, 0.01), by: Sequence[str] = ("model",)
+) -> DataFrame:
+    """What trips with a ``worst_dip`` and a ``cost`` would have returned under each stop-loss, as a fraction.
+
+    A trip that dips beyond the stop is sold at the stop price, and nothing is bought before the next trip. A real
+    order may fill lower when the price jumps, so this is the best case for the stop.
+    """
+    # Rounding keeps a dip of exactly the stop distance on the limit.
+    stopped = F.round("worst_dip", 12) < -F.col("stop")
+    after_cost = 1 - F.col("cost")
+    result = F.when(stopped, (1 - F.col("stop")) * after_cost * after_cost - 1).otherwise(F.col("net_return"))
+    return (
+        trips.withColumn("stop", F.explode(F.lit([float(stop) for stop in stops])))
+        .groupBy(*by, "stop")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(stopped).alias("stopped"),
+            F.count_if(stopped & (F.col("net_return") > 0)).alias("winners_stopped"),
+            F.avg(result).alias("mean_return"),
+            F.avg("net_return").alias("mean_return_without"),
+        )
+    )
+
+
 def round_trip_stats(trips: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """Win rate, profit factor and exact quantiles of the returns and holding times of stored ``round_trips``."""
     result = F.col("net_return")

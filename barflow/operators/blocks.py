@@ -10,18 +10,22 @@ and gives each run its own window partition, so one very long series spreads ove
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import accumulate
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from barflow.functions.scalar import column, is_present, quoted
 from barflow.functions.times import day_of
-from barflow.functions.windows import previous, so_far
+from barflow.functions.windows import so_far
 from barflow.operators.lookups import pin
-from barflow.operators.recurrence import Recurrence, add_present, decay_column, solve
 from barflow.parallel import task_count
+from barflow.schemas import extended
 from barflow.series import Series
 from barflow.settings import BLOCK_ROWS
 
@@ -30,12 +34,36 @@ _OWNED = "_owned"
 _DAY_START = "_day_start"
 _MINUTES_PER_DAY = 1440
 
+Columns = Mapping[str, Column | str]
+Arrays = dict[str, np.ndarray]
+
+
+class Recurrence(Protocol):
+    """A computation along a series whose state can be carried over a whole block from a short summary of it."""
+
+    def start(self) -> np.ndarray:
+        """The state before the first row."""
+
+    def summarise(self, values: np.ndarray) -> np.ndarray:
+        """What a block does to any state."""
+
+    def advance(self, state: np.ndarray, summary: np.ndarray) -> np.ndarray:
+        """The state after a block."""
+
+    def resume(self, state: np.ndarray, values: np.ndarray) -> Arrays:
+        """The results for the rows of a block, given the state before it."""
+
 
 @dataclass(frozen=True)
 class Blocks:
-    """The rows of a table, grouped into blocks of bounded size. ``unsplit`` says that no series needed cutting."""
+    """The rows of a table, grouped into blocks of bounded size.
+
+    ``unshuffled`` holds those of their columns that can be had without moving rows, and ``unsplit`` says that no
+    series needed cutting.
+    """
 
     rows: DataFrame
+    unshuffled: DataFrame
     series: Series
     unsplit: bool = False
 
@@ -54,21 +82,23 @@ class Blocks:
             rows = table.withColumns({_BLOCK: F.lit(0), _OWNED: F.lit(True), _DAY_START: F.lit(0).cast("bigint")})
         else:
             routes = pin(_route_days(table, series, block_rows, back, ahead))
+            # Joining carries back infers this filter on one side only, which would keep the two from sharing a shuffle.
             rows = (
-                table.withColumn("_day", day_of(series.time))
+                table.where(is_present(*series.row_key))
+                .withColumn("_day", day_of(series.time))
                 .join(routes, [*series.keys, "_day"], "left")
                 .fillna(0, ["_home", "_first", "_last", _DAY_START])
                 .withColumn(_BLOCK, F.explode(F.sequence("_first", "_last")))
                 .select(*table.columns, _BLOCK, (F.col(_BLOCK) == F.col("_home")).alias(_OWNED), _DAY_START)
             )
-        return cls(rows.repartition(task_count(spark, all_rows or 0), *series.keys, _BLOCK), series, unsplit)
+        return cls(rows.repartition(task_count(spark, all_rows or 0), *series.keys, _BLOCK), rows, series, unsplit)
 
     @classmethod
     def by_calendar(cls, table: DataFrame, series: Series) -> "Blocks":
         """Cut series into fixed spans of days without counting anything. Only the running formulas apply to these."""
         days = max(1, BLOCK_ROWS.of(table.sparkSession) // _MINUTES_PER_DAY)
-        block = F.floor(F.unix_date(day_of(series.time)) / days)
-        return cls(table.withColumns({_BLOCK: block, _OWNED: F.lit(True)}), series)
+        rows = table.withColumns({_BLOCK: F.floor(F.unix_date(day_of(series.time)) / days), _OWNED: F.lit(True)})
+        return cls(rows, rows, series)
 
     @property
     def window(self) -> WindowSpec:
@@ -81,26 +111,26 @@ class Blocks:
         return F.min(_DAY_START).over(so_far(self.window)) + F.row_number().over(self.window) - 1
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Blocks":
-        return replace(self, rows=self.rows.withColumns(dict(columns)))
+        return replace(self, rows=self.rows.withColumns(dict(columns)), unshuffled=self.unshuffled.drop(*columns))
 
     def drop(self, *names: str) -> "Blocks":
         return replace(self, rows=self.rows.drop(*names))
 
     def where(self, condition: Column) -> "Blocks":
         """Keep some rows. That thins out the copied neighbours too, so only the running formulas apply afterwards."""
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition), unshuffled=self.unshuffled.select())
 
-    def running_sum(self, columns: Mapping[str, Column], backward: bool = False) -> "Blocks":
-        """Sums from the start of the series, or from its end."""
-        return self._accumulate(columns, lambda value, _: F.sum(value), add_present, backward=backward)
+    def running_sum(self, columns: Columns, backward: bool = False) -> "Blocks":
+        """Sums from the start of the series, or from its end. Nulls are skipped."""
+        return self._accumulate(columns, lambda value, _: F.sum(value), lambda a, b: F.coalesce(a + b, a, b), backward)
 
-    def running_min(self, columns: Mapping[str, Column], backward: bool = False) -> "Blocks":
-        return self._accumulate(columns, lambda value, _: F.min(value), F.least, backward=backward)
+    def running_min(self, columns: Columns, backward: bool = False) -> "Blocks":
+        return self._accumulate(columns, lambda value, _: F.min(value), F.least, backward)
 
-    def running_max(self, columns: Mapping[str, Column], inclusive: bool = True) -> "Blocks":
-        return self._accumulate(columns, lambda value, _: F.max(value), F.greatest, inclusive=inclusive)
+    def running_max(self, columns: Columns, backward: bool = False) -> "Blocks":
+        return self._accumulate(columns, lambda value, _: F.max(value), F.greatest, backward)
 
-    def forward_fill(self, columns: Mapping[str, Column]) -> "Blocks":
+    def forward_fill(self, columns: Columns) -> "Blocks":
         """The latest value that is not null, however far back it lies."""
 
         def latest(value: Column, order: Column) -> Column:
@@ -108,86 +138,93 @@ class Blocks:
 
         return self._accumulate(columns, latest, lambda earlier, later: F.coalesce(later, earlier))
 
-    def running_recurrence(self, steps: Mapping[str, Recurrence]) -> "Blocks":
-        """Solve recurrences over each whole series, however long their memory."""
-        keys, time = self.series.keys, self.series.time
-        rows = self.rows.where(_OWNED)
-        for name, step in steps.items():
-            rows = solve(rows, self._partition, time, name, step)
-
-        if not self.unsplit:
-            # A block acts on the value before it like a single step, so the blocks form the same kind of recurrence.
-            ends = rows.groupBy(*self._partition).agg(
-                *(F.max_by(name, time).alias(f"_{name}_drive") for name in steps),
-                *(F.max(decay_column(name)).alias(f"_{name}_step") for name in steps),
-            )
-            for name in steps:
-                ends = solve(ends, keys, _BLOCK, name, Recurrence(F.col(f"_{name}_step"), F.col(f"_{name}_drive")))
-            along = Window.partitionBy(*keys).orderBy(_BLOCK)
-            carries = ends.select(*self._partition, *(previous(name, along).alias(_carry(name)) for name in steps))
-            faded = {name: F.col(_carry(name)) * F.exp(-F.col(decay_column(name))) for name in steps}
-            rows = self._join(rows, carries, {name: add_present(faded[name], F.col(name)) for name in steps})
-        return replace(self, rows=rows.drop(*map(decay_column, steps)))
-
     def merge(self) -> DataFrame:
         """Back to a plain table with each row once."""
         return self.rows.where(_OWNED).drop(_BLOCK, _OWNED, _DAY_START)
 
-    def merge_with(self, compute: Callable[..., dict[str, np.ndarray]], *inputs: str) -> DataFrame:
+    def merge_with(self, compute: Callable[..., Arrays], *inputs: str) -> DataFrame:
         """Like ``merge``, adding the double columns that ``compute`` derives from each block.
 
         It gets the ``inputs`` as arrays in time order and returns arrays of the same length. Null is NaN both ways.
         """
-        time, kept = self.series.time, self.merge().schema
-        kept_names = kept.names
-        added = compute(*(np.zeros(1) for _ in inputs))
+        time = self.series.time
 
         def extend(block: pa.Table) -> pa.Table:
             block = block.sort_by(time)
-            extended = block.select(kept_names)
-            for name, values in compute(*(block[each].to_numpy() for each in inputs)).items():
-                extended = extended.append_column(name, pa.array(values, from_pandas=True))
-            return extended.filter(block[_OWNED])
+            return _with_arrays(block, compute(*(block[name].to_numpy() for name in inputs)))
 
-        schema = StructType([*kept, *(StructField(name, DoubleType()) for name in added)])
-        return self.rows.drop(_DAY_START).groupBy(*self._partition).applyInArrow(extend, schema)
+        return self._grouped.applyInArrow(extend, self._schema_with(compute(*(np.zeros(1) for _ in inputs))))
+
+    def merge_with_recurrence(self, recurrence: Recurrence, value: str) -> DataFrame:
+        """Like ``merge_with`` for a recurrence over each whole series. The blocks must have been cut without reach."""
+        if self.unsplit:
+            return self.merge_with(partial(recurrence.resume, recurrence.start()), value)
+        time, partition = self.series.time, self._partition
+
+        def summarise(block: pa.Table) -> pa.Table:
+            summary = recurrence.summarise(block.sort_by(time)[value].to_numpy())
+            return block.select(partition)[:1].append_column("numbers", pa.array([summary]))
+
+        def carry(summaries: pa.Table) -> pa.Table:
+            summaries = summaries.sort_by(_BLOCK)
+            states = accumulate(summaries["numbers"].to_numpy()[:-1], recurrence.advance, initial=recurrence.start())
+            return summaries.select(partition).append_column("numbers", pa.array(list(states)))
+
+        def resume(block: pa.Table, state: pa.Table) -> pa.Table:
+            block = block.sort_by(time)
+            return _with_arrays(block, recurrence.resume(state["numbers"].to_numpy()[0], block[value].to_numpy()))
+
+        per_block = extended(self.rows.schema, partition, "numbers array<double>")
+        summaries = self._grouped.applyInArrow(summarise, per_block)
+        states = summaries.groupBy(*self.series.keys).applyInArrow(carry, per_block)
+        schema = self._schema_with(recurrence.resume(recurrence.start(), np.zeros(1)))
+        return self._grouped.cogroup(states.groupBy(*partition)).applyInArrow(resume, schema)
 
     @property
     def _partition(self) -> list[str]:
         return [*self.series.keys, _BLOCK]
 
+    @property
+    def _grouped(self) -> GroupedData:
+        return self.rows.drop(_DAY_START).groupBy(*self._partition)
+
+    def _schema_with(self, added: Arrays) -> StructType:
+        return extended(self.rows.schema, self.merge().columns, ", ".join(f"{quoted(name)} double" for name in added))
+
     def _accumulate(
         self,
-        columns: Mapping[str, Column],
+        columns: Columns,
         aggregate: Callable[[Column, Column], Column],
         combine: Callable[[Column, Column], Column],
-        inclusive: bool = True,
         backward: bool = False,
     ) -> "Blocks":
         direction = F.desc if backward else F.asc
         time = F.col(self.series.time)
-        owned = self.rows.where(_OWNED)
-        within = so_far(Window.partitionBy(*self._partition).orderBy(direction(time)), inclusive)
-        rows = owned.withColumns({name: aggregate(value, time).over(within) for name, value in columns.items()})
+        totals = {name: aggregate(column(value), time) for name, value in columns.items()}
+        within = so_far(Window.partitionBy(*self._partition).orderBy(direction(time)))
+        owned = replace(self, rows=self.rows.where(_OWNED))
+        local = owned.with_columns({name: total.over(within) for name, total in totals.items()})
         if self.unsplit:
-            return replace(self, rows=rows)
+            return local
 
+        as_read = all(isinstance(value, str) and value in self.unshuffled.columns for value in columns.values())
         before = so_far(Window.partitionBy(*self.series.keys).orderBy(direction(_BLOCK)), inclusive=False)
-        carried = [aggregate(F.col(name), F.col(_BLOCK)).over(before).alias(_carry(name)) for name in columns]
+        carried = F.struct(*(aggregate(F.col(name), F.col(_BLOCK)).over(before).alias(name) for name in columns))
         carries = (
-            owned.groupBy(*self._partition)
-            .agg(*(aggregate(value, time).alias(name) for name, value in columns.items()))
-            .select(*self._partition, *carried)
+            (self.unshuffled.where(_OWNED) if as_read else owned.rows)
+            .groupBy(*self._partition)
+            .agg(*(total.alias(name) for name, total in totals.items()))
+            .select(*self._partition, carried.alias("_carried"))
         )
-        combined = {name: combine(F.col(_carry(name)), F.col(name)) for name in columns}
-        return replace(self, rows=self._join(rows, carries, combined))
-
-    def _join(self, rows: DataFrame, carries: DataFrame, combined: dict[str, Column]) -> DataFrame:
-        return rows.join(carries, self._partition, "left").withColumns(combined).select(*rows.columns)
+        combined = {name: combine(F.col("_carried")[name], F.col(name)) for name in columns}
+        joined = local.rows.join(carries, self._partition, "left").withColumns(combined)
+        return replace(local, rows=joined.select(*local.rows.columns))
 
 
-def _carry(name: str) -> str:
-    return f"_{name}_carry"
+def _with_arrays(block: pa.Table, added: Arrays) -> pa.Table:
+    for name, values in added.items():
+        block = block.append_column(name, pa.array(values, from_pandas=True))
+    return block.filter(block[_OWNED]).drop_columns([_BLOCK, _OWNED])
 
 
 def _route_days(table: DataFrame, series: Series, block_rows: int, back: int, ahead: int) -> DataFrame:

@@ -74,7 +74,7 @@ def advancing(first_arrivals: DataFrame, series: Series = BY_SYMBOL, arrival: st
 
     Bars with the same ``arrival`` came together, as on one page, and do not block each other.
     """
-    blocks = Blocks.by_calendar(first_arrivals, series).running_min({"_soonest": F.col(arrival)}, backward=True)
+    blocks = Blocks.by_calendar(first_arrivals, series).running_min({"_soonest": arrival}, backward=True)
     return blocks.merge().where(F.col(arrival) == F.col("_soonest")).drop("_soonest")
 
 

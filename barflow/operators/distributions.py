@@ -9,7 +9,7 @@ from barflow.functions.scalar import clamp, flag, is_finite, is_positive, relati
 from barflow.functions.times import day_of
 from barflow.functions.windows import diff, previous, rolling_mean
 from barflow.operators.blocks import Blocks
-from barflow.operators.indicators import finite_values
+from barflow.operators.cleaning import finite_values
 from barflow.operators.lookups import attach
 from barflow.series import BY_SYMBOL, Series
 

@@ -91,3 +91,14 @@ def monthly_accuracy(settled: DataFrame) -> DataFrame:
         )
         .withColumns({"accuracy": hits / forecasts, "edge": (hits - F.greatest(rises, forecasts - rises)) / forecasts})
     )
+
+
+def calibration(predictions: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """For bins of stated probability: its mean beside the share of rises that followed, and the Brier score."""
+    place = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return predictions.groupBy(*by, place.alias("bin")).agg(
+        F.count("*").alias("forecasts"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(LABEL).alias("up_share"),
+        metrics.mean_squared_error(LABEL, "probability").alias("brier_score"),
+    )

@@ -14,8 +14,8 @@ from barflow.functions.windows import future_value
 from barflow.operators.blocks import Blocks
 from barflow.operators.cleaning import drop_incomplete, nullify_non_finite
 from barflow.operators.deliveries import CURSOR, is_after_cursor, with_cursor
-from barflow.operators.recurrence import ema_memory
 from barflow.operators.slices import latest_rows
+from barflow.operators.smoothing import ema_alpha, ema_memory
 from barflow.schemas import BARS
 from barflow.series import BY_SYMBOL, Series
 from barflow.sources.workspace import materialize
@@ -146,19 +146,21 @@ def spike_flag(spec: FeatureSpec = STANDARD) -> Column:
     return volume_spike("volume", "volume_ma_spike", "volume_std_spike", spec.spike_deviations)
 
 
+def price_volume_products() -> dict[str, Column]:
+    """The features that weigh a bar's price move by its volume, for rows that hold their ``price_change``."""
+    return {
+        "price_change_vol": volume_weighted("price_change"),
+        "body_abs": body_abs(),
+        "body_abs_vol": volume_weighted(body_abs()),
+    }
+
+
 def _with_features(blocks: Blocks, spec: FeatureSpec) -> DataFrame:
     for extra in spec.extras:
         blocks = blocks.with_columns({extra.name: extra.build(blocks.window).cast("double")})
     rows = blocks.merge_with(partial(_from_neighbours, spec=replace(spec, extras=())), "volume", "close")
-    return rows.withColumns(
-        {
-            "volume_change": relative_change("volume", "_previous_volume"),
-            "volume_spike": spike_flag(spec),
-            "price_change_vol": volume_weighted("price_change"),
-            "body_abs": body_abs(),
-            "body_abs_vol": volume_weighted(body_abs()),
-        }
-    )
+    of_volume = {"volume_change": relative_change("volume", "_previous_volume"), "volume_spike": spike_flag(spec)}
+    return rows.withColumns(of_volume | price_volume_products())
 
 
 def _from_neighbours(volume: np.ndarray, close: np.ndarray, spec: FeatureSpec) -> dict[str, np.ndarray]:
@@ -171,7 +173,7 @@ def _from_neighbours(volume: np.ndarray, close: np.ndarray, spec: FeatureSpec) -
     baseline = arrays.frames(volume, spec.spike_bars)
     values = {
         spec.mean_name: mean,
-        spec.ema_name: arrays.ema(volume, spec.ema_span),
+        spec.ema_name: arrays.ema(volume, ema_alpha(spec.ema_span)),
         spec.relative_name: np.divide(volume, mean, out=np.zeros(len(mean)), where=mean > 0),
         "volume_ma_spike": baseline.mean(axis=0),
         "volume_std_spike": arrays.sample_std(baseline),

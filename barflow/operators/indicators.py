@@ -1,6 +1,5 @@
 """Volume and price indicators, one value per bar. Lengths count bars, not minutes, and later bars never matter."""
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -20,18 +19,13 @@ from barflow.functions.scalar import (
     relative_volume,
 )
 from barflow.functions.times import MINUTE, day_of, interval
-from barflow.functions.windows import diff, previous, rolling_mean, rolling_std, rolling_sum, so_far
+from barflow.functions.windows import diff, pct_change, previous, rolling_mean, rolling_std, rolling_sum, so_far
 from barflow.operators.blocks import Blocks
-from barflow.operators.features import STANDARD, FeatureSpec, spike_flag
-from barflow.operators.recurrence import Recurrence, ema_step
+from barflow.operators.cleaning import finite_values
+from barflow.operators.features import STANDARD, FeatureSpec, price_volume_products, spike_flag
 from barflow.series import BY_SYMBOL, Series
 
 
-def finite_values(bars: DataFrame, series: Series, *names: str) -> DataFrame:
-    """Just the key and the named columns, with null for NaN and infinities."""
-    return bars.select(*series.row_key, *(finite(name).alias(name) for name in names))
-
-
 def spike_baseline(window: WindowSpec, spec: FeatureSpec = STANDARD) -> dict[str, Column]:
     """The trailing mean and sample deviation of volume that a spike is measured against, its own bar included."""
     return {
@@ -65,22 +59,6 @@ def volume_spikes(bars: DataFrame, spec: FeatureSpec = STANDARD, series: Series
     return blocks.with_columns(spike_baseline(blocks.window, spec)).merge().where(spike_flag(spec) == 1)
 
 
-def ema(
-    bars: DataFrame, value: str = "volume", spans: Sequence[int] = (10, 1440), series: Series = BY_SYMBOL
-) -> DataFrame:
-    """Exponential moving averages ``<value>_ema_<span>`` over each whole series, repeated where a value is missing."""
-    blocks = Blocks.cut(finite_values(bars, series, value), series)
-    position = F.col("_position")
-    steps = {f"{value}_ema_{span}": ema_step(F.col(value), position - F.col("_last_seen"), span) for span in spans}
-    return (
-        blocks.with_columns({"_position": blocks.position})
-        .running_max({"_last_seen": F.when(F.col(value).isNotNull(), position)}, inclusive=False)
-        .running_recurrence(steps)
-        .merge()
-        .select(*series.row_key, *steps)
-    )
-
-
 def volume_rate_of_change(bars: DataFrame, periods: Sequence[int] = (1, 10), series: Series = BY_SYMBOL) -> DataFrame:
     """The relative change of volume over each number of periods. A missing volume counts as the last known one."""
     lags = {"volume_change" if lag == 1 else f"volume_roc_{lag}": lag for lag in periods}
@@ -88,7 +66,7 @@ def volume_rate_of_change(bars: DataFrame, periods: Sequence[int] = (1, 10), ser
     # Shifting and filling commute, and in this order the shift needs no more than the block's own reach.
     return (
         blocks.with_columns({name: previous("volume", blocks.window, lag) for name, lag in lags.items()})
-        .forward_fill({name: F.col(name) for name in ("volume", *lags)})
+        .forward_fill({name: name for name in ("volume", *lags)})
         .merge()
         .select(*series.row_key, *(relative_change("volume", name).alias(name) for name in lags))
         .withColumns({name: finite(name) for name in lags})
@@ -108,6 +86,14 @@ def lag_features(bars: DataFrame, spec: FeatureSpec = STANDARD, series: Series =
     )
 
 
+def price_volume_features(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """The change of the close, in price units and as a fraction, the candle's body, and their products with volume."""
+    blocks = Blocks.cut(finite_values(bars, series, "open", "close", "volume"), series, back=1)
+    changes = {"price_change": diff("close", blocks.window), "price_return": pct_change("close", blocks.window)}
+    products = price_volume_products()
+    return blocks.with_columns(changes).merge().withColumns(products).select(*series.row_key, *changes, *products)
+
+
 def minute_returns(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """The ``log_return`` of each bar that has a bar exactly one minute before it, both with a positive close."""
     blocks = Blocks.cut(bars.select(*series.row_key, "close"), series, back=1)
@@ -166,30 +152,12 @@ def money_flow(bars: DataFrame, rows: int = 20, series: Series = BY_SYMBOL) -> D
     share = F.try_divide(rolling_sum("flow", blocks.window, rows), rolling_sum("volume", blocks.window, rows))
     return (
         blocks.with_columns({name: share})
-        .running_sum({"adl": F.col("flow")})
+        .running_sum({"adl": "flow"})
         .merge()
         .select(*series.row_key, "adl", clamp(F.col(name), -1.0, 1.0).alias(name))
     )
 
 
-def average_true_range(bars: DataFrame, rows: int = 14, series: Series = BY_SYMBOL) -> DataFrame:
-    """The true range and Wilder's average of it, which starts as the plain mean of the first ``rows`` ranges."""
-    name = f"atr_{rows}"
-    high, low = F.col("high"), F.col("low")
-    usable = bars.where(is_positive("high", "low", "close") & (low <= high))
-    blocks = Blocks.cut(usable.select(*series.row_key, "high", "low", "close"), series, back=1)
-    last_close = previous("close", blocks.window)
-    true_range = F.greatest(high - low, F.abs(high - last_close), F.abs(low - last_close))
-    # Without decay, the first steps add up to the plain mean.
-    decay = F.when(F.col("_position") >= rows, math.log(rows / (rows - 1))).otherwise(0.0)
-    return (
-        blocks.with_columns({"true_range": true_range, "_position": blocks.position})
-        .running_recurrence({name: Recurrence(decay, F.col("true_range") / rows)})
-        .merge()
-        .select(*series.row_key, "true_range", F.when(F.col("_position") >= rows - 1, F.col(name)).alias(name))
-    )
-
-
 def _trailing_correlation(x: np.ndarray, y: np.ndarray, name: str, rows: int) -> dict[str, np.ndarray]:
     def varies(frames: np.ndarray) -> np.ndarray:
         low, high = frames.min(axis=0), frames.max(axis=0)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from barflow.functions.scalar import direction_label, flag, is_positive, relative_change
 from barflow.functions.windows import future_value
 from barflow.operators.blocks import Blocks
+from barflow.operators.cleaning import finite_values
 from barflow.operators.features import LABEL, STANDARD, FeatureSpec, spike_flag
-from barflow.operators.indicators import finite_values, spike_baseline
+from barflow.operators.indicators import spike_baseline
 from barflow.series import BY_SYMBOL, Series
 
 RETURN_LABEL = "return_pct"

@@ -88,13 +88,13 @@ def fill_short_gaps(
     bars: DataFrame, longest: int = 5, step: timedelta = MINUTE, series: Series = BY_SYMBOL
 ) -> DataFrame:
     """Close holes of up to ``longest`` bars with flat zero-volume bars at the last known close, marked ``filled``."""
-    blocks = Blocks.cut(bars.select(*series.row_key, *OHLCV), series, ahead=1)
+    blocks = Blocks.cut(bars.select(*series.row_key, *OHLCV, finite("close").alias("_close")), series, ahead=1)
     missing = elapsed(series.time, future_value(series.time, blocks.window, 1), step) - 1
     to_add = F.when(F.col("_missing").between(1, longest), F.col("_missing")).otherwise(0)
     time, filled = F.col(series.time), F.col("_step") > 0
     return (
         blocks.with_columns({"_missing": missing})
-        .forward_fill({"_last_close": finite("close")})
+        .forward_fill({"_last_close": "_close"})
         .merge()
         .withColumn("_step", F.explode(F.sequence(F.lit(0), to_add)))
         .select(

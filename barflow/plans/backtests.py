@@ -17,6 +17,17 @@ from barflow.sources.reports import publish
 from barflow.sources.tables import load, write_table
 from barflow.sources.workspace import materialize, output_folder
 
+__all__ = [
+    "cost_sensitivity",
+    "equity_curve",
+    "round_trip_stats",
+    "round_trips",
+    "signal_returns",
+    "stop_loss_sweep",
+    "strategy_performance",
+    "trained_signal_returns",
+]
+
 
 def signal_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Turn forecasts into long-or-flat positions, and their returns after fees and slippage."""
@@ -41,6 +52,12 @@ def round_trips(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return backtest.with_worst_dip(trips, load(spark, data_dir, "bars")).drop("entry_close")
 
 
+def stop_loss_sweep(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Compare stop-loss distances: how many of each forecaster's trades they end, and what that does to the return."""
+    trips = backtest.with_cost(round_trips(spark, data_dir), load(spark, data_dir, "markets"))
+    return backtest.stop_loss_sweep(trips, **options)
+
+
 def round_trip_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Win rate, profit factor and the spread of returns and holding times of each forecaster's trades."""
     return backtest.round_trip_stats(materialize(backtest.round_trips(_priced_signals(spark, data_dir), **options)))

@@ -15,6 +15,8 @@ from barflow.sources.files import Location
 from barflow.sources.tables import MissingInputError, load, read_folders, read_table
 from barflow.sources.workspace import output_folder
 
+__all__ = ["pages_to_model"]
+
 STAGES = ("ingest", "features", "train")
 
 _BY_LISTING = Series(("symbol", "exchange"))

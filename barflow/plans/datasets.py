@@ -11,6 +11,17 @@ from barflow.series import BY_SYMBOL
 from barflow.sources.tables import load, write_table
 from barflow.sources.workspace import materialize, output_folder
 
+__all__ = [
+    "apply_scaler",
+    "chronological_split",
+    "feature_correlations",
+    "feature_drift",
+    "fit_scaler",
+    "minmax_scale",
+    "prune_correlated_features",
+    "purged_split",
+]
+
 
 def chronological_split(spark: SparkSession, data_dir: str, **shares) -> DataFrame:
     """Assign each symbol's feature rows to training, validation and test in time order, 70/15/15."""

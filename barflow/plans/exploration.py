@@ -8,6 +8,16 @@ from barflow.operators.indicators import minute_returns
 from barflow.sources.tables import load
 from barflow.sources.workspace import materialize
 
+__all__ = [
+    "price_volume_density",
+    "spike_breakouts",
+    "symbol_correlations",
+    "trade_spike_outcomes",
+    "volume_histogram",
+    "volume_quantiles",
+    "volume_regime_moves",
+]
+
 
 def volume_histogram(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The histogram of bar volume in each market."""

@@ -20,6 +20,8 @@ from barflow.sources.reports import publish
 from barflow.sources.tables import load, write_table
 from barflow.sources.workspace import materialize, output_folder
 
+__all__ = ["build_features", "extended_features", "model_inputs", "refresh_features"]
+
 LIQUIDITY_FEATURES = (
     ExtraFeature("range_per_volume", lambda _: F.try_divide(F.abs(F.col("high") - F.col("low")), "volume")),
     ExtraFeature("volume_sma_60", lambda window: rolling_mean("volume", window, 60), look_back=59),
@@ -55,6 +57,11 @@ def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return write_features(load(spark, data_dir, "bars"), out, FeatureSpec(**spec))
 
 
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build what a model may see: the key, the 19 standard inputs and the label, without the future close."""
+    return features.select_features(features.build_features(load(spark, data_dir, "bars")))
+
+
 def extended_features(
     spark: SparkSession, data_dir: str, extras: Sequence[ExtraFeature] = LIQUIDITY_FEATURES
 ) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.operators import evaluation
 from barflow.sources.tables import load
 
+__all__ = ["classification_report", "forecast_calibration", "forecast_metrics", "monthly_forecast_accuracy"]
+
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy, precision, recall, F1 and log loss of each forecaster."""
@@ -21,5 +23,10 @@ def monthly_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.monthly_accuracy(_settled(spark, data_dir))
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Whether rises happen as often as each forecaster says, which tells how far a threshold can be trusted."""
+    return evaluation.calibration(_settled(spark, data_dir), ["model"], **options)
+
+
 def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.settle_forecasts(load(spark, data_dir, "forecasts"), load(spark, data_dir, "bars"))

@@ -4,10 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators import indicators, labels
+from barflow.operators import indicators, labels, smoothing
 from barflow.operators.features import FeatureSpec
 from barflow.sources.tables import load
 
+__all__ = [
+    "average_true_range",
+    "forward_labels",
+    "lag_features",
+    "money_flow",
+    "on_balance_volume",
+    "price_volume_features",
+    "range_volume_correlation",
+    "rolling_volume_stats",
+    "volume_ema",
+    "volume_rate_of_change",
+    "vwap_deviation",
+]
+
 
 def rolling_volume_stats(spark: SparkSession, data_dir: str, **spec) -> DataFrame:
     """Trailing mean, deviation, relative volume, z-score and spike flag of volume."""
@@ -16,7 +30,7 @@ def rolling_volume_stats(spark: SparkSession, data_dir: str, **spec) -> DataFram
 
 def volume_ema(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """A fast and a slow exponential moving average of volume."""
-    return indicators.ema(load(spark, data_dir, "bars"), "volume", **options)
+    return smoothing.ema(load(spark, data_dir, "bars"), "volume", **options)
 
 
 def volume_rate_of_change(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -29,6 +43,11 @@ def lag_features(spark: SparkSession, data_dir: str, lags: Sequence[int] = (1, 2
     return indicators.lag_features(load(spark, data_dir, "bars"), FeatureSpec(lags=tuple(lags)))
 
 
+def price_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price change and candle body, plain and weighted by volume, for every bar including the incomplete ones."""
+    return indicators.price_volume_features(load(spark, data_dir, "bars"))
+
+
 def vwap_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's volume-weighted average price so far, and the close's distance from it."""
     return indicators.vwap_deviation(load(spark, data_dir, "bars"))
@@ -51,7 +70,7 @@ def money_flow(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def average_true_range(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The average true range, a measure of volatility for setting stop distances."""
-    return indicators.average_true_range(load(spark, data_dir, "bars"), **options)
+    return smoothing.average_true_range(load(spark, data_dir, "bars"), **options)
 
 
 def forward_labels(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -8,7 +8,8 @@ from barflow.operators.cleaning import as_series
 from barflow.operators.markets import with_exchange
 from barflow.operators.quality import profile_table
 from barflow.parallel import concurrently, spread
-from barflow.series import BY_FEED
+from barflow.schemas import OHLCV
+from barflow.series import BY_FEED, BY_SYMBOL
 from barflow.sources import bar_files
 from barflow.sources.batches import BatchTable
 from barflow.sources.files import Location
@@ -16,6 +17,22 @@ from barflow.sources.reports import publish
 from barflow.sources.tables import load
 from barflow.sources.workspace import materialize, output_folder
 
+__all__ = [
+    "audit_pages",
+    "backfill_bars",
+    "bars_since",
+    "build_bars",
+    "consolidate_bars",
+    "decode_pages",
+    "dedup_candles",
+    "export_bars_csv",
+    "incremental_bars",
+    "ingest_bars",
+    "resample_bars",
+    "upsert_bar_revisions",
+    "write_bars_by_year",
+]
+
 
 def store_pages(landed: DataFrame, out: Location) -> DataFrame:
     """Write the bars of landed pages to ``<out>/bars``, report on both, and return the store."""
@@ -87,6 +104,17 @@ def upsert_bar_revisions(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.current()
 
 
+def consolidate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make one history from all sources: the stored bar if there is one, else the feed's last word, else the trades."""
+    sources = {
+        "stored": load(spark, data_dir, "bars"),
+        "feed": deliveries.dedup_bars(load_deliveries(spark, data_dir), keep="last"),
+        "trades": bars.build_bars(load(spark, data_dir, "trades")),
+    }
+    batches = (rows.select(*BY_SYMBOL.row_key, *OHLCV, F.lit(name).alias("source")) for name, rows in sources.items())
+    return deliveries.dedup_bars(deliveries.append_batches(*batches), arrival=("batch_seq",)).drop("batch_seq")
+
+
 def bars_since(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Serve one page of history per symbol, from a start time on, with the cursor for the next page."""
     return slices.bars_since(load(spark, data_dir, "bars"), **options)

@@ -3,20 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import quality
+from barflow.operators.cleaning import drop_incomplete
 from barflow.operators.indicators import minute_returns
 from barflow.operators.markets import with_exchange
+from barflow.operators.slices import head
 from barflow.parallel import concurrently
 from barflow.plans.ingest import load_deliveries
 from barflow.schemas import BARS
 from barflow.sources.tables import check_schema, input_location, load, read_table, write_table
 from barflow.sources.workspace import materialize, output_folder
 
+__all__ = [
+    "bar_gaps",
+    "complete_bars",
+    "feed_discrepancies",
+    "feed_health",
+    "fill_short_gaps",
+    "preview_bars",
+    "price_outliers",
+    "profile_bars",
+    "validate_bars",
+]
+
 
 def profile_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each series: its length, its time range and the completeness of each value."""
     return quality.profile_table(load(spark, data_dir, "bars"))
 
 
+def preview_bars(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Show the five earliest bars of the whole history."""
+    return head(load(spark, data_dir, "bars"), **options)
+
+
+def complete_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the bars whose five values are all finite, for tools that cannot take missing values."""
+    return drop_incomplete(load(spark, data_dir, "bars"))
+
+
 def validate_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store sound bars and quarantine the others; return the quarantine with the reason for each."""
     check_schema(read_table(input_location(spark, data_dir, "bars")), BARS)

@@ -13,6 +13,8 @@ from barflow.sources.model_files import save_models, write_importances
 from barflow.sources.tables import load, write_table
 from barflow.sources.workspace import output_folder
 
+__all__ = ["early_stop", "export_importances", "score_saved_models", "select_best_model", "validation_curve"]
+
 
 def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the whole feature table with every saved model and store the predictions."""

@@ -15,13 +15,23 @@ from barflow.streaming.bars import CatchUpIngest, LatestCandles, TradeBars
 from barflow.streaming.replay import replay
 from barflow.streaming.signals import LiveFeatures, LiveScores, SpikeAlerts
 
+__all__ = [
+    "catch_up_ingest",
+    "stream_build_bars",
+    "stream_features",
+    "stream_forecast_accuracy",
+    "stream_latest_candles",
+    "stream_scores",
+    "stream_volume_spikes",
+]
+
 # The order in which the rows of each table first came in.
 ARRIVAL_ORDER = {
-    "candle_pages": ("page_seq",),
-    "raw_candles": ("arrival_seq",),
-    "trades": ("received_at", "trade_id"),
-    "bars": ("timestamp", "symbol"),
-    "forecasts": ("timestamp", "forecast_id"),
+    "candle_pages": "page_seq",
+    "raw_candles": "arrival_seq",
+    "trades": "received_at",
+    "bars": "timestamp",
+    "forecasts": "timestamp",
 }
 
 

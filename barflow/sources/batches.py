@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.functions.times import time_literal
 from barflow.operators.deliveries import dedup_bars, stored_counterparts
 from barflow.series import BY_SYMBOL, Series
 from barflow.sources.files import Location
@@ -55,10 +57,16 @@ class BatchTable:
         return first.join(later, self.series.row_key, "left_anti").unionByName(self._newest(later))
 
     def versions_before(self, batch: int, rows: DataFrame) -> DataFrame:
-        """What the table held for the keys of ``rows`` before the given batch."""
+        """What the table held for the keys of ``rows`` before the given batch.
+
+        Files that end before the earliest of those keys are skipped by their statistics.
+        """
         batches = self.batches(before=batch)
-        stored = self._read(batches)
-        return self._newest(stored_counterparts(stored, rows, self.series)) if batches else stored
+        if not batches:
+            return self._read(batches)
+        earliest = time_literal(rows.agg(F.min(self.series.time)).first()[0])
+        recent = self._read(batches).where(F.col(self.series.time) >= earliest)
+        return self._newest(stored_counterparts(recent, rows, self.series))
 
     def _folder(self, batch: int) -> Location:
         return self.location / f"{_BATCH}={batch}"

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.times import interval, to_epoch_ms
+from barflow.functions.times import interval
 from barflow.operators.bars import TRADE_ORDER, combine_bars, partial_bars, usable_trades
 from barflow.operators.cleaning import as_series
 from barflow.operators.deliveries import ARRIVAL, advancing, after_cursor, cursors
@@ -57,31 +57,30 @@ class TradeBars(StreamJob):
         self.timeframe, self.lateness = timeframe, lateness
         self.bars = BatchTable(folder / "bars", f"{BARS}, trade_count bigint, {_TRADE_ORDER_FIELDS}")
         self.late_trades = BatchTable(folder / "late_trades", TRADES)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Copies of a trade share their time of first arrival. A watermark on that time bounds the ids that must be
-        # remembered, and unlike one on execution time it cannot be pushed ahead by a trade with a wrong clock.
-        return (
-            usable_trades(stream)
-            .withColumn("_arrived", F.timestamp_millis(to_epoch_ms("received_at")))
-            .withWatermark("_arrived", f"{self.lateness.total_seconds() + 1:.0f} seconds")
-            .dropDuplicates(["trade_id", "_arrived"])
-            .drop("_arrived")
-        )
+        self.recent = State(folder / "recent", f"{TRADES}, is_new boolean")
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        trades = self._unseen(usable_trades(rows), batch)
         is_late = F.col("received_at") > F.col("timestamp") + interval(self.lateness)
-        rows.persist()
-        try:
-            self.late_trades.write(rows.where(is_late), batch)
-            parts = partial_bars(rows.where(~is_late), self.timeframe)
-            self.bars.write(combine_bars(parts.unionByName(self.bars.versions_before(batch, parts))), batch)
-        finally:
-            rows.unpersist()
+        parts = partial_bars(trades.where(~is_late), self.timeframe)
+        updated = combine_bars(parts.unionByName(self.bars.versions_before(batch, parts)))
+        writes = [lambda: self.bars.write(updated, batch), lambda: self.late_trades.write(trades.where(is_late), batch)]
+        concurrently(rows.sparkSession, writes)
 
     def result(self) -> DataFrame:
         return self.bars.current().drop(*TRADE_ORDER)
 
+    def _unseen(self, trades: DataFrame, batch: int) -> DataFrame:
+        """One copy of each trade that no earlier batch had.
+
+        Copies share their time of first arrival, so only the trades of the very last such time need remembering.
+        """
+        earlier = self.recent.before(batch)
+        remembered = earlier.where(F.col("received_at") == earlier.agg(F.max("received_at")).scalar())
+        both = remembered.withColumn("is_new", F.lit(False)).unionByName(trades.withColumn("is_new", F.lit(True)))
+        distinct = both.groupBy(*trades.columns).agg(F.bool_and("is_new").alias("is_new"))
+        return self.recent.save(distinct, batch).where("is_new").drop("is_new")
+
 
 class LatestCandles(StreamJob):
     """Keeps the last delivery of every candle, and their number. Deliveries may come in any order, however late."""
@@ -92,11 +91,13 @@ class LatestCandles(StreamJob):
         self.candles = BatchTable(folder / "candles", schema)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrived = as_series(rows).select(*BY_SYMBOL.row_key, ARRIVAL, *OHLCV, F.lit(1).alias("deliveries"))
-        last = (F.max_by(name, ARRIVAL).alias(name) for name in (ARRIVAL, *OHLCV))
-        versions = arrived.unionByName(self.candles.versions_before(batch, arrived))
-        merged = versions.groupBy(*BY_SYMBOL.row_key).agg(*last, F.sum("deliveries").alias("deliveries"))
-        self.candles.write(merged, batch)
+        arrived = _last_deliveries(as_series(rows).withColumn("deliveries", F.lit(1)))
+        self.candles.write(_last_deliveries(arrived.unionByName(self.candles.versions_before(batch, arrived))), batch)
 
     def result(self) -> DataFrame:
         return self.candles.current()
+
+
+def _last_deliveries(versions: DataFrame) -> DataFrame:
+    last = (F.max_by(name, ARRIVAL).alias(name) for name in (ARRIVAL, *OHLCV))
+    return versions.groupBy(*BY_SYMBOL.row_key).agg(*last, F.sum("deliveries").alias("deliveries"))

@@ -2,7 +2,6 @@
 
 import math
 import time
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +11,16 @@ from barflow.sources.tables import write_table
 from barflow.streaming.runner import read_landing
 
 
-def replay(table: DataFrame, order: Sequence[str], landing: Location, batches: int = 3) -> DataFrame:
-    """Land the rows unchanged, as files that follow ``order``, and stream them in about ``batches`` batches.
+def replay(table: DataFrame, order: str, landing: Location, batches: int = 3) -> DataFrame:
+    """Land a Parquet table as files that follow the column ``order``, and stream them in about ``batches`` batches.
 
     A folder that has already been filled is used as it is, so an interrupted replay resumes.
     """
     landed = landing / "_LANDED"
     if not landed.exists():
         files = max(batches, task_count(table.sparkSession, table.count()))
-        write_table(table.repartitionByRange(files, *order), landing)
+        # The row number breaks ties, so that even countless copies of one row are spread over several files.
+        write_table(table.repartitionByRange(files, order, "_metadata.row_index"), landing)
         # Files are named in the order of their ranges, but a stream takes them in the order of their age.
         now = int(time.time())
         for age, name in enumerate(reversed(_data_files(landing)), start=1):

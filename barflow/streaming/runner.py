@@ -49,10 +49,6 @@ class StreamJob(ABC):
     def __init__(self, folder: Location) -> None:
         self.folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Streaming transformations that come before ``process``."""
-        return stream
-
     @abstractmethod
     def process(self, rows: DataFrame, batch: int) -> None:
         """Apply one batch. Applying it a second time must change nothing."""
@@ -71,5 +67,5 @@ class StreamJob(ABC):
         return self._start(stream, processingTime=every)
 
     def _start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
         return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
