@@ -56,7 +56,7 @@ def feature_drift(split_rows: DataFrame, inputs: Sequence[str], series: Series =
     Both distributions are reduced to mergeable quantile sketches in one pass, so no values are sorted or shuffled.
     """
     shares = F.lit((np.arange(_DRIFT_QUANTILES) + 0.5) / _DRIFT_QUANTILES)
-    sketches = [F.percentile_approx(F.expr(f"double({quoted(name)})"), shares, SKETCH_ACCURACY) for name in inputs]
+    sketches = [F.percentile_approx(_without_noise(name), shares, SKETCH_ACCURACY) for name in inputs]
     is_train = F.col("is_train")
 
     def side(condition: Column, name: str) -> Column:
@@ -79,6 +79,13 @@ def feature_drift(split_rows: DataFrame, inputs: Sequence[str], series: Series =
     )
 
 
+def _without_noise(name: str) -> Column:
+    """A column rounded to 31 significant bits (Veltkamp's splitting), so that rounding errors are not seen as drift."""
+    value = f"double({quoted(name)})"
+    widened = f"{value} * {2**22 + 1}"
+    return F.expr(f"nanvl({widened} - ({widened} - {value}), {value})")
+
+
 def _largest_gap(before: pd.Series, after: pd.Series) -> pd.Series:
     def gap(first: np.ndarray, second: np.ndarray) -> float:
         points = np.concatenate([first, second])

@@ -4,7 +4,10 @@ from pathlib import Path
 import pytest
 
 from barflow import build_session
+from barflow.settings import BLOCK_ROWS
 from barflow.sources.files import Location
+from tests.compare import tuned
+from tests.market_data import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +35,16 @@ def data_root() -> Path:
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A folder of small, dirty and skewed input tables."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Cut series into blocks of a few dozen rows, as happens to long series at full size."""
+    with tuned(spark, {BLOCK_ROWS: 40}):
+        yield
