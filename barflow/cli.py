@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow import plans
 from barflow.session import build_session
-from barflow.sources.files import Location
-from barflow.sources.tables import MissingInputError, SchemaMismatchError, write_table
+from barflow.sources.tables import MissingInputError, SchemaMismatchError
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -38,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (MissingInputError, SchemaMismatchError) as error:
         parser.exit(1, f"{args.job}: {error}\n")
     if args.result:
-        result = write_table(result, Location(spark, args.result))
+        result.write.parquet(args.result)
+        result = spark.read.parquet(args.result)
     result.show(truncate=False)
 
 
@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="the folder of input tables")
         if "out_dir" in inspect.signature(job).parameters:
             command.add_argument("--out", required=True, help="the folder for the job's tables, models and reports")
-        command.add_argument("--result", help="a folder to write the whole result to, as Parquet")
+        command.add_argument("--result", help="a new folder to write the whole result to, as Parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
         command.add_argument(
             "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="an argument of the job"

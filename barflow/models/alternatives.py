@@ -25,12 +25,15 @@ PREDICTED_RETURN = "predicted_pct"
 # One bad print is a return of thousands of percent, so this share of each tail is pulled in for fitting.
 _TAIL = 0.01
 
+# Boosting for returns stops at the first round that lowers the validation error by less than this share.
+_LEAST_PROGRESS = 1e-4
+
 
 def fit_forest(
     train: DataFrame,
     inputs: Sequence[str],
-    trees: int = 40,
-    max_depth: int = 7,
+    trees: int = 20,
+    max_depth: int = 6,
     seed: int = 42,
     series: Series = BY_SYMBOL,
 ) -> PipelineModel | None:
@@ -60,10 +63,7 @@ def forest_importances(spark: SparkSession, forest: PipelineModel) -> DataFrame:
 def fit_return_regression(
     split_rows: DataFrame, inputs: Sequence[str], settings: Boosting = Boosting(), series: Series = BY_SYMBOL
 ) -> PipelineModel | None:
-    """Boosted trees for the percentage return; none without training rows.
-
-    Boosting stops at the first round that does not lower the validation error.
-    """
+    """Boosted trees for the percentage return, stopped early by the validation rows; none without training rows."""
     train = only(split_rows, TRAIN)
     rows = train.count()
     if rows == 0:
@@ -73,7 +73,10 @@ def fit_return_regression(
         {"label": clamp(F.col(RETURN_LABEL), low, high), "validates": F.col("split") == VAL}
     )
     trees = GBTRegressor(
-        predictionCol=PREDICTED_RETURN, validationIndicatorCol="validates", validationTol=0, **settings.for_mllib(rows)
+        predictionCol=PREDICTED_RETURN,
+        validationIndicatorCol="validates",
+        validationTol=_LEAST_PROGRESS,
+        **settings.for_mllib(rows),
     )
     return Pipeline(stages=[_assembler(inputs), trees]).fit(in_fixed_order(prepared, rows, series))
 

@@ -95,7 +95,9 @@ def tree_output(tree: Mapping[int, Node], scaled: Mapping[str, np.ndarray]) -> n
             leaves.append(node.leaf)
             return leaf_number(len(leaves) - 1)
         left, right = reached(2 * number + 1), reached(2 * number + 2)
-        return left + (right - left) * (scaled[node.feature] >= node.threshold).view(np.uint8)
+        goes_right = (scaled[node.feature] >= node.threshold).view(np.uint8)
+        both_are_leaves = left.ndim == right.ndim == 0
+        return left + (goes_right if both_are_leaves else (right - left) * goes_right)
 
     numbers = reached(0)
     return np.array(leaves).take(numbers)

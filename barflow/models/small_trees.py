@@ -26,7 +26,7 @@ def fit_small(
     scaled = (values - mean[:, None]) / scale[:, None]
     train, val = scaled[:, is_train], dict(zip(names, np.ascontiguousarray(scaled[:, ~is_train])))
     edges = np.quantile(train, np.arange(1, settings.bins) / settings.bins, axis=1, method="higher").T
-    bins = np.array([each.searchsorted(column, "right") for each, column in zip(edges, train)])
+    bins = np.array([each.searchsorted(column, "right") for each, column in zip(edges, train)], dtype=np.uint16)
 
     nodes: list[Node] = []
     margin, val_margin = np.zeros(is_train.sum()), np.zeros((~is_train).sum())
@@ -90,7 +90,8 @@ def _running_totals(
 ) -> np.ndarray:
     """Residual and curvature summed up to each bin, by node, input and bin."""
     offset, size = slot * settings.bins, (slots + 1) * settings.bins
-    sums = [[np.bincount(cell, values, size) for values in (residual, curvature)] for cell in bins + offset]
+    cells = (offset + of_input for of_input in bins)
+    sums = [[np.bincount(cell, values, size) for values in (residual, curvature)] for cell in cells]
     return np.reshape(sums, (len(bins), 2, slots + 1, settings.bins)).transpose(1, 2, 0, 3)[:, :slots].cumsum(axis=-1)
 
 

@@ -33,7 +33,7 @@ _SMALLEST_RISK = 1e-12
 def signals(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """The latest valid forecasts that can be traded, with the ``close`` of their bar."""
     closes = bars.where(is_positive("close")).select(*BY_SYMBOL.row_key, "close")
-    tradable = latest_forecasts(forecasts).join(closes, BY_SYMBOL.row_key)
+    tradable = latest_forecasts(forecasts).join(closes, BY_SYMBOL.time_order)
     return tradable.select(*BY_STRATEGY.row_key, "probability", "close")
 
 

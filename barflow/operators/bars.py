@@ -11,8 +11,9 @@ from barflow.functions.times import period_start, timeframe_length
 from barflow.schemas import OHLCV, PRICES
 from barflow.series import BY_SYMBOL, Series
 
-# When a partial bar opened and closed, as (time, trade id), so that the parts of a bar can be combined in any order.
-TRADE_ORDER = ("first_trade", "last_trade")
+# The first and last trade of a partial bar, with which the parts of a bar can be combined in any order.
+END_TRADES = ("first_trade", "last_trade")
+END_TRADE_TYPE = "struct<time: timestamp_ntz, trade_id: bigint, price: double>"
 
 
 def usable_trades(trades: DataFrame) -> DataFrame:
@@ -22,32 +23,38 @@ def usable_trades(trades: DataFrame) -> DataFrame:
 def build_bars(trades: DataFrame, timeframe: str = "1m", series: Series = BY_SYMBOL) -> DataFrame:
     """Bars with ``trade_count`` from trades that may be repeated or invalid. Periods without trades give no bar."""
     distinct = usable_trades(trades).select("trade_id", *series.row_key, "price", "amount").distinct()
-    return partial_bars(distinct, timeframe, series).drop(*TRADE_ORDER)
+    return partial_bars(distinct, timeframe, series).drop(*END_TRADES)
 
 
 def partial_bars(trades: DataFrame, timeframe: str = "1m", series: Series = BY_SYMBOL) -> DataFrame:
     """Bars of distinct, usable trades, in a form to which ``combine_bars`` can add later trades."""
-    order = F.struct(F.col(series.time).alias("time"), "trade_id")
+    trade = F.struct(F.col(series.time).alias("time"), "trade_id", "price")
     single_trade_bars = trades.select(
         *series.keys,
         period_start(series.time, timeframe).alias("_period"),
         *(F.col("price").alias(name) for name in PRICES),
         F.col("amount").alias("volume"),
         F.lit(1).alias("trade_count"),
-        *(order.alias(name) for name in TRADE_ORDER),
+        *(trade.alias(name) for name in END_TRADES),
     )
     return combine_bars(single_trade_bars.withColumnRenamed("_period", series.time), series)
 
 
 def combine_bars(parts: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Merge partial bars of the same series and period."""
-    first, last = TRADE_ORDER
-    return parts.groupBy(*series.row_key).agg(
-        *_ohlcv(first, last),
-        F.sum("trade_count").alias("trade_count"),
-        F.min(first).alias(first),
-        F.max(last).alias(last),
-    )
+    first, last = F.min("first_trade"), F.max("last_trade")
+    values = {
+        "open": first["price"],
+        "high": F.max("high"),
+        "low": F.min("low"),
+        "close": last["price"],
+        "volume": F.sum("volume"),
+        "trade_count": F.sum("trade_count"),
+        "first_trade": first,
+        "last_trade": last,
+    }
+    merged = parts.groupBy(*series.time_order).agg(*(value.alias(name) for name, value in values.items()))
+    return merged.select(*series.row_key, *values)
 
 
 def resample_bars(
@@ -65,18 +72,19 @@ def resample_bars(
             (divisors[-1] if divisors else source)
             .withColumn("_period", period_start(series.time, timeframe))
             .groupBy(*series.keys, "_period")
-            .agg(*_ohlcv(series.time, series.time), F.sum("bars").alias("bars"))
+            .agg(*_rolled_up(series.time))
             .select(*series.keys, F.lit(timeframe).alias("timeframe"), "_period", *OHLCV, "bars")
             .withColumnRenamed("_period", series.time)
         )
     return reduce(DataFrame.unionByName, built.values())
 
 
-def _ohlcv(opened: str, closed: str) -> list[Column]:
+def _rolled_up(time: str) -> list[Column]:
     return [
-        F.min_by("open", opened).alias("open"),
+        F.min_by("open", time).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", closed).alias("close"),
+        F.max_by("close", time).alias("close"),
         F.sum("volume").alias("volume"),
+        F.sum("bars").alias("bars"),
     ]

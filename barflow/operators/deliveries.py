@@ -3,10 +3,10 @@
 Deliveries have the bar types (see ``as_series``) and one or more arrival columns that order them without ties.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.scalar import any_of, is_finite
@@ -28,12 +28,14 @@ def append_batches(*batches: DataFrame) -> DataFrame:
 def dedup_bars(
     deliveries: DataFrame, series: Series = BY_SYMBOL, arrival: Sequence[str] = (ARRIVAL,), keep: str = "first"
 ) -> DataFrame:
-    """One whole delivery per series and time: the ``first`` or the ``last`` to arrive, whatever its values."""
+    """One whole delivery per series and time: the ``first`` or the ``last`` to arrive, whatever its values.
+
+    Spark applies the rank limit in each map task as well, so a bar with countless copies shuffles one per task.
+    """
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', not {keep!r}.")
-    values = [name for name in deliveries.columns if name not in series.row_key]
-    chosen = _values_of_one(F.min_by if keep == "first" else F.max_by, values, arrival)
-    return deliveries.groupBy(*series.row_key).agg(*chosen)
+    copies = Window.partitionBy(*series.time_order).orderBy(*map(F.asc if keep == "first" else F.desc, arrival))
+    return deliveries.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def summarise_deliveries(deliveries: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
@@ -44,7 +46,7 @@ def summarise_deliveries(deliveries: DataFrame, series: Series = BY_SYMBOL) -> D
         return partly_null | ~F.min(name).eqNullSafe(F.max(name))
 
     return deliveries.groupBy(*series.row_key).agg(
-        *_values_of_one(F.min_by, [ARRIVAL, *OHLCV], [ARRIVAL]),
+        *(F.min_by(name, ARRIVAL).alias(name) for name in (ARRIVAL, *OHLCV)),
         F.count("*").alias("deliveries"),
         any_of(map(varies, OHLCV)).alias("revised"),
     )
@@ -86,7 +88,7 @@ def incremental_bars(stored: DataFrame, deliveries: DataFrame, series: Series =
 def absent_bars(stored: DataFrame, deliveries: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """First arrivals of bars that are not stored. ``origin`` tells whether each fills a hole or extends its series."""
     first = dedup_bars(deliveries, series)
-    absent = first.join(stored_counterparts(stored, first, series), series.row_key, "left_anti")
+    absent = first.join(stored_counterparts(stored, first, series), series.time_order, "left_anti")
     origin = F.when(is_after_cursor(series), "appended").otherwise("backfilled")
     return with_cursor(absent, stored, series).select(*series.row_key, *OHLCV, origin.alias("origin"))
 
@@ -97,7 +99,7 @@ def revised_bars(stored: DataFrame, deliveries: DataFrame, series: Series = BY_S
     known = stored_counterparts(stored, last, series).select(*series.row_key, F.struct(*OHLCV).alias("_stored"))
     action = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")
     return (
-        last.join(known, series.row_key, "left")
+        last.join(known, series.time_order, "left")
         .where(~F.col("_stored").eqNullSafe(F.struct(*OHLCV)))
         .select(*series.row_key, *OHLCV, action.alias("action"))
     )
@@ -109,12 +111,4 @@ def stored_counterparts(stored: DataFrame, rows: DataFrame, series: Series = BY_
     An outer or anti join would shuffle the whole history. Narrowed by this semi join first, the history is only
     scanned whenever Spark finds ``rows`` small enough to broadcast.
     """
-    return stored.join(rows.select(*series.row_key), series.row_key, "left_semi")
-
-
-def _values_of_one(
-    pick: Callable[[str, Column], Column], values: Sequence[str], arrival: Sequence[str]
-) -> list[Column]:
-    # Picking column by column keeps the buffers of fixed width, so Spark can aggregate by hashing.
-    order = F.struct(*arrival) if len(arrival) > 1 else F.col(arrival[0])
-    return [pick(name, order).alias(name) for name in values]
+    return stored.join(rows.select(*series.row_key), series.time_order, "left_semi").select(*stored.columns)

@@ -24,7 +24,7 @@ def settle_forecasts(forecasts: DataFrame, bars: DataFrame, horizon: int = STAND
     """The latest forecasts whose outcome is known, with ``target`` and ``prediction``."""
     covered = attach(bars, forecasts.select("symbol").distinct(), ["symbol"])
     known = outcomes(covered, horizon).where(F.col(LABEL).isNotNull()).select(*BY_SYMBOL.row_key, LABEL)
-    settled = latest_forecasts(forecasts).join(known, BY_SYMBOL.row_key)
+    settled = latest_forecasts(forecasts).join(known, BY_SYMBOL.time_order)
     return settled.withColumn("prediction", metrics.predicted_class())
 
 

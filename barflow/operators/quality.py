@@ -136,7 +136,7 @@ def feed_discrepancies(stored: DataFrame, deliveries: DataFrame, series: Series
         for name in OHLCV
     ]
     return (
-        stored.join(feed, series.row_key)
+        stored.join(feed, series.time_order)
         .select(*series.row_key, F.inline(F.array(*pairs)), ARRIVAL)
         .where(~F.col("stored_value").eqNullSafe(F.col("feed_value")))
     )

@@ -15,7 +15,7 @@ from barflow.operators.lookups import attach, pin
 from barflow.settings import BLOCK_ROWS
 
 # Buckets for numbers: this many per doubling of magnitude, first coarse and then finer.
-_STEPS_PER_DOUBLING = (2**4, 2**16, 2**30)
+_STEPS_PER_DOUBLING = (2**6, 2**22)
 # More doublings than lie between the smallest double and 1.
 _EXPONENT_OFFSET = 1100
 
@@ -60,7 +60,7 @@ def values_at_ranks(
 
 
 def exact_quantiles(table: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Named quantiles of a column of finite numbers per group, interpolated linearly between neighbouring values."""
+    """Named quantiles of the numbers in a column per group, interpolated linearly between neighbouring values."""
 
     def neighbours(size: Column) -> dict[str, Column]:
         sides = {"below": F.floor, "above": F.ceil}
@@ -73,5 +73,6 @@ def exact_quantiles(table: DataFrame, keys: Sequence[str], value: str, quantiles
 
     number = F.col(value).cast("double")
     doublings = F.coalesce(F.signum(number) * (F.log2(F.abs(number)) + _EXPONENT_OFFSET), F.lit(0.0))
-    found = values_at_ranks(table, keys, number, neighbours, [F.floor(doublings * s) for s in _STEPS_PER_DOUBLING])
+    buckets = [F.floor(doublings * steps) for steps in _STEPS_PER_DOUBLING]
+    found = values_at_ranks(table.dropna(subset=[value]), keys, number, neighbours, buckets)
     return found.select(*keys, *(interpolated(name, q) for name, q in quantiles.items()))

@@ -99,7 +99,7 @@ def purge_summary(marked: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
 def _with_pooled_period(
     features: DataFrame, ranks: Callable[[Column], Mapping[str, Column]], series: Series
 ) -> DataFrame:
-    order = F.struct(series.time, *series.keys)
+    order = F.struct(*series.time_order)
     starts = values_at_ranks(features, [], order, ranks, [day_of(series.time), F.col(series.time)]).drop("rows")
     marked = attach(features, starts.select(F.array(*starts.columns).alias("_starts")), [])
     return marked.withColumn("_period", _starts_passed(order, len(starts.columns)))

@@ -26,7 +26,9 @@ def task_count(spark: SparkSession, rows: int) -> int:
 def spread(table: DataFrame) -> DataFrame:
     """Deal a table of few files out over all cores ahead of costly row work. Tables of many files are not moved."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    splits = table.rdd.getNumPartitions()
+    files = len(table.inputFiles()) or splits
+    return table.repartition(max(cores, splits)) if files < cores else table
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -30,7 +30,7 @@ from barflow.sources.workspace import output_folder
 __all__ = ["cross_asset_holdout", "tune_classifier", "walk_forward_retraining"]
 
 # These checks hold no rows back for early stopping, so they use a model too small to overfit.
-SMALL_MODEL = Boosting(rounds=15, max_depth=3)
+SMALL_MODEL = Boosting(rounds=10, max_depth=3)
 
 
 def tune_classifier(

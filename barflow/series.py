@@ -19,6 +19,14 @@ class Series:
         """The columns that identify one row."""
         return [*self.keys, self.time]
 
+    @property
+    def time_order(self) -> list[str]:
+        """The same columns in the order of one time line for all series.
+
+        Joins and sorts use this order too: Spark compares the first column fastest, and times tie less than keys.
+        """
+        return [self.time, *self.keys]
+
 
 BY_SYMBOL = Series(("symbol",))
 BY_FEED = Series(("exchange", "symbol", "timeframe"))

@@ -54,7 +54,8 @@ class BatchTable:
         if len(batches) <= 1:
             return first
         later = self._read(batches[1:])
-        return first.join(later, self.series.row_key, "left_anti").unionByName(self._newest(later))
+        untouched = first.join(later, self.series.time_order, "left_anti")
+        return self._newest(later).unionByName(untouched)
 
     def versions_before(self, batch: int, rows: DataFrame) -> DataFrame:
         """What the table held for the keys of ``rows`` before the given batch.

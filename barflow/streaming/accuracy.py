@@ -74,7 +74,7 @@ class ForecastAccuracy(StreamJob):
         final = F.when(has_bar, F.col("decided") & passed_by(forecast_clock)).otherwise(passed_by(bar_clock))
         hit = F.when(is_forecast, predicted_class() == F.col(LABEL)).cast("int")
         return (
-            forecasts.join(outcomes(bars, self.horizon), BY_SYMBOL.row_key, "full")
+            forecasts.join(outcomes(bars, self.horizon), BY_SYMBOL.time_order, "full")
             .select(*_FORECAST, "close", has_bar.alias("has_bar"), hit.alias("hit"), final.alias("final"))
             .where(F.col("hit").isNotNull() | ~F.col("final"))
         )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.times import interval
-from barflow.operators.bars import TRADE_ORDER, combine_bars, partial_bars, usable_trades
+from barflow.operators.bars import END_TRADE_TYPE, END_TRADES, combine_bars, partial_bars, usable_trades
 from barflow.operators.cleaning import as_series
 from barflow.operators.deliveries import ARRIVAL, advancing, after_cursor, cursors
 from barflow.operators.pages import first_candles, page_problems
-from barflow.parallel import concurrently
+from barflow.parallel import concurrently, spread
 from barflow.schemas import BARS, FEED_BARS, OHLCV, OHLCV_FIELDS, TRADES
 from barflow.series import BY_FEED, BY_SYMBOL
 from barflow.sources.batches import BatchTable
@@ -21,7 +21,7 @@ _FEED = "exchange string, symbol string, timeframe string"
 _PAGE_PROBLEMS = (
     f"page_seq bigint, {_FEED}, status string, fetch_error string, usable_candles bigint, dropped_candles bigint"
 )
-_TRADE_ORDER_FIELDS = ", ".join(f"{name} struct<time: timestamp_ntz, trade_id: bigint>" for name in TRADE_ORDER)
+_END_TRADE_FIELDS = ", ".join(f"{name} {END_TRADE_TYPE}" for name in END_TRADES)
 
 
 class CatchUpIngest(StreamJob):
@@ -34,13 +34,15 @@ class CatchUpIngest(StreamJob):
         self.cursors = State(folder / "cursors", f"{_FEED}, timestamp timestamp_ntz")
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        pages = spread(rows)
+
         def store() -> None:
             reached = self.cursors.before(batch)
-            fresh = advancing(after_cursor(first_candles(rows), reached, BY_FEED), BY_FEED, "page_seq")
+            fresh = advancing(after_cursor(first_candles(pages), reached, BY_FEED), BY_FEED, "page_seq")
             stored = self.bars.write(fresh.drop("page_seq"), batch)
             self.cursors.save(cursors(reached.union(stored.select(*BY_FEED.row_key)), BY_FEED), batch)
 
-        concurrently(rows.sparkSession, [store, lambda: self.problems.write(page_problems(rows), batch)])
+        concurrently(rows.sparkSession, [store, lambda: self.problems.write(page_problems(pages), batch)])
 
     def result(self) -> DataFrame:
         return self.bars.read()
@@ -55,7 +57,7 @@ class TradeBars(StreamJob):
     def __init__(self, folder: Location, timeframe: str = "1m", lateness: timedelta = timedelta(minutes=10)) -> None:
         super().__init__(folder)
         self.timeframe, self.lateness = timeframe, lateness
-        self.bars = BatchTable(folder / "bars", f"{BARS}, trade_count bigint, {_TRADE_ORDER_FIELDS}")
+        self.bars = BatchTable(folder / "bars", f"{BARS}, trade_count bigint, {_END_TRADE_FIELDS}")
         self.late_trades = BatchTable(folder / "late_trades", TRADES)
         self.recent = State(folder / "recent", f"{TRADES}, is_new boolean")
 
@@ -68,7 +70,7 @@ class TradeBars(StreamJob):
         concurrently(rows.sparkSession, writes)
 
     def result(self) -> DataFrame:
-        return self.bars.current().drop(*TRADE_ORDER)
+        return self.bars.current().drop(*END_TRADES)
 
     def _unseen(self, trades: DataFrame, batch: int) -> DataFrame:
         """One copy of each trade that no earlier batch had.

@@ -4,9 +4,10 @@ from barflow import cli
 
 
 def test_a_job_runs_with_options_and_stores_its_result(spark, odd_dir, tmp_path, capsys):
-    cli.main(["preview_bars", "--data", odd_dir, "--set", "rows=2", "--result", str(tmp_path)])
+    result = str(tmp_path / "result")
+    cli.main(["preview_bars", "--data", odd_dir, "--set", "rows=2", "--result", result])
     assert "timestamp" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path)).count() == 2
+    assert spark.read.parquet(result).count() == 2
 
 
 def test_a_stage_without_its_input_ends_with_advice(spark, tmp_path, capsys):

@@ -38,7 +38,7 @@ def test_logistic_weights_minimise_the_objective(spark, odd_dir, folder, feature
     assert len(fitted) == 20 * len(expected)
     for symbol, rows, train, terms in expected:
         weights, label = fitted.weight[symbol][[INTERCEPT, *INPUTS]].to_numpy(), rows.target.to_numpy()
-        probability = 1 / (1 + np.exp(-terms @ weights))
+        probability = (1 + np.tanh(terms @ weights / 2)) / 2
         gradient = terms[:train].T @ (probability - label)[:train] + PENALTIES @ weights
         assert abs(gradient).max() < 2e-4 * train
         assert not weights[~terms.any(axis=0)].any()
