@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -23,9 +23,6 @@ from barflow.schemas import ENSEMBLE_FIELDS, extended
 from barflow.series import BY_SYMBOL, Series
 from barflow.settings import LOCAL_FIT_ROWS
 
-# One task fits this many rows in less time than MLlib needs to schedule its jobs.
-_QUICK_FIT_ROWS = 100_000
-
 
 def train_per_series(
     split_rows: DataFrame, inputs: Sequence[str], settings: Boosting = Boosting(), series: Series = BY_SYMBOL
@@ -55,7 +52,7 @@ def train_per_series(
 
     sizes = pin(series_sizes(rows, series))
     all_rows = sizes.agg(F.sum("row_count")).first()[0] or 0
-    is_short = F.col("row_count") <= _longest_task_fit(spark, all_rows)
+    is_short = F.col("row_count") <= LOCAL_FIT_ROWS.of(spark)
     short = (
         attach(rows, sizes, series.keys)
         .where(is_short)
@@ -90,9 +87,3 @@ def predict_per_series(
     shards = with_shard(rows, counts, series).groupBy(*series.keys, SHARD)
     scored = shards.cogroup(copies.groupBy(*series.keys, SHARD)).applyInArrow(score, schema)
     return scored.select(*keep, "probability", predicted_class().alias("prediction"), "best_round")
-
-
-def _longest_task_fit(spark: SparkSession, all_rows: int) -> int:
-    """A series must fit a task's memory, and must not keep the other cores waiting."""
-    fair_share = all_rows // spark.sparkContext.defaultParallelism
-    return min(LOCAL_FIT_ROWS.of(spark), max(fair_share, _QUICK_FIT_ROWS))

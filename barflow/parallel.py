@@ -14,13 +14,15 @@ T = TypeVar("T")
 
 # Below this many rows, starting another task costs more than it saves.
 _MIN_TASK_ROWS = 10_000
+# Beyond this many tasks, tracking a shuffle costs more than letting each task spill.
+_MAX_TASKS = 100_000
 _MAX_CONCURRENT_ACTIONS = 8
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks to keep each within memory and, if there is work for them, to use every core."""
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_TASK_ROWS))
-    return max(1, to_fill_cores, math.ceil(rows / TASK_ROWS.of(spark)))
+    return max(1, to_fill_cores, min(math.ceil(rows / TASK_ROWS.of(spark)), _MAX_TASKS))
 
 
 def spread(table: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from barflow.functions.metrics import accuracy
 from barflow.models.boosting import Boosting
-from barflow.operators.splits import TEST, TRAIN, VAL
-from barflow.plans.features import write_features
+from barflow.operators.splits import TEST, TRAIN, VAL, pooled_split
+from barflow.plans.features import read_features, write_features
 from barflow.plans.ingest import store_pages
-from barflow.plans.training import read_split_features, train_model
+from barflow.plans.training import train_model
 from barflow.schemas import FEED_BARS, OHLCV
 from barflow.series import BY_FEED, Series
 from barflow.sources.files import Location
@@ -55,7 +55,7 @@ def run_stage(stage: str, data_dir: str, out: Location, settings: Boosting = Boo
     actions = {
         "ingest": lambda: store_pages(load(out.spark, data_dir, "candle_pages"), out),
         "features": lambda: write_features(_minute_bars(out), out, series=_BY_LISTING),
-        "train": lambda: train_model(read_split_features(out, _BY_LISTING), out, settings, _BY_LISTING),
+        "train": lambda: train_model(_split_features(out), out, settings, _BY_LISTING),
     }
     _progress_file(out).write_text("\n".join(earlier))
     stored = actions[stage]()
@@ -72,10 +72,14 @@ def _minute_bars(out: Location) -> DataFrame:
     return bars.where(F.col("timeframe") == "1m").select(*_BY_LISTING.row_key, *OHLCV)
 
 
+def _split_features(out: Location) -> DataFrame:
+    return pooled_split(read_features(out), series=_BY_LISTING)
+
+
 def _summary(out: Location) -> DataFrame:
     keys = ["exchange", "symbol"]
     per_split = [F.count_if(F.col("split") == split).alias(f"{split}_rows") for split in (TRAIN, VAL, TEST)]
     bars = _minute_bars(out).groupBy(*keys).agg(F.count("*").alias("bars"))
-    rows = read_split_features(out, _BY_LISTING).groupBy(*keys).agg(F.count("*").alias("feature_rows"), *per_split)
+    rows = _split_features(out).groupBy(*keys).agg(F.count("*").alias("feature_rows"), *per_split)
     scores = read_table(out / "predictions").groupBy(*keys).agg(accuracy().alias("val_accuracy"))
     return bars.join(rows, keys, "left").fillna(0).join(scores, keys, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barflow.functions.windows import rolling_mean
 from barflow.operators import features
 from barflow.operators.deliveries import incremental_bars
-from barflow.operators.features import STANDARD, ExtraFeature, FeatureSpec
+from barflow.operators.features import LABEL_TIME, STANDARD, ExtraFeature, FeatureSpec
 from barflow.operators.quality import profile_table
 from barflow.operators.slices import head
 from barflow.parallel import concurrently
@@ -17,11 +17,13 @@ from barflow.series import BY_SYMBOL, Series
 from barflow.sources.batches import BatchTable
 from barflow.sources.files import Location
 from barflow.sources.reports import publish
-from barflow.sources.tables import load, write_table
+from barflow.sources.tables import SchemaMismatchError, load, read_table, write_table
 from barflow.sources.workspace import materialize, output_folder
 
 __all__ = ["build_features", "extended_features", "model_inputs", "refresh_features"]
 
+FEATURE_TABLE = "features.parquet"
+
 LIQUIDITY_FEATURES = (
     ExtraFeature("range_per_volume", lambda _: F.try_divide(F.abs(F.col("high") - F.col("low")), "volume")),
     ExtraFeature("volume_sma_60", lambda window: rolling_mean("volume", window, 60), look_back=59),
@@ -29,16 +31,16 @@ LIQUIDITY_FEATURES = (
 
 
 def write_features(
-    bars: DataFrame, out: Location, spec: FeatureSpec = STANDARD, series: Series = BY_SYMBOL
+    bars: DataFrame, out: Location, spec: FeatureSpec = STANDARD, series: Series = BY_SYMBOL, label_time: bool = False
 ) -> DataFrame:
-    """Replace ``<out>/features``, report the columns and first rows of input and output, and return the table."""
+    """Replace the feature table in ``out`` and return it, reporting the columns and first rows of input and output."""
 
     def describe(name: str, table: DataFrame) -> None:
         profile = profile_table(table, Series((), series.time))
         publish(out, **{f"{name}_profile": profile, f"{name}_head": head(table, series=series)})
 
     steps = [
-        lambda: write_table(features.build_features(bars, spec, series), out / "features"),
+        lambda: write_table(features.build_features(bars, spec, series, label_time), out / FEATURE_TABLE),
         lambda: describe("bars", bars),
     ]
     stored, _ = concurrently(out.spark, steps)
@@ -46,15 +48,38 @@ def write_features(
     return stored
 
 
+def has_features(folder: Location) -> bool:
+    return (folder / FEATURE_TABLE).exists()
+
+
+def read_features(folder: Location) -> DataFrame:
+    advice = "Build the feature table first, with the job build_features or the stage 'features'."
+    return read_table(folder / FEATURE_TABLE, advice=advice)
+
+
+def feature_rows(spark: SparkSession, data_dir: str, label_time: bool = False) -> DataFrame:
+    """The feature table among the inputs, with any features added to it, or else the standard features of the bars."""
+    inputs = Location(spark, str(data_dir))
+    if not has_features(inputs):
+        return features.build_features(load(spark, data_dir, "bars"), label_time=label_time)
+    table = read_features(inputs)
+    if label_time and LABEL_TIME not in table.columns:
+        raise SchemaMismatchError(f"This job needs {inputs / FEATURE_TABLE} to be built with label_time=True.")
+    return table
+
+
 def stored_features(spark: SparkSession, data_dir: str, label_time: bool = False) -> DataFrame:
-    """The standard feature table of the input bars, stored for a job that passes over it several times."""
-    return materialize(features.build_features(load(spark, data_dir, "bars"), label_time=label_time))
+    """``feature_rows`` for a job that passes over them several times: if they have to be built, that happens once."""
+    rows = feature_rows(spark, data_dir, label_time)
+    return rows if has_features(Location(spark, str(data_dir))) else materialize(rows)
 
 
-def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, **spec) -> DataFrame:
+def build_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, label_time: bool = False, **spec
+) -> DataFrame:
     """Build and store the feature table: 14 volume and price features, the future close and the direction label."""
     out = output_folder(spark, out_dir, "build_features")
-    return write_features(load(spark, data_dir, "bars"), out, FeatureSpec(**spec))
+    return write_features(load(spark, data_dir, "bars"), out, FeatureSpec(**spec), label_time=label_time)
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from barflow.functions import metrics
 from barflow.models import scoring
-from barflow.operators.features import LABEL, build_features
+from barflow.operators.features import LABEL
 from barflow.operators.splits import TEST, VAL, only, pooled_split
-from barflow.plans.features import stored_features
+from barflow.plans.features import feature_rows, stored_features
 from barflow.series import BY_SYMBOL
 from barflow.sources.model_files import save_models, write_importances
 from barflow.sources.tables import load, write_table
@@ -18,7 +18,7 @@ __all__ = ["early_stop", "export_importances", "score_saved_models", "select_bes
 
 def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the whole feature table with every saved model and store the predictions."""
-    features = build_features(load(spark, data_dir, "bars"))
+    features = feature_rows(spark, data_dir)
     predictions = scoring.predict(features, load(spark, data_dir, "saved_models"), [*BY_SYMBOL.row_key, LABEL])
     return write_table(predictions, output_folder(spark, out_dir, "score_saved_models") / "predictions")
 

@@ -24,4 +24,4 @@ TASK_ROWS = Setting("spark.barflow.taskRows", 400_000)
 BROADCAST_VALUES = Setting("spark.barflow.broadcastValues", 2_000_000)
 
 # The most rows of one series that a single task may fit trees to; longer series are fitted by the whole cluster.
-LOCAL_FIT_ROWS = Setting("spark.barflow.localFitRows", 2_000_000)
+LOCAL_FIT_ROWS = Setting("spark.barflow.localFitRows", 250_000)

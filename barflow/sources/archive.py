@@ -1,11 +1,11 @@
-"""Archives left by single-machine downloaders: ``<archive>/symbol=<percent-encoded symbol>/<any name>.parquet``.
+"""Archives left by single-machine downloaders: folders of Parquet files whose symbol is only in their path.
 
 Spark's own reader rejects the nanosecond times in these files, and Hadoop cannot open, or silently skips, file names
 made from symbols with a colon or a leading dot. Executors therefore read the files with Arrow, one row group at a
 time, so a single large file is still shared between many tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -32,24 +32,33 @@ def arrow_path(location: Location) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), str(Path(location.path).absolute())
 
 
-def read_series_files(archive: Location) -> DataFrame:
-    """All bars of an archive, with the symbol taken from the folder and the ``file_name`` they came from."""
+def symbol_from_folder(path: str) -> str:
+    """The symbol of ``.../symbol=<percent-encoded symbol>/<file>``. This is exact for any symbol."""
+    return unquote(path.split("/")[-2].removeprefix("symbol="))
+
+
+def symbol_from_file_name(path: str) -> str:
+    """The symbol ``AAA/BBB`` of ``.../AAA_BBB_1m.parquet``, for symbols that hold no underscore of their own."""
+    return "/".join(path.split("/")[-1].split("_")[:-1])
+
+
+def read_series_files(archive: Location, symbol_of: Callable[[str], str] = symbol_from_folder) -> DataFrame:
+    """The bars in all folders of an archive, at any depth, with the ``file_name`` they came from."""
     require(archive, "Expected an archive with one folder of Parquet files per symbol.")
     spark = archive.spark
     system, root = arrow_path(archive)
 
     def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-            for entry in system.get_file_info(fs.FileSelector(folder)):
-                if entry.extension == "parquet":
+            for entry in system.get_file_info(fs.FileSelector(folder, recursive=True)):
+                if entry.is_file and entry.extension == "parquet":
                     groups = pq.read_metadata(entry.path, filesystem=system).num_row_groups
                     yield pa.record_batch([[entry.path] * groups, list(range(groups))], schema=_PIECES)
 
     def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in batch.to_pylist())
         for path, of_one_file in groupby(pieces, key=itemgetter("path")):
-            *_, folder, name = path.split("/")
-            symbol = unquote(folder.removeprefix("symbol="))
+            symbol, name = symbol_of(path), path.split("/")[-1]
             groups = [piece["row_group"] for piece in of_one_file]
             with pq.ParquetFile(path, filesystem=system) as file:
                 for stored in file.iter_batches(row_groups=groups, columns=_VALUES.names):

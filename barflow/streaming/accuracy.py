@@ -15,13 +15,14 @@ from barflow.operators.evaluation import latest_forecasts
 from barflow.operators.features import LABEL, STANDARD
 from barflow.operators.labels import outcomes
 from barflow.schemas import FORECASTS
-from barflow.series import BY_SYMBOL
+from barflow.series import BY_SYMBOL, Series
 from barflow.sources.batches import BatchTable
 from barflow.sources.files import Location
 from barflow.streaming.runner import State, StreamJob
 
 _BAR = ("symbol", "timestamp", "close")
 _FORECAST = ("forecast_id", "model", "symbol", "timestamp", "probability")
+_DAILY = "model string, day date, settled bigint, hits bigint, accuracy double"
 
 
 def interleave(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
@@ -36,28 +37,17 @@ class ForecastAccuracy(StreamJob):
         super().__init__(folder)
         self.horizon = horizon
         self.ledger = State(folder / "ledger", f"{FORECASTS}, close double, has_bar boolean, hit int, final boolean")
-        self.changes = BatchTable(folder / "daily", "model string, day date, settled bigint, hits bigint")
+        self.daily = BatchTable(folder / "daily", _DAILY, Series(("model",), "day"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         pending = self.ledger.before(batch).where(~F.col("final"))
         ledger = self.ledger.save(self._matched(pending, rows), batch)
         # A settled forecast that could still be replaced was counted already. Its count is taken back and made anew.
-        entries = ledger.withColumn("sign", F.lit(1)).unionByName(pending.withColumn("sign", F.lit(-1)))
-        change = (
-            entries.where(F.col("hit").isNotNull())
-            .groupBy("model", day_of("timestamp").alias("day"))
-            .agg(F.sum("sign").alias("settled"), F.sum(F.col("sign") * F.col("hit")).alias("hits"))
-        )
-        self.changes.write(change, batch)
+        change = _daily_totals(_counted(ledger, 1).union(_counted(pending, -1)))
+        self.daily.write(_daily_totals(change.unionByName(self.daily.versions_before(batch, change))), batch)
 
     def result(self) -> DataFrame:
-        return (
-            self.changes.read()
-            .groupBy("model", "day")
-            .agg(F.sum("settled").alias("settled"), F.sum("hits").alias("hits"))
-            .where(F.col("settled") > 0)
-            .withColumn("accuracy", F.col("hits") / F.col("settled"))
-        )
+        return self.daily.current()
 
     def _matched(self, pending: DataFrame, arrived: DataFrame) -> DataFrame:
         is_forecast, time = F.col("model").isNotNull(), F.col("timestamp")
@@ -78,3 +68,13 @@ class ForecastAccuracy(StreamJob):
             .select(*_FORECAST, "close", has_bar.alias("has_bar"), hit.alias("hit"), final.alias("final"))
             .where(F.col("hit").isNotNull() | ~F.col("final"))
         )
+
+
+def _counted(ledger: DataFrame, weight: int) -> DataFrame:
+    counts = {"day": day_of("timestamp"), "settled": F.lit(weight), "hits": weight * F.col("hit")}
+    return ledger.where(F.col("hit").isNotNull()).withColumns(counts).select("model", *counts)
+
+
+def _daily_totals(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("model", "day").agg(F.sum("settled").alias("settled"), F.sum("hits").alias("hits"))
+    return totals.withColumn("accuracy", F.try_divide("hits", "settled"))

@@ -13,7 +13,7 @@ from barflow.operators.cleaning import as_series
 from barflow.operators.pages import decode_pages, inspect_pages
 from barflow.plans import ingest, quality
 from barflow.schemas import BARS, CANDLE_PAGES, OHLCV, OHLCV_FIELDS
-from barflow.sources.archive import read_series_files
+from barflow.sources.archive import read_series_files, symbol_from_file_name, symbol_from_folder
 from barflow.sources.batches import BatchTable
 from barflow.sources.reports import read_report
 from barflow.sources.tables import MissingInputError, SchemaMismatchError, load
@@ -132,7 +132,8 @@ def test_an_archive_written_by_pandas_is_read_with_its_symbols(spark, tmp_path,
         frame = pd.DataFrame({name: range(5) for name in OHLCV}, index)
         frame.to_parquet(series / f"{symbol.replace('/', '_')}_1m.parquet", row_group_size=2)
     expected = [(symbol, time.to_pydatetime(), *[i] * 5) for symbol in symbols for i, time in enumerate(index)]
-    assert_same(read_series_files(folder).drop("file_name"), table(spark, expected, BARS))
+    for symbol_of in (symbol_from_folder, symbol_from_file_name):
+        assert_same(read_series_files(folder, symbol_of).drop("file_name"), table(spark, expected, BARS))
     with pytest.raises(MissingInputError, match="archive"):
         read_series_files(folder / "nowhere")
 

@@ -15,11 +15,13 @@ from barflow.models.boosting import Boosting, TrainingSet, fit_trees, train_clas
 from barflow.models.ensemble import model_table
 from barflow.models.scoring import predict
 from barflow.models.small_trees import fit_small
-from barflow.plans import backtests, chain, robustness, sql, training
+from barflow.operators.features import ExtraFeature
+from barflow.operators.splits import pooled_split
+from barflow.plans import backtests, chain, features, robustness, sql, training
 from barflow.settings import LOCAL_FIT_ROWS
 from barflow.sources.model_files import load_models
 from barflow.sources.reports import read_report
-from barflow.sources.tables import MissingInputError
+from barflow.sources.tables import MissingInputError, SchemaMismatchError
 from tests.compare import assert_same, run_sql, tuned
 from tests.market_data import INPUTS, NAN, epoch_ms, minute, page, predictable_bars, table, write_tables
 
@@ -61,7 +63,7 @@ def assert_predicts_well(predictions: pd.DataFrame, rows: pd.DataFrame, least: f
 def test_classifier_is_saved_reported_and_repeats_itself_when_loaded(spark, planted_dir, folder, pooled):
     predictions = training.train_and_evaluate(spark, planted_dir, folder.path, **QUICK)
     assert_predicts_well(predictions.toPandas(), pooled[pooled.split == "val"])
-    val = training.read_split_features(folder).where("split = 'val'")
+    val = pooled_split(features.stored_features(spark, planted_dir)).where("split = 'val'")
     assert_same(predict(val, load_models(folder / "model"), [*KEY, "target"]).drop("model"), predictions, 0, 0)
     sizes = {row.split: row.row_count for row in read_report(folder, "split_sizes").collect()}
     assert sizes == pooled.split.value_counts().to_dict()
@@ -80,6 +82,15 @@ def test_the_input_that_decides_the_label_ranks_first(spark, planted_dir):
     assert ranked.importance.sum() == pytest.approx(1)
 
 
+def test_a_stored_feature_table_is_trained_on_with_its_added_features(spark, planted_dir, folder):
+    extra = ExtraFeature("spread", lambda _: F.col("high") - F.col("low"))
+    features.build_features(spark, planted_dir, folder.path, extras=(extra,))
+    ranked = training.trained_importances(spark, folder.path, rounds=1, max_depth=1)
+    assert {row.feature for row in ranked.collect()} == {*INPUTS, "spread"}
+    with pytest.raises(SchemaMismatchError, match="label_time=True"):
+        robustness.walk_forward_retraining(spark, folder.path)
+
+
 def test_exported_trees_score_like_mllib_however_the_rows_were_stored(spark, noisy):
     train, settings = noisy[0], Boosting(rounds=3, max_depth=3, min_gain=0)
     rows = TrainingSet.of(train, ["x", "noise"])
