@@ -15,8 +15,8 @@ from barflow.operators.blocks import Blocks
 from barflow.operators.cleaning import finite_values
 from barflow.series import BY_SYMBOL, Series
 
-# A weight that has decayed by this many powers of e is below the precision of a double.
-_NEGLIGIBLE_DECAY = 53 * math.log(2)
+# After this many powers of e, even a bad print 2**53 times the usual size has faded below the precision of a double.
+_NEGLIGIBLE_DECAY = 2 * 53 * math.log(2)
 
 
 def ema_alpha(span: float) -> float:
@@ -51,8 +51,8 @@ def average_true_range(bars: DataFrame, rows: int = 14, series: Series = BY_SYMB
     """The true range and Wilder's average of it, which starts as the plain mean of the first ``rows`` ranges."""
     prices = ("high", "low", "close")
     usable = bars.where(is_positive(*prices) & (F.col("low") <= F.col("high"))).select(*series.row_key, *prices)
-    # The average loses more than 1 / rows of its past at each step; twice the usual margin also outlasts bad prints.
-    memory = rows + math.ceil(2 * _NEGLIGIBLE_DECAY * rows)
+    # The average loses more than 1 / rows of its past at each step.
+    memory = rows + math.ceil(_NEGLIGIBLE_DECAY * rows)
     return Blocks.cut(usable, series, back=memory).merge_with(partial(_true_ranges, rows=rows), *prices).drop(*prices)
 
 

@@ -8,7 +8,7 @@ from barflow.functions.times import day_of, from_epoch_ms, to_epoch_ms
 from barflow.schemas import OHLCV, OHLCV_FIELDS
 from barflow.series import BY_FEED
 from barflow.sources.files import Location
-from barflow.sources.tables import require, write_folders
+from barflow.sources.tables import from_folder_names, require, to_folder_names, write_folders
 
 YEAR_FOLDERS = (*BY_FEED.keys, "year")
 
@@ -26,14 +26,14 @@ def write_bars_by_year(bars: DataFrame, store: Location) -> DataFrame:
 def write_bars_csv(bars: DataFrame, folder: Location) -> None:
     """Replace a CSV export: a folder per symbol, times in epoch milliseconds, and empty fields for missing values."""
     fields = [to_epoch_ms("timestamp").alias("timestamp"), *(finite(name).alias(name) for name in OHLCV)]
-    rows = bars.select("symbol", *fields).hint("rebalance", "symbol").sortWithinPartitions("symbol", "timestamp")
-    writer = rows.write.partitionBy("symbol").option("partitionOverwriteMode", "static")
-    writer.csv(folder.path, mode="overwrite", header=True)
+    rows = to_folder_names(bars.select("symbol", *fields), ["symbol"]).hint("rebalance", "symbol")
+    writer = rows.sortWithinPartitions("symbol", "timestamp").write.partitionBy("symbol")
+    writer.option("partitionOverwriteMode", "static").csv(folder.path, mode="overwrite", header=True)
 
 
 def read_bars_csv(folder: Location) -> DataFrame:
     """Read a CSV export back as bars. A damaged line is an error rather than a row of nulls."""
     require(folder, "Export the bars first.")
     schema = f"timestamp bigint, {OHLCV_FIELDS}, symbol string"
-    rows = folder.spark.read.csv(folder.path, schema=schema, header=True, mode="FAILFAST").fillna("", ["symbol"])
+    rows = from_folder_names(folder.spark.read.csv(folder.path, schema, header=True, mode="FAILFAST"), ["symbol"])
     return rows.select("symbol", from_epoch_ms("timestamp").alias("timestamp"), *OHLCV)

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from barflow import schemas
@@ -74,14 +75,36 @@ def write_folders(table: DataFrame, location: Location, by: Sequence[str]) -> Da
     Folders for which ``table`` has rows are replaced, and the others stay. Rows are rebalanced first, so a small
     folder gets one file and a very large one is written by many tasks.
     """
-    writer = _parquet_writer(table.hint("rebalance", *by)).partitionBy(*by)
+    writer = _parquet_writer(to_folder_names(table, by).hint("rebalance", *by)).partitionBy(*by)
     writer.option("partitionOverwriteMode", "dynamic").save(location.path)
     return read_folders(location, table.schema, by).select(*table.columns)
 
 
 def read_folders(location: Location, schema: str | StructType, by: Sequence[str], advice: str = "") -> DataFrame:
-    """Read a store made by ``write_folders``. A folder name cannot tell null from empty text; keys are never null."""
-    return read_table(location, schema, advice).fillna("", list(by))
+    """Read a store made by ``write_folders``. A filter on a column of ``by`` skips the other folders."""
+    return from_folder_names(read_table(location, schema, advice), by)
+
+
+def to_folder_names(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Percent-encode keys that are not ASCII, since a JVM without a UTF-8 locale cannot name a folder after them."""
+
+    def encoded(key: Column) -> Column:
+        return F.when((F.octet_length(key) > F.length(key)) | key.contains("%"), F.url_encode(key)).otherwise(key)
+
+    return table.withColumns({name: encoded(F.col(name)) for name in _text_columns(table, by)})
+
+
+def from_folder_names(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Undo ``to_folder_names``. Spark reads an empty name as null, and keys are never null."""
+
+    def decoded(key: Column) -> Column:
+        return F.when(key.contains("%"), F.url_decode(key)).otherwise(F.coalesce(key, F.lit("")))
+
+    return table.withColumns({name: decoded(F.col(name)) for name in _text_columns(table, by)})
+
+
+def _text_columns(table: DataFrame, among: Sequence[str]) -> list[str]:
+    return [name for name, kind in table.dtypes if name in among and kind == "string"]
 
 
 def _parquet_writer(table: DataFrame) -> DataFrameWriter:

@@ -119,6 +119,12 @@ def test_deviation_keeps_its_precision_for_large_close_values(spark, rows):
     assert deviations[rows - 1 :] == pytest.approx(expected, rel=1e-6)
 
 
+def test_a_huge_bad_print_fades_from_the_average_as_if_there_were_no_blocks(spark, small_blocks):
+    features = build_features(bars_of(spark, volumes=[1e16] + [1.0] * 1100, step=60))
+    expected = 1 + (1e16 - 1) * (9 / 11) ** np.arange(19, 1096)
+    np.testing.assert_allclose(in_time_order(features, "volume_ema_10"), expected, rtol=1e-12)
+
+
 def test_exponential_average_fades_across_missing_values(spark):
     averages = smoothing.ema(bars_of(spark, volumes=[NAN, 10, None, 21]), spans=[10])
     assert in_time_order(averages, "volume_ema_10") == pytest.approx([None, 10, 10, 12.349515])

@@ -70,6 +70,15 @@ def test_ingest_replaces_only_the_series_it_is_given(spark, tmp_path, folder):
     assert sorted(problems.collect()) == [(3, "ok", 1), (4, "failed", 0)]
 
 
+def test_folder_names_are_ascii_and_a_symbol_filter_reads_one_folder(spark, tmp_path, folder):
+    pages = [page(1, [candle(0)], "霧/A+B"), page(2, [candle(0)], "AAA/BBB")]
+    stored = ingest.ingest_bars(spark, write_tables(tmp_path / "in", candle_pages=pages), folder.path)
+    assert all(path.name.isascii() for path in tmp_path.rglob("*"))
+    for other in tmp_path.glob("bars/*/symbol=AAA%2FBBB/*/*.parquet"):
+        other.write_text("corrupted on purpose, so that reading it would fail")
+    assert [row.series_name for row in stored.where(F.col("symbol") == "霧/A+B").collect()] == ["霧_A+B_1m"]
+
+
 def test_rewriting_one_year_keeps_the_others(spark, tmp_path, folder):
     def listing(name, minutes):
         bars = [("AAA/BBB", minute(each), 1, 1, 1, 1, 1) for each in minutes]
