@@ -10,31 +10,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.scalar import is_positive, log_ratio, relative_change
-from barflow.functions.times import MICROSECOND, MINUTE, day_of, elapsed, interval
+from barflow.functions.scalar import is_positive, log_ratio
+from barflow.functions.times import MINUTE, day_of, elapsed
 from barflow.functions.windows import previous
 from barflow.operators.blocks import Blocks
 from barflow.operators.evaluation import latest_forecasts
-from barflow.operators.lookups import attach
 from barflow.operators.markets import with_market
-from barflow.operators.ranks import exact_quantiles
 from barflow.series import BY_STRATEGY, BY_SYMBOL, Series
 
 # Costs of one purchase or sale, as fractions. A listed fee outside 0 to MAX_FEE is taken for an error.
 DEFAULT_FEE = 0.001
 MAX_FEE = 0.1
 SLIPPAGE = 0.0001
+MAX_IMPACT = 0.05
 
 DAYS_PER_YEAR = 365
 _LARGEST_EXPONENT = 700
 _SMALLEST_RISK = 1e-12
 
 
-def signals(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
-    """The latest valid forecasts that can be traded, with the ``close`` of their bar."""
-    closes = bars.where(is_positive("close")).select(*BY_SYMBOL.row_key, "close")
+def tradable_signals(forecasts: DataFrame, bars: DataFrame, values: Sequence[str] = ("close",)) -> DataFrame:
+    """The latest valid forecasts whose bar has a positive close, with the named values of that bar."""
+    closes = bars.where(is_positive("close")).select(*BY_SYMBOL.row_key, *values)
     tradable = latest_forecasts(forecasts).join(closes, BY_SYMBOL.time_order)
-    return tradable.select(*BY_STRATEGY.row_key, "probability", "close")
+    return tradable.select(*BY_STRATEGY.row_key, "probability", *values)
 
 
 def with_cost(rows: DataFrame, markets: DataFrame, slippage: float = SLIPPAGE) -> DataFrame:
@@ -112,82 +111,6 @@ def round_trips(signals: DataFrame, threshold: float = 0.5, series: Series = BY_
     )
 
 
-def with_worst_dip(trips: DataFrame, bars: DataFrame, series: Series = BY_STRATEGY) -> DataFrame:
-    """Add to stored ``round_trips`` how far the lowest low fell below the entry close while each was open.
-
-    Trips and bars are laid on one time line per strategy, and each bar takes the trip that last began before it.
-    That is linear in the rows, where a range join would compare each trip with every bar of its market.
-    """
-    time = F.col(series.time)
-    spans = trips.groupBy(*series.keys).agg(F.min("entry_time").alias("_from"), F.max("exit_time").alias("_to"))
-    lows = (
-        attach(bars.where(is_positive("low")), spans, ["symbol"])
-        .where((time > F.col("_from")) & (time <= F.col("_to")))
-        .select(*series.row_key, "low")
-    )
-    just_after_entry = F.col("entry_time") + interval(MICROSECOND)
-    details = F.struct(*(name for name in trips.columns if name not in series.keys))
-    entries = trips.select(*series.keys, just_after_entry.alias(series.time), details.alias("_trip"))
-    timeline = Blocks.by_calendar(lows.unionByName(entries, allowMissingColumns=True), series)
-    dip = F.least(relative_change("low", "_trip.entry_close"), F.lit(0.0))
-    return (
-        timeline.forward_fill({"_trip": "_trip"})
-        .merge()
-        .where(time <= F.col("_trip.exit_time"))
-        .groupBy(*series.keys, "_trip")
-        .agg(F.min("low").alias("low"))
-        .select(*series.keys, "_trip.*", dip.alias("worst_dip"))
-    )
-
-
-def stop_loss_sweep(
-    trips: DataFrame, stops: Sequence[float] = (0.001, 0.0025, 0.005, 0.01), by: Sequence[str] = ("model",)
-) -> DataFrame:
-    """What trips with a ``worst_dip`` and a ``cost`` would have returned under each stop-loss, as a fraction.
-
-    A trip that dips beyond the stop is sold at the stop price, and nothing is bought before the next trip. A real
-    order may fill lower when the price jumps, so this is the best case for the stop.
-    """
-    # Rounding keeps a dip of exactly the stop distance on the limit.
-    stopped = F.round("worst_dip", 12) < -F.col("stop")
-    after_cost = 1 - F.col("cost")
-    result = F.when(stopped, (1 - F.col("stop")) * after_cost * after_cost - 1).otherwise(F.col("net_return"))
-    return (
-        trips.withColumn("stop", F.explode(F.lit([float(stop) for stop in stops])))
-        .groupBy(*by, "stop")
-        .agg(
-            F.count("*").alias("trips"),
-            F.count_if(stopped).alias("stopped"),
-            F.count_if(stopped & (F.col("net_return") > 0)).alias("winners_stopped"),
-            F.avg(result).alias("mean_return"),
-            F.avg("net_return").alias("mean_return_without"),
-        )
-    )
-
-
-def round_trip_stats(trips: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
-    """Win rate, profit factor and exact quantiles of the returns and holding times of stored ``round_trips``."""
-    result = F.col("net_return")
-    won, lost = F.sum(F.greatest(result, F.lit(0.0))), -F.sum(F.when(result < 0, result))
-    totals = trips.groupBy(*by).agg(
-        F.count("*").alias("trips"),
-        F.avg((result > 0).cast("double")).alias("win_rate"),
-        F.try_divide(won, lost).alias("profit_factor"),
-        F.avg(result).alias("mean_return"),
-    )
-    measures = trips.unpivot(list(by), ["net_return", "holding_minutes"], "measure", "value")
-    quantiles = exact_quantiles(measures, [*by, "measure"], "value", {"p05": 0.05, "p50": 0.5, "p95": 0.95})
-
-    def quantile(measure: str, name: str) -> Column:
-        return F.max(F.when(F.col("measure") == measure, F.col(name)))
-
-    spread = quantiles.groupBy(*by).agg(
-        *(quantile("net_return", name).alias(f"return_{name}") for name in ("p05", "p50", "p95")),
-        quantile("holding_minutes", "p50").alias("median_holding_minutes"),
-    )
-    return totals.join(spread, list(by))
-
-
 def cost_sensitivity(
     signals: DataFrame,
     thresholds: Sequence[float] = (0.5, 0.55, 0.6),
@@ -216,6 +139,35 @@ def cost_sensitivity(
     )
 
 
+def order_size_sensitivity(
+    signals: DataFrame,
+    order_values: Sequence[float] = (100, 10_000, 1_000_000),
+    threshold: float = 0.5,
+    series: Series = BY_STRATEGY,
+) -> DataFrame:
+    """Each strategy's total return when orders of a given value, in the quote asset, move the price against it.
+
+    The signals need their ``cost`` and their bar's high, low and volume. By the square-root law of market impact, an
+    order slips by the bar's relative range times the root of its share of the bar's turnover. It slips by at most
+    ``MAX_IMPACT``, which is also charged where the bar shows no usable range or volume.
+    """
+    usable = is_positive("high", "low", "volume")
+    spread = F.abs(F.col("high") - F.col("low")) / F.col("close")
+    share = F.try_divide("order_value", F.col("volume") * F.col("close"))
+    impact = F.least(F.when(usable, spread * F.sqrt(share)), F.lit(MAX_IMPACT))
+    return (
+        signal_returns(signals, threshold, series)
+        .withColumn("order_value", F.explode(F.lit([float(value) for value in order_values])))
+        .withColumn("impact", F.when(F.col("position") != F.col("held"), impact))
+        .groupBy(*series.keys, "order_value")
+        .agg(
+            F.count("impact").alias("orders"),
+            F.avg("impact").alias("mean_impact"),
+            F.sum(F.col("net_return") + F.coalesce(F.log1p(-F.col("impact")), F.lit(0.0))).alias("log_return"),
+        )
+    )
+
+
 def _position(probability: str, threshold: float) -> Column:
     return F.when(F.col(probability) > threshold, 1).otherwise(0)
 

@@ -138,27 +138,25 @@ class Blocks:
 
         return self._accumulate(columns, latest, lambda earlier, later: F.coalesce(later, earlier))
 
-    def merge(self) -> DataFrame:
-        """Back to a plain table with each row once."""
-        return self.rows.where(_OWNED).drop(_BLOCK, _OWNED, _DAY_START)
-
-    def merge_with(self, compute: Callable[..., Arrays], *inputs: str) -> DataFrame:
-        """Like ``merge``, adding the double columns that ``compute`` derives from each block.
+    def with_arrays(self, compute: Callable[..., Arrays], *inputs: str) -> "Blocks":
+        """Add the double columns that ``compute`` derives from each block.
 
         It gets the ``inputs`` as arrays in time order and returns arrays of the same length. Null is NaN both ways.
+        Spark loses track of the partitioning here, so a window after this step shuffles the rows again.
         """
         time = self.series.time
 
         def extend(block: pa.Table) -> pa.Table:
             block = block.sort_by(time)
-            return _with_arrays(block, compute(*(block[name].to_numpy() for name in inputs)))
+            return _appended(block, compute(*(block[name].to_numpy() for name in inputs)))
 
-        return self._grouped.applyInArrow(extend, self._schema_with(compute(*(np.zeros(1) for _ in inputs))))
+        schema = self._schema_with(compute(*(np.zeros(1) for _ in inputs)))
+        return replace(self, rows=self._grouped.applyInArrow(extend, schema))
 
-    def merge_with_recurrence(self, recurrence: Recurrence, value: str) -> DataFrame:
-        """Like ``merge_with`` for a recurrence over each whole series. The blocks must have been cut without reach."""
+    def with_recurrence(self, recurrence: Recurrence, value: str) -> "Blocks":
+        """Like ``with_arrays`` for a recurrence over each whole series, on blocks that were cut without reach."""
         if self.unsplit:
-            return self.merge_with(partial(recurrence.resume, recurrence.start()), value)
+            return self.with_arrays(partial(recurrence.resume, recurrence.start()), value)
         time, partition = self.series.time, self._partition
 
         def summarise(block: pa.Table) -> pa.Table:
@@ -172,13 +170,17 @@ class Blocks:
 
         def resume(block: pa.Table, state: pa.Table) -> pa.Table:
             block = block.sort_by(time)
-            return _with_arrays(block, recurrence.resume(state["numbers"].to_numpy()[0], block[value].to_numpy()))
+            return _appended(block, recurrence.resume(state["numbers"].to_numpy()[0], block[value].to_numpy()))
 
         per_block = extended(self.rows.schema, partition, "numbers array<double>")
         summaries = self._grouped.applyInArrow(summarise, per_block)
         states = summaries.groupBy(*self.series.keys).applyInArrow(carry, per_block)
         schema = self._schema_with(recurrence.resume(recurrence.start(), np.zeros(1)))
-        return self._grouped.cogroup(states.groupBy(*partition)).applyInArrow(resume, schema)
+        return replace(self, rows=self._grouped.cogroup(states.groupBy(*partition)).applyInArrow(resume, schema))
+
+    def merge(self) -> DataFrame:
+        """Back to a plain table with each row once."""
+        return self.rows.where(_OWNED).drop(_BLOCK, _OWNED, _DAY_START)
 
     @property
     def _partition(self) -> list[str]:
@@ -189,7 +191,8 @@ class Blocks:
         return self.rows.drop(_DAY_START).groupBy(*self._partition)
 
     def _schema_with(self, added: Arrays) -> StructType:
-        return extended(self.rows.schema, self.merge().columns, ", ".join(f"{quoted(name)} double" for name in added))
+        fields = ", ".join(f"{quoted(name)} double" for name in added)
+        return extended(self.rows.schema, self.rows.drop(_DAY_START).columns, fields)
 
     def _accumulate(
         self,
@@ -221,10 +224,10 @@ class Blocks:
         return replace(local, rows=joined.select(*local.rows.columns))
 
 
-def _with_arrays(block: pa.Table, added: Arrays) -> pa.Table:
+def _appended(block: pa.Table, added: Arrays) -> pa.Table:
     for name, values in added.items():
         block = block.append_column(name, pa.array(values, from_pandas=True))
-    return block.filter(block[_OWNED]).drop_columns([_BLOCK, _OWNED])
+    return block
 
 
 def _route_days(table: DataFrame, series: Series, block_rows: int, back: int, ahead: int) -> DataFrame:

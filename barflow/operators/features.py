@@ -31,13 +31,15 @@ NOT_INPUTS = (LABEL, LABEL_TIME, "future_close", "return_pct", "split", "fold")
 class ExtraFeature:
     """A feature of the caller's own.
 
-    ``build`` gets the window that orders a series. It may use the bar values and the extras before it.
-    ``look_back`` is the number of earlier rows it reads.
+    ``build`` gets the window that orders a series, and ``look_back`` is the number of earlier rows it reads. It may use
+    the bar values and the extras before it. With ``on_features`` it is built last and may use the standard features
+    too; a window over those costs a second shuffle.
     """
 
     name: str
     build: Callable[[WindowSpec], Column]
     look_back: int = 0
+    on_features: bool = False
 
 
 @dataclass(frozen=True)
@@ -156,11 +158,19 @@ def price_volume_products() -> dict[str, Column]:
 
 
 def _with_features(blocks: Blocks, spec: FeatureSpec) -> DataFrame:
-    for extra in spec.extras:
-        blocks = blocks.with_columns({extra.name: extra.build(blocks.window).cast("double")})
-    rows = blocks.merge_with(partial(_from_neighbours, spec=replace(spec, extras=())), "volume", "close")
     of_volume = {"volume_change": relative_change("volume", "_previous_volume"), "volume_spike": spike_flag(spec)}
-    return rows.withColumns(of_volume | price_volume_products())
+    standard = (
+        _with_extras(blocks, [extra for extra in spec.extras if not extra.on_features])
+        .with_arrays(partial(_from_neighbours, spec=replace(spec, extras=())), "volume", "close")
+        .with_columns(of_volume | price_volume_products())
+    )
+    return _with_extras(standard, [extra for extra in spec.extras if extra.on_features]).merge()
+
+
+def _with_extras(blocks: Blocks, extras: Sequence[ExtraFeature]) -> Blocks:
+    for extra in extras:
+        blocks = blocks.with_columns({extra.name: extra.build(blocks.window).cast("double")})
+    return blocks
 
 
 def _from_neighbours(volume: np.ndarray, close: np.ndarray, spec: FeatureSpec) -> dict[str, np.ndarray]:

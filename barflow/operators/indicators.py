@@ -123,7 +123,8 @@ def range_volume_correlation(bars: DataFrame, rows: int = 20, series: Series = B
     name = f"range_volume_corr_{rows}"
     ranges = finite_values(bars.withColumn("range", F.abs(F.col("high") - F.col("low"))), series, "range", "volume")
     correlate = partial(_trailing_correlation, name=name, rows=rows)
-    return Blocks.cut(ranges, series, back=rows).merge_with(correlate, "range", "volume").select(*series.row_key, name)
+    blocks = Blocks.cut(ranges, series, back=rows).with_arrays(correlate, "range", "volume")
+    return blocks.merge().select(*series.row_key, name)
 
 
 def on_balance_volume(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:

@@ -44,7 +44,7 @@ def ema(
     """
     averages = _Averages({f"{value}_ema_{span}": ema_alpha(span) for span in spans})
     blocks = Blocks.cut(finite_values(bars, series, value), series)
-    return blocks.merge_with_recurrence(averages, value).drop(value)
+    return blocks.with_recurrence(averages, value).merge().drop(value)
 
 
 def average_true_range(bars: DataFrame, rows: int = 14, series: Series = BY_SYMBOL) -> DataFrame:
@@ -53,7 +53,8 @@ def average_true_range(bars: DataFrame, rows: int = 14, series: Series = BY_SYMB
     usable = bars.where(is_positive(*prices) & (F.col("low") <= F.col("high"))).select(*series.row_key, *prices)
     # The average loses more than 1 / rows of its past at each step.
     memory = rows + math.ceil(_NEGLIGIBLE_DECAY * rows)
-    return Blocks.cut(usable, series, back=memory).merge_with(partial(_true_ranges, rows=rows), *prices).drop(*prices)
+    blocks = Blocks.cut(usable, series, back=memory)
+    return blocks.with_arrays(partial(_true_ranges, rows=rows), *prices).merge().drop(*prices)
 
 
 def _true_ranges(high: np.ndarray, low: np.ndarray, close: np.ndarray, rows: int) -> dict[str, np.ndarray]:

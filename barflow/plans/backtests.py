@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.models.boosting import Boosting
 from barflow.models.scoring import predict
-from barflow.operators import backtest
+from barflow.operators import backtest, trips
 from barflow.operators.evaluation import classification_metrics
 from barflow.operators.features import LABEL
 from barflow.operators.splits import TEST, only, pooled_split
@@ -18,8 +18,10 @@ from barflow.sources.tables import load, write_table
 from barflow.sources.workspace import materialize, output_folder
 
 __all__ = [
+    "bracket_exits",
     "cost_sensitivity",
     "equity_curve",
+    "order_size_sensitivity",
     "round_trip_stats",
     "round_trips",
     "signal_returns",
@@ -48,19 +50,25 @@ def strategy_performance(spark: SparkSession, data_dir: str, **options) -> DataF
 
 def round_trips(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List completed trades with holding time, return and the worst dip while held, for setting stop-losses."""
-    trips = materialize(backtest.round_trips(_priced_signals(spark, data_dir), **options))
-    return backtest.with_worst_dip(trips, load(spark, data_dir, "bars")).drop("entry_close")
+    return trips.with_worst_dip(_trips(spark, data_dir, **options), load(spark, data_dir, "bars")).drop("entry_close")
+
+
+def round_trip_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Win rate, profit factor and the spread of returns and holding times of each forecaster's trades."""
+    return trips.round_trip_stats(_trips(spark, data_dir, **options))
 
 
 def stop_loss_sweep(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Compare stop-loss distances: how many of each forecaster's trades they end, and what that does to the return."""
-    trips = backtest.with_cost(round_trips(spark, data_dir), load(spark, data_dir, "markets"))
-    return backtest.stop_loss_sweep(trips, **options)
+    priced = backtest.with_cost(round_trips(spark, data_dir), load(spark, data_dir, "markets"))
+    return trips.stop_loss_sweep(priced, **options)
 
 
-def round_trip_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Win rate, profit factor and the spread of returns and holding times of each forecaster's trades."""
-    return backtest.round_trip_stats(materialize(backtest.round_trips(_priced_signals(spark, data_dir), **options)))
+def bracket_exits(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Show how each trade would have ended with a stop and a take-profit set by the volatility at its entry."""
+    bars = load(spark, data_dir, "bars")
+    priced = backtest.with_cost(_trips(spark, data_dir), load(spark, data_dir, "markets"))
+    return trips.bracket_exits(materialize(trips.with_entry_range(priced, bars)), bars, **options)
 
 
 def cost_sensitivity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -68,6 +76,11 @@ def cost_sensitivity(spark: SparkSession, data_dir: str, **options) -> DataFrame
     return backtest.cost_sensitivity(_signals(spark, data_dir), **options)
 
 
+def order_size_sensitivity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Show how much capital each strategy can take, with slippage that depends on the bar's volume and range."""
+    return backtest.order_size_sensitivity(_priced_signals(spark, data_dir, "high", "low", "volume"), **options)
+
+
 def trained_signal_returns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: float = backtest.DEFAULT_FEE, **settings
 ) -> DataFrame:
@@ -84,9 +97,14 @@ def trained_signal_returns(
     return returns.select(*BY_SYMBOL.row_key, LABEL, "probability", "position", "market_return", "net_return")
 
 
-def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(backtest.signals(load(spark, data_dir, "forecasts"), load(spark, data_dir, "bars")))
+def _signals(spark: SparkSession, data_dir: str, *bar_values: str) -> DataFrame:
+    forecasts, bars = load(spark, data_dir, "forecasts"), load(spark, data_dir, "bars")
+    return materialize(backtest.tradable_signals(forecasts, bars, ["close", *bar_values]))
+
+
+def _priced_signals(spark: SparkSession, data_dir: str, *bar_values: str) -> DataFrame:
+    return backtest.with_cost(_signals(spark, data_dir, *bar_values), load(spark, data_dir, "markets"))
 
 
-def _priced_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.with_cost(_signals(spark, data_dir), load(spark, data_dir, "markets"))
+def _trips(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return materialize(backtest.round_trips(_priced_signals(spark, data_dir), **options))

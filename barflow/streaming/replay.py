@@ -11,11 +11,12 @@ from barflow.sources.tables import write_table
 from barflow.streaming.runner import read_landing
 
 
-def replay(table: DataFrame, order: str, landing: Location, batches: int = 3) -> DataFrame:
+def replay(table: DataFrame, order: str, folder: Location, batches: int = 3) -> DataFrame:
     """Land a Parquet table as files that follow the column ``order``, and stream them in about ``batches`` batches.
 
-    A folder that has already been filled is used as it is, so an interrupted replay resumes.
+    The files go to ``<folder>/replayed``. If they are there already they are used as they are, so a replay resumes.
     """
+    landing = folder / "replayed"
     landed = landing / "_LANDED"
     if not landed.exists():
         files = max(batches, task_count(table.sparkSession, table.count()))

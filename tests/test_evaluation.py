@@ -3,10 +3,13 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.functions.metrics import predicted_class
 from barflow.operators import backtest
 from barflow.operators.evaluation import classification_metrics, classification_report
+from barflow.operators.trips import bracket_exits, with_worst_dip
+from barflow.schemas import BARS
 from tests.market_data import bars_of, in_time_order, minute, table
 
 
@@ -47,6 +50,22 @@ def test_a_signal_never_earns_the_move_that_led_to_it(spark):
 def test_a_dip_counts_bars_between_signals_but_not_the_entry_bar(spark):
     trips = backtest.round_trips(signals(spark, [0.9, 0.1, 0.9, 0.1, 0.9], [10, 11, 10, 12, 10]))
     bars = bars_of(spark, closes=[1, 8, 11, 2, 3, None, 0, 4, 10])
-    found = backtest.with_worst_dip(trips, bars).orderBy("entry_time").collect()
+    found = with_worst_dip(trips, bars).orderBy("entry_time").collect()
     assert [row.worst_dip for row in found] == pytest.approx([-0.2, 0])
     assert [row.net_return for row in found] == pytest.approx([1.1 * 0.99**2 - 1, 1.2 * 0.99**2 - 1])
+
+
+@pytest.mark.parametrize(
+    "prices, reason, price",
+    [
+        ((10, 12.9, 8.1), "signal", 11),
+        ((10, 13, 9), "take_profit", 13),
+        ((10, 20, 7), "stop", 8),
+        ((6, 7, 5), "stop", 6),
+    ],
+)
+def test_a_bracket_ends_a_trip_at_its_level_or_at_the_open_beyond_it(spark, prices, reason, price):
+    trips = backtest.round_trips(signals(spark, [0.9, 0.1], [10, 11]))
+    bars = table(spark, [("AAA/BBB", minute(1), *prices)], BARS)
+    ended = bracket_exits(trips.withColumns({"entry_atr": F.lit(1.0), "cost": F.lit(0.01)}), bars).first()
+    assert (ended.exit_reason, ended.net_return) == (reason, pytest.approx(price / 10 * 0.99**2 - 1))

@@ -97,6 +97,12 @@ def test_added_features_become_inputs_and_the_future_does_not(spark):
     assert in_time_order(features, "close_lag_22") == [100, 107, 103]
 
 
+def test_an_added_feature_may_lag_a_standard_one_of_a_dropped_row(spark, small_blocks):
+    extra = ExtraFeature("old_mean", lambda window: previous("volume_sma_10", window, 10), 10, on_features=True)
+    features = build_features(bars_of(spark, volumes=list(range(1, 201)), step=300), FeatureSpec(extras=(extra,)))
+    assert in_time_order(features, "old_mean") == [volume - 14.5 for volume in range(20, 196)]
+
+
 def test_other_lengths_name_their_own_columns(spark):
     spec = FeatureSpec(mean_bars=2, ema_span=4, spike_bars=3, lags=(1, 2), horizon=1)
     row = build_features(bars_of(spark, volumes=[10, 10, 10, 20, 5], closes=[1, 2, 4, 7, 7]), spec).first()
