@@ -58,7 +58,7 @@ class Ensemble:
     def first_trees(self, rounds: int) -> "Ensemble":
         return replace(self, nodes=[node for node in self.nodes if node.tree <= rounds])
 
-    def margins(self, rows: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+    def margins(self, rows: pa.Table) -> Iterator[np.ndarray]:
         """The log-odds of class 1 for each row: before the first tree, and then after every tree."""
         scaled = {name: (np.asarray(rows[name], dtype=float) - mean) / scale for name, mean, scale in self.inputs}
         margin = np.full(len(rows), self.base_margin)
@@ -67,7 +67,7 @@ class Ensemble:
             margin = margin + tree_output({node.node: node for node in nodes}, scaled)
             yield margin
 
-    def probability(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    def probability(self, rows: pa.Table) -> np.ndarray:
         return sigmoid(deque(self.margins(rows), maxlen=1).pop())
 
 
@@ -109,5 +109,6 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 def summed_log_loss(margin: np.ndarray, label: np.ndarray) -> float:
-    probability = sigmoid(margin)
-    return float(-np.log(np.maximum(np.where(label == 1, probability, 1 - probability), PROBABILITY_FLOOR)).sum())
+    with np.errstate(over="ignore"):
+        odds_against = np.exp(margin * (1.0 - 2.0 * label))
+    return float(np.log(np.minimum(1 + odds_against, 1 / PROBABILITY_FLOOR)).sum())

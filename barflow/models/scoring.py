@@ -19,6 +19,7 @@ from barflow.settings import BROADCAST_VALUES
 from barflow.sources.tables import SchemaMismatchError, empty_table
 
 _VALUES_PER_NODE = 6
+_CHUNK_ROWS = 50_000
 _LOSS_FIELDS = "model string, round bigint, val_rows bigint, loss double"
 
 Parcel = dict[str, Ensemble]
@@ -115,18 +116,30 @@ def _parcels(models: DataFrame) -> Iterator[Parcel]:
         yield parcel
 
 
-def _score(batches: Iterator[pa.RecordBatch], parcel: Parcel, keep: list[str]) -> Iterator[pa.RecordBatch]:
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Spark's batches joined into larger ones, since every tree node costs a few NumPy calls per chunk."""
+    chunk = []
     for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= _CHUNK_ROWS:
+            yield pa.Table.from_batches(chunk)
+            chunk = []
+    if chunk:
+        yield pa.Table.from_batches(chunk)
+
+
+def _score(batches: Iterator[pa.RecordBatch], parcel: Parcel, keep: list[str]) -> Iterator[pa.RecordBatch]:
+    for rows in _in_chunks(batches):
         for name, ensemble in parcel.items():
-            named = batch.select(keep).append_column("model", pa.repeat(name, len(batch)))
-            yield named.append_column("probability", pa.array(ensemble.probability(batch)))
+            named = rows.select(keep).append_column("model", pa.repeat(name, len(rows)))
+            yield from named.append_column("probability", pa.array(ensemble.probability(rows))).to_batches()
 
 
 def _losses(batches: Iterator[pa.RecordBatch], parcel: Parcel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        label = np.asarray(batch[LABEL])
+    for rows in _in_chunks(batches):
+        label = np.asarray(rows[LABEL])
         for name, ensemble in parcel.items():
-            losses = np.array([summed_log_loss(margin, label) for margin in islice(ensemble.margins(batch), 1, None)])
+            losses = np.array([summed_log_loss(margin, label) for margin in islice(ensemble.margins(rows), 1, None)])
             rounds = len(losses)
-            columns = [pa.repeat(name, rounds), np.arange(1, rounds + 1), np.full(rounds, len(batch)), losses]
+            columns = [pa.repeat(name, rounds), np.arange(1, rounds + 1), np.full(rounds, len(rows)), losses]
             yield pa.record_batch(columns, names=["model", "round", "val_rows", "loss"])

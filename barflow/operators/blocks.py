@@ -77,21 +77,22 @@ class Blocks:
         spark = table.sparkSession
         block_rows = BLOCK_ROWS.of(spark)
         longest, all_rows = table.groupBy(*series.keys).count().agg(F.max("count"), F.sum("count")).first()
-        unsplit = (longest or 0) <= block_rows
-        if unsplit:
+        tasks = task_count(spark, all_rows or 0)
+        if (longest or 0) <= block_rows:
             rows = table.withColumns({_BLOCK: F.lit(0), _OWNED: F.lit(True), _DAY_START: F.lit(0).cast("bigint")})
-        else:
-            routes = pin(_route_days(table, series, block_rows, back, ahead))
-            # Joining carries back infers this filter on one side only, which would keep the two from sharing a shuffle.
-            rows = (
-                table.where(is_present(*series.row_key))
-                .withColumn("_day", day_of(series.time))
-                .join(routes, [*series.keys, "_day"], "left")
-                .fillna(0, ["_home", "_first", "_last", _DAY_START])
-                .withColumn(_BLOCK, F.explode(F.sequence("_first", "_last")))
-                .select(*table.columns, _BLOCK, (F.col(_BLOCK) == F.col("_home")).alias(_OWNED), _DAY_START)
-            )
-        return cls(rows.repartition(task_count(spark, all_rows or 0), *series.keys, _BLOCK), rows, series, unsplit)
+            return cls(rows.repartition(tasks, *series.keys) if series.keys else rows, rows, series, unsplit=True)
+
+        routes = pin(_route_days(table, series, block_rows, back, ahead))
+        # Joining carries back infers the null filter on one side only, which would keep the two from sharing a shuffle.
+        rows = (
+            table.where(is_present(*series.row_key))
+            .withColumn("_day", day_of(series.time))
+            .join(routes, [*series.keys, "_day"], "left")
+            .fillna(0, ["_home", "_first", "_last", _DAY_START])
+            .withColumn(_BLOCK, F.explode(F.sequence("_first", "_last")))
+            .select(*table.columns, _BLOCK, (F.col(_BLOCK) == F.col("_home")).alias(_OWNED), _DAY_START)
+        )
+        return cls(rows.repartition(tasks, *series.keys, _BLOCK), rows, series)
 
     @classmethod
     def by_calendar(cls, table: DataFrame, series: Series) -> "Blocks":

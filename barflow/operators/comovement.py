@@ -8,12 +8,14 @@ tiles, so a task holds at most two tiles for a few days.
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.scalar import clamp
 from barflow.functions.times import day_of
+from barflow.operators.indicators import minute_returns
 
 _PERIOD_DAYS = 4
 _SUMS = ("minutes", "a", "b", "aa", "bb", "ab")
@@ -22,19 +24,20 @@ _SUMS = ("minutes", "a", "b", "aa", "bb", "ab")
 _ROUNDING = 1e-13
 
 
-def symbol_correlations(returns: DataFrame, min_minutes: int = 30, tile_symbols: int = 400) -> DataFrame:
-    """The Pearson correlation of each pair of symbols over the minutes at which both have a ``log_return``.
+def symbol_correlations(bars: DataFrame, min_minutes: int = 30, tile_symbols: int = 400) -> DataFrame:
+    """The Pearson correlation of each pair of symbols' one-minute returns, over the minutes at which both have one.
 
-    ``returns`` is a stored table of ``minute_returns``. The correlation is null if either side is constant there.
+    It is null if either side is constant there.
     """
-    symbols = returns.agg(F.approx_count_distinct("symbol")).first()[0]
-    tiles = max(1, math.ceil(symbols / tile_symbols))
-    tiled = returns.select(
-        "*",
-        F.floor(F.unix_date(day_of("timestamp")) / _PERIOD_DAYS).alias("period"),
-        F.pmod(F.hash("symbol"), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner"),
-    ).withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
+    tiles = max(1, math.ceil(bars.select("symbol").distinct().count() / tile_symbols))
+    # A tile meets every tile once, itself included. Both sides of a meeting must name it alike.
+    meeting = F.least("tile", "partner") * tiles + F.greatest("tile", "partner")
+    tiled = (
+        minute_returns(bars)
+        .withColumn("tile", F.pmod(F.hash("symbol"), tiles))
+        .withColumn("partner", F.explode(F.lit(list(range(tiles)))))
+        .withColumns({"meeting": meeting, "period": F.floor(F.unix_date(day_of("timestamp")) / _PERIOD_DAYS)})
+    )
 
     def spread(x: str, y: str) -> Column:
         return F.col(x + y) - F.col(x) * F.col(y) / F.col("minutes")
@@ -43,8 +46,8 @@ def symbol_correlations(returns: DataFrame, min_minutes: int = 30, tile_symbols:
     correlation = F.when(varies, F.try_divide(spread("a", "b"), F.sqrt(spread("a", "a") * spread("b", "b"))))
     fields = ", ".join(["symbol_a string", "symbol_b string", *(f"{name} double" for name in _SUMS)])
     return (
-        tiled.groupBy("period", "low_tile", "high_tile")
-        .applyInPandas(_pair_sums, fields)
+        tiled.groupBy("period", "meeting")
+        .applyInArrow(_pair_sums, fields)
         .groupBy("symbol_a", "symbol_b")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where(F.col("minutes") >= min_minutes)
@@ -53,11 +56,15 @@ def symbol_correlations(returns: DataFrame, min_minutes: int = 30, tile_symbols:
     )
 
 
-def _pair_sums(returns: pd.DataFrame) -> pd.DataFrame:
-    """The sums of one period for the pairs of symbols that belong to one pair of tiles."""
-    minute, _ = pd.factorize(returns["timestamp"])
-    symbol, names = pd.factorize(returns["symbol"], sort=True)
-    values, present = np.zeros((2, minute.max() + 1, len(names)))
+def _pair_sums(returns: pa.Table) -> pa.Table:
+    """The sums of one period for the pairs of symbols of one pair of tiles. A lone return pairs with nothing."""
+    times, counts = returns["timestamp"].value_counts().flatten()
+    times = times.filter(pc.greater(counts, 1))
+    returns = returns.filter(pc.is_in(returns["timestamp"], times))
+    names = returns["symbol"].unique().sort()
+    minute = pc.index_in(returns["timestamp"], times).to_numpy()
+    symbol = pc.index_in(returns["symbol"], names).to_numpy()
+    values, present = np.zeros((2, len(times), len(names)))
     values[minute, symbol], present[minute, symbol] = returns["log_return"], 1
     tile, partner = np.zeros((2, len(names)), dtype=int)
     tile[symbol], partner[symbol] = returns["tile"], returns["partner"]
@@ -65,4 +72,4 @@ def _pair_sums(returns: pd.DataFrame) -> pd.DataFrame:
     minutes, sums, squares = present.T @ present, values.T @ present, (values * values).T @ present
     a, b = np.nonzero(np.triu(minutes, k=1) * np.equal.outer(partner, tile))
     totals = (minutes[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], (values.T @ values)[a, b])
-    return pd.DataFrame({"symbol_a": names[a], "symbol_b": names[b], **dict(zip(_SUMS, totals))})
+    return pa.table({"symbol_a": names.take(a), "symbol_b": names.take(b), **dict(zip(_SUMS, totals))})

@@ -4,14 +4,13 @@ The rows are never sorted or shuffled. The row that starts each period is found
 compared with it.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from barflow.functions.scalar import total
-from barflow.functions.times import day_of
+from barflow.functions.times import day_of, time_literal
 from barflow.operators.blocks import Blocks
 from barflow.operators.features import LABEL, LABEL_TIME
 from barflow.operators.lookups import attach
@@ -42,14 +41,14 @@ def chronological_split(features: DataFrame, shares: Shares = Shares(), series:
     """Add ``split``, cutting each series on its own. This suits one model per series."""
     time = F.col(series.time)
     starts = values_at_ranks(features, series.keys, time, shares.starts, [day_of(time)])
-    starts = starts.select(*series.keys, F.array(VAL, TEST).alias("_starts"))
-    marked = attach(features, starts, series.keys, "left")
-    return marked.select(*features.columns, _split_name(_starts_passed(time, 2)))
+    marked = attach(features, starts.select(*series.keys, F.struct(VAL, TEST).alias("_starts")), series.keys, "left")
+    split = F.when(time >= F.col("_starts")[TEST], TEST).when(time >= F.col("_starts")[VAL], VAL).otherwise(TRAIN)
+    return marked.select(*features.columns, split.alias("split"))
 
 
 def pooled_split(features: DataFrame, shares: Shares = Shares(), series: Series = BY_SYMBOL) -> DataFrame:
     """Add ``split``, cutting all series on one time line, with ties in key order. This suits one model for all."""
-    return _with_pooled_period(features, shares.starts, series).select(*features.columns, _split_name(F.col("_period")))
+    return features.withColumn("split", _pooled_period(features, (TRAIN, VAL, TEST), shares.starts, series))
 
 
 def pooled_folds(features: DataFrame, folds: int = 5, series: Series = BY_SYMBOL) -> DataFrame:
@@ -58,7 +57,7 @@ def pooled_folds(features: DataFrame, folds: int = 5, series: Series = BY_SYMBOL
     def starts(rows: Column) -> dict[str, Column]:
         return {f"fold_{k}": F.call_function("div", rows * k + (folds - 1), F.lit(folds)) for k in range(1, folds)}
 
-    return _with_pooled_period(features, starts, series).select(*features.columns, F.col("_period").alias("fold"))
+    return features.withColumn("fold", _pooled_period(features, range(folds), starts, series))
 
 
 def only(rows: DataFrame, *splits: str) -> DataFrame:
@@ -96,19 +95,24 @@ def purge_summary(marked: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     )
 
 
-def _with_pooled_period(
-    features: DataFrame, ranks: Callable[[Column], Mapping[str, Column]], series: Series
-) -> DataFrame:
-    order = F.struct(*series.time_order)
-    starts = values_at_ranks(features, [], order, ranks, [day_of(series.time), F.col(series.time)]).drop("rows")
-    marked = attach(features, starts.select(F.array(*starts.columns).alias("_starts")), [])
-    return marked.withColumn("_period", _starts_passed(order, len(starts.columns)))
-
-
-def _starts_passed(order: Column, starts: int) -> Column:
-    """How many of the rows in ``_starts`` this row has reached. A start past the last row is null."""
-    return total(F.when(order >= F.get("_starts", index), 1).otherwise(0) for index in range(starts))
-
-
-def _split_name(period: Column) -> Column:
-    return F.get(F.lit([TRAIN, VAL, TEST]), period).alias("split")
+def _pooled_period(
+    features: DataFrame, names: Sequence[str | int], ranks: Callable[[Column], Mapping[str, Column]], series: Series
+) -> Column:
+    """The name of a row's period. The first period begins with the pooled time line, and the others at ``ranks``."""
+    time = F.col(series.time)
+    starts = values_at_ranks(features, [], F.struct(*series.time_order), ranks, [day_of(time), time]).first()
+    period = F.lit(names[0])
+    for name, rank in zip(names[1:], ranks(F.lit(0))):
+        period = F.when(_at_or_after(starts and starts[rank], series), name).otherwise(period)
+    return period
+
+
+def _at_or_after(start: Row | None, series: Series) -> Column:
+    """Whether a row has reached ``start`` on the pooled time line. No row reaches a start that is not there."""
+    if start is None:
+        return F.lit(False)
+    reached = F.lit(True)
+    for name in reversed(series.time_order):
+        bound = time_literal(start[name]) if name == series.time else F.lit(start[name])
+        reached = (F.col(name) > bound) | ((F.col(name) == bound) & reached)
+    return reached

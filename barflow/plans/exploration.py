@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import comovement, distributions, labels
 from barflow.operators.bars import build_bars
-from barflow.operators.indicators import minute_returns
 from barflow.sources.tables import load
 from barflow.sources.workspace import materialize
 
@@ -41,7 +40,7 @@ def volume_regime_moves(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def symbol_correlations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Which markets move together, by the correlation of their one-minute returns."""
-    return comovement.symbol_correlations(materialize(minute_returns(load(spark, data_dir, "bars"))), **options)
+    return comovement.symbol_correlations(load(spark, data_dir, "bars"), **options)
 
 
 def spike_breakouts(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -1,18 +1,21 @@
 """Tables that change in batches and survive a stop at any moment."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.functions.times import time_literal
+from barflow.functions.times import day_of
 from barflow.operators.deliveries import dedup_bars, stored_counterparts
+from barflow.schemas import extended
 from barflow.series import BY_SYMBOL, Series
 from barflow.sources.files import Location
 from barflow.sources.tables import empty_table, is_complete, write_table
 
 _BATCH = "batch"
+_DAY = "_day"
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,20 @@ class BatchTable:
     def append(self, rows: DataFrame) -> DataFrame:
         return self.write(rows, max(self.batches(), default=-1) + 1)
 
+    def upsert(self, changes: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Store as the given batch what ``combine`` makes of the changes and the earlier rows with their keys.
+
+        Spark skips Parquet data by dates but not by zone-less times. The files therefore also hold each row's day, so
+        that recent changes do not read the whole history.
+        """
+        day = day_of(self.series.time)
+        if earlier := self.batches(before=batch):
+            first_day = changes.agg(F.min(day)).first()[0]
+            stored = self._read(earlier, extended(changes.schema, changes.columns, f"{_DAY} date"))
+            recent = stored.where(F.col(_DAY).isNull() | (F.col(_DAY) >= first_day)).drop(_DAY)
+            changes = combine(changes.unionByName(self._newest(stored_counterparts(recent, changes, self.series))))
+        self.write(changes.withColumn(_DAY, day), batch)
+
     def read(self) -> DataFrame:
         """Every row written. For a table that is only appended to, this is its content."""
         return self._read(self.batches()).drop(_BATCH)
@@ -57,26 +74,14 @@ class BatchTable:
         untouched = first.join(later, self.series.time_order, "left_anti")
         return self._newest(later).unionByName(untouched)
 
-    def versions_before(self, batch: int, rows: DataFrame) -> DataFrame:
-        """What the table held for the keys of ``rows`` before the given batch.
-
-        Files that end before the earliest of those keys are skipped by their statistics.
-        """
-        batches = self.batches(before=batch)
-        if not batches:
-            return self._read(batches)
-        earliest = time_literal(rows.agg(F.min(self.series.time)).first()[0])
-        recent = self._read(batches).where(F.col(self.series.time) >= earliest)
-        return self._newest(stored_counterparts(recent, rows, self.series))
-
     def _folder(self, batch: int) -> Location:
         return self.location / f"{_BATCH}={batch}"
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return dedup_bars(versions, self.series, arrival=(_BATCH,), keep="last").drop(_BATCH)
 
-    def _read(self, batches: list[int]) -> DataFrame:
+    def _read(self, batches: list[int], schema: StructType | None = None) -> DataFrame:
         if not batches:
             return empty_table(self.location.spark, self.schema)
-        reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.path)
+        reader = self.location.spark.read.schema(schema or self.schema).option("basePath", self.location.path)
         return reader.parquet(*(self._folder(batch).path for batch in batches))

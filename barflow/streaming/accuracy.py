@@ -44,12 +44,17 @@ class ForecastAccuracy(StreamJob):
         ledger = self.ledger.save(self._matched(pending, rows), batch)
         # A settled forecast that could still be replaced was counted already. Its count is taken back and made anew.
         change = _daily_totals(_counted(ledger, 1).union(_counted(pending, -1)))
-        self.daily.write(_daily_totals(change.unionByName(self.daily.versions_before(batch, change))), batch)
+        self.daily.upsert(change, batch, _daily_totals)
 
     def result(self) -> DataFrame:
         return self.daily.current()
 
     def _matched(self, pending: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The next ledger: pending and new bars and forecasts side by side, with a ``hit`` where one is settled.
+
+        An entry is ``final`` once its bar is decided and the forecast stream has moved past it, or once the bar stream
+        has moved past it without bringing a bar.
+        """
         is_forecast, time = F.col("model").isNotNull(), F.col("timestamp")
         seen = pending.unionByName(arrived.withColumn("has_bar", ~is_forecast), allowMissingColumns=True)
         clocks = (F.max(F.when(source, time)) for source in (is_forecast, F.col("has_bar")))

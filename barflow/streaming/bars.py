@@ -65,8 +65,10 @@ class TradeBars(StreamJob):
         trades = self._unseen(usable_trades(rows), batch)
         is_late = F.col("received_at") > F.col("timestamp") + interval(self.lateness)
         parts = partial_bars(trades.where(~is_late), self.timeframe)
-        updated = combine_bars(parts.unionByName(self.bars.versions_before(batch, parts)))
-        writes = [lambda: self.bars.write(updated, batch), lambda: self.late_trades.write(trades.where(is_late), batch)]
+        writes = [
+            lambda: self.bars.upsert(parts, batch, combine_bars),
+            lambda: self.late_trades.write(trades.where(is_late), batch),
+        ]
         concurrently(rows.sparkSession, writes)
 
     def result(self) -> DataFrame:
@@ -94,7 +96,7 @@ class LatestCandles(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = _last_deliveries(as_series(rows).withColumn("deliveries", F.lit(1)))
-        self.candles.write(_last_deliveries(arrived.unionByName(self.candles.versions_before(batch, arrived))), batch)
+        self.candles.upsert(arrived, batch, _last_deliveries)
 
     def result(self) -> DataFrame:
         return self.candles.current()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barflow.functions.times import time_literal
 from barflow.operators import scaling, splits
 from barflow.operators.comovement import symbol_correlations
-from barflow.operators.indicators import minute_returns
 from barflow.operators.selection import feature_correlations
 from barflow.plans import datasets, exploration, quality, sql
 from barflow.settings import BROADCAST_VALUES
@@ -67,18 +66,19 @@ def test_correlation_of_large_values_that_barely_move(spark):
 
 def test_symbol_correlations_do_not_depend_on_tiling(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    tiled = symbol_correlations(minute_returns(load(spark, data_dir, "bars")), tile_symbols=12)
+    tiled = symbol_correlations(load(spark, data_dir, "bars"), tile_symbols=12)
     assert_same(tiled, run_sql(sql.definition("symbol_correlations"), data_dir))
 
 
 def test_a_constant_return_has_no_correlation(spark):
-    rows = [(name, minute(i), value) for i in range(40) for name, value in (("A", 0.003), ("B", i % 3), ("C", 0))]
-    pairs = symbol_correlations(table(spark, rows, f"{KEYS}, log_return double"))
+    doubling = bars_of(spark, closes=[2.0**i for i in range(41)], symbol="A")
+    swinging = bars_of(spark, closes=[1 + i % 3 for i in range(41)], symbol="B")
+    pairs = symbol_correlations(doubling.union(swinging).union(bars_of(spark, closes=[5] * 41, symbol="C")))
     assert sorted(pairs.collect()) == [("A", "B", 40, None), ("A", "C", 40, None), ("B", "C", 40, None)]
 
 
-def test_pruning_keeps_the_first_of_each_set_of_near_copies(spark, odd_dir):
-    features = run_sql(sql.definition("split_features"), odd_dir).to_pandas()
+def pruned_one_by_one(data_dir: str) -> set[tuple]:
+    features = run_sql(sql.definition("split_features"), data_dir).to_pandas()
     expected = set()
     for symbol, train in features[features.split == "train"].groupby("symbol"):
         kept = []
@@ -90,10 +90,20 @@ def test_pruning_keeps_the_first_of_each_set_of_near_copies(spark, odd_dir):
             else:
                 expected.add((symbol, name, "kept", None))
                 kept.append(name)
+    return expected
+
+
+def test_pruning_keeps_the_first_of_each_set_of_near_copies(spark, odd_dir):
+    expected = pruned_one_by_one(odd_dir)
     assert {status for _, _, status, _ in expected} == {"constant", "redundant", "kept"}
     assert set(datasets.prune_correlated_features(spark, odd_dir).collect()) == expected
 
 
+def test_pruning_of_market_data(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    assert set(datasets.prune_correlated_features(spark, data_dir).collect()) == pruned_one_by_one(data_dir)
+
+
 def test_drift_is_close_to_the_exact_distance(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     features = run_sql(sql.definition("split_features"), data_dir).to_pandas().groupby("symbol")
