@@ -10,11 +10,14 @@ from barflow.sources.files import Location
 from barflow.sources.tables import write_table
 from barflow.streaming.runner import read_landing
 
+_MOST_FILES_PER_BATCH = 2000
+
 
 def replay(table: DataFrame, order: str, folder: Location, batches: int = 3) -> DataFrame:
     """Land a Parquet table as files that follow the column ``order``, and stream them in about ``batches`` batches.
 
-    The files go to ``<folder>/replayed``. If they are there already they are used as they are, so a replay resumes.
+    A very large table takes more batches, so that each stays bounded. The files go to ``<folder>/replayed``. If they
+    are there already they are used as they are, so an interrupted replay resumes.
     """
     landing = folder / "replayed"
     landed = landing / "_LANDED"
@@ -27,7 +30,8 @@ def replay(table: DataFrame, order: str, folder: Location, batches: int = 3) ->
         for age, name in enumerate(reversed(_data_files(landing)), start=1):
             (landing / name).set_modified((now - age) * 1000)
         landed.write_text("")
-    return read_landing(landing, table.schema, max(1, math.ceil(len(_data_files(landing)) / batches)))
+    even_share = max(1, math.ceil(len(_data_files(landing)) / batches))
+    return read_landing(landing, table.schema, min(even_share, _MOST_FILES_PER_BATCH))
 
 
 def _data_files(folder: Location) -> list[str]:
