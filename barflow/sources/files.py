@@ -18,6 +18,11 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the session's default file system if the path names none."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -51,6 +56,11 @@ class Location:
         if system.getFileStatus(path).getModificationTime() != epoch_ms:
             raise OSError(f"The file system of {self} does not let modification times be set.")
 
+    def delete(self) -> None:
+        """Remove this file or folder. Only for scratch data that the running job made itself."""
+        system, path = self._resolve()
+        system.delete(path, True)
+
     def delete_on_exit(self) -> None:
         system, path = self._resolve()
         system.deleteOnExit(path)
