@@ -39,7 +39,7 @@ def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
 def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each run of equal values, with the slice that it takes."""
     if len(values):
-        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(values)) + 1), len(values)]):
+        for start, stop in pairwise([0, *(np.flatnonzero(values[1:] != values[:-1]) + 1), len(values)]):
             yield int(values[start]), slice(start, stop)
 
 
@@ -67,12 +67,32 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray
     for column in columns:
         width = int(column.max(initial=0)) + 1
         if span * width >= 2**63:
-            values, keys = np.unique(keys, return_inverse=True)
-            span = len(values)
+            span = len(_replace_by_ranks(keys))
         keys *= width
         keys += column
         span *= width
-    order = np.argsort(keys)
-    fresh = np.diff(keys[order], prepend=-1) != 0
-    keys[order] = np.cumsum(fresh) - 1
-    return order[fresh], keys
+    return _replace_by_ranks(keys), keys
+
+
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and where each came from."""
+    spare_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + spare_bits > 64:
+        order = np.argsort(keys)
+        return keys[order], order
+    # Sorting values that carry their index is three times as fast as sorting indices.
+    tagged = keys.view(np.uint64) << spare_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    return (tagged >> spare_bits).view(np.int64), tagged.view(np.int64) & (1 << spare_bits) - 1
+
+
+def _replace_by_ranks(keys: np.ndarray) -> np.ndarray:
+    """Overwrite keys with their dense ranks, and return the index of one key of each rank."""
+    ordered, order = sort_keys(keys)
+    fresh = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=fresh[1:])
+    ordered[:] = fresh
+    ordered[:1] = 0
+    keys[order] = np.cumsum(ordered, out=ordered)
+    return order[np.flatnonzero(fresh)]

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import combine_hashes, distinct_rows, owners, runs, starts_of, sums
+from barflow.llm.arrays import combine_hashes, distinct_rows, owners, runs, sort_keys, starts_of, sums
 from barflow.llm.katz.model import KatzModel, Summary, count_spectrum, good_turing_discounts, total_spectrum
 from barflow.llm.katz.vocabulary import trained_on
 from barflow.llm.packed import Row, joined, map_cogroups, map_groups, map_rows
@@ -87,7 +87,8 @@ def look_up(blocks: DataFrame, model: KatzModel, order: int, scratch: Scratch) -
             yield {"shard": shard, "block": block["block"], "ngrams": [column[part] for column in ngrams.columns]}
 
     def answers(turn: int) -> DataFrame:
-        questions = map_rows(blocks, partial(ask, turn), "shard long, block long, ngrams array<binary>")
+        asking = blocks.drop("labels", "spare", "backoffs")
+        questions = map_rows(asking, partial(ask, turn), "shard long, block long, ngrams array<binary>")
         table = model.table(order).where(F.col("shard") % turns == turn)
         schema = "shard long, block long, counts binary, spare binary, backoffs binary"
         return map_cogroups(table, questions, "shard", _answer, schema)
@@ -129,8 +130,13 @@ class _Ngrams(NamedTuple):
     columns: list[np.ndarray]
 
 
+def _context_words(summary: Summary) -> int:
+    return summary.shard_words // _CONTEXT_SHARE + 1
+
+
 def _spread(context_count: np.ndarray, summary: Summary) -> np.ndarray:
-    return (context_count * _CONTEXT_SHARE // summary.shard_words + 1).clip(max=summary.shards)
+    """Over how many shards each context is spread."""
+    return (context_count // _context_words(summary) + 1).clip(max=summary.shards)
 
 
 def _distinct_ngrams(
@@ -138,16 +144,19 @@ def _distinct_ngrams(
 ) -> _Ngrams:
     """The n-grams of the wanted tokens whose context was seen. The others back off with weight 1."""
     context_count = context_counts(block, order)
-    codes = [np.roll(block["codes"], back) for back in (*range(1, order), 0)]
-    shards = shard_of(combine_hashes([block["ids"][column] for column in codes[:-1]]), summary.shards)
-    wide = np.flatnonzero(context_count * _CONTEXT_SHARE >= summary.shard_words)
-    word_hashes = (combine_hashes([block["ids"]]) >> 32).view(np.int64)
-    shards[wide] = (shards[wide] + word_hashes[codes[-1][wide]] % _spread(context_count[wide], summary)) % summary.shards
-
-    tokens = np.flatnonzero((context_count > 0) & wanted & (shards % turn[1] == turn[0]))
+    padded = np.pad(block["codes"], (order - 1, 0), "wrap")
+    starts = (*range(order - 2, -1, -1), order - 1)
+    codes, ids = ([row[at : at + len(context_count)] for at in starts] for row in (padded, block["ids"][padded]))
+    shards = shard_of(combine_hashes(ids[:-1]), summary.shards)
+    wide = np.flatnonzero(context_count >= _context_words(summary))
+    moved = shards[wide] + shard_of(combine_hashes([ids[-1][wide]]), _spread(context_count[wide], summary))
+    shards[wide] = moved - (moved >= summary.shards) * summary.shards
+
+    in_turn = np.arange(summary.shards) % turn[1] == turn[0]
+    tokens = np.flatnonzero((context_count > 0) & wanted & in_turn[shards])
     first, places = distinct_rows([column[tokens] for column in (shards, *codes)])
     examples = tokens[first]
-    return _Ngrams(tokens, places, examples, shards[examples], [block["ids"][column[examples]] for column in codes])
+    return _Ngrams(tokens, places, examples, shards[examples], [column[examples] for column in ids])
 
 
 def _count_block(order: int, summary: Summary, block: Row) -> Iterator[Row]:
@@ -231,9 +240,10 @@ def _answer(shards: list[Row], questions: list[Row]) -> Iterator[Row]:
     _, ranks = distinct_rows([np.concatenate(parts) for parts in zip(shard["contexts"], contexts)])
     context = ranks[len(shard["followers"]) :]
     width = max(words.max(), shard["words"].max(initial=0)) + 1
-    stored, asked = owners(shard["followers"]) * width + shard["words"], context * width + words
-    places = np.searchsorted(stored, asked)
-    counts = np.where(np.append(stored, -1)[places] == asked, np.append(shard["counts"], 0)[places], 0)
+    stored = owners(shard["followers"]) * width + shard["words"]
+    asked, origins = sort_keys(context * width + words)
+    places, counts = np.searchsorted(stored, asked), np.empty_like(asked)
+    counts[origins] = (np.append(stored, -1)[places] == asked) * np.append(shard["counts"], 0)[places]
 
     ends = np.cumsum([len(question["ngrams"][0]) for question in questions])
     for question, found, owner in zip(questions, np.split(counts, ends), np.split(context, ends)):

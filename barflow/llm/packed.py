@@ -6,6 +6,7 @@ holds one compressed array of 64-bit numbers, and an ``array<binary>`` column ho
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ Row = dict[str, object]
 _TYPES = (np.dtype("<i8"), np.dtype("<u8"), np.dtype("<f8"))
 
 
-def pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress an array. Integers are split into byte planes, after taking differences if they ascend."""
     values = np.ascontiguousarray(values, values.dtype if values.dtype in _TYPES else np.int64)
     if values.dtype.kind == "f":
@@ -27,10 +28,10 @@ def pack(values: np.ndarray) -> bytes:
     else:
         bits = values.view(np.uint64)
         if ascending := bool((bits[1:] >= bits[:-1]).all()):
-            bits = np.diff(bits, prepend=np.uint64(0))
-        planes = bits.view(np.uint8).reshape(-1, 8).T[: (int(bits.max(initial=1)).bit_length() + 7) // 8]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(plane.nbytes for plane in planes))
-    parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+            bits = np.concatenate([bits[:1], bits[1:] - bits[:-1]])
+        planes = [(bits >> shift).astype(np.uint8) for shift in range(0, int(bits.max(initial=1)).bit_length(), 8)]
+    stream = (compressor or _new_compressor()).compressobj(len(planes) * planes[0].nbytes)
+    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([bytes([_TYPES.index(values.dtype), ascending, len(planes)]), *parts, stream.flush()])
 
 
@@ -52,7 +53,8 @@ def joined(rows: Sequence[Row], name: str) -> np.ndarray | list[np.ndarray]:
 
 
 def to_table(rows: Iterable[Row], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([_converted(row, schema, pack) for row in rows], schema)
+    packing = partial(pack, compressor=_new_compressor())
+    return pa.Table.from_pylist([_converted(row, schema, packing) for row in rows], schema)
 
 
 def to_rows(table: pa.Table | pa.RecordBatch) -> list[Row]:
@@ -87,6 +89,12 @@ def map_cogroups(
     return pairs.applyInArrow(lambda one, other: to_table(compute(to_rows(one), to_rows(other)), result), schema)
 
 
+def _new_compressor() -> zstandard.ZstdCompressor:
+    # Byte planes have few real repeats. Hardly looking for them is faster, and leaves more to the entropy coder.
+    parameters = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=11, write_content_size=1)
+    return zstandard.ZstdCompressor(compression_params=parameters)
+
+
 def _converted(row: Row, schema: pa.Schema, convert: Callable) -> Row:
     def converted(value: object, kind: pa.DataType) -> object:
         if _is_binary(kind):

@@ -57,9 +57,12 @@ def shard_count(blocks: DataFrame) -> int:
     return max(1, math.ceil(words / BLOCK_WORDS.of(blocks.sparkSession)))
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+def shard_of(hashes: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
     """The shard of each hash. Sorted hashes give sorted shards."""
-    return ((hashes >> 32) * np.uint64(shards) >> 32).view(np.int64)
+    scaled = (hashes >> 32).view(np.int64)
+    scaled *= shards
+    scaled >>= 32
+    return scaled
 
 
 def in_asked_order(answers: list[Row], name: str) -> np.ndarray:
