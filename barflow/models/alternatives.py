@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.metrics import predicted_class
 from barflow.functions.scalar import clamp
-from barflow.models.boosting import Boosting, in_fixed_order, least_leaf_rows
+from barflow.models.boosting import Boosting
 from barflow.models.ensemble import record_table
 from barflow.operators.features import LABEL
 from barflow.operators.labels import RETURN_LABEL
@@ -28,6 +28,12 @@ _TAIL = 0.01
 # Boosting for returns stops at the first round that lowers the validation error by less than this share.
 _LEAST_PROGRESS = 1e-4
 
+# Smaller leaves fit noise.
+LEAST_LEAF_ROWS = 20
+
+# Rows are dealt into partitions of this size, and into larger ones once there are this many.
+_PARTITION_ROWS, _MOST_PARTITIONS = 15_000, 20_000
+
 
 def fit_forest(
     train: DataFrame,
@@ -35,6 +41,7 @@ def fit_forest(
     trees: int = 20,
     max_depth: int = 6,
     seed: int = 42,
+    least_leaf_rows: int = LEAST_LEAF_ROWS,
     series: Series = BY_SYMBOL,
 ) -> PipelineModel | None:
     """A random forest for price direction; none without training rows."""
@@ -42,9 +49,9 @@ def fit_forest(
     if rows == 0:
         return None
     forest = RandomForestClassifier(
-        labelCol=LABEL, numTrees=trees, maxDepth=max_depth, seed=seed, minInstancesPerNode=least_leaf_rows(rows)
+        labelCol=LABEL, numTrees=trees, maxDepth=max_depth, seed=seed, minInstancesPerNode=least_leaf_rows
     )
-    return Pipeline(stages=[_assembler(inputs), forest]).fit(in_fixed_order(train, rows, series))
+    return Pipeline(stages=[_assembler(inputs), forest]).fit(_in_fixed_order(train, rows, series))
 
 
 def forest_predictions(forest: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -61,7 +68,11 @@ def forest_importances(spark: SparkSession, forest: PipelineModel) -> DataFrame:
 
 
 def fit_return_regression(
-    split_rows: DataFrame, inputs: Sequence[str], settings: Boosting = Boosting(), series: Series = BY_SYMBOL
+    split_rows: DataFrame,
+    inputs: Sequence[str],
+    settings: Boosting = Boosting(),
+    least_leaf_rows: int = LEAST_LEAF_ROWS,
+    series: Series = BY_SYMBOL,
 ) -> PipelineModel | None:
     """Boosted trees for the percentage return, stopped early by the validation rows; none without training rows."""
     train = only(split_rows, TRAIN)
@@ -76,10 +87,21 @@ def fit_return_regression(
         predictionCol=PREDICTED_RETURN,
         validationIndicatorCol="validates",
         validationTol=_LEAST_PROGRESS,
-        **settings.for_mllib(rows),
+        maxIter=settings.rounds,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        maxBins=settings.bins,
+        seed=settings.seed,
+        minInstancesPerNode=least_leaf_rows,
     )
-    return Pipeline(stages=[_assembler(inputs), trees]).fit(in_fixed_order(prepared, rows, series))
+    return Pipeline(stages=[_assembler(inputs), trees]).fit(_in_fixed_order(prepared, rows, series))
 
 
 def _assembler(inputs: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol="features")
+
+
+def _in_fixed_order(train: DataFrame, rows: int, series: Series) -> DataFrame:
+    """Deal rows over tasks by the data alone. MLlib draws by partition and position, so a seed then repeats a fit."""
+    dealt = train.repartition(min(rows // _PARTITION_ROWS + 1, _MOST_PARTITIONS), *series.time_order)
+    return dealt.sortWithinPartitions(*series.time_order)

@@ -1,67 +1,41 @@
 """One boosted-tree classifier for each series."""
 
 from collections.abc import Sequence
-from functools import partial
-from typing import Any
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barflow.functions.metrics import predicted_class
-from barflow.models.boosting import Boosting, TrainingSet, train_classifier
-from barflow.models.ensemble import Ensemble, record_table
-from barflow.models.small_trees import fit_small
-from barflow.operators.features import LABEL
+from barflow.models.boosting import Boosting, Fit, train_classifiers
+from barflow.models.ensemble import Ensemble
 from barflow.operators.lookups import attach, pin
-from barflow.operators.shards import SHARD, SHARDS, series_sizes, shard_counts, with_shard
-from barflow.operators.splits import TRAIN, VAL, only
-from barflow.parallel import concurrently, task_count
+from barflow.operators.shards import SHARD, SHARDS, shard_counts, with_shard
 from barflow.schemas import ENSEMBLE_FIELDS, extended
 from barflow.series import BY_SYMBOL, Series
-from barflow.settings import LOCAL_FIT_ROWS
+from barflow.sources.tables import empty_table
+from barflow.sources.workspace import materialize
 
 
 def train_per_series(
     split_rows: DataFrame, inputs: Sequence[str], settings: Boosting = Boosting(), series: Series = BY_SYMBOL
 ) -> DataFrame:
-    """One model row per series, fitted on all of its training rows and stopped early by its validation rows.
+    """One model row per series: the model that ``train_classifier`` gives for that series alone.
 
-    Short series are fitted side by side, each in one task. A series too long for that is fitted by the whole cluster.
+    Series share their Spark passes, and each cohort's models are stored before the next is fitted.
     """
-    spark, inputs = split_rows.sparkSession, list(inputs)
-    rows = only(split_rows, TRAIN, VAL).select(*series.row_key, "split", LABEL, *inputs)
-    schema = extended(rows.schema, series.keys, ENSEMBLE_FIELDS)
+    spark, schema = split_rows.sparkSession, extended(split_rows.schema, series.keys, ENSEMBLE_FIELDS)
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_in_task(group: pa.Table) -> pa.Table:
-        group = group.sort_by(series.time)
-        values = np.array([group[name].to_numpy() for name in inputs], dtype=float)
-        ensemble = fit_small(values, group[LABEL].to_numpy(), group["split"].to_numpy() == TRAIN, inputs, settings)
-        key = {name: group[name][0].as_py() for name in series.keys}
-        return pa.Table.from_pylist([key | ensemble.to_record()], arrow_schema)
+    def stored(cohort: list[Fit]) -> DataFrame:
+        models = (pa.Table.from_pylist([fit.key | fit.ensemble.to_record()], arrow_schema) for fit in cohort)
+        return materialize(spark.createDataFrame(pa.concat_tables(models), schema))
 
-    def fit_on_cluster(key: Row) -> dict[str, Any]:
-        own = rows
-        for name in series.keys:
-            own = own.where(F.col(name) == key[name])
-        trained = train_classifier(TrainingSet.of(only(own, TRAIN), inputs, series), only(own, VAL), settings)
-        return key.asDict() | trained.ensemble.to_record()
-
-    sizes = pin(series_sizes(rows, series))
-    all_rows = sizes.agg(F.sum("row_count")).first()[0] or 0
-    is_short = F.col("row_count") <= LOCAL_FIT_ROWS.of(spark)
-    short = (
-        attach(rows, sizes, series.keys)
-        .where(is_short)
-        .repartition(task_count(spark, all_rows), *series.keys)
-        .groupBy(*series.keys)
-        .applyInArrow(fit_in_task, schema)
-    )
-    long = concurrently(spark, (partial(fit_on_cluster, key) for key in sizes.where(~is_short).toLocalIterator()))
-    return short.unionByName(record_table(spark, long, schema))
+    cohorts = train_classifiers(split_rows, inputs, series.keys, settings, series)
+    return reduce(DataFrame.union, map(stored, cohorts), empty_table(spark, schema))
 
 
 def predict_per_series(

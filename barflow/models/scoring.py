@@ -17,6 +17,7 @@ from barflow.operators.features import LABEL
 from barflow.schemas import extended
 from barflow.settings import BROADCAST_VALUES
 from barflow.sources.tables import SchemaMismatchError, empty_table
+from barflow.sources.workspace import materialize
 
 _VALUES_PER_NODE = 6
 _CHUNK_ROWS = 50_000
@@ -97,6 +98,9 @@ def _map_with_models(
         needed = {each.feature for ensemble in parcel.values() for each in ensemble.inputs}
         if absent := needed.difference(rows.columns):
             raise SchemaMismatchError(f"The models need inputs that the feature table lacks: {sorted(absent)}")
+        if passes:
+            # Storing a pass lets go of its models, so no more than two parcels are ever held.
+            passes[-1] = materialize(passes[-1])
         narrow = rows.select(*keep, *sorted(needed.difference(keep)))
         passes.append(narrow.mapInArrow(partial(apply, parcel=parcel), schema))
     return reduce(DataFrame.union, passes) if passes else empty_table(rows.sparkSession, schema)
