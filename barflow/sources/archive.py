@@ -1,76 +1,84 @@
-"""Archives left by single-machine downloaders: folders of Parquet files whose symbol is only in their path.
+"""Archives left by single-machine downloaders: folders of Parquet files whose symbol is only in their path."""
 
-Spark's own reader rejects the nanosecond times in these files, and Hadoop cannot open, or silently skips, file names
-made from symbols with a colon or a leading dot. Executors therefore read the files with Arrow, one row group at a
-time, so a single large file is still shared between many tasks.
-"""
+from collections.abc import Callable
+from urllib.parse import quote, unquote
 
-from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
-from pathlib import Path
-from urllib.parse import unquote, urlparse
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from barflow.schemas import BARS, OHLCV
+from barflow.functions.times import EPOCH, MICROSECOND, interval, time_literal
+from barflow.schemas import OHLCV, OHLCV_FIELDS
 from barflow.sources.files import Location
 from barflow.sources.tables import require
+from barflow.sources.workspace import new_folder
+
+# Spark has no nanosecond time type, so the stored integer is read.
+_FILE_SCHEMA = f"timestamp bigint, {OHLCV_FIELDS}"
+
+_READ_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.parquet",
+    # Hadoop's usual local file system cannot name the checksum file of a name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-_TASKS_PER_CORE = 2
-_PIECES = pa.schema([("path", pa.string()), ("row_group", pa.int32())])
-_VALUES = pa.schema([("timestamp", pa.timestamp("us")), *((name, pa.float64()) for name in OHLCV)])
+_COPY_PREFIX = "copy-"
 
 
 def arrow_path(location: Location) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system that holds a location, and the location's path in it."""
-    if urlparse(location.path).scheme:
-        return fs.FileSystem.from_uri(location.path)
-    return fs.LocalFileSystem(), str(Path(location.path).absolute())
+    """The Arrow file system that holds a location, and its path there. Hadoop decides what a bare path means."""
+    return fs.FileSystem.from_uri(location.uri().replace("s3a://", "s3://", 1))
 
 
-def symbol_from_folder(path: str) -> str:
+def symbol_from_folder(path: Column) -> Column:
     """The symbol of ``.../symbol=<percent-encoded symbol>/<file>``. This is exact for any symbol."""
-    return unquote(path.split("/")[-2].removeprefix("symbol="))
+    return _unquoted(F.regexp_extract(path, r"(?:^|/)(?:symbol=)?([^/]*)/[^/]*\z", 1))
 
 
-def symbol_from_file_name(path: str) -> str:
+def symbol_from_file_name(path: Column) -> Column:
     """The symbol ``AAA/BBB`` of ``.../AAA_BBB_1m.parquet``, for symbols that hold no underscore of their own."""
-    return "/".join(path.split("/")[-1].split("_")[:-1])
+    return F.translate(F.regexp_extract(path, r"([^/]*)_[^_/]*\z", 1), "_", "/")
 
 
-def read_series_files(archive: Location, symbol_of: Callable[[str], str] = symbol_from_folder) -> DataFrame:
-    """The bars in all folders of an archive, at any depth, with the ``file_name`` they came from."""
+def read_series_files(archive: Location, symbol_of: Callable[[Column], Column] = symbol_from_folder) -> DataFrame:
+    """The bars in all folders of an archive, at any depth, with the ``file_name`` they came from.
+
+    Files hold a nanosecond ``timestamp`` and the five values as doubles.
+    """
     require(archive, "Expected an archive with one folder of Parquet files per symbol.")
-    spark = archive.spark
-    system, root = arrow_path(archive)
+    rows = _scan(archive)
+    if copies := _copy_unlisted(archive, rows.inputFiles()):
+        path = _unquoted(F.replace("path", F.lit(f"/{_COPY_PREFIX}"), F.lit("/")))
+        rows = rows.union(_scan(copies).withColumn("path", path))
+    time = time_literal(EPOCH) + interval(MICROSECOND) * F.expr("timestamp div 1000")
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return rows.select(symbol_of(F.col("path")).alias("symbol"), time.alias("timestamp"), *OHLCV, name)
+
 
-    def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-            for entry in system.get_file_info(fs.FileSelector(folder, recursive=True)):
-                if entry.is_file and entry.extension == "parquet":
-                    groups = pq.read_metadata(entry.path, filesystem=system).num_row_groups
-                    yield pa.record_batch([[entry.path] * groups, list(range(groups))], schema=_PIECES)
-
-    def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in batch.to_pylist())
-        for path, of_one_file in groupby(pieces, key=itemgetter("path")):
-            symbol, name = symbol_of(path), path.split("/")[-1]
-            groups = [piece["row_group"] for piece in of_one_file]
-            with pq.ParquetFile(path, filesystem=system) as file:
-                for stored in file.iter_batches(row_groups=groups, columns=_VALUES.names):
-                    bars = stored.select(_VALUES.names).cast(_VALUES)
-                    bars = bars.add_column(0, "symbol", pa.repeat(symbol, len(bars)))
-                    yield bars.append_column("file_name", pa.repeat(name, len(bars)))
-
-    folders = [entry.path for entry in system.get_file_info(fs.FileSelector(root)) if not entry.is_file]
-    return (
-        spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
-        .mapInArrow(list_pieces, "path string, row_group int")
-        .repartition(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, "path", "row_group")
-        .sortWithinPartitions("path", "row_group")
-        .mapInArrow(read_pieces, f"{BARS}, file_name string")
-    )
+def _scan(folder: Location) -> DataFrame:
+    rows = folder.spark.read.schema(_FILE_SCHEMA).options(**_READ_OPTIONS).parquet(folder.path)
+    return rows.withColumn("path", _unquoted(F.col("_metadata.file_path")))
+
+
+def _unquoted(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _copy_unlisted(archive: Location, listed: list[str]) -> Location | None:
+    """Spark passes over names that begin with a dot or an underscore, as a symbol may. Give those files other names."""
+    system, root = arrow_path(archive)
+    seen = {unquote(uri).partition(f"{root}/")[2] for uri in listed}
+    found = (entry for entry in system.get_file_info(fs.FileSelector(root, recursive=True)) if entry.is_file)
+    missed = {entry.path.removeprefix(f"{root}/") for entry in found if entry.extension == "parquet"} - seen
+    if not missed:
+        return None
+    copies = new_folder(archive.spark, "scratch")
+    target_system, target = arrow_path(copies)
+    for path in missed:
+        copy = "/".join([target, *(_COPY_PREFIX + quote(name, safe="") for name in path.split("/"))])
+        target_system.create_dir(copy.rpartition("/")[0])
+        fs.copy_files(f"{root}/{path}", copy, source_filesystem=system, destination_filesystem=target_system)
+    copies.delete_on_exit()
+    return copies
