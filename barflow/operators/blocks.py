@@ -8,9 +8,8 @@ and gives each run its own window partition, so one very long series spreads ove
   block is then accumulated along the series and joined back, on the partitioning that the blocks already have.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import accumulate
 from typing import Protocol
 
@@ -31,6 +30,8 @@ from barflow.settings import BLOCK_ROWS
 
 _BLOCK = "_block"
 _OWNED = "_owned"
+# No later block has a copy of this row.
+_LAST_COPY = "_last_copy"
 _DAY_START = "_day_start"
 _MINUTES_PER_DAY = 1440
 
@@ -44,13 +45,13 @@ class Recurrence(Protocol):
     def start(self) -> np.ndarray:
         """The state before the first row."""
 
-    def summarise(self, values: np.ndarray) -> np.ndarray:
+    def summarise(self, *columns: np.ndarray) -> np.ndarray:
         """What a block does to any state."""
 
     def advance(self, state: np.ndarray, summary: np.ndarray) -> np.ndarray:
         """The state after a block."""
 
-    def resume(self, state: np.ndarray, values: np.ndarray) -> Arrays:
+    def resume(self, state: np.ndarray, *columns: np.ndarray) -> Arrays:
         """The results for the rows of a block, given the state before it."""
 
 
@@ -71,18 +72,22 @@ class Blocks:
     def cut(cls, table: DataFrame, series: Series, back: int = 0, ahead: int = 0) -> "Blocks":
         """Cut series into blocks in which every row sees ``back`` earlier and ``ahead`` later rows.
 
-        Reach is counted in rows, so it crosses holes of any length. The table is read once or twice beforehand to
-        count rows; if it is costly to compute, materialize it first.
+        Reach is counted in rows, so it crosses holes of any length. The table is read once beforehand to count
+        rows; if it is costly to compute, materialize it first.
         """
         spark = table.sparkSession
         block_rows = BLOCK_ROWS.of(spark)
-        longest, all_rows = table.groupBy(*series.keys).count().agg(F.max("count"), F.sum("count")).first()
+        days = pin(table.groupBy(*series.keys, day_of(series.time).alias("_day")).count())
+        lengths = days.groupBy(*series.keys).agg(F.sum("count").alias("count"))
+        longest, all_rows = lengths.agg(F.max("count"), F.sum("count")).first()
         tasks = task_count(spark, all_rows or 0)
         if (longest or 0) <= block_rows:
-            rows = table.withColumns({_BLOCK: F.lit(0), _OWNED: F.lit(True), _DAY_START: F.lit(0).cast("bigint")})
+            alone = dict.fromkeys((_OWNED, _LAST_COPY), F.lit(True))
+            rows = table.withColumns({_BLOCK: F.lit(0), **alone, _DAY_START: F.lit(0).cast("bigint")})
             return cls(rows.repartition(tasks, *series.keys) if series.keys else rows, rows, series, unsplit=True)
 
-        routes = pin(_route_days(table, series, block_rows, back, ahead))
+        routes = pin(_route_days(days, series, block_rows, back, ahead))
+        roles = {_OWNED: F.col(_BLOCK) == F.col("_home"), _LAST_COPY: F.col(_BLOCK) == F.col("_last")}
         # Joining carries back infers the null filter on one side only, which would keep the two from sharing a shuffle.
         rows = (
             table.where(is_present(*series.row_key))
@@ -90,7 +95,8 @@ class Blocks:
             .join(routes, [*series.keys, "_day"], "left")
             .fillna(0, ["_home", "_first", "_last", _DAY_START])
             .withColumn(_BLOCK, F.explode(F.sequence("_first", "_last")))
-            .select(*table.columns, _BLOCK, (F.col(_BLOCK) == F.col("_home")).alias(_OWNED), _DAY_START)
+            .withColumns(roles)
+            .select(*table.columns, _BLOCK, *roles, _DAY_START)
         )
         return cls(rows.repartition(tasks, *series.keys, _BLOCK), rows, series)
 
@@ -121,6 +127,10 @@ class Blocks:
         """Keep some rows. That thins out the copied neighbours too, so only the running formulas apply afterwards."""
         return replace(self, rows=self.rows.where(condition), unshuffled=self.unshuffled.select())
 
+    def without_reach(self) -> "Blocks":
+        """Drop the copies of neighbouring days, once the formulas that read them are done."""
+        return self.where(F.col(_OWNED)).with_columns({_LAST_COPY: F.lit(True)})
+
     def running_sum(self, columns: Columns, backward: bool = False) -> "Blocks":
         """Sums from the start of the series, or from its end. Nulls are skipped."""
         return self._accumulate(columns, lambda value, _: F.sum(value), lambda a, b: F.coalesce(a + b, a, b), backward)
@@ -149,39 +159,53 @@ class Blocks:
 
         def extend(block: pa.Table) -> pa.Table:
             block = block.sort_by(time)
-            return _appended(block, compute(*(block[name].to_numpy() for name in inputs)))
+            return _appended(block, compute(*_arrays(block, inputs)))
 
         schema = self._schema_with(compute(*(np.zeros(1) for _ in inputs)))
         return replace(self, rows=self._grouped.applyInArrow(extend, schema))
 
-    def with_recurrence(self, recurrence: Recurrence, value: str) -> "Blocks":
-        """Like ``with_arrays`` for a recurrence over each whole series, on blocks that were cut without reach."""
-        if self.unsplit:
-            return self.with_arrays(partial(recurrence.resume, recurrence.start()), value)
+    def with_recurrence(self, recurrence: Recurrence, *inputs: str, seed: Sequence[str] = ()) -> "Blocks":
+        """Like ``with_arrays`` for a recurrence over each whole series. Its state is carried from block to block.
+
+        The ``seed`` columns, where they are not null on the first row of a series, hold the state before that row.
+        """
         time, partition = self.series.time, self._partition
 
-        def summarise(block: pa.Table) -> pa.Table:
-            summary = recurrence.summarise(block.sort_by(time)[value].to_numpy())
-            return block.select(partition)[:1].append_column("numbers", pa.array([summary]))
+        def first_state(seeds: Sequence[np.ndarray]) -> np.ndarray:
+            return np.array([own[0] for own in seeds]) if seeds and not np.isnan(seeds[0][0]) else recurrence.start()
 
-        def carry(summaries: pa.Table) -> pa.Table:
-            summaries = summaries.sort_by(_BLOCK)
-            states = accumulate(summaries["numbers"].to_numpy()[:-1], recurrence.advance, initial=recurrence.start())
-            return summaries.select(partition).append_column("numbers", pa.array(list(states)))
+        def whole_series(*columns: np.ndarray) -> Arrays:
+            return recurrence.resume(first_state(columns[len(inputs) :]), *columns[: len(inputs)])
 
-        def resume(block: pa.Table, state: pa.Table) -> pa.Table:
+        if self.unsplit:
+            return self.with_arrays(whole_series, *inputs, *seed)
+
+        def summarise(block: pa.Table) -> pa.Table:
+            block = block.sort_by(time)
+            # The next block begins with its copies of this one's last days, so the summary ends before those.
+            summary = recurrence.summarise(*_arrays(block.filter(block[_LAST_COPY]), inputs))
+            numbers = [pa.array([summary]), pa.array([first_state(_arrays(block, seed))])]
+            return pa.table([*block.select(partition)[:1].columns, *numbers], [*partition, "summary", "state"])
+
+        def carry(blocks: pa.Table) -> pa.Table:
+            blocks = blocks.sort_by(_BLOCK)
+            summaries, seeds = _arrays(blocks, ["summary", "state"])
+            states = accumulate(summaries[:-1], recurrence.advance, initial=seeds[0])
+            return blocks.drop_columns("state").append_column("state", pa.array(list(states)))
+
+        def resume(block: pa.Table, carried: pa.Table) -> pa.Table:
             block = block.sort_by(time)
-            return _appended(block, recurrence.resume(state["numbers"].to_numpy()[0], block[value].to_numpy()))
+            return _appended(block, recurrence.resume(carried["state"].to_numpy()[0], *_arrays(block, inputs)))
 
-        per_block = extended(self.rows.schema, partition, "numbers array<double>")
+        per_block = extended(self.rows.schema, partition, "summary array<double>, state array<double>")
         summaries = self._grouped.applyInArrow(summarise, per_block)
         states = summaries.groupBy(*self.series.keys).applyInArrow(carry, per_block)
-        schema = self._schema_with(recurrence.resume(recurrence.start(), np.zeros(1)))
+        schema = self._schema_with(recurrence.resume(recurrence.start(), *(np.zeros(1) for _ in inputs)))
         return replace(self, rows=self._grouped.cogroup(states.groupBy(*partition)).applyInArrow(resume, schema))
 
     def merge(self) -> DataFrame:
         """Back to a plain table with each row once."""
-        return self.rows.where(_OWNED).drop(_BLOCK, _OWNED, _DAY_START)
+        return self.rows.where(_OWNED).drop(_BLOCK, _OWNED, _LAST_COPY, _DAY_START)
 
     @property
     def _partition(self) -> list[str]:
@@ -225,21 +249,23 @@ class Blocks:
         return replace(local, rows=joined.select(*local.rows.columns))
 
 
+def _arrays(block: pa.Table, names: Sequence[str]) -> list[np.ndarray]:
+    return [block[name].to_numpy() for name in names]
+
+
 def _appended(block: pa.Table, added: Arrays) -> pa.Table:
     for name, values in added.items():
         block = block.append_column(name, pa.array(values, from_pandas=True))
     return block
 
 
-def _route_days(table: DataFrame, series: Series, block_rows: int, back: int, ahead: int) -> DataFrame:
+def _route_days(days: DataFrame, series: Series, block_rows: int, back: int, ahead: int) -> DataFrame:
     """For each day of a long series: its own block, and the first and last block that must see its rows."""
     whole = Window.partitionBy(*series.keys)
     reaching_ahead = whole.orderBy(_DAY_START).rangeBetween(Window.unboundedPreceding, -ahead)
     reaching_back = whole.orderBy(F.desc("_day_end")).rangeBetween(Window.unboundedPreceding, -back)
     return (
-        table.groupBy(*series.keys, day_of(series.time).alias("_day"))
-        .count()
-        .withColumn("_day_end", F.sum("count").over(so_far(whole.orderBy("_day"))))
+        days.withColumn("_day_end", F.sum("count").over(so_far(whole.orderBy("_day"))))
         .withColumns({_DAY_START: F.col("_day_end") - F.col("count"), "_length": F.sum("count").over(whole)})
         .where(F.col("_length") > block_rows)
         .withColumn("_home", F.dense_rank().over(whole.orderBy(F.floor(F.col(_DAY_START) / block_rows))))

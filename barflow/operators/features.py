@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -11,14 +10,12 @@ from pyspark.sql import functions as F
 from barflow.functions import arrays
 from barflow.functions.scalar import body_abs, direction_label, quoted, relative_change, volume_spike, volume_weighted
 from barflow.functions.windows import future_value
-from barflow.operators.blocks import Blocks
+from barflow.operators.blocks import Arrays, Blocks
 from barflow.operators.cleaning import drop_incomplete, nullify_non_finite
-from barflow.operators.deliveries import CURSOR, is_after_cursor, with_cursor
 from barflow.operators.slices import latest_rows
-from barflow.operators.smoothing import ema_alpha, ema_memory
+from barflow.operators.smoothing import Averages, ema_alpha
 from barflow.schemas import BARS
 from barflow.series import BY_SYMBOL, Series
-from barflow.sources.workspace import materialize
 
 LABEL = "target"
 LABEL_TIME = "label_time"
@@ -26,6 +23,11 @@ LABEL_TIME = "label_time"
 # Columns that describe the future or the experiment. A model that saw them would be cheating.
 NOT_INPUTS = (LABEL, LABEL_TIME, "future_close", "return_pct", "split", "fold")
 
+# The state of the exponential average before a bar: the bars since the last volume, and the average itself. Bars may
+# have these columns, and a series whose first bar does goes on from there instead of starting afresh.
+EMA_STATE = ("ema_gap", "ema_before")
+_NEXT_STATE = tuple(f"_{name}" for name in EMA_STATE)
+
 
 @dataclass(frozen=True)
 class ExtraFeature:
@@ -82,8 +84,8 @@ class FeatureSpec:
 
     @property
     def look_back(self) -> int:
-        """How many earlier bars decide the features of a bar."""
-        standard = max(ema_memory(self.ema_span), self.spike_bars, self.mean_bars + max(self.lags, default=0))
+        """How many earlier bars decide the features of a bar, given the state of the exponential average."""
+        standard = max(self.spike_bars, self.mean_bars + max(self.lags, default=0))
         return standard + sum(extra.look_back for extra in self.extras)
 
 
@@ -109,27 +111,22 @@ def build_features(
     if label_time:
         blocks = blocks.with_columns({LABEL_TIME: future_value(series.time, blocks.window, spec.horizon)})
     future = ["future_close", LABEL_TIME] if label_time else ["future_close"]
-    rows = _with_features(blocks, spec).select(*bars.columns, *spec.names, *future)
+    rows = _with_features(blocks, spec).select(*bars.columns, *spec.names, *future).drop(*EMA_STATE)
     return drop_incomplete(rows).withColumn(LABEL, direction_label("future_close"))
 
 
 def build_inputs(bars: DataFrame, spec: FeatureSpec = STANDARD, series: Series = BY_SYMBOL) -> DataFrame:
     """The complete feature rows without a label. They need no later bars, so the newest bars have them too."""
     blocks = Blocks.cut(nullify_non_finite(bars), series, back=spec.look_back)
-    return drop_incomplete(_with_features(blocks, spec).select(*bars.columns, *spec.names))
-
+    return drop_incomplete(_with_features(blocks, spec).select(*bars.columns, *spec.names).drop(*EMA_STATE))
 
-def missing_features(
-    bars: DataFrame, features: DataFrame, spec: FeatureSpec = STANDARD, series: Series = BY_SYMBOL
-) -> DataFrame:
-    """The feature rows that ``bars`` yields after the last row of each series in ``features``.
 
-    Only those bars and the few hundred before them pass through the windows.
-    """
-    marked = with_cursor(bars, features, series).withColumn("_wanted", is_after_cursor(series)).drop(CURSOR)
-    context = latest_rows(marked.where(~F.col("_wanted")), spec.look_back, series)
-    built = build_features(materialize(context.unionByName(marked.where("_wanted"))), spec, series)
-    return built.where("_wanted").drop("_wanted")
+def resumable_tails(bars: DataFrame, rows: int, spec: FeatureSpec = STANDARD, series: Series = BY_SYMBOL) -> DataFrame:
+    """The last bars of each series with their ``EMA_STATE``. Put before later bars, they stand for all history."""
+    seed = [name for name in EMA_STATE if name in bars.columns]
+    states = Blocks.cut(nullify_non_finite(bars), series).with_recurrence(_States.of(spec), "volume", seed=seed).merge()
+    renamed = (F.col(new).alias(name) for new, name in zip(_NEXT_STATE, EMA_STATE))
+    return latest_rows(states.select(*bars.drop(*EMA_STATE).columns, *renamed), rows, series)
 
 
 def input_columns(features: DataFrame, series: Series = BY_SYMBOL, exclude: Sequence[str] = ()) -> list[str]:
@@ -159,9 +156,10 @@ def price_volume_products() -> dict[str, Column]:
 
 def _with_features(blocks: Blocks, spec: FeatureSpec) -> DataFrame:
     of_volume = {"volume_change": relative_change("volume", "_previous_volume"), "volume_spike": spike_flag(spec)}
+    seed = [name for name in EMA_STATE if name in blocks.rows.columns]
     standard = (
         _with_extras(blocks, [extra for extra in spec.extras if not extra.on_features])
-        .with_arrays(partial(_from_neighbours, spec=replace(spec, extras=())), "volume", "close")
+        .with_recurrence(_Features.of(spec), "volume", "close", seed=seed)
         .with_columns(of_volume | price_volume_products())
     )
     return _with_extras(standard, [extra for extra in spec.extras if extra.on_features]).merge()
@@ -173,17 +171,42 @@ def _with_extras(blocks: Blocks, extras: Sequence[ExtraFeature]) -> Blocks:
     return blocks
 
 
-def _from_neighbours(volume: np.ndarray, close: np.ndarray, spec: FeatureSpec) -> dict[str, np.ndarray]:
-    """The values of one block that depend on other rows.
+@dataclass(frozen=True)
+class _VolumeAverage(Averages):
+    """The exponential average of the feature table. Volume is its first input and the only one that it carries."""
+
+    spec: FeatureSpec
+
+    @classmethod
+    def of(cls, spec: FeatureSpec) -> "_VolumeAverage":
+        return cls({spec.ema_name: ema_alpha(spec.ema_span)}, replace(spec, extras=()))
+
+    def summarise(self, volume: np.ndarray, *_: np.ndarray) -> np.ndarray:
+        return super().summarise(volume)
+
+
+class _Features(_VolumeAverage):
+    def resume(self, state: np.ndarray, volume: np.ndarray, close: np.ndarray) -> Arrays:
+        return super().resume(state, volume) | _from_neighbours(volume, close, self.spec)
+
+
+class _States(_VolumeAverage):
+    def resume(self, state: np.ndarray, volume: np.ndarray) -> Arrays:
+        place = np.arange(len(volume))
+        gap = place - np.maximum.accumulate(np.where(np.isnan(volume), -1 - state[0], place))
+        after = (gap, super().resume(state, volume)[self.spec.ema_name])
+        return {name: np.append(first, values[:-1]) for name, first, values in zip(_NEXT_STATE, state, after)}
+
+
+def _from_neighbours(volume: np.ndarray, close: np.ndarray, spec: FeatureSpec) -> Arrays:
+    """The values of one block that depend on nearby rows.
 
-    Spark has no exponential average, and stating it with windows stacks five of them over these wide rows. A single
-    vectorised pass per block takes half the time.
+    The block passes through NumPy for its exponential average anyway, and this saves stacking windows over wide rows.
     """
     mean = arrays.frames(volume, spec.mean_bars).mean(axis=0)
     baseline = arrays.frames(volume, spec.spike_bars)
     values = {
         spec.mean_name: mean,
-        spec.ema_name: arrays.ema(volume, ema_alpha(spec.ema_span)),
         spec.relative_name: np.divide(volume, mean, out=np.zeros(len(mean)), where=mean > 0),
         "volume_ma_spike": baseline.mean(axis=0),
         "volume_std_spike": arrays.sample_std(baseline),

@@ -1,9 +1,7 @@
 """Recursive averages, for which Spark has no window function."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,13 +9,11 @@ from pyspark.sql import functions as F
 
 from barflow.functions import arrays
 from barflow.functions.scalar import is_positive
+from barflow.functions.windows import previous, so_far
 from barflow.operators.blocks import Blocks
 from barflow.operators.cleaning import finite_values
 from barflow.series import BY_SYMBOL, Series
 
-# After this many powers of e, even a bad print 2**53 times the usual size has faded below the precision of a double.
-_NEGLIGIBLE_DECAY = 2 * 53 * math.log(2)
-
 
 def ema_alpha(span: float) -> float:
     """The weight of the newest value in an exponential average."""
@@ -26,14 +22,6 @@ def ema_alpha(span: float) -> float:
     return 2 / (span + 1)
 
 
-def ema_memory(span: float) -> int:
-    """How many rows back a value can still change an exponential average, wherever values are missing."""
-    alpha = ema_alpha(span)
-    strides = np.arange(1, math.ceil(10 * span))
-    slowest_decay = min(np.log1p(alpha / (1 - alpha) ** strides) / strides)
-    return math.ceil(_NEGLIGIBLE_DECAY / slowest_decay)
-
-
 def ema(
     bars: DataFrame, value: str = "volume", spans: Sequence[int] = (10, 1440), series: Series = BY_SYMBOL
 ) -> DataFrame:
@@ -42,7 +30,7 @@ def ema(
     An average starts at the first value and repeats itself where one is missing. With ``a = 2 / (span + 1)``, a value
     x after g missing ones moves it from y to ``(b * y + a * x) / (b + a)``, where ``b = (1 - a) ** (g + 1)``.
     """
-    averages = _Averages({f"{value}_ema_{span}": ema_alpha(span) for span in spans})
+    averages = Averages({f"{value}_ema_{span}": ema_alpha(span) for span in spans})
     blocks = Blocks.cut(finite_values(bars, series, value), series)
     return blocks.with_recurrence(averages, value).merge().drop(value)
 
@@ -51,21 +39,24 @@ def average_true_range(bars: DataFrame, rows: int = 14, series: Series = BY_SYMB
     """The true range and Wilder's average of it, which starts as the plain mean of the first ``rows`` ranges."""
     prices = ("high", "low", "close")
     usable = bars.where(is_positive(*prices) & (F.col("low") <= F.col("high"))).select(*series.row_key, *prices)
-    # The average loses more than 1 / rows of its past at each step.
-    memory = rows + math.ceil(_NEGLIGIBLE_DECAY * rows)
-    blocks = Blocks.cut(usable, series, back=memory)
-    return blocks.with_arrays(partial(_true_ranges, rows=rows), *prices).merge().drop(*prices)
-
-
-def _true_ranges(high: np.ndarray, low: np.ndarray, close: np.ndarray, rows: int) -> dict[str, np.ndarray]:
-    last_close = arrays.shift(close, 1)
-    ranges = np.fmax(high, last_close) - np.fmin(low, last_close)
-    seeded = np.concatenate([np.full(rows - 1, np.nan), [ranges[:rows].mean()], ranges[rows:]])
-    return {"true_range": ranges, f"atr_{rows}": arrays.ema(seeded, 1 / rows)[: len(ranges)]}
+    blocks = Blocks.cut(usable, series, back=rows)
+    last_close = previous("close", blocks.window)
+    true_range = F.greatest("high", last_close) - F.least("low", last_close)
+    opening = F.avg("true_range").over(so_far(blocks.window))
+    averaged = F.when(F.col("_pos") == rows - 1, opening).when(F.col("_pos") >= rows, F.col("true_range"))
+    return (
+        blocks.with_columns({"true_range": true_range, "_pos": blocks.position})
+        .with_columns({"_averaged": averaged})
+        .drop(*prices, "_pos")
+        .without_reach()
+        .with_recurrence(Averages({f"atr_{rows}": 1 / rows}), "_averaged")
+        .merge()
+        .drop("_averaged")
+    )
 
 
 @dataclass(frozen=True)
-class _Averages:
+class Averages:
     """Exponential averages as a ``Recurrence``. The state is the rows since the last value, then each average.
 
     From a block's first value on, an average is linear in what it was there, so two numbers describe the whole block.

@@ -125,10 +125,13 @@ def test_deviation_keeps_its_precision_for_large_close_values(spark, rows):
     assert deviations[rows - 1 :] == pytest.approx(expected, rel=1e-6)
 
 
-def test_a_huge_bad_print_fades_from_the_average_as_if_there_were_no_blocks(spark, small_blocks):
-    features = build_features(bars_of(spark, volumes=[1e16] + [1.0] * 1100, step=60))
-    expected = 1 + (1e16 - 1) * (9 / 11) ** np.arange(19, 1096)
+def test_a_huge_bad_print_fades_from_the_averages_as_if_there_were_no_blocks(spark, small_blocks):
+    values = [1e100] + [1.0] * 1300
+    features = build_features(bars_of(spark, volumes=values, step=60))
+    expected = 1 + (1e100 - 1) * (9 / 11) ** np.arange(19, 1296)
     np.testing.assert_allclose(in_time_order(features, "volume_ema_10"), expected, rtol=1e-12)
+    ranges = in_time_order(smoothing.average_true_range(bars_of(spark, closes=values, step=60)), "atr_14")
+    np.testing.assert_allclose(ranges[13:], 1e100 / 14 * (13 / 14) ** np.arange(1288), rtol=1e-12)
 
 
 def test_exponential_average_fades_across_missing_values(spark):
