@@ -86,23 +86,48 @@ def incremental_bars(stored: DataFrame, deliveries: DataFrame, series: Series =
 
 
 def absent_bars(stored: DataFrame, deliveries: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
-    """First arrivals of bars that are not stored. ``origin`` tells whether each fills a hole or extends its series."""
-    first = dedup_bars(deliveries, series)
-    absent = first.join(stored_counterparts(stored, first, series), series.time_order, "left_anti")
-    origin = F.when(is_after_cursor(series), "appended").otherwise("backfilled")
-    return with_cursor(absent, stored, series).select(*series.row_key, *OHLCV, origin.alias("origin"))
+    """First arrivals of bars that are not stored, however old."""
+    return not_stored(stored, dedup_bars(deliveries, series), series).select(*series.row_key, *OHLCV)
+
+
+def final_deliveries(deliveries: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """The last complete delivery of each bar."""
+    return dedup_bars(deliveries.where(is_finite(*OHLCV)), series, keep="last").select(*series.row_key, *OHLCV)
 
 
 def revised_bars(stored: DataFrame, deliveries: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
-    """The last complete delivery of each bar that is new or differs from the stored one, with that ``action``."""
-    last = dedup_bars(deliveries.where(is_finite(*OHLCV)), series, keep="last")
-    known = stored_counterparts(stored, last, series).select(*series.row_key, F.struct(*OHLCV).alias("_stored"))
-    action = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")
-    return (
-        last.join(known, series.time_order, "left")
-        .where(~F.col("_stored").eqNullSafe(F.struct(*OHLCV)))
-        .select(*series.row_key, *OHLCV, action.alias("action"))
-    )
+    """The ``final_deliveries`` that are new or differ from the stored bar."""
+    compared = with_action(stored, final_deliveries(deliveries, series), series)
+    return compared.where(F.col("action") != "unchanged").drop("action")
+
+
+def joining_candles(known: DataFrame, deliveries: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """The deliveries that a live series takes: those later than all that is known or has arrived before them."""
+    return advancing(after_cursor(dedup_bars(deliveries, series), known, series), series)
+
+
+def with_action(stored: DataFrame, bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """Add ``action``: whether each bar is ``inserted``, ``updated`` or ``unchanged`` against the stored ones."""
+    known = stored_counterparts(stored, bars, series).select(*series.row_key, F.struct(*OHLCV).alias("_stored"))
+    kind = F.when(F.col("_stored") == F.struct(*OHLCV), "unchanged").when(F.col("_stored").isNull(), "inserted")
+    return bars.join(known, series.time_order, "left").select(*bars.columns, kind.otherwise("updated").alias("action"))
+
+
+def with_origin(stored: DataFrame, bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """Add ``origin``: whether each bar's key was ``stored``, was ``backfilled`` into a hole or ``appended``."""
+    origin = F.when(F.col("action") != "inserted", "stored").when(is_after_cursor(series), "appended")
+    marked = with_cursor(with_action(stored, bars, series), stored, series)
+    return marked.select(*bars.columns, origin.otherwise("backfilled").alias("origin"))
+
+
+def overlay(stored: DataFrame, changes: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """The changes, and the stored rows that none of them replaces."""
+    return changes.unionByName(stored.join(changes, series.time_order, "left_anti"))
+
+
+def not_stored(stored: DataFrame, rows: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """The rows whose key is not stored."""
+    return rows.join(stored_counterparts(stored, rows, series), series.time_order, "left_anti").select(*rows.columns)
 
 
 def stored_counterparts(stored: DataFrame, rows: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:

@@ -15,6 +15,7 @@ from barflow.operators.blocks import Blocks
 from barflow.operators.features import LABEL, LABEL_TIME
 from barflow.operators.lookups import attach
 from barflow.operators.ranks import values_at_ranks
+from barflow.operators.shards import series_sizes
 from barflow.series import BY_SYMBOL, Series
 
 TRAIN, VAL, TEST = "train", "val", "test"
@@ -65,10 +66,14 @@ def only(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(F.col("split").isin(*splits))
 
 
-def with_position(table: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
-    """Add ``pos``: the row's place in its series, from 0."""
-    blocks = Blocks.cut(table, series)
-    return blocks.with_columns({"pos": blocks.position}).merge()
+def numbered_split(features: DataFrame, shares: Shares = Shares(), series: Series = BY_SYMBOL) -> DataFrame:
+    """``chronological_split`` with ``pos``, each row's place in its series from 0. The place gives the split."""
+    blocks = Blocks.cut(features, series)
+    starts = shares.starts(F.col("row_count"))
+    split = F.when(F.col("pos") >= starts[TEST], TEST).when(F.col("pos") >= starts[VAL], VAL).otherwise(TRAIN)
+    numbered = blocks.with_columns({"pos": blocks.position}).merge()
+    sized = attach(numbered, series_sizes(features, series), series.keys)
+    return sized.select(*features.columns, "pos", split.alias("split"))
 
 
 def mark_purged(split_rows: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from barflow.functions.metrics import accuracy
 from barflow.models.boosting import Boosting
 from barflow.operators.splits import TEST, TRAIN, VAL, pooled_split
-from barflow.plans.features import read_features, write_features
-from barflow.plans.ingest import store_pages
+from barflow.plans.features import write_features
+from barflow.plans.ingest import FEED_FOLDER, store_pages
 from barflow.plans.training import train_model
 from barflow.schemas import FEED_BARS, OHLCV
 from barflow.series import BY_FEED, Series
+from barflow.sources.feature_store import read_features
 from barflow.sources.files import Location
 from barflow.sources.tables import MissingInputError, load, read_folders, read_table
 from barflow.sources.workspace import output_folder
@@ -68,12 +69,12 @@ def _progress_file(out: Location) -> Location:
 
 
 def _minute_bars(out: Location) -> DataFrame:
-    bars = read_folders(out / "bars", FEED_BARS, BY_FEED.keys, "Run the stage 'ingest' first.")
+    bars = read_folders(out / FEED_FOLDER, FEED_BARS, BY_FEED.keys, "Run the stage 'ingest' first.")
     return bars.where(F.col("timeframe") == "1m").select(*_BY_LISTING.row_key, *OHLCV)
 
 
 def _split_features(out: Location) -> DataFrame:
-    return pooled_split(read_features(out), series=_BY_LISTING)
+    return pooled_split(read_features(out, _BY_LISTING), series=_BY_LISTING)
 
 
 def _summary(out: Location) -> DataFrame:

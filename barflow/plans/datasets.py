@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import scaling, selection, splits
-from barflow.operators.features import LABEL, LABEL_TIME, build_features, input_columns
+from barflow.operators.features import LABEL, LABEL_TIME, input_columns
 from barflow.operators.splits import TRAIN, Shares, only
-from barflow.plans.features import stored_features
+from barflow.plans.features import feature_rows, stored_features
 from barflow.series import BY_SYMBOL
-from barflow.sources.tables import load, write_table
+from barflow.sources.tables import write_table
 from barflow.sources.workspace import materialize, output_folder
 
 __all__ = [
@@ -23,61 +23,66 @@ __all__ = [
 ]
 
 
-def chronological_split(spark: SparkSession, data_dir: str, **shares) -> DataFrame:
+def chronological_split(spark: SparkSession, data_dir: str, features_dir: str | None = None, **shares) -> DataFrame:
     """Assign each symbol's feature rows to training, validation and test in time order, 70/15/15."""
-    keys = materialize(build_features(load(spark, data_dir, "bars")).select(*BY_SYMBOL.row_key))
-    split = splits.chronological_split(keys, Shares(**shares))
-    return splits.with_position(split).select(*BY_SYMBOL.row_key, "pos", "split")
+    keys = materialize(feature_rows(spark, data_dir, features_dir).select(*BY_SYMBOL.row_key))
+    return splits.numbered_split(keys, Shares(**shares))
 
 
-def purged_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, **shares) -> DataFrame:
+def purged_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None, **shares
+) -> DataFrame:
     """Store the three sets cut on one time line, without rows whose labels look into a later set, and size them up."""
-    features = stored_features(spark, data_dir, label_time=True)
+    features = stored_features(spark, data_dir, features_dir, label_time=True)
     marked = splits.mark_purged(splits.pooled_split(features, Shares(**shares)))
     kept = marked.where(~F.col("purged")).drop("purged", LABEL_TIME)
     write_table(kept, output_folder(spark, out_dir, "purged_split") / "splits", folders=["split"])
     return splits.purge_summary(marked)
 
 
-def fit_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_scaler(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
     """Fit and store each symbol's standard scaler, from its training rows only."""
-    rows = _split_features(spark, data_dir)
+    rows = _split_features(spark, data_dir, features_dir)
     scaler = scaling.fit_scaler(only(rows, TRAIN), input_columns(rows), BY_SYMBOL.keys).drop("constant")
     return write_table(scaler, output_folder(spark, out_dir, "fit_scaler") / "scaler")
 
 
-def apply_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_scaler(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Standardise each symbol's model inputs in all three sets by its training statistics."""
-    rows = _split_features(spark, data_dir)
+    rows = _split_features(spark, data_dir, features_dir)
     return _scaled(rows, scaling.fit_scaler(only(rows, TRAIN), input_columns(rows), BY_SYMBOL.keys), "mean")
 
 
-def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def minmax_scale(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Scale each symbol's model inputs to the range of its training rows. Later values may fall outside it."""
-    rows = _split_features(spark, data_dir)
+    rows = _split_features(spark, data_dir, features_dir)
     return _scaled(rows, scaling.fit_minmax(only(rows, TRAIN), input_columns(rows), BY_SYMBOL.keys), "minimum")
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Correlate the model inputs with each other and with the label, within each market."""
-    features = stored_features(spark, data_dir)
+    features = stored_features(spark, data_dir, features_dir)
     return selection.feature_correlations(features, [*input_columns(features), LABEL])
 
 
-def prune_correlated_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def prune_correlated_features(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None, **options
+) -> DataFrame:
     """Choose for each market the inputs that are neither constant nor near-copies of others in its training rows."""
-    rows = _split_features(spark, data_dir)
+    rows = _split_features(spark, data_dir, features_dir)
     return selection.prune_correlated_features(only(rows, TRAIN), input_columns(rows), **options)
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Measure how far each input's distribution has moved since the training period, as a cue for retraining."""
-    rows = _split_features(spark, data_dir)
+    rows = _split_features(spark, data_dir, features_dir)
     return selection.feature_drift(rows, input_columns(rows))
 
 
-def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.chronological_split(stored_features(spark, data_dir))
+def _split_features(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
+    return splits.chronological_split(stored_features(spark, data_dir, features_dir))
 
 
 def _scaled(rows: DataFrame, scaler: DataFrame, centre: str) -> DataFrame:

@@ -12,18 +12,16 @@ from barflow.operators.features import LABEL_TIME, STANDARD, ExtraFeature, Featu
 from barflow.operators.quality import profile_table
 from barflow.operators.slices import head
 from barflow.parallel import concurrently
-from barflow.plans.ingest import bar_store, load_deliveries
+from barflow.plans.ingest import load_bars, load_deliveries, started_store
 from barflow.series import BY_SYMBOL, Series
-from barflow.sources.batches import BatchTable
+from barflow.sources.feature_store import FeatureStore, read_features, replace_features
 from barflow.sources.files import Location
 from barflow.sources.reports import publish
-from barflow.sources.tables import SchemaMismatchError, load, read_table, write_table
+from barflow.sources.tables import SchemaMismatchError
 from barflow.sources.workspace import materialize, output_folder
 
 __all__ = ["build_features", "extended_features", "model_inputs", "refresh_features"]
 
-FEATURE_TABLE = "features.parquet"
-
 LIQUIDITY_FEATURES = (
     ExtraFeature("range_per_volume", lambda _: F.try_divide(F.abs(F.col("high") - F.col("low")), "volume")),
     ExtraFeature("volume_sma_60", lambda window: rolling_mean("volume", window, 60), look_back=59),
@@ -40,7 +38,7 @@ def write_features(
         publish(out, **{f"{name}_profile": profile, f"{name}_head": head(table, series=series)})
 
     steps = [
-        lambda: write_table(features.build_features(bars, spec, series, label_time), out / FEATURE_TABLE),
+        lambda: replace_features(features.build_features(bars, spec, series, label_time), out, series),
         lambda: describe("bars", bars),
     ]
     stored, _ = concurrently(out.spark, steps)
@@ -48,30 +46,24 @@ def write_features(
     return stored
 
 
-def has_features(folder: Location) -> bool:
-    return (folder / FEATURE_TABLE).exists()
-
-
-def read_features(folder: Location) -> DataFrame:
-    advice = "Build the feature table first, with the job build_features or the stage 'features'."
-    return read_table(folder / FEATURE_TABLE, advice=advice)
-
-
-def feature_rows(spark: SparkSession, data_dir: str, label_time: bool = False) -> DataFrame:
-    """The feature table among the inputs, with any features added to it, or else the standard features of the bars."""
-    inputs = Location(spark, str(data_dir))
-    if not has_features(inputs):
-        return features.build_features(load(spark, data_dir, "bars"), label_time=label_time)
-    table = read_features(inputs)
+def feature_rows(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None, label_time: bool = False
+) -> DataFrame:
+    """The feature table that a job stored in ``features_dir``, or without one the standard features of the bars."""
+    if features_dir is None:
+        return features.build_features(load_bars(spark, data_dir), label_time=label_time)
+    table = read_features(Location(spark, str(features_dir)))
     if label_time and LABEL_TIME not in table.columns:
-        raise SchemaMismatchError(f"This job needs {inputs / FEATURE_TABLE} to be built with label_time=True.")
+        raise SchemaMismatchError(f"This job needs the features in {features_dir} to be built with label_time=True.")
     return table
 
 
-def stored_features(spark: SparkSession, data_dir: str, label_time: bool = False) -> DataFrame:
+def stored_features(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None, label_time: bool = False
+) -> DataFrame:
     """``feature_rows`` for a job that passes over them several times: if they have to be built, that happens once."""
-    rows = feature_rows(spark, data_dir, label_time)
-    return rows if has_features(Location(spark, str(data_dir))) else materialize(rows)
+    rows = feature_rows(spark, data_dir, features_dir, label_time)
+    return materialize(rows) if features_dir is None else rows
 
 
 def build_features(
@@ -79,12 +71,12 @@ def build_features(
 ) -> DataFrame:
     """Build and store the feature table: 14 volume and price features, the future close and the direction label."""
     out = output_folder(spark, out_dir, "build_features")
-    return write_features(load(spark, data_dir, "bars"), out, FeatureSpec(**spec), label_time=label_time)
+    return write_features(load_bars(spark, data_dir), out, FeatureSpec(**spec), label_time=label_time)
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build what a model may see: the key, the 19 standard inputs and the label, without the future close."""
-    return features.select_features(features.build_features(load(spark, data_dir, "bars")))
+    return features.select_features(features.build_features(load_bars(spark, data_dir)))
 
 
 def extended_features(
@@ -92,18 +84,17 @@ def extended_features(
 ) -> DataFrame:
     """Build model inputs that include features of the caller's own and leave out the future close."""
     spec = FeatureSpec(extras=tuple(extras))
-    return features.select_features(features.build_features(load(spark, data_dir, "bars"), spec))
+    return features.select_features(features.build_features(load_bars(spark, data_dir), spec))
 
 
 def refresh_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append new candles to the stored bars, bring the feature table up to date, and return the rows it gained.
 
-    Those include older bars whose labels have only now become known.
+    Those include older bars whose labels have only now become known, and rows that changed with corrected bars.
     """
     out = output_folder(spark, out_dir, "refresh_features")
-    bars = bar_store(out, load(spark, data_dir, "bars"))
-    table = BatchTable(out / "features", features.feature_schema())
-    if not table.batches():
-        table.append(features.build_features(bars.read()))
-    bars.append(incremental_bars(bars.read(), load_deliveries(spark, data_dir)))
-    return table.append(features.missing_features(bars.read(), table.read()))
+    bars, stored = started_store(out, data_dir), FeatureStore(out)
+    if not stored.table.batches():
+        stored.refresh(bars)
+    bars.append(incremental_bars(bars.current(), load_deliveries(spark, data_dir)))
+    return stored.refresh(bars)

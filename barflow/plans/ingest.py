@@ -8,13 +8,13 @@ from barflow.operators.cleaning import as_series
 from barflow.operators.markets import with_exchange
 from barflow.operators.quality import profile_table
 from barflow.parallel import concurrently, spread
-from barflow.schemas import OHLCV
+from barflow.schemas import BARS, OHLCV
 from barflow.series import BY_FEED, BY_SYMBOL
 from barflow.sources import bar_files
 from barflow.sources.batches import BatchTable
 from barflow.sources.files import Location
 from barflow.sources.reports import publish
-from barflow.sources.tables import load
+from barflow.sources.tables import input_location, load
 from barflow.sources.workspace import materialize, output_folder
 
 __all__ = [
@@ -33,27 +33,45 @@ __all__ = [
     "write_bars_by_year",
 ]
 
+FEED_FOLDER = "feed_bars"
+
+
+def parsed_pages(landed: DataFrame) -> DataFrame:
+    return materialize(pages.parse_pages(spread(landed)))
+
 
 def store_pages(landed: DataFrame, out: Location) -> DataFrame:
-    """Write the bars of landed pages to ``<out>/bars``, report on both, and return the store."""
-    landed = spread(landed)
+    """Write the bars of landed pages to ``<out>/feed_bars``, report on those and the pages, and return the store."""
+    parsed = parsed_pages(landed)
     steps = [
-        lambda: bar_files.write_bars(pages.ingest_bars(landed), out / "bars"),
-        lambda: publish(out, page_problems=pages.page_problems(landed)),
+        lambda: bar_files.write_bars(pages.ingest_bars(parsed), out / FEED_FOLDER),
+        lambda: publish(out, page_problems=pages.page_problems(parsed)),
     ]
     stored, _ = concurrently(out.spark, steps)
     publish(out, stored_bars=profile_table(stored.drop("series_name"), BY_FEED))
     return stored
 
 
-def bar_store(out: Location, history: DataFrame) -> BatchTable:
-    """The bar store in ``<out>/bars``. If there is none yet, it starts as a copy of ``history``."""
-    store = BatchTable(out / "bars", history.schema)
+def bar_store(out: Location) -> BatchTable:
+    """The store in ``<out>/bars``, with one bar per symbol and minute, which all jobs that change bars share."""
+    return BatchTable(out / "bars", BARS)
+
+
+def started_store(out: Location, data_dir: str) -> BatchTable:
+    """The ``bar_store``. If there is none yet, it starts as a copy of the input table ``bars``."""
+    store = bar_store(out)
     if not store.batches():
-        store.append(history)
+        store.append(load_bars(out.spark, data_dir))
     return store
 
 
+def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input table ``bars`` or, in a folder that lacks it, the current bars of the store that jobs keep there."""
+    store = bar_store(Location(spark, str(data_dir)))
+    is_store = not input_location(spark, data_dir, "bars").exists() and store.batches()
+    return store.current() if is_store else load(spark, data_dir, "bars")
+
+
 def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw candles that have a time, in the bar types."""
     return as_series(load(spark, data_dir, "raw_candles"))
@@ -84,24 +102,24 @@ def dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the candles that are later than their symbol's stored bars, and return what was appended."""
-    store = bar_store(output_folder(spark, out_dir, "incremental_bars"), load(spark, data_dir, "bars"))
-    return store.append(deliveries.incremental_bars(store.read(), load_deliveries(spark, data_dir)))
+    store = started_store(output_folder(spark, out_dir, "incremental_bars"), data_dir)
+    return store.append(deliveries.incremental_bars(store.current(), load_deliveries(spark, data_dir)))
 
 
 def backfill_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert every candle that the store lacks, however old, and return the store with each bar's ``origin``."""
-    history = load(spark, data_dir, "bars").withColumn("origin", F.lit("stored"))
-    store = bar_store(output_folder(spark, out_dir, "backfill_bars"), history)
-    store.append(deliveries.absent_bars(store.read(), load_deliveries(spark, data_dir)))
-    return store.read()
+    store = started_store(output_folder(spark, out_dir, "backfill_bars"), data_dir)
+    store.append(deliveries.absent_bars(store.current(), load_deliveries(spark, data_dir)))
+    changes = deliveries.with_origin(store.initial(), store.changes(after=0))
+    return deliveries.overlay(store.initial().withColumn("origin", F.lit("stored")), materialize(changes))
 
 
 def upsert_bar_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let the last complete delivery of each candle replace the stored bar, and return the store with ``action``."""
-    history = load(spark, data_dir, "bars").withColumn("action", F.lit("unchanged"))
-    store = bar_store(output_folder(spark, out_dir, "upsert_bar_revisions"), history)
+    store = started_store(output_folder(spark, out_dir, "upsert_bar_revisions"), data_dir)
     store.append(deliveries.revised_bars(store.current(), load_deliveries(spark, data_dir)))
-    return store.current()
+    changes = deliveries.with_action(store.initial(), store.changes(after=0))
+    return deliveries.overlay(store.initial().withColumn("action", F.lit("unchanged")), materialize(changes))
 
 
 def consolidate_bars(spark: SparkSession, data_dir: str) -> DataFrame:

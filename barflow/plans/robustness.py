@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions import metrics
 from barflow.functions.times import time_literal
-from barflow.models.boosting import Boosting, TrainingSet, fit_trees, train_classifier
+from barflow.models.boosting import Boosting, train_classifier
 from barflow.models.ensemble import model_table
 from barflow.models.scoring import predict
 from barflow.operators.evaluation import classification_metrics
@@ -39,17 +39,18 @@ def tune_classifier(
     out_dir: str | None = None,
     max_depths: Sequence[int] = (3, 6),
     learning_rates: Sequence[float] = (0.05, 0.1),
+    features_dir: str | None = None,
     **settings,
 ) -> DataFrame:
     """Try each tree depth and learning rate, save the model with the lowest validation loss, and list all results."""
-    rows = pooled_split(stored_features(spark, data_dir))
-    training, val = TrainingSet.of(only(rows, TRAIN), input_columns(rows)), only(rows, VAL)
+    rows = pooled_split(stored_features(spark, data_dir, features_dir))
+    val = only(rows, VAL)
 
     def candidate(max_depth: int, learning_rate: float) -> DataFrame:
         tried = Boosting(max_depth=max_depth, learning_rate=learning_rate, **settings)
-        ensemble = train_classifier(training, val, tried).ensemble
-        facts = {**asdict(tried), "best_round": ensemble.rounds}
-        model = model_table(spark, {f"depth_{max_depth}_rate_{learning_rate}": ensemble})
+        fit = train_classifier(rows, input_columns(rows), tried)
+        facts = {**asdict(tried), "best_round": fit.best_round, "train_rows": fit.train_rows}
+        model = model_table(spark, {f"depth_{max_depth}_rate_{learning_rate}": fit.ensemble})
         return model.withColumns({name: F.lit(value) for name, value in facts.items()})
 
     fits = [partial(candidate, *choice) for choice in product(max_depths, learning_rates)]
@@ -62,7 +63,7 @@ def tune_classifier(
     return results.select(
         "max_depth",
         "learning_rate",
-        F.lit(training.rows).cast("bigint").alias("train_rows"),
+        F.col("train_rows").cast("bigint"),
         "val_rows",
         "best_round",
         "val_log_loss",
@@ -72,11 +73,16 @@ def tune_classifier(
 
 
 def walk_forward_retraining(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = 5, **settings
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folds: int = 5,
+    features_dir: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Cut history into periods and forecast each with a model fitted on the labels known when it began."""
     out = output_folder(spark, out_dir, "walk_forward_retraining")
-    features = stored_features(spark, data_dir, label_time=True)
+    features = stored_features(spark, data_dir, features_dir, label_time=True)
     rows = pooled_folds(features, folds)
     begins = dict(rows.groupBy("fold").agg(F.min("timestamp")).collect())
     known = {f"fold_{k}": features.where(F.col(LABEL_TIME) < time_literal(begins.get(k))) for k in range(1, folds)}
@@ -93,9 +99,9 @@ def walk_forward_retraining(
     return stored
 
 
-def cross_asset_holdout(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def cross_asset_holdout(spark: SparkSession, data_dir: str, features_dir: str | None = None, **settings) -> DataFrame:
     """Fit a model on each asset class alone, and evaluate it on the validation period of every class."""
-    features = stored_features(spark, data_dir)
+    features = stored_features(spark, data_dir, features_dir)
     asset_class = F.col("asset_class")
     rows = with_market(pooled_split(features), load(spark, data_dir, "markets"), "asset_class")
     rows = rows.where(asset_class.isNotNull())
@@ -122,9 +128,9 @@ def _fit_each(spark: SparkSession, trains: dict[str, DataFrame], inputs: list[st
     """A small model for each named set of training rows, fitted side by side, with its ``train_rows``."""
 
     def fit(name: str) -> DataFrame:
-        training = TrainingSet.of(trains[name], inputs)
-        model = model_table(spark, {name: fit_trees(training, replace(SMALL_MODEL, **settings))})
-        return model.withColumn("train_rows", F.lit(training.rows))
+        rows = trains[name].withColumn("split", F.lit(TRAIN))
+        fitted = train_classifier(rows, inputs, replace(SMALL_MODEL, **settings))
+        return model_table(spark, {name: fitted.ensemble}).withColumn("train_rows", F.lit(fitted.train_rows))
 
     none = empty_table(spark, f"{SAVED_MODELS}, train_rows bigint")
     return reduce(DataFrame.union, concurrently(spark, [partial(fit, name) for name in trains]), none)

@@ -16,16 +16,18 @@ from barflow.sources.workspace import output_folder
 __all__ = ["early_stop", "export_importances", "score_saved_models", "select_best_model", "validation_curve"]
 
 
-def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_saved_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
     """Score the whole feature table with every saved model and store the predictions."""
-    features = feature_rows(spark, data_dir)
+    features = feature_rows(spark, data_dir, features_dir)
     predictions = scoring.predict(features, load(spark, data_dir, "saved_models"), [*BY_SYMBOL.row_key, LABEL])
     return write_table(predictions, output_folder(spark, out_dir, "score_saved_models") / "predictions")
 
 
-def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_curve(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Trace each saved model's validation log loss after every boosting round."""
-    val = only(pooled_split(stored_features(spark, data_dir)), VAL)
+    val = only(pooled_split(stored_features(spark, data_dir, features_dir)), VAL)
     return scoring.validation_curve(val, load(spark, data_dir, "saved_models"))
 
 
@@ -41,9 +43,11 @@ def export_importances(spark: SparkSession, data_dir: str, out_dir: str | None =
     return top
 
 
-def select_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def select_best_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
     """Save the model with the lowest validation loss as the current one, and evaluate only it on the test period."""
-    rows, models = pooled_split(stored_features(spark, data_dir)), load(spark, data_dir, "saved_models")
+    rows, models = pooled_split(stored_features(spark, data_dir, features_dir)), load(spark, data_dir, "saved_models")
     best = (
         scoring.predict_proba(only(rows, VAL), models, [LABEL])
         .groupBy("model")

@@ -1,21 +1,38 @@
 """Tables that change in batches and survive a stop at any moment."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import and_, attrgetter, or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.functions.times import day_of
 from barflow.operators.deliveries import dedup_bars, stored_counterparts
+from barflow.operators.lookups import attach
 from barflow.schemas import extended
 from barflow.series import BY_SYMBOL, Series
 from barflow.sources.files import Location
-from barflow.sources.tables import empty_table, is_complete, write_table
+from barflow.sources.tables import empty_table, is_complete, read_table, write_table
+
+# A row that is written with this column true removes its key.
+REMOVED = "_removed"
 
 _BATCH = "batch"
 _DAY = "_day"
+# Where batches lie: as written, after each of three steps of compaction, and as a replacement of the whole table.
+_LEVELS = (None, "merged_1", "merged_2", "merged_3", "whole")
+# So many series with the earliest starts get a filter of their own, lest one old start make a read go far back for all.
+_EARLY_SERIES = 32
+
+
+class _Part(NamedTuple):
+    level: int
+    batch: int
 
 
 @dataclass(frozen=True)
@@ -25,63 +42,139 @@ class BatchTable:
     Appending files to a plain Parquet folder is not atomic, and rewriting it puts the history at risk. Here a batch
     counts only once Spark has marked its folder complete, a repeated batch replaces its own folder, and earlier
     batches are never touched. A row is updated by writing its key again in a later batch.
+
+    Every ``fan_in`` batches are compacted into one folder, which readers use instead; the batches themselves stay as
+    a log of changes. Spark skips Parquet data by dates but not by zone-less times, so files also hold each row's day.
     """
 
     location: Location
     schema: str | StructType
     series: Series = BY_SYMBOL
+    fan_in: int = 16
+
+    @classmethod
+    def open(cls, location: Location, series: Series = BY_SYMBOL, advice: str = "") -> "BatchTable":
+        """A table that has been written, with the columns that it has."""
+        table = cls(location, "", series)
+        first = read_table(table._folder(next(iter(table._parts()), _Part(0, -1))), advice=advice)
+        return cls(location, first.drop(_DAY, REMOVED).schema, series)
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches. Only the last folder can be half written."""
-        prefix = f"{_BATCH}="
-        numbers = sorted(int(name.removeprefix(prefix)) for name in self.location.names() if name.startswith(prefix))
-        if numbers and not is_complete(self._folder(numbers[-1])):
-            numbers.pop()
-        return [number for number in numbers if before is None or number < before]
+        """The numbers of the folders that make up the table. A compacted one has that of its last batch."""
+        return [part.batch for part in self._parts(before)]
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store rows as the given batch and return them as read back."""
-        return write_table(rows, self._folder(batch))
+        return self._write(rows, _Part(0, batch))
 
     def append(self, rows: DataFrame) -> DataFrame:
+        """Store rows with distinct keys as the next batch."""
+        self.compact()
         return self.write(rows, max(self.batches(), default=-1) + 1)
 
-    def upsert(self, changes: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Store as the given batch what ``combine`` makes of the changes and the earlier rows with their keys.
-
-        Spark skips Parquet data by dates but not by zone-less times. The files therefore also hold each row's day, so
-        that recent changes do not read the whole history.
-        """
-        day = day_of(self.series.time)
-        if earlier := self.batches(before=batch):
-            first_day = changes.agg(F.min(day)).first()[0]
-            stored = self._read(earlier, extended(changes.schema, changes.columns, f"{_DAY} date"))
-            recent = stored.where(F.col(_DAY).isNull() | (F.col(_DAY) >= first_day)).drop(_DAY)
-            changes = combine(changes.unionByName(self._newest(stored_counterparts(recent, changes, self.series))))
-        self.write(changes.withColumn(_DAY, day), batch)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table."""
+        whole, last = len(_LEVELS) - 1, [_Part(0, -1), *self._parts()][-1]
+        return self._write(rows, _Part(whole, last.batch + (last.level != whole)))
+
+    def upsert(self, changes: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store as the given batch what ``combine`` makes of the changes and the earlier rows with their keys."""
+        self.compact(before=batch)
+        if self.batches(before=batch):
+            earlier = stored_counterparts(self._on_days_of(changes, batch), changes, self.series)
+            changes = combine(changes.unionByName(self._visible(self._newest(earlier))))
+        return self.write(changes, batch)
+
+    def compact(self, before: int | None = None) -> None:
+        """Merge each level that has ``fan_in`` folders into one of the next. Only for tables with unique keys."""
+        for level in range(len(_LEVELS) - 2):
+            parts = [part for part in self._parts(before) if part.level == level]
+            if len(parts) < self.fan_in:
+                return
+            self._write(self._newest(self._read(parts)).drop(_BATCH), _Part(level + 1, parts[-1].batch))
 
     def read(self) -> DataFrame:
-        """Every row written. For a table that is only appended to, this is its content."""
-        return self._read(self.batches()).drop(_BATCH)
+        """The content of a table in which no key is written twice."""
+        return self._visible(self._read(self._parts()))
 
     def current(self) -> DataFrame:
-        """The newest version of every row. The first batch is usually the bulk, so it is kept out of the grouping."""
-        batches = self.batches()
-        first = self._read(batches[:1]).drop(_BATCH)
-        if len(batches) <= 1:
-            return first
-        later = self._read(batches[1:])
-        untouched = first.join(later, self.series.time_order, "left_anti")
-        return self._newest(later).unionByName(untouched)
-
-    def _folder(self, batch: int) -> Location:
-        return self.location / f"{_BATCH}={batch}"
+        """The newest version of every row."""
+        return self._current(F.lit(True))
+
+    def initial(self) -> DataFrame:
+        """The rows of the very first batch."""
+        return self._visible(self._read([_Part(0, 0)]))
+
+    def changes(self, after: int) -> DataFrame:
+        """The newest version of the rows written since a batch."""
+        later = [_Part(0, batch) for batch in self._complete(0) if batch > after]
+        return self._visible(self._newest(self._read(later)))
+
+    def on_days_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The table's rows on the days that ``rows`` touch. Other days are skipped in the files."""
+        return self._visible(self._newest(self._on_days_of(rows, before)))
+
+    def after(self, starts: DataFrame) -> DataFrame:
+        """For each series in ``starts``, its rows later than the time given there, or all of them if that is null."""
+        keys, time = self.series.keys, self.series.time
+        early = starts.select(*keys, day_of(time).alias(_DAY)).orderBy(_DAY).take(_EARLY_SERIES + 1)
+        reached = [F.lit(True) if row[_DAY] is None else F.col(_DAY) >= row[_DAY] for row in early]
+        own = [reduce(and_, (F.col(key) == row[key] for key in keys), since) for row, since in zip(early, reached)]
+        rows = self._current(reduce(or_, own[:_EARLY_SERIES] + reached[_EARLY_SERIES:], F.lit(False)))
+        started = attach(rows, starts.select(*keys, F.col(time).alias("_start")), keys)
+        return started.where(F.col("_start").isNull() | (F.col(time) > F.col("_start"))).select(*rows.columns)
+
+    def _current(self, wanted: Column) -> DataFrame:
+        """The oldest folder is usually the bulk, so it is kept out of the grouping."""
+        parts = self._parts()
+        first, later = (self._read(own).where(wanted) for own in (parts[:1], parts[1:]))
+        if len(parts) <= 1:
+            return self._visible(first)
+        return self._visible(self._newest(later).unionByName(first.join(later, self.series.time_order, "left_anti")))
+
+    def _on_days_of(self, rows: DataFrame, before: int | None) -> DataFrame:
+        parts = self._parts(before)
+        days = rows.select(day_of(self.series.time)).distinct().collect() if parts else []
+        return self._read(parts).where(F.col(_DAY).isin([day for (day,) in days]))
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The folders that no other stands for, oldest first."""
+        parts, names = [], self.location.names()
+        for level in (level for level in reversed(range(len(_LEVELS))) if not level or _LEVELS[level] in names):
+            covered = parts[-1].batch if parts else -1
+            wanted = (batch for batch in self._complete(level) if before is None or batch < before)
+            parts += [_Part(level, batch) for batch in wanted if batch > covered]
+        return parts
+
+    def _complete(self, level: int) -> list[int]:
+        """Only a level's last folder can be half written."""
+        prefix, names = f"{_BATCH}=", self._level(level).names()
+        numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return numbers if not numbers or is_complete(self._folder(_Part(level, numbers[-1]))) else numbers[:-1]
+
+    def _level(self, level: int) -> Location:
+        return self.location / _LEVELS[level] if level else self.location
+
+    def _folder(self, part: _Part) -> Location:
+        return self._level(part.level) / f"{_BATCH}={part.batch}"
+
+    def _write(self, rows: DataFrame, part: _Part) -> DataFrame:
+        dated = rows.withColumn(_DAY, day_of(self.series.time)) if self.series.time in rows.columns else rows
+        return write_table(dated, self._folder(part)).drop(_DAY)
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        own = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        schema = extended(own, own.names, f"{_DAY} date, {REMOVED} boolean, {_BATCH} int")
+
+        def of_level(level: int, own_parts: Sequence[_Part]) -> DataFrame:
+            reader = self.location.spark.read.schema(schema).option("basePath", self._level(level).path)
+            return reader.parquet(*(self._folder(part).path for part in own_parts))
+
+        levels = [of_level(level, list(own_parts)) for level, own_parts in groupby(parts, attrgetter("level"))]
+        return reduce(DataFrame.union, levels) if levels else empty_table(self.location.spark, schema)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return dedup_bars(versions, self.series, arrival=(_BATCH,), keep="last").drop(_BATCH)
+        return dedup_bars(versions, self.series, arrival=(_BATCH,), keep="last")
 
-    def _read(self, batches: list[int], schema: StructType | None = None) -> DataFrame:
-        if not batches:
-            return empty_table(self.location.spark, self.schema)
-        reader = self.location.spark.read.schema(schema or self.schema).option("basePath", self.location.path)
-        return reader.parquet(*(self._folder(batch).path for batch in batches))
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(_DAY, REMOVED, _BATCH)

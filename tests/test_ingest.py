@@ -74,7 +74,7 @@ def test_folder_names_are_ascii_and_a_symbol_filter_reads_one_folder(spark, tmp_
     pages = [page(1, [candle(0)], "霧/A+B"), page(2, [candle(0)], "AAA/BBB")]
     stored = ingest.ingest_bars(spark, write_tables(tmp_path / "in", candle_pages=pages), folder.path)
     assert all(path.name.isascii() for path in tmp_path.rglob("*"))
-    for other in tmp_path.glob("bars/*/symbol=AAA%2FBBB/*/*.parquet"):
+    for other in tmp_path.glob("feed_bars/*/symbol=AAA%2FBBB/*/*.parquet"):
         other.write_text("corrupted on purpose, so that reading it would fail")
     assert [row.series_name for row in stored.where(F.col("symbol") == "霧/A+B").collect()] == ["霧_A+B_1m"]
 
@@ -132,17 +132,20 @@ def test_validation_stops_at_a_wrong_schema(spark, folder):
         quality.validate_bars(spark, folder.path)
 
 
-def test_an_archive_written_by_pandas_is_read_with_its_symbols(spark, tmp_path, folder):
+def test_an_archive_written_by_pandas_is_read_with_its_symbols(spark, tmp_path, folder, capsys):
     index = pd.date_range("2022-03-13 01:58", periods=5, freq="min", name="timestamp")
-    symbols = ["AAA/BBB", ".IDX/A:B", "霧 %2F+/="]
+    symbols = ["AAA/BBB", "A.A/B:C", ".IDX/A:B", ".X/copy-Y", "霧 %2F+/="]
     for symbol in symbols:
         series = tmp_path / f"symbol={quote(symbol, safe='')}"
         series.mkdir()
-        frame = pd.DataFrame({name: range(5) for name in OHLCV}, index)
+        frame = pd.DataFrame({name: range(5) for name in OHLCV}, index, dtype=float)
         frame.to_parquet(series / f"{symbol.replace('/', '_')}_1m.parquet", row_group_size=2)
     expected = [(symbol, time.to_pydatetime(), *[i] * 5) for symbol in symbols for i, time in enumerate(index)]
     for symbol_of in (symbol_from_folder, symbol_from_file_name):
         assert_same(read_series_files(folder, symbol_of).drop("file_name"), table(spark, expected, BARS))
+    read_series_files(folder).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "Arrow" not in plan and "Python" not in plan
     with pytest.raises(MissingInputError, match="archive"):
         read_series_files(folder / "nowhere")
 

@@ -3,9 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.cli import jobs
+from barflow.operators import pages
+from barflow.operators.blocks import Blocks
+from barflow.operators.slices import bars_since
 from barflow.operators.splits import pooled_split
+from barflow.plans.ingest import parsed_pages
+from barflow.series import BY_SYMBOL
+from barflow.sources.bar_files import write_bars_by_year
 from barflow.sources.tables import load
 
 
@@ -20,12 +27,13 @@ def plan_of(spark, data_root, small_blocks, capsys):
     return lambda name: final_plan(jobs()[name](spark, str(data_root / "sf0.01")), capsys)
 
 
-def test_features_take_one_shuffle_and_it_splits_symbols(plan_of):
-    (shuffle,) = re.findall(r"- Exchange (.*)", plan_of("extended_features"))
+def test_features_shuffle_the_bars_once_and_that_splits_symbols(plan_of):
+    """The other shuffles move one summary row per block."""
+    (shuffle,) = re.findall(r"- Exchange (.*REPARTITION.*)", plan_of("extended_features"))
     assert re.match(r"hashpartitioning\(symbol#\d+, _block#", shuffle)
 
 
-@pytest.mark.parametrize("name", ["volume_ema", "on_balance_volume", "resample_bars"])
+@pytest.mark.parametrize("name", ["extended_features", "volume_ema", "on_balance_volume", "resample_bars"])
 def test_later_passes_reuse_the_first_shuffle(plan_of, name):
     plan = plan_of(name)
     assert plan.count("FileScan") == 1
@@ -51,3 +59,31 @@ def test_the_pooled_split_moves_no_rows(spark, odd_dir, capsys):
 @pytest.mark.parametrize("name", ["extended_features", "on_balance_volume"])
 def test_series_that_need_no_cutting_are_shuffled_once(spark, data_root, capsys, name):
     assert final_plan(jobs()[name](spark, str(data_root / "sf0.01")), capsys).count("Exchange") == 1
+
+
+def test_cutting_blocks_counts_the_rows_once(spark, odd_dir, small_blocks):
+    bars, seen = load(spark, odd_dir, "bars"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert not Blocks.cut(bars.mapInArrow(counted, bars.schema), BY_SYMBOL, back=20).unsplit
+    assert seen.value == bars.count()
+
+
+def test_bars_and_problems_come_from_one_parse(spark, odd_dir, capsys):
+    parsed = parsed_pages(load(spark, odd_dir, "candle_pages"))
+    assert all("payload" not in final_plan(use(parsed), capsys) for use in (pages.ingest_bars, pages.page_problems))
+
+
+def test_the_split_of_a_series_follows_from_its_positions(plan_of):
+    plan = plan_of("chronological_split")
+    assert len(re.findall(r"- Exchange", plan)) == 1 and re.search(r"CASE WHEN \(pos#", plan)
+
+
+def test_a_page_of_history_skips_earlier_years(spark, odd_dir, folder, capsys):
+    bars = load(spark, odd_dir, "bars").withColumns({"exchange": F.lit("north"), "timeframe": F.lit("1m")})
+    bars_since(write_bars_by_year(bars, folder)).explain("formatted")
+    assert re.search(r"PartitionFilters: .*year#\d+ >= 2022", capsys.readouterr().out)

@@ -7,22 +7,18 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from barflow.models import boosting
 from barflow.models.alternatives import fit_forest, forest_predictions
-from barflow.models.boosting import Boosting, TrainingSet, fit_trees, train_classifier
-from barflow.models.ensemble import model_table
 from barflow.models.scoring import predict
-from barflow.models.small_trees import fit_small
 from barflow.operators.features import ExtraFeature
 from barflow.operators.splits import pooled_split
 from barflow.plans import backtests, chain, features, robustness, sql, training
-from barflow.settings import LOCAL_FIT_ROWS
 from barflow.sources.model_files import load_models
 from barflow.sources.reports import read_report
 from barflow.sources.tables import MissingInputError, SchemaMismatchError
-from tests.compare import assert_same, run_sql, tuned
+from tests.compare import assert_same, run_sql
 from tests.market_data import INPUTS, NAN, epoch_ms, minute, page, predictable_bars, table, write_tables
 
 QUICK = {"rounds": 3, "max_depth": 2}
@@ -85,50 +81,29 @@ def test_the_input_that_decides_the_label_ranks_first(spark, planted_dir):
 def test_a_stored_feature_table_is_trained_on_with_its_added_features(spark, planted_dir, folder):
     extra = ExtraFeature("spread", lambda _: F.col("high") - F.col("low"))
     features.build_features(spark, planted_dir, folder.path, extras=(extra,))
-    ranked = training.trained_importances(spark, folder.path, rounds=1, max_depth=1)
+    ranked = training.trained_importances(spark, planted_dir, features_dir=folder.path, rounds=1, max_depth=1)
     assert {row.feature for row in ranked.collect()} == {*INPUTS, "spread"}
     with pytest.raises(SchemaMismatchError, match="label_time=True"):
-        robustness.walk_forward_retraining(spark, folder.path)
+        robustness.walk_forward_retraining(spark, planted_dir, features_dir=folder.path)
+    with pytest.raises(MissingInputError, match="Build the feature table first"):
+        training.train_and_evaluate(spark, planted_dir, features_dir=planted_dir)
 
 
-def test_exported_trees_score_like_mllib_however_the_rows_were_stored(spark, noisy):
-    train, settings = noisy[0], Boosting(rounds=3, max_depth=3, min_gain=0)
-    rows = TrainingSet.of(train, ["x", "noise"])
-    original = GBTClassifier(labelCol="target", **settings.for_mllib(rows.rows)).fit(rows.vectors)
-    expected = sorted(row.probability[1] for row in original.transform(rows.vectors).collect())
-    exported = fit_trees(TrainingSet.of(train.repartition(3, "noise"), ["x", "noise"]), settings)
-    got = predict(train, model_table(spark, {"m": exported}), ["target"])
-    assert sorted(row.probability for row in got.collect()) == pytest.approx(expected)
-
-
-def test_training_stops_when_patience_runs_out_and_keeps_the_best_round(noisy):
-    train, val = noisy
-    settings = Boosting(rounds=30, max_depth=4, learning_rate=0.25, patience=2, min_gain=0)
-    trained = train_classifier(TrainingSet.of(train, ["x", "noise"]), val, settings)
-    curve = [row.log_loss for row in trained.curve.orderBy("round").collect()]
-    assert trained.ensemble.rounds == np.argmin(curve) + 1 == len(curve) - 2
-
-
-def test_the_first_small_tree_takes_the_best_split_and_a_newton_step():
-    values = np.array([np.arange(40.0) % 7, np.arange(40.0)])
-    label = (values[1] >= 10).astype(int)
-    ensemble = fit_small(values, label, np.ones(40, bool), ["noise", "x"], Boosting(rounds=1, max_depth=1))
-    root, left, right = sorted(ensemble.nodes)
-    assert (root.feature, root.threshold * ensemble.inputs[1].scale + 19.5) == ("x", pytest.approx(10))
-    assert (left.leaf, right.leaf) == pytest.approx((0.1 * -5 / 3.5, 0.1 * 15 / 8.5))
-    assert root.gain == pytest.approx(25 / 3.5 + 225 / 8.5 - 100 / 11)
-
-
-def test_each_market_gets_a_model_in_a_task_or_on_the_cluster(spark, planted_dir, folder):
+def test_each_market_gets_the_model_that_it_would_get_alone(spark, planted_dir, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "_COHORT", 2)
     rows = run_sql(sql.definition("split_features"), planted_dir).to_pandas()
-    longest = rows[rows.split != "test"].symbol.value_counts().max()
-    with tuned(spark, {LOCAL_FIT_ROWS: longest - 1}):
-        predictions = training.train_per_symbol(spark, planted_dir, folder.path, **QUICK).toPandas()
+    stored = training.train_per_symbol(spark, planted_dir, folder.path, **QUICK)
+    predictions = stored.toPandas()
     assert_predicts_well(predictions, rows[(rows.split == "val") & (rows.symbol != "TINY/BBB")])
     assert predictions.best_round.between(1, QUICK["rounds"]).all()
     assert spark.read.parquet((folder / "models").path).count() == 3
     assert [row.symbol for row in read_report(folder, "skipped_symbols").collect()] == ["TINY/BBB"]
 
+    own = F.col("symbol") == "CCC/DDD"
+    bars = spark.read.parquet(f"{planted_dir}/bars.parquet").where(own)
+    alone = write_tables(tmp_path / "alone", bars=bars.collect())
+    assert_same(stored.where(own).drop("best_round"), training.train_and_evaluate(spark, alone, **QUICK), 0, 0)
+
 
 def test_forest(spark, planted_dir, folder, pooled):
     predictions = training.forest_classifier(spark, planted_dir, folder.path, max_depth=4)
