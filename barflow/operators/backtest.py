@@ -7,12 +7,12 @@ at the close of the forecast's bar. Returns are logarithms unless a docstring sa
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.scalar import is_positive, log_ratio
 from barflow.functions.times import MINUTE, day_of, elapsed
-from barflow.functions.windows import previous
+from barflow.functions.windows import previous, so_far
 from barflow.operators.blocks import Blocks
 from barflow.operators.evaluation import latest_forecasts
 from barflow.operators.markets import with_market
@@ -82,6 +82,50 @@ def strategy_performance(curve: DataFrame, series: Series = BY_STRATEGY) -> Data
     )
 
 
+def portfolio_returns(returns: DataFrame) -> DataFrame:
+    """Each forecaster's result per day with a signal. Markets share its capital from their first day to their last.
+
+    Idle markets are only counted, as a running sum of those that have begun less those that have ended.
+    """
+    of_market, in_order = Window.partitionBy("model", "symbol"), Window.partitionBy("model").orderBy("day")
+    active = F.sum(F.col("begun") - F.col("ended")).over(so_far(in_order)) + F.col("ended")
+    idle = F.col("active_markets") - F.col("trading")
+    peak = F.greatest(F.max("log_equity").over(so_far(in_order)), F.lit(0.0))
+    return (
+        returns.groupBy("model", "symbol", day_of("timestamp").alias("day"))
+        .agg(F.exp(F.sum("net_return")).alias("growth"))
+        .withColumns({"first": F.min("day").over(of_market), "last": F.max("day").over(of_market)})
+        .groupBy("model", "day")
+        .agg(
+            F.sum("growth").alias("growth"),
+            F.count("*").alias("trading"),
+            F.count_if(F.col("day") == F.col("first")).alias("begun"),
+            F.count_if(F.col("day") == F.col("last")).alias("ended"),
+        )
+        .withColumn("active_markets", active)
+        .withColumn("growth", (F.col("growth") + idle) / F.col("active_markets"))
+        .withColumn("log_equity", F.sum(F.log("growth")).over(so_far(in_order)))
+        .select("model", "day", "active_markets", (F.col("growth") - 1).alias("daily_return"), "log_equity")
+        .withColumn("drawdown", 1 - F.exp(F.col("log_equity") - peak))
+    )
+
+
+def compare_histories(signals: DataFrame, histories: tuple[str, str], threshold: float = 0.5) -> DataFrame:
+    """Per strategy, set the stored signals of two values of ``history`` side by side: counts, flips and returns."""
+    returns = signal_returns(signals, threshold, Series(("history", *BY_STRATEGY.keys)))
+    own = (F.sum(F.when(F.col("history") == name, F.col("net_return"))).alias(name) for name in histories)
+    return (
+        returns.groupBy(*BY_STRATEGY.row_key)
+        .agg(*own, (F.count("*") > 1).alias("shared"), (F.min("position") < F.max("position")).alias("flipped"))
+        .groupBy(*BY_STRATEGY.keys)
+        .agg(
+            *(F.count(name).alias(f"{name}_signals") for name in histories),
+            *(F.count_if(name).alias(f"{name}_signals") for name in ("shared", "flipped")),
+            *(F.coalesce(F.sum(name), F.lit(0.0)).alias(f"{name}_log_return") for name in histories),
+        )
+    )
+
+
 def total_returns(returns: DataFrame, series: Series = BY_STRATEGY) -> DataFrame:
     """The fractional result of each strategy beside that of buying and holding."""
     return returns.groupBy(*series.keys).agg(
@@ -129,7 +173,7 @@ def cost_sensitivity(
 
     net = F.col("gross") + F.col("orders") * F.log(1 - F.col("cost"))
     return (
-        _market_moves(signals, series)
+        market_moves(signals, series)
         .merge()
         .groupBy(*series.keys)
         .agg(F.array(*map(outcome, thresholds)).alias("outcomes"))
@@ -143,18 +187,22 @@ def order_size_sensitivity(
     signals: DataFrame,
     order_values: Sequence[float] = (100, 10_000, 1_000_000),
     threshold: float = 0.5,
+    max_impact: float = MAX_IMPACT,
     series: Series = BY_STRATEGY,
 ) -> DataFrame:
     """Each strategy's total return when orders of a given value, in the quote asset, move the price against it.
 
     The signals need their ``cost`` and their bar's high, low and volume. By the square-root law of market impact, an
     order slips by the bar's relative range times the root of its share of the bar's turnover. It slips by at most
-    ``MAX_IMPACT``, which is also charged where the bar shows no usable range or volume.
+    ``max_impact``, which is also charged where the bar shows no usable range or volume. ``clipped_orders`` counts the
+    orders charged that much: where there are any, the true result is worse than the one shown.
     """
+    if not 0 < max_impact < 1:
+        raise ValueError("max_impact is a share of the order, above 0 and below 1.")
     usable = is_positive("high", "low", "volume")
     spread = F.abs(F.col("high") - F.col("low")) / F.col("close")
     share = F.try_divide("order_value", F.col("volume") * F.col("close"))
-    impact = F.least(F.when(usable, spread * F.sqrt(share)), F.lit(MAX_IMPACT))
+    impact = F.least(F.when(usable, spread * F.sqrt(share)), F.lit(max_impact))
     return (
         signal_returns(signals, threshold, series)
         .withColumn("order_value", F.explode(F.lit([float(value) for value in order_values])))
@@ -162,24 +210,26 @@ def order_size_sensitivity(
         .groupBy(*series.keys, "order_value")
         .agg(
             F.count("impact").alias("orders"),
+            F.count_if(F.col("impact") == max_impact).alias("clipped_orders"),
             F.avg("impact").alias("mean_impact"),
             F.sum(F.col("net_return") + F.coalesce(F.log1p(-F.col("impact")), F.lit(0.0))).alias("log_return"),
         )
     )
 
 
-def _position(probability: str, threshold: float) -> Column:
-    return F.when(F.col(probability) > threshold, 1).otherwise(0)
-
-
-def _market_moves(signals: DataFrame, series: Series) -> Blocks:
+def market_moves(signals: DataFrame, series: Series) -> Blocks:
+    """Stored signals in blocks, with the ``market_return`` since the signal before."""
     blocks = Blocks.cut(signals, series, back=1)
     move = F.coalesce(log_ratio("close", previous("close", blocks.window)), F.lit(0.0))
     return blocks.with_columns({"_last_probability": previous("probability", blocks.window), "market_return": move})
 
 
+def _position(probability: str, threshold: float) -> Column:
+    return F.when(F.col(probability) > threshold, 1).otherwise(0)
+
+
 def _returns(signals: DataFrame, threshold: float, series: Series) -> Blocks:
     position, held = _position("probability", threshold), _position("_last_probability", threshold)
     net = held * F.col("market_return") + F.when(position != held, F.log(1 - F.col("cost"))).otherwise(0.0)
-    blocks = _market_moves(signals, series).with_columns({"position": position, "held": held, "net_return": net})
+    blocks = market_moves(signals, series).with_columns({"position": position, "held": held, "net_return": net})
     return blocks.drop("_last_probability")

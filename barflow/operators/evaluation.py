@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import metrics
 from barflow.functions.times import day_of
+from barflow.functions.windows import so_far
 from barflow.operators.deliveries import dedup_bars
 from barflow.operators.features import LABEL, STANDARD
 from barflow.operators.labels import outcomes
 from barflow.operators.lookups import attach
 from barflow.series import BY_STRATEGY, BY_SYMBOL
+from barflow.sources.workspace import materialize
 
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -34,6 +36,27 @@ def classification_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> Da
     return predictions.groupBy(*by).agg(*measures)
 
 
+def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact share of pairs of a rise and a non-rise in which the rise has the higher probability; ties count half.
+
+    Distinct probabilities are cut into ranges. Pairs are counted within each range and then between the ranges, so no
+    group is sorted by one task. ``auc`` is null unless both outcomes occur.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+
+    def merged(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
+        below = F.sum(negatives).over(so_far(Window.partitionBy(*keys).orderBy(order))) - negatives
+        won = steps.withColumn("won", F.col("won") + positives.cast("double") * below)
+        return won.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "won")))
+
+    counts = F.count_if(F.col(LABEL) == 1).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives")
+    values = predictions.groupBy(*by, "probability").agg(*counts).repartitionByRange(*by, "probability")
+    values = materialize(values.withColumns({"won": positives / 2 * negatives, "range": F.spark_partition_id()}))
+    totals = merged(merged(values, [*by, "range"], "probability"), list(by), "range")
+    auc = F.try_divide("won", positives.cast("double") * negatives)
+    return totals.select(*by, positives, negatives, auc.alias("auc"))
+
+
 def regression_metrics(predictions: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     return predictions.groupBy(*by).agg(
         F.count("*").alias("row_count"),

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from barflow.models.boosting import Boosting
 from barflow.models.scoring import predict
-from barflow.operators import backtest, trips
+from barflow.operators import backtest, deliveries, trips
 from barflow.operators.evaluation import classification_metrics
-from barflow.operators.features import LABEL
+from barflow.operators.features import LABEL, build_inputs
+from barflow.operators.lookups import attach
 from barflow.operators.splits import TEST, only, pooled_split
 from barflow.plans.features import stored_features
+from barflow.plans.ingest import load_deliveries
 from barflow.plans.training import train_model
-from barflow.series import BY_STRATEGY, BY_SYMBOL
+from barflow.series import BY_STRATEGY, BY_SYMBOL, Series
 from barflow.sources.model_files import load_models
 from barflow.sources.reports import publish
 from barflow.sources.tables import load, write_table
@@ -21,7 +23,9 @@ __all__ = [
     "bracket_exits",
     "cost_sensitivity",
     "equity_curve",
+    "live_vs_backtest",
     "order_size_sensitivity",
+    "portfolio_returns",
     "round_trip_stats",
     "round_trips",
     "signal_returns",
@@ -48,6 +52,28 @@ def strategy_performance(spark: SparkSession, data_dir: str, **options) -> DataF
     return backtest.strategy_performance(backtest.equity_curve(_priced_signals(spark, data_dir), **options))
 
 
+def portfolio_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Trace each forecaster's daily return and drawdown with its capital shared equally between its markets."""
+    return backtest.portfolio_returns(backtest.signal_returns(_priced_signals(spark, data_dir), **options))
+
+
+def live_vs_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Show what late, unfinished and corrected candles cost each saved model.
+
+    After the stored bars end, its signals on the feed as it arrived are compared with those on the corrected history.
+    """
+    feed = load_deliveries(spark, data_dir)
+    bars = attach(load(spark, data_dir, "bars"), feed.select("symbol").distinct(), ["symbol"])
+    live = bars.union(deliveries.joining_candles(bars, feed).select(*bars.columns))
+    corrected = deliveries.overlay(bars, deliveries.final_deliveries(feed))
+    both = live.withColumn("history", F.lit("live")).unionByName(corrected.withColumn("history", F.lit("backtest")))
+    inputs = build_inputs(materialize(both), series=Series(("history", "symbol")))
+    tradable = deliveries.after_cursor(inputs, bars).where(F.col("close") > 0)
+    scored = predict(tradable, load(spark, data_dir, "saved_models"), ["history", *BY_SYMBOL.row_key, "close"])
+    signals = backtest.with_cost(materialize(scored), load(spark, data_dir, "markets"))
+    return backtest.compare_histories(signals, ("live", "backtest"), **options)
+
+
 def round_trips(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List completed trades with holding time, return and the worst dip while held, for setting stop-losses."""
     return trips.with_worst_dip(_trips(spark, data_dir, **options), load(spark, data_dir, "bars")).drop("entry_close")
@@ -82,11 +108,16 @@ def order_size_sensitivity(spark: SparkSession, data_dir: str, **options) -> Dat
 
 
 def trained_signal_returns(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: float = backtest.DEFAULT_FEE, **settings
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cost: float = backtest.DEFAULT_FEE,
+    features_dir: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Train and save the classifier, load it, and trade its signals through the untouched test period."""
     out = output_folder(spark, out_dir, "trained_signal_returns")
-    rows = pooled_split(stored_features(spark, data_dir))
+    rows = pooled_split(stored_features(spark, data_dir, features_dir))
     train_model(rows, out, Boosting(**settings))
     scored = predict(only(rows, TEST), load_models(out / "model"), [*BY_SYMBOL.row_key, "close", LABEL])
     predictions = write_table(scored, out / "test_predictions")

@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.operators import evaluation
 from barflow.sources.tables import load
 
-__all__ = ["classification_report", "forecast_calibration", "forecast_metrics", "monthly_forecast_accuracy"]
+__all__ = [
+    "classification_report",
+    "forecast_auc",
+    "forecast_calibration",
+    "forecast_metrics",
+    "monthly_forecast_accuracy",
+]
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +19,11 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_metrics(_settled(spark, data_dir), ["model"])
 
 
+def forecast_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each forecaster ranks rises above other outcomes: the exact area under its ROC curve."""
+    return evaluation.roc_auc(_settled(spark, data_dir), ["model"])
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per class for each forecaster, with accuracy and averages."""
     return evaluation.classification_report(_settled(spark, data_dir), ["model"])

@@ -1,6 +1,6 @@
 -- The result of each strategy when orders of three sizes slip by the square-root law.
-SELECT model, symbol, order_value, count(impact) AS orders, avg(impact) AS mean_impact,
-       sum(net_return + ln(1 - coalesce(impact, 0))) AS log_return
+SELECT model, symbol, order_value, count(impact) AS orders, count(*) FILTER (WHERE impact = 5e-2) AS clipped_orders,
+       avg(impact) AS mean_impact, sum(net_return + ln(1 - coalesce(impact, 0))) AS log_return
 FROM (
     SELECT *,
            CASE WHEN position = held THEN NULL
