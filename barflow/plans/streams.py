@@ -7,13 +7,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.operators.kill_switch import DAILY_LOSS_LIMIT
 from barflow.sources.files import Location
 from barflow.sources.tables import load
 from barflow.sources.workspace import output_folder
 from barflow.streaming.accuracy import ForecastAccuracy, interleave
 from barflow.streaming.bars import CatchUpIngest, LatestCandles, TradeBars
 from barflow.streaming.replay import replay
-from barflow.streaming.signals import LiveFeatures, LiveScores, SpikeAlerts
+from barflow.streaming.signals import LiveFeatures, LiveScores, PaperTrading, SpikeAlerts
 
 __all__ = [
     "catch_up_ingest",
@@ -21,6 +22,7 @@ __all__ = [
     "stream_features",
     "stream_forecast_accuracy",
     "stream_latest_candles",
+    "stream_paper_trading",
     "stream_scores",
     "stream_volume_spikes",
 ]
@@ -68,6 +70,15 @@ def stream_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return LiveScores(out, load(spark, data_dir, "saved_models")).drain(_replay(data_dir, "bars", out, **options))
 
 
+def stream_paper_trading(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, loss_limit: float = DAILY_LOSS_LIMIT, **options
+) -> DataFrame:
+    """Turn the candle feed into each saved model's positions and result after costs, with a daily loss limit."""
+    out = output_folder(spark, out_dir, "stream_paper_trading")
+    job = PaperTrading(out, *(load(spark, data_dir, name) for name in ("bars", "saved_models", "markets")), loss_limit)
+    return job.drain(_replay(data_dir, "raw_candles", out, **options))
+
+
 def stream_volume_spikes(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Raise an alert for each volume spike in the candle feed, starting from the stored history."""
     out = output_folder(spark, out_dir, "stream_volume_spikes")

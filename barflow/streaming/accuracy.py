@@ -1,32 +1,34 @@
 """Monitoring forecasters by matching their forecasts with the bars that later settle them.
 
 A stream-to-stream join needs a time limit on the match, but the deciding bar may come months after a forecast. The
-job keeps a ledger instead, holding just the bars and forecasts whose outcome can still change.
+job stores each forecast and each decided outcome once instead, and a batch looks up the other side only on the days
+that it touches. Its state is the last few bars of every symbol, however far either stream runs ahead.
 """
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.metrics import predicted_class
-from barflow.functions.times import day_of, time_literal
+from barflow.functions.times import day_of
+from barflow.operators.deliveries import stored_counterparts
 from barflow.operators.evaluation import latest_forecasts
 from barflow.operators.features import LABEL, STANDARD
 from barflow.operators.labels import outcomes
+from barflow.parallel import concurrently
 from barflow.schemas import FORECASTS
-from barflow.series import BY_SYMBOL, Series
+from barflow.series import BY_STRATEGY, BY_SYMBOL, Series
 from barflow.sources.batches import BatchTable
 from barflow.sources.files import Location
 from barflow.streaming.runner import State, StreamJob
 
 _BAR = ("symbol", "timestamp", "close")
 _FORECAST = ("forecast_id", "model", "symbol", "timestamp", "probability")
+_OUTCOMES = f"symbol string, timestamp timestamp_ntz, {LABEL} bigint"
 _DAILY = "model string, day date, settled bigint, hits bigint, accuracy double"
 
 
 def interleave(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
-    """Two streams, each in time order, as the one that ``ForecastAccuracy`` reads. Either may run ahead."""
+    """Two streams, that of bars in time order, as the one that ``ForecastAccuracy`` reads. Either may run ahead."""
     return forecasts.select(*_FORECAST).unionByName(bars.select(*_BAR), allowMissingColumns=True)
 
 
@@ -36,48 +38,46 @@ class ForecastAccuracy(StreamJob):
     def __init__(self, folder: Location, horizon: int = STANDARD.horizon) -> None:
         super().__init__(folder)
         self.horizon = horizon
-        self.ledger = State(folder / "ledger", f"{FORECASTS}, close double, has_bar boolean, hit int, final boolean")
+        self.recent = State(folder / "recent", f"{_OUTCOMES}, close double, decided boolean")
+        self.outcomes = BatchTable(folder / "outcomes", _OUTCOMES)
+        self.forecasts = BatchTable(folder / "forecasts", FORECASTS, BY_STRATEGY)
         self.daily = BatchTable(folder / "daily", _DAILY, Series(("model",), "day"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        pending = self.ledger.before(batch).where(~F.col("final"))
-        ledger = self.ledger.save(self._matched(pending, rows), batch)
-        # A settled forecast that could still be replaced was counted already. Its count is taken back and made anew.
-        change = _daily_totals(_counted(ledger, 1).union(_counted(pending, -1)))
-        self.daily.upsert(change, batch, _daily_totals)
+        is_forecast = F.col("model").isNotNull()
+        arrived = latest_forecasts(rows.where(is_forecast).select(*_FORECAST))
+        steps = [
+            lambda: self.forecasts.upsert(arrived, batch, latest_forecasts),
+            lambda: self._decide(rows.where(~is_forecast).select(*_BAR), batch),
+        ]
+        stated, decided = concurrently(rows.sparkSession, steps)
+
+        # A forecast that replaces a settled one takes that one's count back.
+        replaced = stored_counterparts(self.forecasts.on_days_of(stated, before=batch), stated, BY_STRATEGY)
+        revisions = _weighted(stated, 1).unionByName(_weighted(replaced, -1))
+        of_new_forecasts = _counted(revisions, self.outcomes.on_days_of(stated, before=batch))
+        of_new_outcomes = _counted(_weighted(self.forecasts.on_days_of(decided), 1), decided)
+        self.daily.upsert(_daily_totals(of_new_forecasts.union(of_new_outcomes)), batch, _daily_totals)
 
     def result(self) -> DataFrame:
         return self.daily.current()
 
-    def _matched(self, pending: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The next ledger: pending and new bars and forecasts side by side, with a ``hit`` where one is settled.
-
-        An entry is ``final`` once its bar is decided and the forecast stream has moved past it, or once the bar stream
-        has moved past it without bringing a bar.
-        """
-        is_forecast, time = F.col("model").isNotNull(), F.col("timestamp")
-        seen = pending.unionByName(arrived.withColumn("has_bar", ~is_forecast), allowMissingColumns=True)
-        clocks = (F.max(F.when(source, time)) for source in (is_forecast, F.col("has_bar")))
-        forecast_clock, bar_clock = seen.agg(*clocks).first()
-
-        def passed_by(clock: datetime | None) -> Column:
-            return (time < time_literal(clock)).eqNullSafe(True)
-
-        bars = pending.where("has_bar").select(*_BAR).distinct().union(arrived.where(~is_forecast).select(*_BAR))
-        forecasts = latest_forecasts(seen.where(is_forecast).select(*_FORECAST))
-        has_bar = F.col("decided").isNotNull()
-        final = F.when(has_bar, F.col("decided") & passed_by(forecast_clock)).otherwise(passed_by(bar_clock))
-        hit = F.when(is_forecast, predicted_class() == F.col(LABEL)).cast("int")
-        return (
-            forecasts.join(outcomes(bars, self.horizon), BY_SYMBOL.time_order, "full")
-            .select(*_FORECAST, "close", has_bar.alias("has_bar"), hit.alias("hit"), final.alias("final"))
-            .where(F.col("hit").isNotNull() | ~F.col("final"))
-        )
-
-
-def _counted(ledger: DataFrame, weight: int) -> DataFrame:
-    counts = {"day": day_of("timestamp"), "settled": F.lit(weight), "hits": weight * F.col("hit")}
-    return ledger.where(F.col("hit").isNotNull()).withColumns(counts).select("model", *counts)
+    def _decide(self, bars: DataFrame, batch: int) -> DataFrame:
+        """Store and return the outcomes that these bars decide."""
+        waiting = self.recent.before(batch).where(~F.col("decided")).select(*_BAR)
+        known = self.recent.save(outcomes(waiting.union(bars), self.horizon), batch)
+        self.outcomes.compact(before=batch)
+        return self.outcomes.write(known.where(F.col(LABEL).isNotNull()).select(*BY_SYMBOL.row_key, LABEL), batch)
+
+
+def _weighted(forecasts: DataFrame, weight: int) -> DataFrame:
+    return forecasts.withColumn("settled", F.lit(weight))
+
+
+def _counted(forecasts: DataFrame, decided: DataFrame) -> DataFrame:
+    hits = F.col("settled") * (predicted_class() == F.col(LABEL)).cast("int")
+    matched = forecasts.join(decided, BY_SYMBOL.time_order)
+    return matched.select("model", day_of("timestamp").alias("day"), "settled", hits.alias("hits"))
 
 
 def _daily_totals(counts: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from barflow.functions.times import interval
 from barflow.operators.bars import END_TRADE_TYPE, END_TRADES, combine_bars, partial_bars, usable_trades
 from barflow.operators.cleaning import as_series
 from barflow.operators.deliveries import ARRIVAL, advancing, after_cursor, cursors
-from barflow.operators.pages import first_candles, page_problems
+from barflow.operators.pages import first_candles, page_problems, parse_pages
 from barflow.parallel import concurrently, spread
 from barflow.schemas import BARS, FEED_BARS, OHLCV, OHLCV_FIELDS, TRADES
 from barflow.series import BY_FEED, BY_SYMBOL
 from barflow.sources.batches import BatchTable
 from barflow.sources.files import Location
+from barflow.sources.tables import write_table
 from barflow.streaming.runner import State, StreamJob
 
 _FEED = "exchange string, symbol string, timeframe string"
@@ -29,12 +30,12 @@ class CatchUpIngest(StreamJob):
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self.bars = BatchTable(folder / "bars", FEED_BARS, BY_FEED)
+        self.bars = BatchTable(folder / "streamed_bars", FEED_BARS, BY_FEED)
         self.problems = BatchTable(folder / "page_problems", _PAGE_PROBLEMS)
         self.cursors = State(folder / "cursors", f"{_FEED}, timestamp timestamp_ntz")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        pages = spread(rows)
+        pages = write_table(parse_pages(spread(rows)), self.folder / "parsed_pages")
 
         def store() -> None:
             reached = self.cursors.before(batch)
@@ -57,7 +58,7 @@ class TradeBars(StreamJob):
     def __init__(self, folder: Location, timeframe: str = "1m", lateness: timedelta = timedelta(minutes=10)) -> None:
         super().__init__(folder)
         self.timeframe, self.lateness = timeframe, lateness
-        self.bars = BatchTable(folder / "bars", f"{BARS}, trade_count bigint, {_END_TRADE_FIELDS}")
+        self.bars = BatchTable(folder / "trade_bars", f"{BARS}, trade_count bigint, {_END_TRADE_FIELDS}")
         self.late_trades = BatchTable(folder / "late_trades", TRADES)
         self.recent = State(folder / "recent", f"{TRADES}, is_new boolean")
 

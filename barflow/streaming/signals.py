@@ -1,6 +1,7 @@
-"""Streams that compute along each series: features, model scores and spike alerts.
+"""Streams that compute along each series: features, model scores, paper trades and spike alerts.
 
-Each keeps the last bars of every symbol, puts them in front of the next batch, and runs the batch operator on both.
+Each keeps the last two dozen bars of every symbol with the state of their exponential average, puts them in front of
+the next batch, and runs the batch operator on both. Symbols without new bars are not computed.
 """
 
 from abc import abstractmethod
@@ -8,28 +9,47 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.models.scoring import predict
+from barflow.models.scoring import predict, predict_proba
+from barflow.operators.backtest import with_cost
 from barflow.operators.cleaning import as_series
-from barflow.operators.deliveries import ARRIVAL, CURSOR, advancing, after_cursor, dedup_bars, with_cursor
-from barflow.operators.features import LABEL_TIME, STANDARD, FeatureSpec, build_features, build_inputs, feature_schema
+from barflow.operators.deliveries import ARRIVAL, CURSOR, after_cursor, joining_candles, with_cursor
+from barflow.operators.features import (
+    EMA_STATE,
+    LABEL_TIME,
+    STANDARD,
+    FeatureSpec,
+    build_features,
+    build_inputs,
+    feature_schema,
+    resumable_tails,
+)
 from barflow.operators.indicators import volume_spikes
+from barflow.operators.kill_switch import DAILY_LOSS_LIMIT, guarded_returns
 from barflow.operators.slices import latest_rows
 from barflow.parallel import concurrently
-from barflow.schemas import BARS
+from barflow.schemas import BARS, OHLCV
+from barflow.series import BY_STRATEGY, BY_SYMBOL
 from barflow.sources.batches import BatchTable
 from barflow.sources.files import Location
+from barflow.sources.tables import write_table
 from barflow.streaming.runner import State, StreamJob
 
 _VOLUMES = "symbol string, timestamp timestamp_ntz, volume double"
+_TAILS = ", ".join([BARS, *(f"{name} double" for name in EMA_STATE)])
+_TRADES = (
+    "model string, symbol string, timestamp timestamp_ntz, probability double, halted boolean, position int, held int, "
+    "market_return double, net_return double, log_equity double"
+)
+_TRADE_STATE = ("close", "cost", "day_return")
 
 
 class _BarStream(StreamJob):
     """Appends rows derived from bars that come in time order for each symbol, and in any order within a batch."""
 
-    def __init__(self, folder: Location, output: BatchTable, tail_rows: int) -> None:
+    def __init__(self, folder: Location, output: BatchTable, spec: FeatureSpec, tail_rows: int) -> None:
         super().__init__(folder)
-        self.output, self.tail_rows = output, tail_rows
-        self.tails = State(folder / "tails", BARS)
+        self.output, self.spec, self.tail_rows = output, spec, tail_rows
+        self.tails = State(folder / "tails", _TAILS)
 
     @abstractmethod
     def derive(self, known: DataFrame, tails: DataFrame) -> DataFrame:
@@ -37,10 +57,10 @@ class _BarStream(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         tails = self.tails.before(batch)
-        known = tails.unionByName(rows)
+        known, idle = _continued(tails, rows)
         writes = [
             lambda: self.output.write(self.derive(known, tails), batch),
-            lambda: self.tails.save(latest_rows(known, self.tail_rows), batch),
+            lambda: self.tails.save(resumable_tails(known, self.tail_rows, self.spec).unionByName(idle), batch),
         ]
         concurrently(rows.sparkSession, writes)
 
@@ -52,8 +72,8 @@ class LiveFeatures(_BarStream):
     """Appends each labelled feature row in the batch that brings the bar deciding its label."""
 
     def __init__(self, folder: Location, spec: FeatureSpec = STANDARD) -> None:
-        super().__init__(folder, BatchTable(folder / "features", feature_schema(spec)), spec.look_back + spec.horizon)
-        self.spec = spec
+        output = BatchTable(folder / "features", feature_schema(spec))
+        super().__init__(folder, output, spec, spec.look_back + spec.horizon)
 
     def derive(self, known: DataFrame, tails: DataFrame) -> DataFrame:
         features = with_cursor(build_features(known, self.spec, label_time=True), tails)
@@ -65,13 +85,58 @@ class LiveScores(_BarStream):
 
     def __init__(self, folder: Location, models: DataFrame, spec: FeatureSpec = STANDARD) -> None:
         schema = "model string, symbol string, timestamp timestamp_ntz, probability double, prediction bigint"
-        super().__init__(folder, BatchTable(folder / "signals", schema), spec.look_back)
-        self.models, self.spec = models, spec
+        super().__init__(folder, BatchTable(folder / "signals", schema), spec, spec.look_back)
+        self.models = models
 
     def derive(self, known: DataFrame, tails: DataFrame) -> DataFrame:
         return predict(after_cursor(build_inputs(known, self.spec), tails), self.models, ["symbol", "timestamp"])
 
 
+class PaperTrading(StreamJob):
+    """Appends every model's position and result after costs for each candle, and stops it on a day of heavy losses.
+
+    Candles come in ``arrival_seq`` order and continue each symbol's ``history``, as they do for ``SpikeAlerts``.
+    """
+
+    def __init__(
+        self,
+        folder: Location,
+        history: DataFrame,
+        models: DataFrame,
+        markets: DataFrame,
+        loss_limit: float = DAILY_LOSS_LIMIT,
+        spec: FeatureSpec = STANDARD,
+    ) -> None:
+        super().__init__(folder)
+        self.history, self.models, self.markets = history, models, markets
+        self.loss_limit, self.spec = loss_limit, spec
+        self.tails = State(folder / "tails", _TAILS)
+        self.books = State(folder / "books", ", ".join([_TRADES, *(f"{name} double" for name in _TRADE_STATE)]))
+        self.trades = BatchTable(folder / "paper_trades", _TRADES, BY_STRATEGY)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        def tails_of(bars: DataFrame) -> DataFrame:
+            return resumable_tails(bars, self.spec.look_back, self.spec)
+
+        tails = self.tails.before(batch) if batch else self.tails.save(tails_of(self.history), batch - 1)
+        joining = joining_candles(tails, as_series(rows)).select(*BY_SYMBOL.row_key, *OHLCV)
+        known, idle = _continued(tails, write_table(joining, self.folder / "joining"))
+        steps = [
+            lambda: self._trade(after_cursor(build_inputs(known, self.spec), tails), batch),
+            lambda: self.tails.save(tails_of(known).unionByName(idle), batch),
+        ]
+        concurrently(rows.sparkSession, steps)
+
+    def result(self) -> DataFrame:
+        return self.trades.read()
+
+    def _trade(self, inputs: DataFrame, batch: int) -> None:
+        scored = predict_proba(inputs.where(F.col("close") > 0), self.models, [*BY_SYMBOL.row_key, "close"])
+        signals, books = write_table(with_cost(scored, self.markets), self.folder / "scored"), self.books.before(batch)
+        traded = self.trades.write(guarded_returns(signals, books, self.loss_limit), batch)
+        self.books.save(latest_rows(books.unionByName(traded), 1, BY_STRATEGY), batch)
+
+
 class SpikeAlerts(StreamJob):
     """Raises an alert for each volume spike among candles that come in ``arrival_seq`` order.
 
@@ -86,11 +151,17 @@ class SpikeAlerts(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         earlier = self.recent.before(batch) if batch else self.history
-        candles = dedup_bars(as_series(rows).select(ARRIVAL, *self.history.columns))
-        joining = advancing(after_cursor(candles, earlier)).drop(ARRIVAL).withColumn("is_new", F.lit(True))
+        candles = as_series(rows).select(ARRIVAL, *self.history.columns)
+        joining = joining_candles(earlier, candles).drop(ARRIVAL).withColumn("is_new", F.lit(True))
         tails = latest_rows(earlier, self.spec.spike_bars).withColumn("is_new", F.lit(False))
         known = self.recent.save(tails.unionByName(joining), batch)
         self.alerts.write(volume_spikes(known, self.spec).where("is_new").drop("is_new"), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _continued(tails: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new bars behind the tails of their symbols, and the tails of the other symbols."""
+    active, idle = (tails.join(bars.select("symbol").distinct(), "symbol", how) for how in ("left_semi", "left_anti"))
+    return active.unionByName(bars, allowMissingColumns=True), idle

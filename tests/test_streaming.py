@@ -2,7 +2,11 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from barflow.functions.times import time_literal
+from barflow.models.scoring import predict
+from barflow.operators.features import build_features, build_inputs
 from barflow.plans import sql
 from barflow.plans.streams import ARRIVAL_ORDER
 from barflow.schemas import BARS, FORECASTS, RAW_CANDLES
@@ -11,9 +15,9 @@ from barflow.streaming.accuracy import ForecastAccuracy, interleave
 from barflow.streaming.bars import CatchUpIngest, LatestCandles, TradeBars
 from barflow.streaming.replay import replay
 from barflow.streaming.runner import read_landing
-from barflow.streaming.signals import LiveFeatures, SpikeAlerts
+from barflow.streaming.signals import LiveFeatures, LiveScores, SpikeAlerts
 from tests.compare import assert_same, run_sql
-from tests.market_data import epoch_ms, minute, table
+from tests.market_data import bars_of, epoch_ms, minute, table
 
 
 def drain_with_a_crash(job, stream):
@@ -60,6 +64,31 @@ def test_alerts_survive_a_crash(spark, odd_dir, folder, stream_of):
     assert_same(alerts, run_sql(sql.definition("stream_volume_spikes"), odd_dir))
 
 
+def test_scores_survive_a_crash(spark, odd_dir, folder, stream_of):
+    models = load(spark, odd_dir, "saved_models")
+    expected = predict(build_inputs(load(spark, odd_dir, "bars")), models, ["symbol", "timestamp"])
+    assert_same(drain_with_a_crash(LiveScores(folder, models), stream_of("bars")), expected)
+
+
+def test_the_average_runs_on_exactly_from_a_short_tail_without_any_volume(spark, folder, small_blocks):
+    bars, job = bars_of(spark, volumes=[1e100] + [1.0] * 999 + [None] * 100 + [2.0] * 60, step=60), LiveFeatures(folder)
+    for batch, (start, end) in enumerate([(0, 980), (980, 1050), (1050, 1090), (1090, 1160)]):
+        first, last = time_literal(minute(60 * start)), time_literal(minute(60 * end - 1))
+        job.process(bars.where(F.col("timestamp").between(first, last)), batch)
+        assert job.tails.before(batch + 1).count() == 25
+    assert_same(job.result(), build_features(bars), rtol=1e-12)
+
+
+def test_the_state_of_accuracy_stays_small_while_forecasts_stall(spark, folder):
+    job = ForecastAccuracy(folder)
+    for batch in range(3):
+        bars = table(spark, [("A", minute(2000 * batch + i), 1, 1, 1, 1 + i, 1) for i in range(50)], BARS)
+        forecasts = table(spark, [(1, "m", "A", minute(3), 0.9)] if batch == 2 else [], FORECASTS)
+        job.process(interleave(forecasts, bars), batch)
+        assert job.recent.before(batch + 1).count() <= 55
+    assert job.result().select("settled", "hits").collect() == [(1, 1)]
+
+
 @pytest.mark.parametrize("forecast_batches, bar_batches", [(1, 4), (4, 1)])
 def test_either_stream_may_run_ahead(odd_dir, folder, stream_of, forecast_batches, bar_batches):
     both = interleave(stream_of("forecasts", forecast_batches), stream_of("bars", bar_batches))
