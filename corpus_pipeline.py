@@ -17,7 +17,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in none of the labelled languages. A null ``lang`` is filled in."""
+    """Drop texts that are null, have no letter or are in no labelled language. A null ``lang`` is filled in."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     predicted = language.identify_language(docs, language.fit_language_model(docs))
     known = predicted.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
