@@ -53,7 +53,7 @@ def map_slices(table: DataFrame, compute: Callable[..., Columns], schema: str) -
 
 
 def append_columns(table: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column) -> DataFrame:
-    """Add the columns that ``compute`` derives from ``inputs``, one value per row. They replace any of the same name."""
+    """Add the columns that ``compute`` derives from ``inputs``, a value per row. They replace any of the same name."""
     added, result = StructType.fromDDL(schema), arrow_schema(schema)
     given, own = [f"input_{i}" for i in range(len(inputs))], [f"own_{i}" for i in range(len(table.columns))]
     kept = {alias: name for alias, name in zip(own, table.columns) if name.lower() not in added.names}

@@ -52,7 +52,8 @@ class Tolerance:
             shifted = sum(1 << offset for offset in mask) << np.arange(self.window - mask[-1])
             return (placements[:, None] & shifted == 0).any(axis=1)
 
-        placements = np.array([sum(1 << at for at in own) for own in combinations(range(self.window), self.substitutions)])
+        substituted = combinations(range(self.window), self.substitutions)
+        placements = np.array([sum(1 << position for position in own) for own in substituted])
         masks = [(0, *rest) for rest in combinations(range(1, self.window), self.weight - 1)]
         avoids, chosen = np.array([avoided(mask) for mask in masks]), [0]
         while (still_open := ~avoids[chosen].any(axis=0)).any():
@@ -63,8 +64,8 @@ class Tolerance:
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Every stretch of a document (``doc_id``, ``text``) that overlaps an item (``item_id``, ``text``).
 
-    Words are compared by 64-bit hashes, in lower case and without anything but letters, marks and digits. Returns ``row``
-    (the document's ``row_key``), ``item_id``, ``start_word`` and the exclusive ``end_word`` among the document's words,
+    Words are compared by 64-bit hashes, in lower case and without anything but letters, marks and digits. Returns
+    ``row`` (the document's ``row_key``), ``item_id``, ``start_word`` and the exclusive ``end_word`` among its words,
     and ``matched_words``. Null and empty texts overlap nothing, and repeated rows on either side count once.
     """
     masks = tolerance.masks()
@@ -80,9 +81,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Toleran
         regions = scratch.store(regions.withColumn("region", F.monotonically_increasing_id()))
 
         hits = lookup(_seed_rows(regions, "region", "position"), item_seeds, ["seed"], F.col("region"))
-        shifts = hits.groupBy("region", "item").agg(F.collect_set(F.col("position") - F.col("item_position")).alias("shifts"))
-        pairs = scratch.store(shifts).join(regions, "region")
-        pairs = lookup(pairs, items.select("item", "item_id", F.col("words").alias("item_words")), ["item"], F.col("region"))
+        shifts = F.collect_set(F.col("position") - F.col("item_position")).alias("shifts")
+        pairs = scratch.store(hits.groupBy("region", "item").agg(shifts)).join(regions, "region")
+        pairs = lookup(pairs, items.selectExpr("item", "item_id", "words AS item_words"), ["item"], F.col("region"))
         pairs = pairs.select("words", "item_words", "shifts", "start", "row", "item_id")
         return keep(map_slices(pairs, partial(_verify, tolerance), _OVERLAP).distinct())
 
@@ -108,7 +109,8 @@ def _plain_words(texts: pa.Array) -> Words:
     words = split_words(texts)
     plain = pc.utf8_lower(words.vocabulary)
     mixed = pc.invert(pc.utf8_is_alnum(plain))
-    plain = pc.replace_with_mask(plain, mixed, pc.replace_substring_regex(plain.filter(mixed), r"[^\p{L}\p{M}\p{N}]+", ""))
+    stripped = pc.replace_substring_regex(plain.filter(mixed), r"[^\p{L}\p{M}\p{N}]+", "")
+    plain = pc.replace_with_mask(plain, mixed, stripped)
     return words._replace(vocabulary=plain).only(pc.not_equal(plain, ""))
 
 
@@ -129,7 +131,7 @@ def _seed_items(masks: Sequence[Mask], texts: pa.Array, item_ids: pa.Array) -> C
 
 
 def _seed_regions(masks: Sequence[Mask], window: int, wanted: BloomFilter, texts: pa.Array, rows: pa.Array) -> Columns:
-    """The stretches of text within a window's reach of a seed that the benchmark may have. Only these leave the task."""
+    """The stretches of text within a window of a seed that the benchmark may have. Only these leave the task."""
     words = _plain_words(texts)
     hashes, text_of_word = words.hashes(), owners(words.lengths)
 
@@ -165,10 +167,11 @@ def _verify(tolerance: Tolerance, regions: pa.Array, items: pa.Array, shifts: pa
     pair, start, end, matched = np.array(found, np.int64).reshape(-1, 4).T
     origin, rows, item_ids = (column.take(pair) for column in carried)
     origin = origin.to_numpy()
-    return {"row": rows, "item_id": item_ids, "start_word": origin + start, "end_word": origin + end, "matched_words": matched}
+    stretch = {"start_word": origin + start, "end_word": origin + end, "matched_words": matched}
+    return {"row": rows, "item_id": item_ids, **stretch}
 
 
-def _stretches(region: np.ndarray, item: np.ndarray, shift: int, tolerance: Tolerance) -> Iterator[tuple[int, int, int]]:
+def _stretches(region: np.ndarray, item: np.ndarray, shift: int, tolerance: Tolerance) -> Iterator[tuple[int, ...]]:
     """With the item's first word at ``shift``: each run of good windows, cut to its outermost equal words."""
     width, allowed = (tolerance.window, tolerance.substitutions) if len(item) >= tolerance.window else (len(item), 0)
     low, high = max(shift, 0), min(shift + len(item), len(region))

@@ -106,7 +106,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each component, that with the smallest ``doc_id``, with all its columns."""
     key, copy = unused_name(), unused_name()
     later = similar_documents(docs, similarity).where(~F.col("is_first")).select(F.col("row").alias(key))
-    numbered = docs.withColumn(key, row_key()).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    repeats = Window.partitionBy(key).orderBy(key)
+    numbered = docs.withColumn(key, row_key()).withColumn(copy, F.row_number().over(repeats))
     return numbered.where(F.col(copy) == 1).join(later, key, "left_anti").drop(key, copy)
 
 
@@ -172,7 +173,8 @@ def _profile_block(similarity: Similarity, blocks: list[Row], answers: list[Row]
     (block,) = blocks
     sets = _shingle_sets(block, similarity.shingle_words)
     holders = in_asked_order(answers, "holders")[sets.places]
-    n_shared, needed, starts = sums(holders > 1, sets.sizes), similarity.least_overlap(sets.sizes), starts_of(sets.sizes)
+    n_shared, needed = sums(holders > 1, sets.sizes), similarity.least_overlap(sets.sizes)
+    starts = starts_of(sets.sizes)
     families, tokens = [None] * len(starts), [None] * len(starts)
     for doc in np.flatnonzero(sets.is_first & (sets.sizes > 0) & (n_shared >= needed)):
         own = slice(starts[doc], starts[doc] + sets.sizes[doc])
@@ -191,7 +193,7 @@ def _profile_block(similarity: Similarity, blocks: list[Row], answers: list[Row]
 
 
 def _groups(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Deal each family into groups of bounded size. Any partition gives the same links; a tight one opens few groups."""
+    """Deal each family into groups of bounded size. Any partition gives the same links; a tight one opens fewer."""
     for_memory = F.ceil(F.sum(F.greatest("n_shared", F.lit(_MEMBER_TOKENS))) / GROUP_TOKENS.of(sets.sparkSession))
     for_balance = F.least(F.ceil(F.count("*") / _SPREAD_MEMBERS), F.lit(_SPREAD_GROUPS))
     parts = sets.groupBy("family").agg(F.greatest(for_memory, for_balance).alias("parts")).where(F.col("parts") > 1)

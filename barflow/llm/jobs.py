@@ -37,7 +37,8 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     pages = load(spark, data_dir, "pages")
     archive = warc.write_archive(pages, output_folder(spark, out_dir, "archive"))
     size = F.length("payload").cast("long").alias("payload_bytes")
-    return archive.fetch(archive.find_pages(pages)).select("page_id", size, "payload_digest", "record_type", "refers_to")
+    captures = archive.fetch(archive.find_pages(pages))
+    return captures.select("page_id", size, "payload_digest", "record_type", "refers_to")
 
 
 def katz_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None, order: int = 3) -> DataFrame:
@@ -91,7 +92,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = keep(quality.measure_texts(docs).drop("text"))
     judged = quality.apply_cutoffs(measured, quality.calibrate(measured, load(spark, data_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

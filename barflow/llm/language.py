@@ -82,7 +82,8 @@ class LanguageModel:
 
     def _word_evidence(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         width = len(self.languages)
-        gains, known = self.levels[_WORD_LEVEL].evidence(hash_strings(words), np.arange(len(words)), (len(words), width))
+        hashes = hash_strings(words)
+        gains, known = self.levels[_WORD_LEVEL].evidence(hashes, np.arange(len(words)), (len(words), width))
         for size in range(len(self.levels) - 1, _WORD_LEVEL, -1):
             unknown = np.flatnonzero(~known)
             padded = [f" {word} " for word in words.take(unknown).to_numpy(zero_copy_only=False)]
@@ -146,7 +147,8 @@ def _sample(labelled: DataFrame, settings: LanguageSettings, scratch: Scratch) -
 def _count_words(texts: pa.Array, langs: pa.Array) -> Columns:
     words, labels = letter_words(texts), langs.dictionary_encode()
     width = len(labels.dictionary)
-    cells, uses = np.unique(words.codes * width + np.repeat(labels.indices.to_numpy(), words.lengths), return_counts=True)
+    language_of_word = np.repeat(labels.indices.to_numpy(), words.lengths)
+    cells, uses = np.unique(words.codes * width + language_of_word, return_counts=True)
     return {"lang": labels.dictionary.take(cells % width), "word": words.vocabulary.take(cells // width), "uses": uses}
 
 

@@ -68,7 +68,9 @@ class Extraction(NamedTuple):
     spans: DataFrame  # row (a ``row_key``), found: the spans of identifiers that no format validates
 
 
-def extract_identifiers(docs: DataFrame, settings: Bootstrap = Bootstrap(), seeds: DataFrame | None = None) -> Extraction:
+def extract_identifiers(
+    docs: DataFrame, settings: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> Extraction:
     """Learn patterns from all documents, and find every mention of the identifiers that they extract.
 
     ``seeds`` may add known identifiers (``instance``, ``kind``); rows with a null are ignored. Copies of a mention add
@@ -129,7 +131,8 @@ def _seed_kind(settings: Bootstrap) -> Column:
 
 
 def _seed_patterns(edges: DataFrame, settings: Bootstrap) -> DataFrame:
-    seeded = edges.select("pattern", _seed_kind(settings).alias("kind"), F.lit(settings.seed_confidence).alias("confidence"))
+    confidence = F.lit(settings.seed_confidence).alias("confidence")
+    seeded = edges.select("pattern", _seed_kind(settings).alias("kind"), confidence)
     return seeded.dropna()
 
 
@@ -168,7 +171,7 @@ def _score_patterns(edges: DataFrame, identifiers: DataFrame, settings: Bootstra
     votes = lookup(edges, identifiers, ["instance"], F.col("pattern")).groupBy("pattern", "kind", "degree")
     scores = votes.agg(F.round(trust, 9).alias("confidence")).drop("degree").union(_seed_patterns(edges, settings))
     best = scores.groupBy("pattern").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-    return best.select("pattern", "best.kind", "best.confidence").where(F.col("confidence") >= settings.least_confidence)
+    return best.where(F.col("best.confidence") >= settings.least_confidence).select("pattern", "best.*")
 
 
 def _combine(evidence: DataFrame) -> DataFrame:

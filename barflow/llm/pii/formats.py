@@ -45,7 +45,9 @@ def texts_to_scan(texts: pa.Array) -> Iterator[tuple[int, bytes]]:
 def validated_spans(text: bytes) -> list[Span]:
     """By kind and start: the leftmost non-overlapping matches of each format, less those that fail its check."""
     checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
-    numbers = [Span(kind, *match.span()) for kind, form, valid in checked for match in form.finditer(text) if valid(match[0])]
+    numbers = [
+        Span(kind, *match.span()) for kind, form, valid in checked for match in form.finditer(text) if valid(match[0])
+    ]
     return [*_emails(text), *numbers]
 
 

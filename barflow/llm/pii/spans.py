@@ -35,7 +35,8 @@ def redact(marked: DataFrame) -> DataFrame:
     """
     redacted, has_spans = unused_name(), F.size("spans") > 0
     source = F.when(has_spans, text_of()).otherwise("")
-    replaced = append_columns(marked, lambda *given: {redacted: _redact(*given)}, f"{redacted} string", source, F.col("spans"))
+    schema = f"{redacted} string"
+    replaced = append_columns(marked, lambda *given: {redacted: _redact(*given)}, schema, source, F.col("spans"))
     return replaced.withColumn("text", F.when(has_spans, F.col(redacted)).otherwise(F.col("text"))).drop(redacted)
 
 

@@ -15,19 +15,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import append_columns
 from barflow.llm.joins import lookup
 from barflow.llm.scratch import Scratch, keep
-from barflow.settings import TASK_ROWS
 from barflow.sources.files import Location
 
 # Crowded arcs are ranked in several lanes. There are at most this many lanes beyond one per arc.
 _MOST_LANES = 65_536
+_LEAST_LANE_ROWS = 100
 
 
 @dataclass(frozen=True)
 class Ring:
-    """With no ``slack``, shard sizes are at most one row apart. Otherwise none is above the mean by more than that share.
+    """Without ``slack``, shards are at most one row apart. With it, none exceeds the mean by more than that share.
 
     Slack lets more rows stay at home, so fewer move when a shard is added.
     """
@@ -72,16 +71,18 @@ def assign_shards(table: DataFrame, ring: Ring, key: Column, identity: Column) -
     """
     spark, (points, node_shards) = table.sparkSession, ring.nodes()
     own = table.drop("shard", "slot").columns
-    rows = table.select(F.struct("*").alias("own"), F.xxhash64(key).alias("point"), F.xxhash64(identity).alias("identity"))
+    hashes = F.xxhash64(key).alias("point"), F.xxhash64(identity).alias("identity")
+    rows = table.select(F.struct("*").alias("own"), *hashes)
 
-    def next_node(_: pa.Array, point: pa.Array) -> dict:
-        return {"node": np.searchsorted(points, point.to_numpy()) % len(points)}
+    @F.arrow_udf("long")
+    def next_node(point: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(points, point.to_numpy()) % len(points))
 
     with Scratch() as scratch:
-        rows = scratch.store(append_columns(rows, next_node, "node long", F.lit(""), F.col("point")))
+        rows = scratch.store(rows.withColumn("node", next_node("point")))
         shared = scratch.store(rows.groupBy("point").count().where(F.col("count") > 1))
         grouped = lookup(rows, shared, ["point"], F.col("identity"), "left")
-        lane_rows = max(min(TASK_ROWS.of(spark), 8 * rows.count() // len(points)), rows.count() // _MOST_LANES + 1, 64)
+        lane_rows = max(rows.count() // _MOST_LANES + 1, _LEAST_LANE_ROWS)
         lanes = rows.groupBy("node").agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
         cell = {"single": F.col("count").isNull(), "lane": F.pmod("identity", "lanes")}
         rows = scratch.store(grouped.join(F.broadcast(lanes), "node").withColumns(cell).drop("count", "lanes"), rows)
@@ -92,8 +93,9 @@ def assign_shards(table: DataFrame, ring: Ring, key: Column, identity: Column) -
         schema = "single boolean, node long, lane long, start long, end long, shard int, first_slot long"
         plan = spark.createDataFrame(pa.table(columns, [*keys, "start", "end", "shard", "first_slot"]), schema)
 
-        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("point", "identity")) - 1)
-        placed = ranked.join(F.broadcast(plan), keys).where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("end")))
+        in_cell = Window.partitionBy(*keys).orderBy("point", "identity")
+        ranked = rows.withColumn("rank", F.row_number().over(in_cell) - 1)
+        placed = ranked.join(F.broadcast(plan), keys).where(F.col("rank").between(F.col("start"), F.col("end") - 1))
         slot = F.col("first_slot") + F.col("rank") - F.col("start")
         stored = keep(placed.select("own", "shard", slot.alias("slot")))
     return stored.select(*(F.col("own")[name].alias(name) for name in own), "shard", "slot")
@@ -102,7 +104,8 @@ def assign_shards(table: DataFrame, ring: Ring, key: Column, identity: Column) -
 def write_shards(assigned: DataFrame, folder: Location, file_rows: int = 100_000) -> None:
     """Write a new folder with one subfolder per shard and, in it, one per ``file_rows`` slots, sorted by slot."""
     parts = assigned.withColumn("slot_range", F.expr(f"slot div {file_rows}")).repartition("shard", "slot_range")
-    parts.sortWithinPartitions("shard", "slot_range", "slot").write.partitionBy("shard", "slot_range").parquet(folder.path)
+    ordered = parts.sortWithinPartitions("shard", "slot_range", "slot")
+    ordered.write.partitionBy("shard", "slot_range").parquet(folder.path)
 
 
 def _place(cells: Sequence[_Cell], node_shards: Sequence[int], ring: Ring) -> Iterator[tuple]:

@@ -39,11 +39,12 @@ def address_of(url: Column) -> Column:
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A short list of (``action``, ``host``, ``path``) as a table. Long lists are better read from files."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(rows.cast("array<struct<action: string, host: string, path: string>>")))
+    rows = rows.cast("array<struct<action: string, host: string, path: string>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(rows))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """The canonical links and refresh redirects in ``html``, as ``source`` (the page's ``url``) and absolute ``target``."""
+    """The canonical links and refresh redirects in ``html``: the ``url`` as ``source``, and an absolute ``target``."""
     tags = pages.select("url", F.explode_outer(F.regexp_extract_all("html", F.lit(_LINK_TAGS), 1)).alias("tag"))
     is_canonical = F.col("tag").ilike("link%") & _attribute("rel").rlike(r"(?i)(?:^|\s)canonical(?:\s|$)")
     is_refresh = F.col("tag").ilike("meta%") & _attribute("http-equiv").ilike("refresh")
@@ -62,8 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, edges: DataFrame) -> DataFram
     is ignored, and a null path fits all. ``edges`` has the absolute URLs ``source`` and ``target``, from ``page_links``
     or a crawler's redirect log; neither need be among the pages.
 
-    A URL that a rule fits gets its verdict. Any other is blocked if an alias is blocked by a rule, and ``blocked_by`` is
-    the first such address. Allowing does not spread, so a page cannot escape by naming an allowed one as canonical.
+    A URL that a rule fits gets its verdict. Any other is blocked if an alias is blocked by a rule, and ``blocked_by``
+    is the first such address. Allowing does not spread, so no page can escape by naming an allowed one as canonical.
     A null URL, or one without a host, has empty parts and no aliases, and is allowed. Every row stays.
     """
     with Scratch() as scratch:
@@ -82,7 +83,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, edges: DataFrame) -> DataFram
         decisions = keep(ruled.unionByName(spread, allowMissingColumns=True).withColumnRenamed("address", key))
 
     url = F.col("url")
-    parsed = pages.drop(*decisions.columns).withColumns({"host": host_of(url), "path": path_of(url), key: address_of(url)})
+    parts = {"host": host_of(url), "path": path_of(url), key: address_of(url)}
+    parsed = pages.drop(*decisions.columns).withColumns(parts)
     # Row ids spread a URL that is fetched very often.
     judged = lookup(parsed, decisions, [key], F.col("page_id") if "page_id" in pages.columns else url, "left")
     return judged.drop(key).withColumn("verdict", F.coalesce("verdict", F.lit(ALLOW)))
@@ -124,7 +126,8 @@ def _resolve(base: Column, link: Column) -> Column:
     scheme = F.substring_index(base, "://", 1)
     own_path, rest = F.regexp_extract(link, "^[^?#]*", 0), F.regexp_extract(link, "(?s)[?#].*", 0)
     folder = F.regexp_extract(F.concat(F.lit("/"), F.substr(path_of(base), F.lit(2))), "(?s)^.*/", 0)
-    path = F.when(own_path == "", path_of(base)).when(link.startswith("/"), own_path).otherwise(F.concat(folder, own_path))
+    relative = F.when(own_path == "", path_of(base)).otherwise(F.concat(folder, own_path))
+    path = F.when(link.startswith("/"), own_path).otherwise(relative)
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))

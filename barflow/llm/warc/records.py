@@ -120,4 +120,5 @@ def parse_record(data: bytes) -> Record:
 
 def _record(headers: Mapping[str, object], block: bytes) -> bytes:
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    return head.encode() + _BLANK_LINE + block + _BLANK_LINE

@@ -38,6 +38,7 @@ def test_a_run_too_long_for_the_pattern_matcher(spark):
 
 def test_decoding_returns_raw_bytes_and_null_for_unknown_ids(spark):
     half = whole_text_encoding().encode_ordinary("😀")[0]
-    lists = spark.createDataFrame(enumerate([[half], None, [], [None], [60_000], [-1]]), "id long, token_ids array<int>")
+    rows = enumerate([[half], None, [], [None], [60_000], [-1]])
+    lists = spark.createDataFrame(rows, "id long, token_ids array<int>")
     decoded = [value for _, value in rows_of(decode_tokens(lists, Tokenizer.from_file(RANK_FILE)), "id", "decoded")]
     assert decoded == ["😀".encode()[:3], b"", b"", b"", None, None]

@@ -55,7 +55,7 @@ def test_another_threshold_and_shingle(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(prose(random.Random(1), 60))
-    rows = [(3, text, "c"), (2, text + " more", "b"), (2, text + " more", "b"), (None, text, "d"), (7, None, "e"), (8, "", "f")]
+    rows = [(3, text, "c"), *[(2, text + " more", "b")] * 2, (None, text, "d"), (7, None, "e"), (8, "", "f")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, f"{DOCS}, component_id string"))
     assert rows_of(kept, "doc_id", "component_id") == [(2, "b"), (7, "e"), (8, "f")]
 

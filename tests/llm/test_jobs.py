@@ -89,7 +89,8 @@ def test_the_language_model_beats_its_baseline_on_held_out_texts(spark, data_dir
 
 
 def test_held_out_languages_are_right(spark, data_dir):
-    found = jobs.document_languages(spark, data_dir).where("held_out").join(jobs.load(spark, data_dir, "documents"), "doc_id")
+    labelled = jobs.load(spark, data_dir, "documents")
+    found = jobs.document_languages(spark, data_dir).where("held_out").join(labelled, "doc_id")
     right = [row.lang_pred == row.lang for row in found.collect()]
     assert len(right) > 50 and sum(right) >= 0.97 * len(right)
 

@@ -35,7 +35,7 @@ def plain_spans(text):
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
 
 
-PIECES = ["a", "_", "@", "x.y", ".", " ", "-", "+", "(", ")", "é", "😀", "1", "0255", "256", "1.2", "4111 1111", "11111111"]
+PIECES = [*"a_@. -+()é😀1", "x.y", "0255", "256", "1.2", "4111 1111", "11111111"]
 
 
 @settings(max_examples=2000, deadline=None)

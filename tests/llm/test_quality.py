@@ -49,7 +49,11 @@ def test_each_stratum_gets_only_the_rules_that_its_labels_certify(spark):
     calibration = calibrate(measured, spark.createDataFrame(labels, LABELS))
 
     found = {row.stratum: (row.cutoffs, row.n_good, row.n_bad_rejected) for row in calibration.collect()}
-    assert found == {'{"lang":"prose"}': ({"symbols": 1.0}, 399, 40), '{"lang":"code"}': ({}, 400, 0), "{}": ({}, 30, 0)}
+    assert found == {
+        '{"lang":"prose"}': ({"symbols": 1.0}, 399, 40),
+        '{"lang":"code"}': ({}, 400, 0),
+        "{}": ({}, 30, 0),
+    }
     rejected = apply_cutoffs(measured, calibration).where(~F.col("kept"))
     assert rows_of(rejected, "doc_id", "failed_rules") == [*((key, ["symbols"]) for key in range(400, 440)), (5000, [])]
 

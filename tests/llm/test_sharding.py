@@ -50,9 +50,10 @@ def test_few_rows_move_when_a_shard_is_added(spark):
 
 
 def test_equal_keys_stay_together_and_shards_are_written_in_slot_order(spark, folder):
-    docs = numbered(spark, 2000).withColumn("text", F.when(F.col("doc_id") < 300, F.col("doc_id") % 100).otherwise(F.col("doc_id")))
+    docs = numbered(spark, 2000).withColumn("text", F.expr("if(doc_id < 300, doc_id % 100, doc_id)"))
     result = assigned(docs, Ring(20))
     assert result.select("text", "shard").distinct().count() == 1800
     write_shards(result, folder / "shards", file_rows=60)
     assert spark.read.parquet(f"{folder}/shards").count() == 2000
-    assert [row.slot for row in spark.read.parquet(f"{folder}/shards/shard=3/slot_range=1").collect()] == list(range(60, 100))
+    written = spark.read.parquet(f"{folder}/shards/shard=3/slot_range=1")
+    assert [row.slot for row in written.collect()] == list(range(60, 100))

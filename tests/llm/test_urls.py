@@ -52,7 +52,8 @@ def test_blocks_reach_aliases_but_not_those_allowed_explicitly(spark, any_size):
         (None, "http://a.net/1", ""),
     ]
     pages = spark.createDataFrame(rows, PAGES).withColumn("address", F.lit("mine"))
-    log = spark.createDataFrame([("http://c.net/short", "http://hop.net/"), ("http://hop.net/", "http://b.net/2")], EDGES)
+    hops = [("http://c.net/short", "http://hop.net/"), ("http://hop.net/", "http://b.net/2")]
+    log = spark.createDataFrame(hops, EDGES)
     judged = judge_urls(pages, rule_table(spark, URL_RULES), page_links(pages).union(log))
     expected = [(page_id, "block", "bad.com/de/x") for page_id in (None, 1, 2, 4)]
     expected += [(page_id, "allow", None) for page_id in (3, 5, 6, 7, 8)] + [(9, "block", None)]
@@ -63,6 +64,7 @@ def test_relative_links_resolve_as_in_a_browser(spark):
     bases = ["http://h.net/a/b/c?q=1", "https://h.net", "http://h.net/a/"]
     links = ["d", "./d/", "../d?x=1&amp;y=2", "../../../d", "/d/../e", "?z", "#f", "..", "//o.net/p", "ftp://o.net/p"]
     rows = [(0, base, canonical(link)) for base in bases for link in links]
-    found = [(source, urldefrag(target).url) for source, target in page_links(spark.createDataFrame(rows, PAGES)).collect()]
+    edges = page_links(spark.createDataFrame(rows, PAGES))
+    found = [(source, urldefrag(target).url) for source, target in edges.collect()]
     expected = [(base, urldefrag(urljoin(base, link.replace("&amp;", "&"))).url) for base in bases for link in links]
     assert sorted(found) == sorted(expected)
