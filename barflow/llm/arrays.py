@@ -45,8 +45,8 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 def combine_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One unsigned 64-bit hash for each row of some 64-bit integer columns."""
-    hashes = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
+    hashes = columns[0].view(np.uint64) * _MULTIPLIER
+    for column in columns[1:]:
         hashes += column.view(np.uint64)
         hashes *= _MULTIPLIER
     return hashes
@@ -63,8 +63,8 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray
 
     Returns the index of one occurrence of each, in lexicographic order, and for every row its rank in that order.
     """
-    keys, span = np.zeros(len(columns[0]), np.int64), 1
-    for column in columns:
+    keys, span = columns[0].astype(np.int64), int(columns[0].max(initial=0)) + 1
+    for column in columns[1:]:
         width = int(column.max(initial=0)) + 1
         if span * width >= 2**63:
             span = len(_replace_by_ranks(keys))

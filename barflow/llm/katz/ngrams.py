@@ -55,8 +55,10 @@ def fit_next_order(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> Kat
     order, shards = model.summary.order + 1, model.summary.shards
     schema = f"shard long, ngrams array<binary>, counts binary, {_FOR_WEIGHTS}"
     counted = map_rows(blocks, partial(_count_block, order, model.summary), schema)
-    counts = scratch.store(map_groups(counted, "shard", _merge_counts, f"{_SHARD}, {_FOR_WEIGHTS}, spectrum array<long>"))
-    summary = replace(model.summary, discounts=[*model.summary.discounts, good_turing_discounts(total_spectrum(counts))])
+    schema = f"{_SHARD}, {_FOR_WEIGHTS}, spectrum array<long>"
+    counts = scratch.store(map_groups(counted, "shard", _merge_counts, schema))
+    discounts = good_turing_discounts(total_spectrum(counts))
+    summary = replace(model.summary, discounts=[*model.summary.discounts, discounts])
 
     keys, masses = ("context", "home", "spread"), ("total", "freed", "lower")
     schema = "context array<long>, home long, spread long, total double, freed double, lower double"
@@ -174,18 +176,18 @@ def _count_block(order: int, summary: Summary, block: Row) -> Iterator[Row]:
 
 def _merge_counts(rows: list[Row]) -> Iterator[Row]:
     *contexts, words = joined(rows, "ngrams")
-    first, places = distinct_rows([*contexts, words])
+    of_context, context = distinct_rows(contexts)
+    first, places = distinct_rows([context, words])
     counts = np.bincount(places, joined(rows, "counts")).astype(np.int64)
-    starts = np.flatnonzero(np.any([np.diff(column[first], prepend=-1) != 0 for column in contexts], axis=0))
     yield {
         "shard": rows[0]["shard"],
-        "contexts": [column[first[starts]] for column in contexts],
-        "followers": np.diff(starts, append=len(first)),
+        "contexts": [column[of_context] for column in contexts],
+        "followers": np.bincount(context[first]),
         "words": words[first],
         "counts": counts,
         "lower_counts": joined(rows, "lower_counts")[first],
-        "lower_totals": joined(rows, "lower_totals")[first[starts]],
-        "spread": joined(rows, "spread")[first[starts]],
+        "lower_totals": joined(rows, "lower_totals")[of_context],
+        "spread": joined(rows, "spread")[of_context],
         "spectrum": count_spectrum(counts),
     }
 

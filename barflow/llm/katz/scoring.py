@@ -88,25 +88,28 @@ def _scored_by_words(blocks: DataFrame, summary: Summary) -> DataFrame:
 
 
 def _score_block(block: Row, summary: Summary) -> Row:
-    counts, lengths = ngrams.counts_at(block, 1), block["lengths"]
+    counts, codes, lengths = block["word_counts"], block["codes"], block["lengths"]
     baseline = (counts + _BASELINE_SMOOTHING) / (summary.tokens + _BASELINE_SMOOTHING * (summary.vocabulary + 1))
     return {
         "labels": block["labels"],
         "n_tokens": lengths,
-        "n_known": sums(counts > 0, lengths),
-        "base_score": sums(np.log10(baseline), lengths),
-        "score": sums(_log_probabilities(block, summary.order, summary), lengths),
+        "n_known": sums((counts > 0)[codes], lengths),
+        "base_score": sums(np.log10(baseline)[codes], lengths),
+        "score": sums(_log_probabilities(block, np.arange(len(codes)), summary.order, summary), lengths),
     }
 
 
-def _log_probabilities(block: Row, order: int, summary: Summary) -> np.ndarray:
-    """For every token, log10 of its probability after the ``order - 1`` tokens before it."""
-    counts = ngrams.counts_at(block, order)
+def _log_probabilities(block: Row, tokens: np.ndarray, order: int, summary: Summary) -> np.ndarray:
+    """For each of the tokens, log10 of its probability after the ``order - 1`` tokens before it."""
+    all_counts = ngrams.counts_at(block, order)
+    counts, result = all_counts[tokens], np.empty(len(tokens))
     seen = counts > 0
+    totals = ngrams.totals_at(block, order, summary)[tokens[seen]]
+    result[seen] = np.log10(summary.discounted(counts[seen], order) / totals)
     if order == 1:
-        result = np.full(len(counts), np.log10(summary.unknown_probability))
+        result[~seen] = np.log10(summary.unknown_probability)
     else:
-        result = _log_probabilities(block, order - 1, summary)
-        result[~seen & (ngrams.context_counts(block, order) > 0)] += block["backoffs"][order - 2]
-    result[seen] = np.log10(summary.discounted(counts[seen], order) / ngrams.totals_at(block, order, summary)[seen])
+        backoffs, unseen = np.zeros(len(all_counts)), tokens[~seen]
+        backoffs[(all_counts == 0) & (ngrams.context_counts(block, order) > 0)] = block["backoffs"][order - 2]
+        result[~seen] = backoffs[unseen] + _log_probabilities(block, unseen, order - 1, summary)
     return result

@@ -18,6 +18,8 @@ from barflow.llm.batches import arrow_schema
 Row = dict[str, object]
 
 _TYPES = (np.dtype("<i8"), np.dtype("<u8"), np.dtype("<f8"))
+# Most arrays show within this many values that they do not ascend.
+_GLANCE = 256
 
 
 def pack(values: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
@@ -27,23 +29,28 @@ def pack(values: np.ndarray, compressor: zstandard.ZstdCompressor | None = None)
         ascending, planes = False, [values]
     else:
         bits = values.view(np.uint64)
-        if ascending := bool((bits[1:] >= bits[:-1]).all()):
+        if ascending := _ascends(bits[:_GLANCE]) and _ascends(bits):
             bits = np.concatenate([bits[:1], bits[1:] - bits[:-1]])
-        planes = [(bits >> shift).astype(np.uint8) for shift in range(0, int(bits.max(initial=1)).bit_length(), 8)]
+        largest = int(bits.max(initial=1))
+        bits = bits.astype(np.min_scalar_type(largest), copy=False)
+        planes = [(bits >> shift).astype(np.uint8) for shift in range(0, largest.bit_length(), 8)]
     stream = (compressor or _new_compressor()).compressobj(len(planes) * planes[0].nbytes)
     parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([bytes([_TYPES.index(values.dtype), ascending, len(planes)]), *parts, stream.flush()])
 
 
-def unpack(data: bytes) -> np.ndarray:
+def unpack(data: bytes, decompressor: zstandard.ZstdDecompressor | None = None) -> np.ndarray:
     kind, ascending, width = _TYPES[data[0]], data[1], data[2]
-    content = np.frombuffer(zstandard.decompress(data[3:]), np.uint8)
+    content = np.frombuffer((decompressor or zstandard).decompress(memoryview(data)[3:]), np.uint8)
     if kind.kind == "f":
         return content.view(kind)
-    bits = np.zeros(len(content) // width, np.uint64)
-    for place, plane in enumerate(content.reshape(width, len(bits))):
-        bits.view(np.uint8)[place::8] = plane
-    return (np.cumsum(bits) if ascending else bits).view(kind)
+    *lower, highest = content.reshape(width, len(content) // width)
+    bits = highest.astype(np.min_scalar_type(256**width - 1), copy=False)
+    for plane in reversed(lower):
+        bits <<= 8
+        bits |= plane
+    bits = bits.astype(np.uint64, copy=False)
+    return (np.cumsum(bits, out=bits) if ascending else bits).view(kind)
 
 
 def joined(rows: Sequence[Row], name: str) -> np.ndarray | list[np.ndarray]:
@@ -53,12 +60,12 @@ def joined(rows: Sequence[Row], name: str) -> np.ndarray | list[np.ndarray]:
 
 
 def to_table(rows: Iterable[Row], schema: pa.Schema) -> pa.Table:
-    packing = partial(pack, compressor=_new_compressor())
-    return pa.Table.from_pylist([_converted(row, schema, packing) for row in rows], schema)
+    return pa.Table.from_pylist(_converted(rows, schema, partial(pack, compressor=_new_compressor())), schema)
 
 
 def to_rows(table: pa.Table | pa.RecordBatch) -> list[Row]:
-    return [_converted(row, table.schema, unpack) for row in table.to_pylist()]
+    unpacking = partial(unpack, decompressor=zstandard.ZstdDecompressor())
+    return _converted(table.to_pylist(), table.schema, unpacking)
 
 
 def map_rows(table: DataFrame, compute: Callable[[Row], Iterable[Row]], schema: str) -> DataFrame:
@@ -95,15 +102,23 @@ def _new_compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=parameters)
 
 
-def _converted(row: Row, schema: pa.Schema, convert: Callable) -> Row:
-    def converted(value: object, kind: pa.DataType) -> object:
-        if _is_binary(kind):
-            return None if value is None else convert(value)
+def _ascends(bits: np.ndarray) -> bool:
+    return not (bits[1:] < bits[:-1]).any()
+
+
+def _converted(rows: Iterable[Row], schema: pa.Schema, convert: Callable) -> list[Row]:
+    """The schema's columns of each row, with ``convert`` applied to the arrays."""
+
+    def of_one(value: object) -> object:
+        return None if value is None else convert(value)
+
+    def converter(kind: pa.DataType) -> Callable:
         if pa.types.is_list(kind) and _is_binary(kind.value_type):
-            return [None if part is None else convert(part) for part in value]
-        return value
+            return lambda values: list(map(of_one, values))
+        return of_one if _is_binary(kind) else lambda value: value
 
-    return {field.name: converted(row[field.name], field.type) for field in schema}
+    converters = {field.name: converter(field.type) for field in schema}
+    return [{name: own(row[name]) for name, own in converters.items()} for row in rows]
 
 
 def _is_binary(kind: pa.DataType) -> bool:
