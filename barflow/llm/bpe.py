@@ -45,14 +45,18 @@ class Tokenizer:
         return cls(path.read_bytes(), **settings)
 
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add or replace ``token_ids``, the tokens of the whole ``text``. A null or empty text has none."""
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
+    """Add or replace ``token_ids``, the tokens of the whole ``text``. A null or empty text has none.
+
+    ``round_trip`` also does the work of ``decode_tokens``, which would take a second Python worker for each task.
+    """
     codec = _shared_codec(docs.sparkSession, tokenizer)
 
     def encode(texts: pa.Array) -> Columns:
-        return {"token_ids": list(map(codec().encode, texts.to_pylist()))}
+        lists = list(map(codec().encode, texts.to_pylist()))
+        return {"token_ids": lists, "decoded": [codec().decode(ids.tolist()) for ids in lists if round_trip]}
 
-    return append_columns(docs, encode, "token_ids array<int>", text_of())
+    return append_columns(docs, encode, "token_ids array<int>" + ", decoded binary" * round_trip, text_of())
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -127,8 +127,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids`` and their number, with digests of the ids and of the bytes that they decode to."""
     tokenizer = bpe.Tokenizer.from_file(RANK_FILE, tokenizer_dir)
-    encoded = bpe.encode_texts(docs.select("doc_id", "text"), tokenizer).drop("text")
-    return bpe.decode_tokens(encoded, tokenizer).select(
+    return bpe.encode_texts(docs.select("doc_id", "text"), tokenizer, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -1,14 +1,13 @@
 """Marking and replacing personal data in documents."""
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.batches import Columns, append_columns, text_of
 from barflow.llm.joins import join_findings, unused_name
 from barflow.llm.pii.bootstrap import Extraction, extract_identifiers
-from barflow.llm.pii.formats import VALIDATED_KINDS, in_code_points, texts_to_scan, validated_spans
+from barflow.llm.pii.formats import VALIDATED_KINDS, Span, in_code_points, texts_to_scan, validated_spans
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, validated: boolean>>"
 
@@ -28,16 +27,25 @@ def find_personal_data(docs: DataFrame, extraction: Extraction | None = None) ->
     return join_findings(validated, discovered).withColumn("spans", spans).drop(found)
 
 
-def redact(marked: DataFrame) -> DataFrame:
-    """Replace each of the ``spans`` in ``text`` by its kind, like ``<EMAIL>``.
+def redact(docs: DataFrame, extraction: Extraction | None = None) -> DataFrame:
+    """Replace in ``text`` each span of ``find_personal_data`` by its kind, like ``<EMAIL>``, and add ``n_redacted``.
 
     Overlapping spans become one tag, that of the first and longest. A text without spans stays as it is, even if null.
     """
-    redacted, has_spans = unused_name(), F.size("spans") > 0
-    source = F.when(has_spans, text_of()).otherwise("")
-    schema = f"{redacted} string"
-    replaced = append_columns(marked, lambda *given: {redacted: _redact(*given)}, schema, source, F.col("spans"))
-    return replaced.withColumn("text", F.when(has_spans, F.col(redacted)).otherwise(F.col("text"))).drop(redacted)
+    found, changed = unused_name(), unused_name()
+    marked = join_findings(docs, (extraction or extract_identifiers(docs)).spans.withColumnRenamed("found", found))
+
+    def replace(texts: pa.Array, discovered: pa.Array) -> Columns:
+        replaced, counts = [None] * len(texts), [0] * len(texts)
+        for index, text in texts_to_scan(texts):
+            spans = in_code_points(text, validated_spans(text))
+            spans += [Span(span["kind"], span["start"], span["end"]) for span in discovered[index].as_py() or []]
+            if spans:
+                replaced[index], counts[index] = _with_tags(text.decode(), spans), len(spans)
+        return {changed: replaced, "n_redacted": counts}
+
+    redacted = append_columns(marked, replace, f"{changed} string, n_redacted long", text_of(), F.col(found))
+    return redacted.withColumn("text", F.coalesce(changed, "text")).drop(found, changed)
 
 
 def _validated(texts: pa.Array) -> Columns:
@@ -55,13 +63,10 @@ def _sorted(spans: Column) -> Column:
     return F.array_sort(F.transform(spans, ranked))["span"]
 
 
-def _redact(texts: pa.Array, spans: pa.Array) -> list[str]:
-    redacted = texts.to_pylist()
-    for index in pc.indices_nonzero(pc.list_value_length(spans)).to_pylist():
-        text, parts, done = redacted[index], [], 0
-        for span in sorted(spans[index].as_py(), key=lambda span: (span["start"], -span["end"])):
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
-            done = max(done, span["end"])
-        redacted[index] = "".join([*parts, text[done:]])
-    return redacted
+def _with_tags(text: str, spans: list[Span]) -> str:
+    parts, done = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if start >= done:
+            parts += [text[done:start], f"<{kind.upper()}>"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])

@@ -95,5 +95,5 @@ def test_one_iteration_and_seeds_of_ones_own(spark):
 
 def test_redaction_merges_overlaps_and_leaves_other_texts_alone(spark):
     rows = [(1, "é to a@1.2.3.4 or 4111 1111 1111 1111, token: a1b2c3d4."), (2, "version 2.0"), (3, None), (4, "")]
-    redacted = redact(find_personal_data(spark.createDataFrame(rows, DOCS)))
+    redacted = redact(spark.createDataFrame(rows, DOCS))
     assert rows_of(redacted, "doc_id", "text") == [(1, "é to <EMAIL> or <CARD>, token: <SECRET>."), *rows[1:]]
