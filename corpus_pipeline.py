@@ -36,8 +36,8 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and bring ``n_chars`` of the changed texts up to date. Every row stays."""
-    redacted = pii.redact(pii.find_personal_data(docs.select(*DOCUMENT_COLUMNS)))
-    n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    redacted = pii.redact(docs.select(*DOCUMENT_COLUMNS))
+    n_chars = F.when(F.col("n_redacted") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
