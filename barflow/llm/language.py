@@ -153,16 +153,13 @@ def _count_words(texts: pa.Array, langs: pa.Array) -> Columns:
 
 
 def _count_features(words: DataFrame, longest_ngram: int) -> DataFrame:
-    levels = words.select(
-        "*",
-        F.split(F.concat(F.lit(" "), "word", F.lit(" ")), "").alias("characters"),
-        F.explode(F.sequence(F.lit(_WORD_LEVEL), F.least(F.lit(longest_ngram), F.length("word") + 2))).alias("level"),
-    )
-    starts = F.sequence(F.lit(1), F.size("characters") - F.col("level") + 1)
-    ngrams = F.transform(starts, lambda start: F.array_join(F.slice("characters", start, F.col("level")), ""))
-    own = F.when(F.col("level") == _WORD_LEVEL, F.array("word")).otherwise(ngrams)
-    features = levels.select("lang", "level", "uses", F.explode(own).alias("feature")).where(F.col("feature") != " ")
-    return features.groupBy("lang", "level", "feature").agg(F.sum("uses").alias("uses"))
+    padded = words.withColumn("characters", F.split(F.concat(F.lit(" "), "word", F.lit(" ")), ""))
+    starts = padded.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") + 1)))
+    ahead = [F.get("characters", F.col("start") + step) for step in range(longest_ngram)]
+    # An n-gram that would run past the end is null.
+    by_level = [F.when(F.col("start") == 0, F.col("word")), *(F.concat(*ahead[: n + 1]) for n in range(longest_ngram))]
+    features = starts.select("lang", "uses", F.posexplode(F.array(*by_level)).alias("level", "feature"))
+    return features.where(F.col("feature") != " ").groupBy("lang", "level", "feature").agg(F.sum("uses").alias("uses"))
 
 
 def _ngrams(strings: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
