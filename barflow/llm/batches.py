@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,9 @@ SLICE_BYTES = 2_000_000
 # Counted for every row, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
+# Spark hands texts to Python in batches of up to 64 MB, and both sides hold several copies outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
+
 Columns = Mapping[str, object]
 
 
@@ -29,6 +32,12 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give the session smaller Arrow batches, unless the user has chosen their size. No result depends on it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the length of their first column, a text or a list without nulls. A row is never cut."""
     for batch in batches:
@@ -36,7 +45,7 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
         lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
         ends = np.cumsum(lengths.to_numpy().astype(np.int64) + _ROW_BYTES)
         if len(ends):
-            even = ends[-1] // -(-ends[-1] // limit) + 1
+            even = ends[-1] // max(1, round(ends[-1] / limit)) + 1
             cuts = np.flatnonzero(np.diff(ends // even)) + 1
             yield from (batch.slice(start, stop - start) for start, stop in pairwise([0, *cuts, len(ends)]))
 
@@ -49,6 +58,7 @@ def map_slices(table: DataFrame, compute: Callable[..., Columns], schema: str) -
         for part in slices(batches):
             yield pa.RecordBatch.from_pydict(compute(*part.columns), schema=result)
 
+    limit_batches(table.sparkSession)
     return table.mapInArrow(run, schema)
 
 
@@ -65,5 +75,6 @@ def append_columns(table: DataFrame, compute: Callable[..., Columns], schema: st
             values = pa.RecordBatch.from_pydict(compute(*part.columns[:n_inputs]), schema=result)
             yield pa.RecordBatch.from_arrays([*part.columns[n_inputs:], *values.columns], names)
 
+    limit_batches(table.sparkSession)
     extended = source.mapInArrow(run, StructType([*source.schema.fields[n_inputs:], *added.fields]))
     return extended.toDF(*kept.values(), *added.names)

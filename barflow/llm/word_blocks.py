@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import arrow_schema, slices, text_of
+from barflow.llm.batches import arrow_schema, limit_batches, slices, text_of
 from barflow.llm.packed import Row, joined, to_table
 from barflow.llm.words import hash_strings, split_words
 from barflow.settings import Setting
@@ -48,6 +48,7 @@ def word_blocks(docs: DataFrame, label: Column) -> DataFrame:
             }
             yield from to_table([block], result).to_batches()
 
+    limit_batches(docs.sparkSession)
     return source.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
 
 
