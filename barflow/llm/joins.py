@@ -24,7 +24,7 @@ def unused_name() -> str:
 
 def row_key() -> Column:
     """What tells documents apart even where ``doc_id`` is null or reused. Only repeated rows share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY)
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
