@@ -64,6 +64,7 @@ def to_table(rows: Iterable[Row], schema: pa.Schema) -> pa.Table:
 
 
 def to_rows(table: pa.Table | pa.RecordBatch) -> list[Row]:
+    _reuse_freed_memory()
     unpacking = partial(unpack, decompressor=zstandard.ZstdDecompressor())
     return _converted(table.to_pylist(), table.schema, unpacking)
 
@@ -102,6 +103,11 @@ def _new_compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=parameters)
 
 
+def _reuse_freed_memory() -> None:
+    """Once glibc has freed a block this large, it recycles smaller ones instead of mapping fresh pages for each."""
+    np.empty(31 << 20, np.uint8)
+
+
 def _ascends(bits: np.ndarray) -> bool:
     return not (bits[1:] < bits[:-1]).any()
 
