@@ -7,7 +7,7 @@ the hash of the word. Its count, which says how many, is known from the order be
 
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -76,35 +76,25 @@ def fit_next_order(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> Kat
     return KatzModel(model.folder, summary)
 
 
-def look_up(blocks: DataFrame, model: KatzModel, order: int, scratch: Scratch) -> list[DataFrame]:
-    """The stored answers of the model's shards to the blocks' n-grams of one order.
+def look_up(blocks: DataFrame, model: KatzModel, order: int) -> DataFrame:
+    """The answers of the model's shards to the blocks' n-grams of one order."""
+    summary = model.summary
 
-    Longer n-grams take more bytes, so their shards are visited in more turns, each with a shuffle of the same size.
-    """
-    summary, turns = model.summary, order - 1
-
-    def ask(turn: int, block: Row) -> Iterator[Row]:
-        ngrams = _distinct_ngrams(block, order, summary, turn=(turn, turns))
+    def ask(block: Row) -> Iterator[Row]:
+        ngrams = _distinct_ngrams(block, order, summary, ~_known_singletons(block, order, summary))
         for shard, part in runs(ngrams.shards):
             yield {"shard": shard, "block": block["block"], "ngrams": [column[part] for column in ngrams.columns]}
 
-    def answers(turn: int) -> DataFrame:
-        asking = blocks.drop("labels", "spare", "backoffs")
-        questions = map_rows(asking, partial(ask, turn), "shard long, block long, ngrams array<binary>")
-        table = model.table(order).where(F.col("shard") % turns == turn)
-        schema = "shard long, block long, counts binary, spare binary, backoffs binary"
-        return map_cogroups(table, questions, "shard", _answer, schema)
-
-    return [scratch.store(answers(turn)) for turn in range(turns)]
-
-
-def all_answers(turns: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, turns)
+    questions = map_rows(blocks.drop("spare", "backoffs"), ask, "shard long, block long, ngrams array<binary>")
+    schema = "shard long, block long, counts binary, spare binary, backoffs binary"
+    return map_cogroups(model.table(order), questions, "shard", _answer, schema)
 
 
 def with_answers(summary: Summary, block: Row, answers: list[Row]) -> Row:
     """The block with the next order's answers laid out per token."""
-    ngrams = _distinct_ngrams(block, len(block["counts"]) + 2, summary)
+    order = len(block["counts"]) + 2
+    singletons = _known_singletons(block, order, summary)
+    ngrams = _distinct_ngrams(block, order, summary, ~singletons)
     counts = in_asked_order(answers, "counts")
     backoffs = np.zeros(len(counts))
     backoffs[counts == 0] = in_asked_order(answers, "backoffs")
@@ -116,7 +106,7 @@ def with_answers(summary: Summary, block: Row, answers: list[Row]) -> Row:
 
     return {
         **block,
-        "counts": [*block["counts"], per_token(counts)],
+        "counts": [*block["counts"], per_token(counts) + singletons],
         "spare": [*block["spare"], per_token(in_asked_order(answers, "spare"))],
         "backoffs": [*block["backoffs"], backoffs[ngrams.places[counts[ngrams.places] == 0]]],
     }
@@ -141,9 +131,16 @@ def _spread(context_count: np.ndarray, summary: Summary) -> np.ndarray:
     return (context_count // _context_words(summary) + 1).clip(max=summary.shards)
 
 
-def _distinct_ngrams(
-    block: Row, order: int, summary: Summary, wanted: np.ndarray | bool = True, turn: tuple[int, int] = (0, 1)
-) -> _Ngrams:
+def _known_singletons(block: Row, order: int, summary: Summary) -> np.ndarray:
+    """The tokens that need not ask: in a training text, an n-gram was seen once if a part of it was.
+
+    Its context then has no spare token either, provided that single counts are discounted.
+    """
+    has_single_part = np.minimum(context_counts(block, order), counts_at(block, order - 1)) == 1
+    return has_single_part & np.repeat(trained_on(block) & (summary.discounts[order - 1][0] < 1), block["lengths"])
+
+
+def _distinct_ngrams(block: Row, order: int, summary: Summary, wanted: np.ndarray) -> _Ngrams:
     """The n-grams of the wanted tokens whose context was seen. The others back off with weight 1."""
     context_count = context_counts(block, order)
     padded = np.pad(block["codes"], (order - 1, 0), "wrap")
@@ -154,8 +151,7 @@ def _distinct_ngrams(
     moved = shards[wide] + shard_of(combine_hashes([ids[-1][wide]]), _spread(context_count[wide], summary))
     shards[wide] = moved - (moved >= summary.shards) * summary.shards
 
-    in_turn = np.arange(summary.shards) % turn[1] == turn[0]
-    tokens = np.flatnonzero((context_count > 0) & wanted & in_turn[shards])
+    tokens = np.flatnonzero((context_count > 0) & wanted)
     first, places = distinct_rows([column[tokens] for column in (shards, *codes)])
     examples = tokens[first]
     return _Ngrams(tokens, places, examples, shards[examples], [column[examples] for column in ids])

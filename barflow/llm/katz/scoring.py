@@ -60,27 +60,27 @@ def _climb(blocks: DataFrame, model: KatzModel, top: int, scratch: Scratch) -> t
     for order in range(2, top + 1):
         if order > model.summary.order:
             model = ngrams.fit_next_order(blocks, model, scratch)
-        answers = ngrams.look_up(blocks, model, order, scratch)
+        answers = scratch.store(ngrams.look_up(blocks, model, order))
         if order < top:
-            blocks = scratch.store(_answered(blocks, answers, model.summary), blocks, *answers)
+            blocks = scratch.store(_answered(blocks, answers, model.summary), blocks, answers)
         else:
             scored = _scored(blocks, answers, model.summary)
     rows = scored.select(F.inline(F.arrays_zip(*scored.columns)))
     return model, keep(rows.select("labels.*", *scored.columns[1:]))
 
 
-def _answered(blocks: DataFrame, answers: list[DataFrame], summary: Summary) -> DataFrame:
+def _answered(blocks: DataFrame, answers: DataFrame, summary: Summary) -> DataFrame:
     def extend(own: list[Row], found: list[Row]) -> Iterator[Row]:
         yield ngrams.with_answers(summary, *own, found)
 
-    return map_cogroups(blocks, ngrams.all_answers(answers), "block", extend, TOKEN_BLOCK)
+    return map_cogroups(blocks, answers, "block", extend, TOKEN_BLOCK)
 
 
-def _scored(blocks: DataFrame, answers: list[DataFrame], summary: Summary) -> DataFrame:
+def _scored(blocks: DataFrame, answers: DataFrame, summary: Summary) -> DataFrame:
     def score(own: list[Row], found: list[Row]) -> Iterator[Row]:
         yield _score_block(ngrams.with_answers(summary, *own, found), summary)
 
-    return map_cogroups(blocks, ngrams.all_answers(answers), "block", score, _SCORES)
+    return map_cogroups(blocks, answers, "block", score, _SCORES)
 
 
 def _scored_by_words(blocks: DataFrame, summary: Summary) -> DataFrame:
