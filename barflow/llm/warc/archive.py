@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.batches import SLICE_BYTES, arrow_schema, slices, text_of
+from barflow.llm.batches import SLICE_BYTES, arrow_schema, limit_batches, slices, text_of
 from barflow.llm.joins import lookup
 from barflow.llm.scratch import Scratch
 from barflow.llm.warc.index import RangeReader, Span, index_line, open_folder, spans_holding, write_index_file
@@ -65,7 +65,9 @@ class Archive:
         A payload that does not have its recorded digest stops the job.
         """
         fetched = entries.select("file", "offset", "length", F.expr(f"offset div {_FETCH_BYTES}").alias("stretch"))
-        ordered = fetched.repartition("file", "stretch").distinct().sortWithinPartitions("file", "offset")
+        # Entries are tiny beside their records, so Spark must not merge these partitions by their size.
+        tasks = max(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), len(self.index_files))
+        ordered = fetched.repartition(tasks, "file", "stretch").distinct().sortWithinPartitions("file", "offset")
         return _map_tuples(ordered.drop("stretch"), self._read_records, _CAPTURE)
 
     def _find(self, requests: DataFrame, prefixes: Callable[..., list[str]], name: str, *more: Column) -> DataFrame:
@@ -187,4 +189,5 @@ def _map_tuples(table: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[
         if pending:
             yield pa.record_batch(list(zip(*pending)), schema=result)
 
+    limit_batches(table.sparkSession)
     return table.mapInArrow(run, schema)
