@@ -5,9 +5,9 @@ context, where the backoff weight is worked out. A context that would fill much
 the hash of the word. Its count, which says how many, is known from the order below.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
-from functools import partial
+from functools import partial, wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -30,11 +30,25 @@ _SHARD = "shard long, contexts array<binary>, followers binary, words binary, co
 _FOR_WEIGHTS = "lower_counts binary, lower_totals binary, spread binary"
 
 
+def _once_per_block(derive: Callable[[Row, int], np.ndarray]) -> Callable[[Row, int], np.ndarray]:
+    """Keep a derived array in the unpacked block, since most steps use it several times."""
+
+    @wraps(derive)
+    def remembered(block: Row, order: int) -> np.ndarray:
+        if (name := f"{derive.__name__}_{order}") not in block:
+            block[name] = derive(block, order)
+        return block[name]
+
+    return remembered
+
+
+@_once_per_block
 def counts_at(block: Row, order: int) -> np.ndarray:
     """For every token, the training count of the n-gram that ends there."""
     return block["word_counts"][block["codes"]] if order == 1 else block["counts"][order - 2]
 
 
+@_once_per_block
 def context_counts(block: Row, order: int) -> np.ndarray:
     """For every token, the training count of its context. An end token doubles as the start of the next text."""
     counts = np.roll(counts_at(block, order - 1), 1)
@@ -55,7 +69,7 @@ def fit_next_order(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> Kat
     order, shards = model.summary.order + 1, model.summary.shards
     schema = f"shard long, ngrams array<binary>, counts binary, {_FOR_WEIGHTS}"
     counted = map_rows(blocks, partial(_count_block, order, model.summary), schema)
-    schema = f"{_SHARD}, {_FOR_WEIGHTS}, spectrum array<long>"
+    schema = f"{_SHARD}, {_FOR_WEIGHTS}, spectrum array<long>, most_spread long"
     counts = scratch.store(map_groups(counted, "shard", _merge_counts, schema))
     discounts = good_turing_discounts(total_spectrum(counts))
     summary = replace(model.summary, discounts=[*model.summary.discounts, discounts])
@@ -63,7 +77,7 @@ def fit_next_order(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> Kat
     keys, masses = ("context", "home", "spread"), ("total", "freed", "lower")
     schema = "context array<long>, home long, spread long, total double, freed double, lower double"
     spread_contexts = (
-        map_rows(counts, partial(_partial_masses, summary), schema)
+        map_rows(counts.where("most_spread > 1").drop("words"), partial(_partial_masses, summary), schema)
         .groupBy(*keys)
         .agg(F.array(*map(F.sum, masses)).alias("masses"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)))
@@ -143,18 +157,21 @@ def _known_singletons(block: Row, order: int, summary: Summary) -> np.ndarray:
 def _distinct_ngrams(block: Row, order: int, summary: Summary, wanted: np.ndarray) -> _Ngrams:
     """The n-grams of the wanted tokens whose context was seen. The others back off with weight 1."""
     context_count = context_counts(block, order)
-    padded = np.pad(block["codes"], (order - 1, 0), "wrap")
-    starts = (*range(order - 2, -1, -1), order - 1)
-    codes, ids = ([row[at : at + len(context_count)] for at in starts] for row in (padded, block["ids"][padded]))
-    shards = shard_of(combine_hashes(ids[:-1]), summary.shards)
+    tokens = np.flatnonzero((context_count > 0) & wanted)
+    codes = [block["codes"][tokens - back] for back in (*range(1, order), 0)]
+    # Sorting by shard afterwards, and stably, spares the repeats of an n-gram the hashing.
+    first, places = distinct_rows(codes)
+    examples, ids = tokens[first], [block["ids"][column[first]] for column in codes]
+    shards, context_count = shard_of(combine_hashes(ids[:-1]), summary.shards), context_count[examples]
     wide = np.flatnonzero(context_count >= _context_words(summary))
     moved = shards[wide] + shard_of(combine_hashes([ids[-1][wide]]), _spread(context_count[wide], summary))
     shards[wide] = moved - (moved >= summary.shards) * summary.shards
 
-    tokens = np.flatnonzero((context_count > 0) & wanted)
-    first, places = distinct_rows([column[tokens] for column in (shards, *codes)])
-    examples = tokens[first]
-    return _Ngrams(tokens, places, examples, shards[examples], [column[examples] for column in ids])
+    shards = shards.astype(np.min_scalar_type(summary.shards))
+    by_shard, new_places = np.argsort(shards, kind="stable"), np.empty(len(shards), np.int32)
+    new_places[by_shard] = np.arange(len(shards), dtype=np.int32)
+    columns = [column[by_shard] for column in ids]
+    return _Ngrams(tokens, new_places[places], examples[by_shard], shards[by_shard], columns)
 
 
 def _count_block(order: int, summary: Summary, block: Row) -> Iterator[Row]:
@@ -175,6 +192,7 @@ def _merge_counts(rows: list[Row]) -> Iterator[Row]:
     of_context, context = distinct_rows(contexts)
     first, places = distinct_rows([context, words])
     counts = np.bincount(places, joined(rows, "counts")).astype(np.int64)
+    spread = joined(rows, "spread")[of_context]
     yield {
         "shard": rows[0]["shard"],
         "contexts": [column[of_context] for column in contexts],
@@ -183,7 +201,8 @@ def _merge_counts(rows: list[Row]) -> Iterator[Row]:
         "counts": counts,
         "lower_counts": joined(rows, "lower_counts")[first],
         "lower_totals": joined(rows, "lower_totals")[of_context],
-        "spread": joined(rows, "spread")[of_context],
+        "spread": spread,
+        "most_spread": spread.max(),
         "spectrum": count_spectrum(counts),
     }
 
