@@ -163,8 +163,8 @@ def _profiles(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
         return ({**question, "holders": part} for question, part in zip(questions, np.split(totals, ends)))
 
     questions = map_rows(blocks, ask, "shard long, block long, shingles binary, holders binary")
-    answers = scratch.store(map_groups(questions, "shard", answer, "shard long, block long, holders binary"))
-    profiles = map_cogroups(blocks, answers, "block", partial(_profile_block, similarity), _PROFILES)
+    answers = scratch.store(map_groups(questions, "shard", answer, "shard long, block long, holders binary", shards))
+    profiles = map_cogroups(blocks, answers, "block", partial(_profile_block, similarity), _PROFILES, shards)
     rows = profiles.select(F.inline(F.arrays_zip(*profiles.columns))).withColumnRenamed("labels", "row")
     return scratch.store(rows, blocks, answers)
 

@@ -70,7 +70,7 @@ def fit_next_order(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> Kat
     schema = f"shard long, ngrams array<binary>, counts binary, {_FOR_WEIGHTS}"
     counted = map_rows(blocks, partial(_count_block, order, model.summary), schema)
     schema = f"{_SHARD}, {_FOR_WEIGHTS}, spectrum array<long>, most_spread long"
-    counts = scratch.store(map_groups(counted, "shard", _merge_counts, schema))
+    counts = scratch.store(map_groups(counted, "shard", _merge_counts, schema, shards))
     discounts = good_turing_discounts(total_spectrum(counts))
     summary = replace(model.summary, discounts=[*model.summary.discounts, discounts])
 
@@ -84,7 +84,7 @@ def fit_next_order(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> Kat
         .select(((F.col("home") + F.col("step")) % shards).alias("shard"), "context", "masses")
     )
     schema = f"{_SHARD}, spare binary, backoffs binary"
-    table = map_cogroups(counts, spread_contexts, "shard", partial(_with_weights, summary), schema)
+    table = map_cogroups(counts, spread_contexts, "shard", partial(_with_weights, summary), schema, shards)
     write_new(table, model.folder / f"order={order}")
     scratch.drop(counts)
     return KatzModel(model.folder, summary)
@@ -101,7 +101,7 @@ def look_up(blocks: DataFrame, model: KatzModel, order: int) -> DataFrame:
 
     questions = map_rows(blocks.drop("spare", "backoffs"), ask, "shard long, block long, ngrams array<binary>")
     schema = "shard long, block long, counts binary, spare binary, backoffs binary"
-    return map_cogroups(model.table(order), questions, "shard", _answer, schema)
+    return map_cogroups(model.table(order), questions, "shard", _answer, schema, summary.shards)
 
 
 def with_answers(summary: Summary, block: Row, answers: list[Row]) -> Row:

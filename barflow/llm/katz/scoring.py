@@ -73,14 +73,14 @@ def _answered(blocks: DataFrame, answers: DataFrame, summary: Summary) -> DataFr
     def extend(own: list[Row], found: list[Row]) -> Iterator[Row]:
         yield ngrams.with_answers(summary, *own, found)
 
-    return map_cogroups(blocks, answers, "block", extend, TOKEN_BLOCK)
+    return map_cogroups(blocks, answers, "block", extend, TOKEN_BLOCK, summary.shards)
 
 
 def _scored(blocks: DataFrame, answers: DataFrame, summary: Summary) -> DataFrame:
     def score(own: list[Row], found: list[Row]) -> Iterator[Row]:
         yield _score_block(ngrams.with_answers(summary, *own, found), summary)
 
-    return map_cogroups(blocks, answers, "block", score, _SCORES)
+    return map_cogroups(blocks, answers, "block", score, _SCORES, summary.shards)
 
 
 def _scored_by_words(blocks: DataFrame, summary: Summary) -> DataFrame:

@@ -58,7 +58,7 @@ def fit_vocabulary(blocks: DataFrame, folder: Location) -> KatzModel:
 
     schema = "shard long, hashes binary, ids binary, counts binary, tokens long, words long, spectrum array<long>"
     counted = map_rows(blocks, count, "shard long, hashes binary, counts binary")
-    table = write_new(map_groups(counted, "shard", merge, schema), folder / "order=1")
+    table = write_new(map_groups(counted, "shard", merge, schema, shards), folder / "order=1")
     tokens, words = table.agg(F.sum("tokens"), F.sum("words")).first()
     spectrum = total_spectrum(table)
     discounts = good_turing_discounts(spectrum)
@@ -80,8 +80,8 @@ def token_blocks(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> DataF
 
     questions = map_rows(blocks.select("block", "hashes"), ask, "shard long, block long, hashes binary")
     schema = "shard long, block long, ids binary, counts binary"
-    answers = scratch.store(map_cogroups(model.table(1), questions, "shard", answer, schema))
-    return scratch.store(map_cogroups(blocks, answers, "block", _renumber, TOKEN_BLOCK), blocks, answers)
+    answers = scratch.store(map_cogroups(model.table(1), questions, "shard", answer, schema, shards))
+    return scratch.store(map_cogroups(blocks, answers, "block", _renumber, TOKEN_BLOCK, shards), blocks, answers)
 
 
 def _distinct_hashes(block: Row) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from barflow.llm.batches import arrow_schema
 
@@ -20,6 +20,8 @@ Row = dict[str, object]
 _TYPES = (np.dtype("<i8"), np.dtype("<u8"), np.dtype("<f8"))
 # Most arrays show within this many values that they do not ascend.
 _GLANCE = 256
+# This gives tasks, and the files that they write, some tens of megabytes at any size of corpus.
+_GROUPS_PER_TASK = 12
 
 
 def pack(values: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
@@ -81,22 +83,38 @@ def map_rows(table: DataFrame, compute: Callable[[Row], Iterable[Row]], schema:
     return table.mapInArrow(run, schema)
 
 
-def map_groups(table: DataFrame, key: str, compute: Callable[[list[Row]], Iterable[Row]], schema: str) -> DataFrame:
-    """Turn the rows of each key into any number of rows. The caller sees to it that a key's rows are bounded."""
+def map_groups(
+    table: DataFrame, key: str, compute: Callable[[list[Row]], Iterable[Row]], schema: str, large_groups: int = 0
+) -> DataFrame:
+    """Turn the rows of each key into any number of rows. The caller sees to it that a key's rows are bounded.
+
+    Where groups are megabytes each, ``large_groups`` says about how many there are, and the tasks follow from that.
+    """
     result = arrow_schema(schema)
-    return table.groupBy(key).applyInArrow(lambda group: to_table(compute(to_rows(group)), result), schema)
+    groups = _grouped(table, key, large_groups)
+    return groups.applyInArrow(lambda group: to_table(compute(to_rows(group)), result), schema)
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, key: str, compute: Callable[[list[Row], list[Row]], Iterable[Row]], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    compute: Callable[[list[Row], list[Row]], Iterable[Row]],
+    schema: str,
+    large_groups: int = 0,
 ) -> DataFrame:
     """Like ``map_groups`` for two tables. Either list of rows may be empty."""
     result = arrow_schema(schema)
     # Renaming gives the columns new identities, which Spark needs when one table is derived from the other.
-    pairs = left.groupBy(key).cogroup(right.toDF(*right.columns).groupBy(key))
+    pairs = _grouped(left, key, large_groups).cogroup(_grouped(right.toDF(*right.columns), key, large_groups))
     return pairs.applyInArrow(lambda one, other: to_table(compute(to_rows(one), to_rows(other)), result), schema)
 
 
+def _grouped(table: DataFrame, key: str, large_groups: int) -> GroupedData:
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, -(-large_groups // _GROUPS_PER_TASK))
+    return (table.repartition(tasks, key) if large_groups else table).groupBy(key)
+
+
 def _new_compressor() -> zstandard.ZstdCompressor:
     # Byte planes have few real repeats. Hardly looking for them is faster, and leaves more to the entropy coder.
     parameters = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=11, write_content_size=1)
