@@ -20,12 +20,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import combine_hashes, owners, ranges, runs, starts_of, sums, window_hashes
+from barflow.llm.arrays import combine_hashes, owners, ranges, starts_of, sums, window_hashes
 from barflow.llm.components import connected_components
 from barflow.llm.joins import ROW_KEY, lookup, row_key, unused_name
 from barflow.llm.packed import Row, joined, map_cogroups, map_groups, map_rows
+from barflow.llm.routes import Keys, Routes, in_asked_order, shard_of
 from barflow.llm.scratch import Scratch, keep
-from barflow.llm.word_blocks import in_asked_order, shard_count, shard_of, word_blocks
+from barflow.llm.word_blocks import word_blocks
 from barflow.settings import Setting
 
 # Tokens that the members of one group are expected to hold together.
@@ -148,23 +149,20 @@ def _shingle_sets(block: Row, width: int) -> _Sets:
 def _profiles(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Every document's set size and fingerprint and, if it can have a partner, its shared tokens, rarest first."""
     blocks = scratch.store(word_blocks(docs, row_key()))
-    shards = shard_count(blocks)
+    routes = Routes.of(blocks)
 
-    def ask(block: Row) -> Iterator[Row]:
+    def shingles_of(block: Row) -> Row:
         sets = _shingle_sets(block, similarity.shingle_words)
         holders = np.bincount(sets.places[np.repeat(sets.is_first, sets.sizes)])
-        for shard, part in runs(shard_of(sets.shingles, shards)):
-            yield {"shard": shard, "block": block["block"], "shingles": sets.shingles[part], "holders": holders[part]}
-
-    def answer(questions: list[Row]) -> Iterator[Row]:
-        _, places = np.unique(joined(questions, "shingles"), return_inverse=True)
-        totals = np.bincount(places, joined(questions, "holders")).astype(np.int64)[places]
-        ends = np.cumsum([len(question["holders"]) for question in questions])
-        return ({**question, "holders": part} for question, part in zip(questions, np.split(totals, ends)))
-
-    questions = map_rows(blocks, ask, "shard long, block long, shingles binary, holders binary")
-    answers = scratch.store(map_groups(questions, "shard", answer, "shard long, block long, holders binary", shards))
-    profiles = map_cogroups(blocks, answers, "block", partial(_profile_block, similarity), _PROFILES, shards)
+        return {"shards": shard_of(sets.shingles, routes.shards), "shingles": sets.shingles, "holders": holders}
+
+    def total(asked: Row) -> Row:
+        _, places = np.unique(asked["shingles"], return_inverse=True)
+        return {"holders": np.bincount(places, asked["holders"]).astype(np.int64)[places]}
+
+    shingles = Keys(blocks, shingles_of, "shingles binary, holders binary")
+    answers = scratch.store(routes.ask(shingles, total, "holders binary"))
+    profiles = map_cogroups(blocks, answers, "block", partial(_profile_block, similarity), _PROFILES, routes.blocks)
     rows = profiles.select(F.inline(F.arrays_zip(*profiles.columns))).withColumnRenamed("labels", "row")
     return scratch.store(rows, blocks, answers)
 

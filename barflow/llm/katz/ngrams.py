@@ -14,12 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import combine_hashes, distinct_rows, owners, runs, sort_keys, starts_of, sums
+from barflow.llm.arrays import combine_hashes, distinct_rows, owners, sort_keys, starts_of, sums
 from barflow.llm.katz.model import KatzModel, Summary, count_spectrum, good_turing_discounts, total_spectrum
 from barflow.llm.katz.vocabulary import trained_on
-from barflow.llm.packed import Row, joined, map_cogroups, map_groups, map_rows
+from barflow.llm.packed import Row, joined, map_cogroups, map_rows
+from barflow.llm.routes import Keys, Routes, in_asked_order, shard_of
 from barflow.llm.scratch import Scratch, write_new
-from barflow.llm.word_blocks import in_asked_order, shard_of
 
 # One context gives a shard about this part of its tokens at most.
 _CONTEXT_SHARE = 8
@@ -64,13 +64,13 @@ def totals_at(block: Row, order: int, summary: Summary) -> np.ndarray:
     return context_counts(block, order) + block["spare"][order - 2]
 
 
-def fit_next_order(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> KatzModel:
+def fit_next_order(blocks: DataFrame, model: KatzModel, routes: Routes, scratch: Scratch) -> KatzModel:
     """Add an order to the model, from training blocks that hold the counts of all its present orders."""
     order, shards = model.summary.order + 1, model.summary.shards
-    schema = f"shard long, ngrams array<binary>, counts binary, {_FOR_WEIGHTS}"
-    counted = map_rows(blocks, partial(_count_block, order, model.summary), schema)
+    schema = f"ngrams array<binary>, counts binary, {_FOR_WEIGHTS}"
+    counted = Keys(blocks, partial(_count_block, order, model.summary), schema)
     schema = f"{_SHARD}, {_FOR_WEIGHTS}, spectrum array<long>, most_spread long"
-    counts = scratch.store(map_groups(counted, "shard", _merge_counts, schema, shards))
+    counts = scratch.store(routes.gather(counted, _merge_counts, schema))
     discounts = good_turing_discounts(total_spectrum(counts))
     summary = replace(model.summary, discounts=[*model.summary.discounts, discounts])
 
@@ -90,18 +90,16 @@ def fit_next_order(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> Kat
     return KatzModel(model.folder, summary)
 
 
-def look_up(blocks: DataFrame, model: KatzModel, order: int) -> DataFrame:
+def look_up(blocks: DataFrame, model: KatzModel, routes: Routes, order: int) -> DataFrame:
     """The answers of the model's shards to the blocks' n-grams of one order."""
     summary = model.summary
 
-    def ask(block: Row) -> Iterator[Row]:
+    def ngrams_of(block: Row) -> Row:
         ngrams = _distinct_ngrams(block, order, summary, ~_known_singletons(block, order, summary))
-        for shard, part in runs(ngrams.shards):
-            yield {"shard": shard, "block": block["block"], "ngrams": [column[part] for column in ngrams.columns]}
+        return {"shards": ngrams.shards, "ngrams": ngrams.columns}
 
-    questions = map_rows(blocks.drop("spare", "backoffs"), ask, "shard long, block long, ngrams array<binary>")
-    schema = "shard long, block long, counts binary, spare binary, backoffs binary"
-    return map_cogroups(model.table(order), questions, "shard", _answer, schema, summary.shards)
+    questions = Keys(blocks.drop("spare", "backoffs"), ngrams_of, "ngrams array<binary>")
+    return routes.ask(questions, _answer, "counts binary, spare binary, backoffs binary", model.table(order))
 
 
 def with_answers(summary: Summary, block: Row, answers: list[Row]) -> Row:
@@ -109,9 +107,7 @@ def with_answers(summary: Summary, block: Row, answers: list[Row]) -> Row:
     order = len(block["counts"]) + 2
     singletons = _known_singletons(block, order, summary)
     ngrams = _distinct_ngrams(block, order, summary, ~singletons)
-    counts = in_asked_order(answers, "counts")
-    backoffs = np.zeros(len(counts))
-    backoffs[counts == 0] = in_asked_order(answers, "backoffs")
+    counts, backoffs = in_asked_order(answers, "counts"), in_asked_order(answers, "backoffs")
 
     def per_token(values: np.ndarray) -> np.ndarray:
         laid_out = np.zeros(len(block["codes"]), np.int64)
@@ -174,17 +170,16 @@ def _distinct_ngrams(block: Row, order: int, summary: Summary, wanted: np.ndarra
     return _Ngrams(tokens, new_places[places], examples[by_shard], shards[by_shard], columns)
 
 
-def _count_block(order: int, summary: Summary, block: Row) -> Iterator[Row]:
+def _count_block(order: int, summary: Summary, block: Row) -> Row:
     ngrams = _distinct_ngrams(block, order, summary, np.repeat(trained_on(block), block["lengths"]))
-    values = {
+    return {
+        "shards": ngrams.shards,
+        "ngrams": ngrams.columns,
         "counts": np.bincount(ngrams.places),
         "lower_counts": counts_at(block, order - 1)[ngrams.examples],
         "lower_totals": totals_at(block, order - 1, summary)[ngrams.examples],
         "spread": _spread(context_counts(block, order)[ngrams.examples], summary),
     }
-    for shard, part in runs(ngrams.shards):
-        own = {name: column[part] for name, column in values.items()}
-        yield {"shard": shard, "ngrams": [column[part] for column in ngrams.columns], **own}
 
 
 def _merge_counts(rows: list[Row]) -> Iterator[Row]:
@@ -248,11 +243,9 @@ def _with_weights(summary: Summary, shards: list[Row], spread_contexts: list[Row
     }
 
 
-def _answer(shards: list[Row], questions: list[Row]) -> Iterator[Row]:
-    if not questions:
-        return
+def _answer(question: Row, shards: list[Row]) -> Row:
     (shard,) = shards
-    *contexts, words = joined(questions, "ngrams")
+    *contexts, words = question["ngrams"]
     # Only seen contexts are asked for, so a context's rank among all of these is its place in the shard.
     _, ranks = distinct_rows([np.concatenate(parts) for parts in zip(shard["contexts"], contexts)])
     context = ranks[len(shard["followers"]) :]
@@ -262,7 +255,7 @@ def _answer(shards: list[Row], questions: list[Row]) -> Iterator[Row]:
     places, counts = np.searchsorted(stored, asked), np.empty_like(asked)
     counts[origins] = (np.append(stored, -1)[places] == asked) * np.append(shard["counts"], 0)[places]
 
-    ends = np.cumsum([len(question["ngrams"][0]) for question in questions])
-    for question, found, owner in zip(questions, np.split(counts, ends), np.split(context, ends)):
-        weights = {"spare": shard["spare"][owner], "backoffs": shard["backoffs"][owner[found == 0]]}
-        yield {**question, "counts": found, **weights}
+    # A seen n-gram needs no weight, and zeros take next to no room.
+    backoffs, unseen = np.zeros(len(counts)), np.flatnonzero(counts == 0)
+    backoffs[unseen] = shard["backoffs"][context[unseen]]
+    return {"counts": counts, "spare": shard["spare"][context], "backoffs": backoffs}

@@ -11,6 +11,7 @@ from barflow.llm.katz import ngrams
 from barflow.llm.katz.model import KatzModel, Summary
 from barflow.llm.katz.vocabulary import TOKEN_BLOCK, fit_vocabulary, token_blocks
 from barflow.llm.packed import Row, map_cogroups, map_rows
+from barflow.llm.routes import Routes
 from barflow.llm.scratch import Scratch, keep
 from barflow.llm.word_blocks import word_blocks
 from barflow.sources.files import Location
@@ -32,7 +33,8 @@ def fit_and_score(docs: DataFrame, train: Column, folder: Location, order: int =
         raise ValueError("The order of a model is at least 1.")
     with Scratch() as scratch:
         blocks = _word_blocks(docs, train, scratch)
-        model, scores = _climb(blocks, fit_vocabulary(blocks, folder), order, scratch)
+        routes = Routes.of(blocks)
+        model, scores = _climb(blocks, fit_vocabulary(blocks, routes, folder), routes, order, scratch)
     model.save_summary()
     return model, scores
 
@@ -43,9 +45,11 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     Tokens are the words, with A-Z lower-cased, and then one end token; a null or empty text has only that. Returns
     ``doc_id`` as given, ``trained_on`` (by this call), ``n_tokens``, ``n_known`` (seen in training), ``base_score``
     (under add-0.1 smoothed counts of single words, for comparison) and ``score``. Other columns are ignored.
+    The documents may be any number of times larger than the model, whose shards are then copied to more tasks.
     """
     with Scratch() as scratch:
-        return _climb(_word_blocks(docs, F.lit(False), scratch), model, model.summary.order, scratch)[1]
+        blocks = _word_blocks(docs, F.lit(False), scratch)
+        return _climb(blocks, model, Routes.of(blocks, model.summary.shards), model.summary.order, scratch)[1]
 
 
 def _word_blocks(docs: DataFrame, train: Column, scratch: Scratch) -> DataFrame:
@@ -53,34 +57,36 @@ def _word_blocks(docs: DataFrame, train: Column, scratch: Scratch) -> DataFrame:
     return scratch.store(word_blocks(docs, label))
 
 
-def _climb(blocks: DataFrame, model: KatzModel, top: int, scratch: Scratch) -> tuple[KatzModel, DataFrame]:
+def _climb(
+    blocks: DataFrame, model: KatzModel, routes: Routes, top: int, scratch: Scratch
+) -> tuple[KatzModel, DataFrame]:
     """Look the blocks up in each order in turn, first fitting those that the model lacks, and score them."""
-    blocks = token_blocks(blocks, model, scratch)
+    blocks = token_blocks(blocks, model, routes, scratch)
     scored = _scored_by_words(blocks, model.summary)
     for order in range(2, top + 1):
         if order > model.summary.order:
-            model = ngrams.fit_next_order(blocks, model, scratch)
-        answers = scratch.store(ngrams.look_up(blocks, model, order))
+            model = ngrams.fit_next_order(blocks, model, routes, scratch)
+        answers = scratch.store(ngrams.look_up(blocks, model, routes, order))
         if order < top:
-            blocks = scratch.store(_answered(blocks, answers, model.summary), blocks, answers)
+            blocks = scratch.store(_answered(blocks, answers, model.summary, routes), blocks, answers)
         else:
-            scored = _scored(blocks, answers, model.summary)
+            scored = _scored(blocks, answers, model.summary, routes)
     rows = scored.select(F.inline(F.arrays_zip(*scored.columns)))
     return model, keep(rows.select("labels.*", *scored.columns[1:]))
 
 
-def _answered(blocks: DataFrame, answers: DataFrame, summary: Summary) -> DataFrame:
+def _answered(blocks: DataFrame, answers: DataFrame, summary: Summary, routes: Routes) -> DataFrame:
     def extend(own: list[Row], found: list[Row]) -> Iterator[Row]:
         yield ngrams.with_answers(summary, *own, found)
 
-    return map_cogroups(blocks, answers, "block", extend, TOKEN_BLOCK, summary.shards)
+    return map_cogroups(blocks, answers, "block", extend, TOKEN_BLOCK, routes.blocks)
 
 
-def _scored(blocks: DataFrame, answers: DataFrame, summary: Summary) -> DataFrame:
+def _scored(blocks: DataFrame, answers: DataFrame, summary: Summary, routes: Routes) -> DataFrame:
     def score(own: list[Row], found: list[Row]) -> Iterator[Row]:
         yield _score_block(ngrams.with_answers(summary, *own, found), summary)
 
-    return map_cogroups(blocks, answers, "block", score, _SCORES, summary.shards)
+    return map_cogroups(blocks, answers, "block", score, _SCORES, routes.blocks)
 
 
 def _scored_by_words(blocks: DataFrame, summary: Summary) -> DataFrame:

@@ -1,17 +1,16 @@
 """Counting single words, and replacing their hashes by ids that are small for frequent words."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import runs
 from barflow.llm.katz.model import KatzModel, Summary, count_spectrum, good_turing_discounts, total_spectrum
-from barflow.llm.packed import Row, joined, map_cogroups, map_groups, map_rows
+from barflow.llm.packed import Row, joined, map_cogroups
+from barflow.llm.routes import Keys, Routes, in_asked_order, shard_of
 from barflow.llm.scratch import Scratch, write_new
-from barflow.llm.word_blocks import BLOCK_WORDS, in_asked_order, shard_count, shard_of
+from barflow.llm.word_blocks import BLOCK_WORDS
 from barflow.sources.files import Location
 
 # A block whose texts each close with an end token. ``codes`` are places in ``ids`` and ``word_counts``. The last three
@@ -30,16 +29,15 @@ def trained_on(block: Row) -> np.ndarray:
     return np.array([label["trained_on"] for label in block["labels"]], bool)
 
 
-def fit_vocabulary(blocks: DataFrame, folder: Location) -> KatzModel:
+def fit_vocabulary(blocks: DataFrame, routes: Routes, folder: Location) -> KatzModel:
     """Count the words of the training texts and store them as a model of order 1."""
-    shards = shard_count(blocks)
+    shards = routes.shards
 
-    def count(block: Row) -> Iterator[Row]:
+    def count(block: Row) -> Row:
         hashes, codes = _tokens(block)
         counts = np.bincount(codes[np.repeat(trained_on(block), block["lengths"] + 1)], minlength=len(hashes))
         hashes, counts = hashes[counts > 0], counts[counts > 0]
-        for shard, part in runs(shard_of(hashes, shards)):
-            yield {"shard": shard, "hashes": hashes[part], "counts": counts[part]}
+        return {"shards": shard_of(hashes, shards), "hashes": hashes, "counts": counts}
 
     def merge(rows: list[Row]) -> Iterator[Row]:
         hashes, places = np.unique(joined(rows, "hashes"), return_inverse=True)
@@ -57,8 +55,8 @@ def fit_vocabulary(blocks: DataFrame, folder: Location) -> KatzModel:
         }
 
     schema = "shard long, hashes binary, ids binary, counts binary, tokens long, words long, spectrum array<long>"
-    counted = map_rows(blocks, count, "shard long, hashes binary, counts binary")
-    table = write_new(map_groups(counted, "shard", merge, schema, shards), folder / "order=1")
+    counted = Keys(blocks, count, "hashes binary, counts binary")
+    table = write_new(routes.gather(counted, merge, schema), folder / "order=1")
     tokens, words = table.agg(F.sum("tokens"), F.sum("words")).first()
     spectrum = total_spectrum(table)
     discounts = good_turing_discounts(spectrum)
@@ -66,22 +64,16 @@ def fit_vocabulary(blocks: DataFrame, folder: Location) -> KatzModel:
     return KatzModel(folder, Summary(shards, BLOCK_WORDS.of(folder.spark), tokens or 0, words or 0, freed, [discounts]))
 
 
-def token_blocks(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame:
+def token_blocks(blocks: DataFrame, model: KatzModel, routes: Routes, scratch: Scratch) -> DataFrame:
     """Replace stored word blocks by blocks of the model's ids."""
-    shards = model.summary.shards
 
-    def ask(block: Row) -> Iterator[Row]:
+    def words_of(block: Row) -> Row:
         hashes, _ = _distinct_hashes(block)
-        for shard, part in runs(shard_of(hashes, shards)):
-            yield {"shard": shard, "block": block["block"], "hashes": hashes[part]}
+        return {"shards": shard_of(hashes, routes.shards), "hashes": hashes}
 
-    def answer(tables: list[Row], questions: list[Row]) -> Iterator[Row]:
-        return map(partial(_look_up, tables), questions)
-
-    questions = map_rows(blocks.select("block", "hashes"), ask, "shard long, block long, hashes binary")
-    schema = "shard long, block long, ids binary, counts binary"
-    answers = scratch.store(map_cogroups(model.table(1), questions, "shard", answer, schema, shards))
-    return scratch.store(map_cogroups(blocks, answers, "block", _renumber, TOKEN_BLOCK, shards), blocks, answers)
+    words = Keys(blocks.select("block", "hashes"), words_of, "hashes binary")
+    answers = scratch.store(routes.ask(words, _look_up, "ids binary, counts binary", model.table(1)))
+    return scratch.store(map_cogroups(blocks, answers, "block", _renumber, TOKEN_BLOCK, routes.blocks), blocks, answers)
 
 
 def _distinct_hashes(block: Row) -> tuple[np.ndarray, np.ndarray]:
@@ -94,14 +86,14 @@ def _tokens(block: Row) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.insert(places[block["codes"]], np.cumsum(block["lengths"]), places[-1])
 
 
-def _look_up(tables: list[Row], question: Row) -> Row:
+def _look_up(question: Row, tables: list[Row]) -> Row:
     asked = question["hashes"]
     ids, counts = np.full(len(asked), _UNKNOWN_ID), np.zeros(len(asked), np.int64)
     for table in tables:
         places = np.searchsorted(table["hashes"], asked).clip(max=len(table["hashes"]) - 1)
         known = table["hashes"][places] == asked
         ids[known], counts[known] = table["ids"][places[known]], table["counts"][places[known]]
-    return {**question, "ids": ids, "counts": counts}
+    return {"ids": ids, "counts": counts}
 
 
 def _renumber(blocks: list[Row], answers: list[Row]) -> Iterator[Row]:

@@ -1,9 +1,4 @@
-"""A tokenised corpus, as blocks of about a million words.
-
-Corpus-wide counts are gathered by question and answer. Each block sends its distinct keys to hash shards, so a key
-that is in every document still costs only one entry per block. A shard answers in the order in which it was asked,
-so answers carry no keys. Blocks are stored first, which keeps that order the same when a task runs again.
-"""
+"""A tokenised corpus, as blocks of about a million words. ``routes`` gathers corpus-wide counts from them."""
 
 import math
 from collections.abc import Iterator
@@ -15,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.batches import arrow_schema, limit_batches, slices, text_of
-from barflow.llm.packed import Row, joined, to_table
+from barflow.llm.packed import to_table
 from barflow.llm.words import hash_strings, split_words
 from barflow.settings import Setting
 
@@ -52,20 +47,7 @@ def word_blocks(docs: DataFrame, label: Column) -> DataFrame:
     return source.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def shard_count(blocks: DataFrame) -> int:
-    """Enough shards to give each about a block's worth of keys."""
+def size_in_blocks(blocks: DataFrame) -> int:
+    """How many full blocks the words would make, at least one."""
     words = blocks.agg(F.sum("n_words")).first()[0] or 0
     return max(1, math.ceil(words / BLOCK_WORDS.of(blocks.sparkSession)))
-
-
-def shard_of(hashes: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
-    """The shard of each hash. Sorted hashes give sorted shards."""
-    scaled = (hashes >> 32).view(np.int64)
-    scaled *= shards
-    scaled >>= 32
-    return scaled
-
-
-def in_asked_order(answers: list[Row], name: str) -> np.ndarray:
-    """One column of the answers to a block that asked its shards in ascending order."""
-    return joined(sorted(answers, key=lambda answer: answer["shard"]), name) if answers else np.zeros(0, np.int64)
