@@ -22,6 +22,3 @@ TASK_ROWS = Setting("spark.barflow.taskRows", 400_000)
 
 # The most values (rows times columns) that a broadcast table may hold.
 BROADCAST_VALUES = Setting("spark.barflow.broadcastValues", 2_000_000)
-
-# The most rows of one series that a single task may fit trees to; longer series are fitted by the whole cluster.
-LOCAL_FIT_ROWS = Setting("spark.barflow.localFitRows", 250_000)
