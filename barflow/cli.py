@@ -6,7 +6,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +14,19 @@ from barflow import plans
 from barflow.session import build_session
 from barflow.sources.tables import MissingInputError, SchemaMismatchError
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> Jobs:
     """Every job by name. Each module of ``barflow.plans`` lists its jobs in ``__all__``."""
     names = (found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
     modules = map(importlib.import_module, names)
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None, program: str = "barflow") -> None:
+    """Run the job that the arguments name, by default one of ``jobs()``."""
+    parser = _parser(offered or jobs(), program)
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("barflow").setLevel(logging.INFO)
@@ -42,10 +45,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barflow", description="Run one job and show the start of its result.")
+def _parser(offered: Jobs, program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job and show the start of its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(run=job)
