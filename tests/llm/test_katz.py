@@ -90,6 +90,13 @@ def test_a_stored_model_scores_new_texts_and_is_normalised(spark, folder):
         assert known + unknown == pytest.approx(1, abs=1e-12)
 
 
+def test_a_small_model_scores_a_much_larger_corpus(spark, folder, as_if_large):
+    rows = corpus()
+    model, _ = fit_and_score(spark.createDataFrame(rows[:30], DOCS), F.lit(True), folder / "model", order=2)
+    textbook = TextbookKatz([text for _, text in rows[:30]], 2)
+    assert_scores(score_documents(spark.createDataFrame(rows, DOCS), model), textbook, rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "two words")]])
 def test_without_training_texts(spark, folder, rows):
     model, scores = fit_and_score(spark.createDataFrame(rows, DOCS), F.lit(False), folder / "model", order=2)
