@@ -5,8 +5,11 @@ if that node's shard is full it continues clockwise. Rows between two nodes all
 worked out on their counts, of which there are a bounded number, and each row only needs its rank among its neighbours.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +22,13 @@ from barflow.llm.joins import lookup
 from barflow.llm.scratch import Scratch, keep
 from barflow.sources.files import Location
 
-# Crowded arcs are ranked in several lanes. There are at most this many lanes beyond one per arc.
+# Crowded arcs are ranked in several lanes. All rows together would fill this many, which bounds what is broadcast.
 _MOST_LANES = 65_536
 _LEAST_LANE_ROWS = 100
 
+# The turns in which rows are placed, by the number of rows with their key: several, more than a shard holds, or one.
+_GROUPED, _OVERSIZED, _SINGLE = range(3)
+
 
 @dataclass(frozen=True)
 class Ring:
@@ -55,8 +61,9 @@ class Ring:
 class _Cell(NamedTuple):
     """Rows that are placed one after the other: those of a lane of the arc that ends at ``node``."""
 
-    single: bool  # no other row has the same key
+    turn: int
     node: int
+    crowd: int  # names rows that are equal in key and identity and need lanes of their own; 0 for all others
     lane: int
     rows: int
 
@@ -64,10 +71,11 @@ class _Cell(NamedTuple):
 def assign_shards(table: DataFrame, ring: Ring, key: Column, identity: Column) -> DataFrame:
     """Add ``shard``, and ``slot``, which numbers a shard's rows from 0 without gaps. Columns so named are replaced.
 
-    Rows with equal ``key`` start from the same point and are placed before single rows, so they stay together unless
-    their shard is too small for its groups. ``identity`` orders them. Null is a value like any other, and rows equal
-    in both get different slots in no particular order. Nothing else depends on the order or partitioning of the input.
-    The result is stored, so leave out large columns that are not needed.
+    Rows with equal ``key`` start from the same point. Such groups are placed first, then those that no shard could
+    hold, and single rows last, so a group is split only if its shard is too small for its groups. ``identity`` orders
+    its rows. Null is a value like any other, and rows equal in both get different slots in no particular order. Nothing
+    else depends on the order or partitioning of the input. An empty table stays empty. The result is stored, so leave
+    out large columns that are not needed.
     """
     spark, (points, node_shards) = table.sparkSession, ring.nodes()
     own = table.drop("shard", "slot").columns
@@ -79,19 +87,14 @@ def assign_shards(table: DataFrame, ring: Ring, key: Column, identity: Column) -
         return pa.array(np.searchsorted(points, point.to_numpy()) % len(points))
 
     with Scratch() as scratch:
-        rows = scratch.store(rows.withColumn("node", next_node("point")))
-        shared = scratch.store(rows.groupBy("point").count().where(F.col("count") > 1))
-        grouped = lookup(rows, shared, ["point"], F.col("identity"), "left")
-        lane_rows = max(rows.count() // _MOST_LANES + 1, _LEAST_LANE_ROWS)
-        lanes = rows.groupBy("node").agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
-        cell = {"single": F.col("count").isNull(), "lane": F.pmod("identity", "lanes")}
-        rows = scratch.store(grouped.join(F.broadcast(lanes), "node").withColumns(cell).drop("count", "lanes"), rows)
-
-        keys = list(_Cell._fields[:-1])
+        rows = scratch.store(rows.withColumns({"node": next_node("point"), "serial": F.monotonically_increasing_id()}))
+        rows = scratch.store(_with_cells(rows, ring, scratch), rows)
+
+        keys, ranges = list(_Cell._fields[:-1]), ["start", "end", "shard", "first_slot"]
         cells = sorted(_Cell(*row) for row in rows.groupBy(*keys).count().collect())
-        columns = list(zip(*_place(cells, node_shards.tolist(), ring))) or [[]] * 7
-        schema = "single boolean, node long, lane long, start long, end long, shard int, first_slot long"
-        plan = spark.createDataFrame(pa.table(columns, [*keys, "start", "end", "shard", "first_slot"]), schema)
+        columns = list(zip(*_place(cells, node_shards.tolist(), ring))) or [[]] * len(keys + ranges)
+        schema = "turn int, node long, crowd long, lane long, start long, end long, shard int, first_slot long"
+        plan = spark.createDataFrame(pa.table(columns, keys + ranges), schema)
 
         in_cell = Window.partitionBy(*keys).orderBy("point", "identity")
         ranked = rows.withColumn("rank", F.row_number().over(in_cell) - 1)
@@ -108,21 +111,41 @@ def write_shards(assigned: DataFrame, folder: Location, file_rows: int = 100_000
     ordered.write.partitionBy("shard", "slot_range").parquet(folder.path)
 
 
+def _with_cells(rows: DataFrame, ring: Ring, scratch: Scratch) -> DataFrame:
+    """Give each row the fields of its cell. No cell is much larger than a lane, however many rows are alike."""
+    total = rows.count()
+    lanes = F.ceil(F.count("*") / max(total // _MOST_LANES + 1, _LEAST_LANE_ROWS))
+    arcs = rows.groupBy("node").agg(lanes.alias("arc_lanes"))
+    crowds = rows.groupBy("point", "identity").agg(lanes.alias("crowd_lanes")).where(F.col("crowd_lanes") > 1)
+    groups = scratch.store(rows.groupBy("point").count().where(F.col("count") > 1))
+
+    sized = lookup(rows, groups, ["point"], F.col("serial"), "left").join(F.broadcast(arcs), "node")
+    size, room = F.col("count"), min(ring.capacities(total))
+    cell = {
+        "turn": F.when(size.isNull(), _SINGLE).when(size > room, _OVERSIZED).otherwise(_GROUPED),
+        "crowd": F.when(F.col("crowd_lanes").isNull(), 0).otherwise(F.xxhash64("point", "identity")),
+        "lane": F.coalesce(F.pmod(F.xxhash64("serial"), "crowd_lanes"), F.pmod("identity", "arc_lanes")),
+    }
+    celled = sized.join(F.broadcast(crowds), ["point", "identity"], "left").withColumns(cell)
+    return celled.select("own", "point", "identity", *_Cell._fields[:-1])
+
+
 def _place(cells: Sequence[_Cell], node_shards: Sequence[int], ring: Ring) -> Iterator[tuple]:
     """Ranges of each cell's ranks, with their shard and first slot.
 
-    All rows try their home before any moves on, so an overflowing row never displaces one of its own class.
+    All rows try their home before any moves on, so an overflowing row never displaces one of its own turn.
     """
     capacities, loads = ring.capacities(sum(cell.rows for cell in cells)), [0] * ring.shards
-    for single in (False, True):
-        waiting, hops = [(cell, 0) for cell in cells if cell.single == single], 0
+    for _, of_turn in groupby(cells, attrgetter("turn")):
+        waiting = {node: deque((cell, 0) for cell in own) for node, own in groupby(of_turn, attrgetter("node"))}
         while waiting:
-            overflow = []
-            for cell, done in waiting:
-                shard = node_shards[(cell.node + hops) % len(node_shards)]
-                if taken := min(cell.rows - done, capacities[shard] - loads[shard]):
+            for node, queue in waiting.items():
+                shard = node_shards[node % len(node_shards)]
+                while queue and loads[shard] < capacities[shard]:
+                    cell, done = queue.popleft()
+                    taken = min(cell.rows - done, capacities[shard] - loads[shard])
                     yield *cell[:-1], done, done + taken, shard, loads[shard]
                     loads[shard] += taken
-                if done + taken < cell.rows:
-                    overflow.append((cell, done + taken))
-            waiting, hops = overflow, hops + 1
+                    if done + taken < cell.rows:
+                        queue.appendleft((cell, done + taken))
+            waiting = {node + 1: queue for node, queue in waiting.items() if queue}

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.llm import sharding
 from barflow.llm.sharding import Ring, assign_shards, write_shards
 from tests.llm.corpus import DOCS, ODD_DOCS, in_order, rows_of
 
@@ -29,6 +30,23 @@ def test_counts_are_at_most_one_apart_and_slots_gapless_despite_a_hot_key(spark,
     assert rows_of(assigned(docs.repartition(5), Ring(40)), *columns) == rows_of(result, *columns)
 
 
+def test_a_crowd_of_identical_rows_is_ranked_in_small_cells_and_splits_no_group(spark, monkeypatch):
+    place, sizes = sharding._place, []
+
+    def watched(cells, *rest):
+        sizes.extend(cell.rows for cell in cells)
+        return place(cells, *rest)
+
+    monkeypatch.setattr(sharding, "_place", watched)
+    docs = spark.createDataFrame([(None, None)] * 2000 + [(index, str(index // 4)) for index in range(2000)], DOCS)
+    columns = ("shard", "slot", "doc_id", "text")
+    found = rows_of(assigned(docs, Ring(8)), *columns)
+    assert [row[:2] for row in found] == [(shard, slot) for shard in range(8) for slot in range(500)]
+    assert len({(shard, text) for shard, _, _, text in found if text}) == 500
+    assert rows_of(assigned(docs.repartition(3), Ring(8)), *columns) == found
+    assert max(sizes) < 200
+
+
 @pytest.mark.parametrize("slack", [0.0, 0.05])
 def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark, slack):
     ring = Ring(10, virtual_nodes=8, slack=slack)
