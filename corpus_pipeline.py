@@ -17,9 +17,15 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in no labelled language. A null ``lang`` is filled in."""
+    """Drop texts that are null, have no letter or are in no labelled language. A null ``lang`` is filled in.
+
+    If no text has a label, no language can be ruled out, and every text with a letter stays.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    predicted = language.identify_language(docs, language.fit_language_model(docs))
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = language.identify_language(docs, model)
     known = predicted.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
