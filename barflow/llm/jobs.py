@@ -9,6 +9,19 @@ from barflow.llm.scratch import keep
 from barflow.sources.tables import input_location, read_table
 from barflow.sources.workspace import output_folder
 
+__all__ = [
+    "archive_pages",
+    "url_verdicts",
+    "document_languages",
+    "quality_verdicts",
+    "near_duplicates",
+    "benchmark_contamination",
+    "personal_data",
+    "katz_scores",
+    "token_round_trip",
+    "balanced_shards",
+]
+
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
