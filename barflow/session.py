@@ -1,5 +1,6 @@
 """A Spark session with settings that suit these jobs. Any other session gives the same results."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,13 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Unix sockets to the Python workers save some tens of milliseconds in every task. They are left off on a cluster, whose
+# temporary folders may have longer paths than a socket can.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName("barflow").config(map={**DEFAULTS, **(settings or {})})
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("barflow").config(map={**DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
