@@ -7,7 +7,8 @@
 4. Bound each document's overlap with a group by its overlap with the union. Open only the groups that qualify.
 
 Pairs of documents exist only as a matrix product inside a task, which returns link counts and a spanning forest.
-Shingles are compared by 64-bit hashes.
+Groups whose members are all proved to link (see ``cliques``) are not even paired, so a crowd of close copies costs time
+linear in its size. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.arrays import combine_hashes, owners, ranges, starts_of, sums, window_hashes
+from barflow.llm.cliques import clique_links, find_cliques
 from barflow.llm.components import connected_components
 from barflow.llm.joins import ROW_KEY, lookup, row_key, unused_name
 from barflow.llm.packed import Row, joined, map_cogroups, map_groups, map_rows
@@ -42,7 +44,7 @@ _PRODUCT_WIDTH = 4096
 _PROFILES = f"""labels array<{ROW_KEY}>, fingerprint array<string>, size array<long>, n_shared array<long>,
     family array<long>, tokens array<binary>"""
 _GROUP = """group long, members array<string>, sizes binary, copies binary, union binary, lengths binary, places binary,
-    probes array<long>, leading array<boolean>"""
+    clique long, probes array<long>, leading array<boolean>"""
 _GROUP_FIELDS = ("group", "members", "sizes", "copies", "union", "lengths", "places")
 
 
@@ -68,6 +70,10 @@ class Similarity:
         """What a set shares with a partner of at least its own size."""
         return -(-2 * self.percent * size // (100 + self.percent))
 
+    def is_close(self, size: np.ndarray, difference: np.ndarray) -> np.ndarray:
+        """Whether a set differs from a centre in so few tokens that it links with every other such set."""
+        return (100 + self.percent) * difference <= (100 - self.percent) * size
+
 
 def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) that tells which others it is linked with.
@@ -87,8 +93,10 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
             .groupBy("fingerprint", "size", "n_shared")
             .agg(F.count("*").alias("copies"), F.min(rank).alias("first"), *_of_any_copy("family", "tokens"))
         )
-        groups = scratch.store(_groups(sets.where(F.col("family").isNotNull()), similarity, scratch))
-        links = scratch.store(_links(groups, similarity, scratch))
+        candidates = sets.where(F.col("family").isNotNull())
+        cliques = find_cliques(candidates, _crowds(candidates, scratch), similarity.is_close, scratch)
+        groups = scratch.store(_groups(candidates, cliques, similarity, scratch))
+        links = scratch.store(_links(groups, similarity, scratch).unionByName(clique_links(cliques, scratch)))
         found = lookup(profiles, _outcomes(sets, links, scratch), ["fingerprint"], F.col("row"), "left")
         first = F.coalesce("first.row", "row")
         return keep(
@@ -190,14 +198,23 @@ def _profile_block(similarity: Similarity, blocks: list[Row], answers: list[Row]
     }
 
 
-def _groups(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Deal each family into groups of bounded size. Any partition gives the same links; a tight one opens fewer."""
+def _crowds(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """The families that take several groups, with their numbers of ``members`` and ``parts``."""
     for_memory = F.ceil(F.sum(F.greatest("n_shared", F.lit(_MEMBER_TOKENS))) / GROUP_TOKENS.of(sets.sparkSession))
     for_balance = F.least(F.ceil(F.count("*") / _SPREAD_MEMBERS), F.lit(_SPREAD_GROUPS))
-    parts = sets.groupBy("family").agg(F.greatest(for_memory, for_balance).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1)))
-    dealt = lookup(sets, scratch.store(parts), ["family"], F.col("fingerprint"), "left")
-    members = dealt.select(F.xxhash64("family", part).alias("group"), "fingerprint", "size", "copies", "tokens")
+    sizes = F.count("*").alias("members"), F.greatest(for_memory, for_balance).alias("parts")
+    return scratch.store(sets.groupBy("family").agg(*sizes).where(F.col("parts") > 1))
+
+
+def _groups(sets: DataFrame, cliques: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Deal each family into groups of bounded size, the members of a clique apart from the others.
+
+    Any partition gives the same links; a tight one opens fewer.
+    """
+    sets = sets.join(cliques.drop("copies"), "fingerprint", "left").withColumn("family", F.xxhash64("family", "clique"))
+    group = F.xxhash64("family", F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))))
+    dealt = lookup(sets, _crowds(sets, scratch), ["family"], F.col("fingerprint"), "left")
+    members = dealt.select(group.alias("group"), "clique", "fingerprint", "size", "copies", "tokens")
     return map_groups(members, "group", partial(_build_group, similarity), _GROUP)
 
 
@@ -218,6 +235,7 @@ def _build_group(similarity: Similarity, members: list[Row]) -> Iterator[Row]:
     probed = among_rarest(similarity.least_overlap(sizes))
     yield {
         "group": members[0]["group"],
+        "clique": members[0]["clique"],
         "members": [member["fingerprint"] for member in members],
         "sizes": sizes,
         "copies": np.array([member["copies"] for member in members]),
@@ -230,16 +248,20 @@ def _build_group(similarity: Similarity, members: list[Row]) -> Iterator[Row]:
 
 
 def _related_groups(groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of different groups that share a probe."""
-    cells = groups.select("group", F.inline(F.arrays_zip(F.col("probes").alias("token"), "leading")))
+    """The pairs of groups that share a probe and are of different parties. A party is a clique, or else one group."""
+    party = F.coalesce("clique", "group").alias("party")
+    cells = groups.select("group", party, F.inline(F.arrays_zip(F.col("probes").alias("token"), "leading")))
     # The tokens of one passage have equal columns in the matrix, and one of them is enough.
     signature = F.struct(F.min("group"), F.max("group"), F.bit_xor(F.xxhash64("group", "leading")))
     columns = cells.groupBy("token").agg(signature.alias("signature"), F.count("*").alias("height"))
     telling = columns.where(F.col("height") > 1).groupBy("signature").agg(F.min("token").alias("token"))
     cells = scratch.store(lookup(cells, scratch.store(telling.select("token")), ["token"], F.col("group")))
-    met = cells.where("leading").select("token", F.col("group").alias("other")).join(cells, "token")
+    leading = cells.where("leading").selectExpr("token", "group AS other", "party AS other_party")
+    # Meeting parties first, and only then their groups, keeps the pairs within a clique from ever being formed.
+    met = lookup(leading, scratch.store(cells.select("token", "party").distinct()), ["token"], F.col("other"))
+    met = lookup(met.where(F.col("party") != F.col("other_party")), cells, ["token", "party"], F.col("other"))
     ends = F.least("group", "other").alias("query_group"), F.greatest("group", "other").alias("target_group")
-    return scratch.store(met.where(F.col("group") != F.col("other")).select(*ends).distinct())
+    return scratch.store(met.select(*ends).distinct())
 
 
 def _links(groups: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -251,7 +273,7 @@ def _links(groups: DataFrame, similarity: Similarity, scratch: Scratch) -> DataF
     across = _related_groups(groups, scratch)
     across = lookup(across, groups.select(side("query")), ["query_group"], F.col("target_group"))
     across = lookup(across, groups.select(side("target")), ["target_group"], F.col("query_group"))
-    within = groups.where(F.size("members") > 1).select(*side("query"), *side("target"))
+    within = groups.where((F.size("members") > 1) & F.col("clique").isNull()).select(*side("query"), *side("target"))
     schema = "fingerprint array<string>, partners array<long>, reaches array<string>"
     found = map_rows(within.unionByName(across), partial(_search_group, similarity), schema)
     return found.select(F.inline(F.arrays_zip(*found.columns)))

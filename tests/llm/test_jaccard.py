@@ -2,9 +2,13 @@ import random
 from itertools import combinations
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barflow.llm.jaccard import Similarity, drop_near_duplicates, similar_documents
+from barflow.llm import jaccard
+from barflow.llm.jaccard import GROUP_TOKENS, Similarity, drop_near_duplicates, similar_documents
+from tests.compare import tuned
 from tests.llm.corpus import DOCS, ODD_DOCS, edited, in_order, prose, rows_of, words_of
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
@@ -53,6 +57,33 @@ def test_another_threshold_and_shingle(spark):
     assert rows_of(found, *COLUMNS) == brute_force(corpus(), similarity)
 
 
+@given(st.integers(1, 100), st.integers(1, 60), st.lists(st.sets(st.integers(0, 80), max_size=12), max_size=6))
+def test_sets_close_to_one_centre_always_link(percent, centre_size, changes):
+    similarity, centre = Similarity(percent=percent), set(range(centre_size))
+    close = [centre ^ changed for changed in changes if similarity.is_close(len(centre ^ changed), len(changed))]
+    assert all(100 * len(one & other) >= percent * len(one | other) for one, other in combinations(close, 2))
+
+
+def test_a_crowd_of_close_copies_is_counted_without_pairing_its_groups(spark, monkeypatch):
+    rng, related_groups, sizes = random.Random(2), jaccard._related_groups, []
+
+    def counted(groups, scratch):
+        pairs = related_groups(groups, scratch)
+        sizes.extend([groups.count(), pairs.count()])
+        return pairs
+
+    base = prose(rng, 200)
+    rows = [(index, " ".join([*base, f"visitor{index // 2}"])) for index in range(4000)]
+    # The far copy links with the whole crowd, though its distance from the centre does not prove that.
+    rows += [(4000, " ".join(base[:160])), (4001, " ".join(base[:120]))]
+    monkeypatch.setattr(jaccard, "_related_groups", counted)
+    with tuned(spark, {GROUP_TOKENS: 20_000}):
+        found = rows_of(similar_documents(spark.createDataFrame(rows, DOCS)), "doc_id", "component_id", "n_links")
+    assert found == [*((index, 0, 4000) for index in range(4001)), (4001, 4001, 0)]
+    n_groups, n_pairs = sizes
+    assert n_groups >= 50 and n_pairs <= 2 * n_groups
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(prose(random.Random(1), 60))
     rows = [(3, text, "c"), *[(2, text + " more", "b")] * 2, (None, text, "d"), (7, None, "e"), (8, "", "f")]
