@@ -106,3 +106,8 @@ def test_a_feature_table_beside_the_inputs_is_used_only_when_it_is_named(spark,
     shutil.copy(f"{longer}/bars.parquet", data_dir)
     assert datasets.chronological_split(spark, data_dir).count() == 16
     assert datasets.chronological_split(spark, data_dir, features_dir=data_dir).count() == 6
+
+
+def test_the_result_of_the_daily_cycle_does_not_merge_the_batches_again(spark, odd_dir, folder):
+    files = daily.daily_cycle(spark, odd_dir, folder.path, rounds=1, max_depth=1).inputFiles()
+    assert files and not any("batch=" in file for file in files)
