@@ -31,8 +31,11 @@ _LEAST_PROGRESS = 1e-4
 # Smaller leaves fit noise.
 LEAST_LEAF_ROWS = 20
 
-# Rows are dealt into partitions of this size, and into larger ones once there are this many.
-_PARTITION_ROWS, _MOST_PARTITIONS = 15_000, 20_000
+# Rows are dealt into partitions of this size, and into larger ones once there are this many. Every partition is a task
+# that reports back in each of the hundreds of passes of a fit.
+_PARTITION_ROWS, _SMALL_PARTITIONS = 15_000, 72
+# Only when they have grown to this size do partitions become more again, up to this many.
+_FULL_PARTITION_ROWS, _MOST_PARTITIONS = 400_000, 20_000
 
 
 def fit_forest(
@@ -103,5 +106,6 @@ def _assembler(inputs: Sequence[str]) -> VectorAssembler:
 
 def _in_fixed_order(train: DataFrame, rows: int, series: Series) -> DataFrame:
     """Deal rows over tasks by the data alone. MLlib draws by partition and position, so a seed then repeats a fit."""
-    dealt = train.repartition(min(rows // _PARTITION_ROWS + 1, _MOST_PARTITIONS), *series.time_order)
+    partitions = max(min(rows // _PARTITION_ROWS + 1, _SMALL_PARTITIONS), rows // _FULL_PARTITION_ROWS + 1)
+    dealt = train.repartition(min(partitions, _MOST_PARTITIONS), *series.time_order)
     return dealt.sortWithinPartitions(*series.time_order)

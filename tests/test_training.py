@@ -9,12 +9,13 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from barflow.models import boosting
+from barflow.models import alternatives, boosting
 from barflow.models.alternatives import fit_forest, forest_predictions
 from barflow.models.scoring import predict
 from barflow.operators.features import ExtraFeature
 from barflow.operators.splits import pooled_split
 from barflow.plans import backtests, chain, features, robustness, sql, training
+from barflow.series import BY_SYMBOL
 from barflow.sources.model_files import load_models
 from barflow.sources.reports import read_report
 from barflow.sources.tables import MissingInputError, SchemaMismatchError
@@ -186,3 +187,8 @@ def test_the_chain_resumes_after_its_last_finished_stage(spark, tmp_path, folder
         ("north", "TINY/BBB", 9, 0, 0, 0, 0, None),
         ("south", "AAA/BBB", 124, 100, 100, 0, 0, None),
     ]
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(100_000, 7), (10_000_000, 72), (60_000_000, 151)])
+def test_large_forests_and_regressions_get_larger_tasks_before_they_get_more(noisy, rows, tasks):
+    assert alternatives._in_fixed_order(noisy[0], rows, BY_SYMBOL).rdd.getNumPartitions() == tasks
