@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions import metrics
 from barflow.functions.times import time_literal
-from barflow.models.boosting import Boosting, train_classifier
+from barflow.models.boosting import Boosting, Fit, train_candidates, train_classifier
 from barflow.models.ensemble import model_table
 from barflow.models.scoring import predict
 from barflow.operators.evaluation import classification_metrics
@@ -46,15 +46,14 @@ def tune_classifier(
     rows = pooled_split(stored_features(spark, data_dir, features_dir))
     val = only(rows, VAL)
 
-    def candidate(max_depth: int, learning_rate: float) -> DataFrame:
-        tried = Boosting(max_depth=max_depth, learning_rate=learning_rate, **settings)
-        fit = train_classifier(rows, input_columns(rows), tried)
+    def candidate(tried: Boosting, fit: Fit) -> DataFrame:
         facts = {**asdict(tried), "best_round": fit.best_round, "train_rows": fit.train_rows}
-        model = model_table(spark, {f"depth_{max_depth}_rate_{learning_rate}": fit.ensemble})
+        model = model_table(spark, {f"depth_{tried.max_depth}_rate_{tried.learning_rate}": fit.ensemble})
         return model.withColumns({name: F.lit(value) for name, value in facts.items()})
 
-    fits = [partial(candidate, *choice) for choice in product(max_depths, learning_rates)]
-    models = reduce(DataFrame.union, concurrently(spark, fits))
+    choices = product(max_depths, learning_rates)
+    grid = [Boosting(max_depth=depth, learning_rate=rate, **settings) for depth, rate in choices]
+    models = reduce(DataFrame.union, map(candidate, grid, train_candidates(rows, input_columns(rows), grid)))
     measures = [metrics.log_loss().alias("val_log_loss"), metrics.accuracy().alias("val_accuracy")]
     scores = pin(predict(val, models, [LABEL]).groupBy("model").agg(F.count("*").alias("val_rows"), *measures))
     results = models.join(scores, "model", "left").fillna(0, ["val_rows"])

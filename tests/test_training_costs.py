@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from barflow.models import binned, boosting, histograms
 from barflow.models.binned import MODEL, BinnedRows, Shard
-from barflow.models.boosting import Boosting, train_classifier, train_classifiers
+from barflow.models.boosting import Boosting, train_candidates, train_classifier, train_classifiers
 from barflow.models.ensemble import sigmoid
-from barflow.plans import backtests, chain, training
-from barflow.settings import TASK_ROWS
+from barflow.plans import backtests, chain, robustness, training
+from barflow.settings import BLOCK_ROWS, TASK_ROWS
 from barflow.sources.files import Location
 from tests.compare import tuned
 from tests.market_data import epoch_ms, page, predictable_bars, write_tables
@@ -118,3 +118,35 @@ def test_series_go_on_after_others_have_stopped(rows):
     fits = next(train_classifiers(rows, INPUTS, ["symbol"], Boosting(rounds=8, learning_rate=0.5, patience=1)))
     assert len({len(fit.trees) for fit in fits}) > 1
     assert all(len(fit.trees) == min(8, fit.best_round + 1) for fit in fits)
+
+
+def test_tuning_scales_once_and_grows_all_candidates_on_the_same_cached_rows(spark, market_dir, monkeypatch):
+    def noted(shards, models, *others):
+        held = shards.glom().flatMap(lambda own: {id(shard.bins) for shard in own}).count()
+        rounds.append((len(models), held))
+        return histograms.grow_trees(shards, models, *others)
+
+    fit_scaler, scalings, rounds = boosting.fit_scaler, [], []
+    monkeypatch.setattr(boosting, "fit_scaler", lambda *arguments: scalings.append(1) or fit_scaler(*arguments))
+    monkeypatch.setattr(boosting, "grow_trees", noted)
+    robustness.tune_classifier(spark, market_dir, rounds=2)
+    assert len(scalings) == 1 and rounds == [(4, 1), (4, 1)]
+
+
+@pytest.mark.parametrize("task_rows", [2000, 400_000])
+def test_each_candidate_gets_the_model_that_it_would_get_alone(spark, rows, task_rows):
+    candidates = [
+        Boosting(rounds=5, max_depth=3, learning_rate=2.0, patience=1),
+        Boosting(rounds=5, max_depth=1),
+        Boosting(rounds=3, max_depth=2, learning_rate=0.05),
+    ]
+    alone = [train_classifier(rows, INPUTS, settings) for settings in candidates]
+    with tuned(spark, {TASK_ROWS: task_rows, BLOCK_ROWS: 500}):
+        together = train_candidates(rows, INPUTS, candidates)
+    assert len(alone[0].trees) < 5
+    assert [(fit.ensemble, fit.losses) for fit in together] == [(fit.ensemble, fit.losses) for fit in alone]
+
+
+def test_candidates_must_agree_on_their_bins(rows):
+    with pytest.raises(ValueError, match="agree in bins"):
+        train_candidates(rows, INPUTS, [Boosting(), Boosting(bins=16)])
