@@ -1,5 +1,6 @@
 """What a fit sums, moves and stores: the costs that decide whether long histories can be trained on."""
 
+import gc
 from contextlib import closing
 
 import numpy as np
@@ -150,3 +151,18 @@ def test_each_candidate_gets_the_model_that_it_would_get_alone(spark, rows, task
 def test_candidates_must_agree_on_their_bins(rows):
     with pytest.raises(ValueError, match="agree in bins"):
         train_candidates(rows, INPUTS, [Boosting(), Boosting(bins=16)])
+
+
+def test_workers_that_boost_leave_their_modules_out_of_garbage_collection(spark):
+    context, shard = spark.sparkContext, Shard(0, np.zeros((1, 3), np.uint8), np.zeros(3, np.uint8), np.zeros(3))
+    moved = histograms.add_trees(context.parallelize([shard], 1), context.broadcast({0: histograms.new_tree(1)}))
+    assert moved.map(lambda _: any(each is np for each in gc.get_objects())).collect() == [False]
+
+
+def test_bins_that_no_row_uses_change_no_tree():
+    def grown(width: int) -> list:
+        return histograms._whole_tree([shard], histograms.Grid(3, width, 5, 0.1, 1.0, 1.0)).tolist()
+
+    bins = np.random.default_rng(2).integers(0, 10, (3, 4000), np.uint8)
+    shard = Shard(0, bins, (bins.sum(axis=0) > 14).astype(np.uint8), np.zeros(4000))
+    assert grown(10) == grown(256)
