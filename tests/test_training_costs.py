@@ -166,3 +166,11 @@ def test_bins_that_no_row_uses_change_no_tree():
     bins = np.random.default_rng(2).integers(0, 10, (3, 4000), np.uint8)
     shard = Shard(0, bins, (bins.sum(axis=0) > 14).astype(np.uint8), np.zeros(4000))
     assert grown(10) == grown(256)
+
+
+def test_training_and_validation_rows_are_binned_in_one_pass_and_moved_on_in_one(spark, market_dir, monkeypatch):
+    shuffle, passes = type(spark.range(0)).repartitionById, []
+    monkeypatch.setattr(type(spark.range(0)), "repartitionById", lambda *given: passes.append("bin") or shuffle(*given))
+    monkeypatch.setattr(boosting, "add_trees", lambda *given: passes.append("move") or histograms.add_trees(*given))
+    backtests.trained_signal_returns(spark, market_dir, rounds=2, max_depth=1)
+    assert passes == ["bin", "move", "move"]
