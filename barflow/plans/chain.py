@@ -1,5 +1,8 @@
 """The whole way from landed pages to an evaluated model, in stages that are linked only by stored tables."""
 
+from collections.abc import Callable
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +37,11 @@ def pages_to_model(
     out = output_folder(spark, out_dir, "pages_to_model")
     if stage is not None:
         return run_stage(stage, data_dir, out, Boosting(**settings))
+    # Finding the split takes several passes over the feature table, so training and the summary share one search.
+    split_features = cache(partial(_split_features, out))
     for remaining in STAGES[len(finished_stages(out)) :]:
-        run_stage(remaining, data_dir, out, Boosting(**settings))
-    return _summary(out)
+        run_stage(remaining, data_dir, out, Boosting(**settings), split_features)
+    return _summary(out, split_features())
 
 
 def finished_stages(out: Location) -> list[str]:
@@ -44,8 +49,17 @@ def finished_stages(out: Location) -> list[str]:
     return progress.read_text().split() if progress.exists() else []
 
 
-def run_stage(stage: str, data_dir: str, out: Location, settings: Boosting = Boosting()) -> DataFrame:
-    """Run one stage and return the table it stored. The stages after it then count as not yet run."""
+def run_stage(
+    stage: str,
+    data_dir: str,
+    out: Location,
+    settings: Boosting = Boosting(),
+    split_features: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
+    """Run one stage and return the table it stored. The stages after it then count as not yet run.
+
+    ``split_features`` reads the stored feature table with its split, for a caller who needs that again.
+    """
     if stage not in STAGES:
         raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}.")
     earlier, finished = STAGES[: STAGES.index(stage)], finished_stages(out)
@@ -53,10 +67,11 @@ def run_stage(stage: str, data_dir: str, out: Location, settings: Boosting = Boo
         due = STAGES[len(finished)]
         raise MissingInputError(f"The stage '{stage}' has no input in {out}. Run the stage '{due}' first.")
 
+    split_features = split_features or partial(_split_features, out)
     actions = {
         "ingest": lambda: store_pages(load(out.spark, data_dir, "candle_pages"), out),
         "features": lambda: write_features(_minute_bars(out), out, series=_BY_LISTING),
-        "train": lambda: train_model(_split_features(out), out, settings, _BY_LISTING),
+        "train": lambda: train_model(split_features(), out, settings, _BY_LISTING),
     }
     _progress_file(out).write_text("\n".join(earlier))
     stored = actions[stage]()
@@ -77,10 +92,10 @@ def _split_features(out: Location) -> DataFrame:
     return pooled_split(read_features(out, _BY_LISTING), series=_BY_LISTING)
 
 
-def _summary(out: Location) -> DataFrame:
+def _summary(out: Location, split_rows: DataFrame) -> DataFrame:
     keys = ["exchange", "symbol"]
     per_split = [F.count_if(F.col("split") == split).alias(f"{split}_rows") for split in (TRAIN, VAL, TEST)]
     bars = _minute_bars(out).groupBy(*keys).agg(F.count("*").alias("bars"))
-    rows = _split_features(out).groupBy(*keys).agg(F.count("*").alias("feature_rows"), *per_split)
+    rows = split_rows.groupBy(*keys).agg(F.count("*").alias("feature_rows"), *per_split)
     scores = read_table(out / "predictions").groupBy(*keys).agg(accuracy().alias("val_accuracy"))
     return bars.join(rows, keys, "left").fillna(0).join(scores, keys, "left")

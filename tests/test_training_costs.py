@@ -174,3 +174,10 @@ def test_training_and_validation_rows_are_binned_in_one_pass_and_moved_on_in_one
     monkeypatch.setattr(boosting, "add_trees", lambda *given: passes.append("move") or histograms.add_trees(*given))
     backtests.trained_signal_returns(spark, market_dir, rounds=2, max_depth=1)
     assert passes == ["bin", "move", "move"]
+
+
+def test_the_chain_searches_for_its_split_once(spark, market_dir, monkeypatch):
+    split, searches = chain.pooled_split, []
+    monkeypatch.setattr(chain, "pooled_split", lambda table, **options: searches.append(1) or split(table, **options))
+    (counts,) = chain.pages_to_model(spark, market_dir, rounds=1, max_depth=1).collect()
+    assert len(searches) == 1 and (counts.train_rows, counts.val_rows, counts.test_rows) == (140, 30, 30)
