@@ -181,3 +181,12 @@ def test_the_chain_searches_for_its_split_once(spark, market_dir, monkeypatch):
     monkeypatch.setattr(chain, "pooled_split", lambda table, **options: searches.append(1) or split(table, **options))
     (counts,) = chain.pages_to_model(spark, market_dir, rounds=1, max_depth=1).collect()
     assert len(searches) == 1 and (counts.train_rows, counts.val_rows, counts.test_rows) == (140, 30, 30)
+
+
+def test_the_short_fits_of_a_walk_forward_write_no_copy_of_their_rows(spark, rows):
+    def written() -> int:
+        return sum(system.getBytesWritten() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = written()
+    fit = train_classifier(rows.withColumn("split", F.lit("train")), INPUTS, robustness.SMALL_MODEL)
+    assert len(fit.trees) == robustness.SMALL_MODEL.rounds and written() == before
